@@ -30,20 +30,17 @@ class _Pairs(argparse.Action):
         setattr(namespace, self.dest, pairs)
 
 
+_PAIRS = {"action": _Pairs, "nargs": "+"}
 # How a parameter of each type is given on the command line.
 _OPTION_FORMS = {
+    bool: {"action": "store_true"},
     int: {"type": int},
     float: {"type": float},
     str: {},
     str | None: {},
     date: {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"},
     Sequence[date]: {"type": date.fromisoformat, "nargs": "+", "metavar": "YYYY-MM-DD"},
-    Mapping[str, float] | None: {
-        "action": _Pairs,
-        "const": float,
-        "nargs": "+",
-        "metavar": "LABEL=NUMBER",
-    },
+    Mapping[str, float] | None: {**_PAIRS, "const": float, "metavar": "LABEL=NUMBER"},
 }
 
 
@@ -93,7 +90,7 @@ def _add_locations(command: argparse.ArgumentParser, job: Callable) -> None:
     if _takes(job, "folder"):
         command.add_argument("--folder", required=True, help="folder of delivered text files")
     else:
-        pairs = {"action": _Pairs, "const": str, "nargs": "+", "default": {}, "metavar": "NAME=PATH"}
+        pairs = {**_PAIRS, "const": str, "default": {}, "metavar": "NAME=PATH"}
         command.add_argument("--data", help="folder that holds each table as <name>.parquet")
         command.add_argument("--table", help="another Parquet location for a table", **pairs)
         command.add_argument("--files", help=f"text files for {', '.join(TEXT_READERS)}", **pairs)

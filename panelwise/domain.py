@@ -1,5 +1,7 @@
 """The vocabulary and the default settings that all jobs share."""
 
+from calendar import monthrange
+from collections.abc import Mapping
 from datetime import date
 
 # Adult age brackets, youngest first, each named by its first age. The last has no upper limit.
@@ -51,6 +53,21 @@ LABEL_THRESHOLDS = {**dict.fromkeys(BRACKETS, 0.65), "f": 0.82, "m": 0.80}
 ACCURACY_FLOORS = {**dict.fromkeys(BRACKETS, 0.75), "f": 0.76, "m": 0.78}
 
 
+def month_end(day: date) -> date:
+    """The period that ``day`` belongs to: the last day of its month."""
+    return day.replace(day=monthrange(day.year, day.month)[1])
+
+
+def per_label(
+    defaults: Mapping[str, float], chosen: Mapping[str, float] | None
+) -> dict[str, float]:
+    """``defaults`` with the ``chosen`` labels' values in their place."""
+    chosen = chosen or {}
+    if unknown := chosen.keys() - defaults.keys():
+        raise ValueError(f"Unknown labels {sorted(unknown)}; choose from {list(defaults)}")
+    return {label: float(chosen.get(label, value)) for label, value in defaults.items()}
+
+
 def threshold_grid(start: int, stop: int, step: int = 1) -> tuple[int, ...]:
     """Whole percentages from ``start`` to ``stop``, both included."""
     return tuple(range(start, stop + 1, step))

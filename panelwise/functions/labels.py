@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from panelwise.domain import BRACKETS, LABELS
 from panelwise.functions.literals import Constant, literal, literal_list
+from panelwise.functions.numeric import exceeds
 
 
 def age_to_bracket(age: str = "age") -> Column:
@@ -41,30 +42,40 @@ def has_valid_label() -> Column:
     )
 
 
-def pick(choices: Mapping[str, str], key: str = "label") -> Column:
+def pick(choices: Mapping[Constant, str], key: str = "label") -> Column:
     """The SQL expression that ``choices`` holds for a row's ``key``; null if it holds none."""
     cases = " ".join(f"WHEN {literal(name)} THEN {value}" for name, value in choices.items())
     return F.expr(f"CASE {key} {cases} END")
 
 
-def pick_constant(choices: Mapping[str, Constant], key: str = "label") -> Column:
+def pick_constant(choices: Mapping[Constant, Constant], key: str = "label") -> Column:
     """The constant that ``choices`` holds for a row's ``key``; null if it holds none."""
     return pick({name: literal(value) for name, value in choices.items()}, key)
 
 
+def clears(thresholds: float | Mapping[str, float]) -> Column:
+    """Whether a row's ``score`` is strictly above one threshold, or above that of its ``label``."""
+    if not isinstance(thresholds, Mapping):
+        return exceeds("score", thresholds)
+    cases = " ".join(f"WHEN '{label}' THEN {literal(bar)}" for label, bar in thresholds.items())
+    return exceeds("score", f"CASE label {cases} END")
+
+
 def attribute_of(label: str = "label") -> Column:
     """The attribute, age or gender, that a valid label belongs to."""
     owners = {name: attribute for attribute, names in LABELS.items() for name in names}
     return pick_constant(owners, label)
 
 
-def leader(scores: Mapping[str, str]) -> Column:
+def leader(scores: Mapping[str, str], evidence: Mapping[str, str] | None = None) -> Column:
     """A struct with the ``label`` and ``score`` of the highest of ``scores``.
 
-    Ties go to the label listed first. Null scores do not compete; if all are null, so is the struct.
+    Ties go to the label listed first. A label does not compete if its ``evidence``, by default
+    its score, is null. If none competes, the struct is null.
     """
+    evidence = evidence or scores
     entrants = ", ".join(
-        f"IF({score} IS NULL, NULL, "
+        f"IF({evidence[label]} IS NULL, NULL, "
         f"struct({score} AS score, {-place} AS precedence, {literal(label)} AS label))"
         for place, (label, score) in enumerate(scores.items())
     )

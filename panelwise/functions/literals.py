@@ -1,14 +1,18 @@
 """Python constants written as Spark SQL literals."""
 
 from collections.abc import Iterable
+from datetime import date
 
-Constant = str | int | float
+Constant = str | int | float | date
 
 
 def literal(value: Constant) -> str:
-    """The SQL text of a string, an integer or a double."""
+    """The SQL text of a string, an integer, a double or a date."""
+    if isinstance(value, date):
+        return f"DATE '{value}'"
     if isinstance(value, str):
-        escaped = value.replace("\\", "\\\\").replace("'", "\\'")
+        # Spark would take ${...} for the name of a setting, even inside quotes.
+        escaped = value.replace("\\", "\\\\").replace("'", "\\'").replace("${", "$\\{")
         return f"'{escaped}'"
     return f"double('{value!r}')" if isinstance(value, float) else str(value)
 

@@ -1,14 +1,15 @@
 """Arithmetic that stays defined on dirty numbers, and comparisons at nine decimals.
 
 In doubles ``0.8 + 0.2 * (0.1 + 0.05)`` is above ``0.83``. Thresholds are therefore applied to
-values rounded to nine decimals, and ratings are added up as integers.
+values rounded to nine decimals, and ratings are added up as whole numbers.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The two integer parts of a nine-decimal number; see :func:`exact_parts`.
+# The two whole-number parts of a nine-decimal number; see :func:`exact_parts`.
 EXACT_PARTS = ("coarse", "fine")
+_FINE_PER_COARSE = 1_000_000
 
 
 def finite(value: str) -> Column:
@@ -39,20 +40,30 @@ def percent_exceeded(value: str) -> Column:
 def exact_parts(name: str) -> dict[str, Column]:
     """Split a column, rounded to nine decimals, into ``<name>_coarse`` and ``<name>_fine``.
 
-    The parts count ten-thousandths and the remaining billionths. Their sums are exact in any row
-    order. One bigint of billionths would overflow on a key with ten billion rows, whereas the two
-    parts hold ten thousand times that, and they aggregate twice as fast as a wide decimal.
+    The parts count whole thousandths and the remaining billionths. Their sums are exact, in any row
+    order, up to a total of about nine trillion. One bigint of billionths would overflow a thousand
+    times sooner, and a wide decimal aggregates at half the speed. The coarse part is a double, so
+    an absurdly large value loses precision instead of failing the job.
     """
-    exact = f"CAST({name} AS DECIMAL(24, 9))"
+    billionths = f"round({name} * 1e9)"
+    fine = f"nvl(try_cast(pmod({billionths}, {_FINE_PER_COARSE}) AS BIGINT), 0)"
     return {
-        f"{name}_coarse": F.expr(f"bigint(floor({exact} * 10000))"),
-        f"{name}_fine": F.expr(f"bigint(pmod({exact} * 1000000000, 100000))"),
+        f"{name}_coarse": F.expr(f"rint(({billionths} - {fine}) / {_FINE_PER_COARSE})"),
+        f"{name}_fine": F.expr(fine),
     }
 
 
 def exact_total_sql(coarse: str, fine: str) -> str:
-    """SQL for the decimal that the summed parts of :func:`exact_parts` stand for."""
-    return f"(({coarse}) * 0.0001BD + ({fine}) * 0.000000001BD)"
+    """SQL for a total of :func:`exact_parts` as a struct that compares like the number it is."""
+    return (
+        f"struct({coarse} + {fine} DIV {_FINE_PER_COARSE} AS coarse, "
+        f"{fine} % {_FINE_PER_COARSE} AS fine)"
+    )
+
+
+def exact_value(total: str) -> Column:
+    """The double nearest to a total made by :func:`exact_total_sql`."""
+    return F.expr(f"({total}.coarse * {_FINE_PER_COARSE} + {total}.fine) / 1e9")
 
 
 def _billionths(value: str | float) -> str:

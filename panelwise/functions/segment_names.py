@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from panelwise.domain import BRACKETS
-from panelwise.functions.labels import pick_constant
+from panelwise.functions.labels import is_one_of
 from panelwise.functions.literals import literal
 
 # How each kind of segment is named. A name may go on beyond a shape that is not anchored.
@@ -86,5 +86,6 @@ def bundle_id(segment: str = "segment") -> Column:
 
 def bundle_label(segment: str = "segment") -> Column:
     """The adult bracket that ends the name of a bundle's segment; null for any other ending."""
-    endings = {f"_{bracket}": bracket for bracket in BRACKETS}
-    return pick_constant(endings, f"right({segment}, {_BUNDLE_SUFFIX_LENGTH})")
+    ending = f"substring({segment}, -{_BUNDLE_SUFFIX_LENGTH})"
+    is_adult = is_one_of(ending, [f"_{bracket}" for bracket in BRACKETS])
+    return F.when(is_adult, F.expr(f"substring({ending}, 2)"))

@@ -49,6 +49,7 @@ JOBS = {
         vote.monthly_vote_backfill,
         vote.vote_sweep_report,
         vote.vote_threshold_sweep,
+        vote.vote_label_mix,
         vote.vote_settings_grid,
         vote.held_out_vote_accuracy,
         vote.rating_refresh_impact,
@@ -76,6 +77,7 @@ JOBS = {
         profiles.profile_coverage_rollup,
         profiles.gender_balance,
         validation.source_validation_report,
+        validation.validation_gender_accuracy,
         validation.source_mix,
         validation.weighted_confusion,
         validation.tpr_by_bracket,

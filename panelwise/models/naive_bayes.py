@@ -77,7 +77,7 @@ class BundleClassifier:
         write_result(self.weights, f"{path}/weights")
 
     def predict(self, features: DataFrame, carried: Sequence[str] = ()) -> DataFrame:
-        """One row per user, with the ``carried`` columns and each label's probability ``p<label>``."""
+        """One row per user, with ``carried`` and each label's probability ``p<label>``."""
         labels = list(self.log_priors)
         # Evidence is summed as integers, so equal features give equal scores in any row order.
         logits = [

@@ -68,13 +68,16 @@ def blended_accuracy(cells: DataFrame) -> DataFrame:
     )
 
 
-def weighted_confusion(cells: DataFrame, weightings: Sequence[str] = tuple(WEIGHTINGS)) -> DataFrame:
+def weighted_confusion(
+    cells: DataFrame, weightings: Sequence[str] = tuple(WEIGHTINGS)
+) -> DataFrame:
     """The ``mass`` that each cell puts into each observed ``bracket``, under each weighting."""
     if unknown := set(weightings) - WEIGHTINGS.keys():
         raise ValueError(f"Unknown weightings {sorted(unknown)}; choose from {list(WEIGHTINGS)}")
+    same_source_and_bracket = "PARTITION BY run_id, source, bracket"
     matrix = age_profile(cells, [*_CELL, "weight"]).withColumn(
         "bracket_weight",
-        F.expr("max(IF(label = bracket, weight, NULL)) OVER (PARTITION BY run_id, source, bracket)"),
+        F.expr(f"max(IF(label = bracket, weight, NULL)) OVER ({same_source_and_bracket})"),
     )
     mass = F.col("share") * pick(WEIGHTINGS, "weighting")
     return (

@@ -13,6 +13,7 @@ from panelwise.domain import (
     POPULATION_AGE_MIX,
     TRUST_LEVEL,
 )
+from panelwise.functions.evaluation import once
 from panelwise.functions.labels import neighbors, pick, pick_constant
 from panelwise.functions.numeric import exceeds, finite, nine_decimals, ratio
 from panelwise.functions.segment_names import bundle_id, bundle_label
@@ -30,7 +31,7 @@ def bundle_measurements(stats: DataFrame) -> DataFrame:
 
     Rows whose name does not end in an adult bracket drop out.
     """
-    keyed = stats.withColumns({"bundle": bundle_id(), "label": bundle_label()})
+    keyed = stats.withColumns({"bundle": bundle_id(), "label": once(bundle_label())})
     return label_accuracy(age_marginals(keyed.where("label IS NOT NULL")))
 
 
@@ -108,7 +109,7 @@ def with_rating(shares: DataFrame, neighbor_weight: float | str = NEIGHBOR_WEIGH
         f"({' + '.join(AGE_SHARES[other] for other in neighbors(bracket))})"
         for bracket, own in AGE_SHARES.items()
     }
-    return shares.withColumn("rating", pick(ratings)).withColumn("rating", finite("rating"))
+    return shares.withColumn("rating", once(pick(ratings))).withColumn("rating", finite("rating"))
 
 
 def bundle_ratings(measurements: DataFrame, neighbor_weight: float = NEIGHBOR_WEIGHT) -> DataFrame:

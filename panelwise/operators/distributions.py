@@ -19,7 +19,8 @@ WHISKER_REACH = 1.5
 
 def box_stats(df: DataFrame, value: str) -> DataFrame:
     """Count, linearly interpolated quartiles, whiskers and number of outliers of each label."""
-    counts = _values(df, value).groupBy("label", "value").agg(F.expr("count(*) AS copies"))
+    values = _values(df, value).select("label", "value")
+    counts = values.groupBy("label", "value").agg(F.expr("count(*) AS copies"))
     ranked = with_total_below(counts, "value", "copies")
     boxes = ranked.groupBy("label").agg(
         F.expr("max(total) AS n"),
@@ -32,12 +33,12 @@ def box_stats(df: DataFrame, value: str) -> DataFrame:
         }
     )
     return (
-        ranked.join(F.broadcast(fenced), "label")
+        values.join(F.broadcast(fenced), "label")
         .groupBy(*boxes.columns)
         .agg(
             F.expr("least(min(IF(value >= low_fence, value, NULL)), q1) AS whisker_low"),
             F.expr("greatest(max(IF(value <= high_fence, value, NULL)), q3) AS whisker_high"),
-            F.expr("sum(IF(value < low_fence OR value > high_fence, copies, 0)) AS outliers"),
+            F.expr("count_if(value < low_fence OR value > high_fence) AS outliers"),
         )
     )
 

@@ -16,7 +16,7 @@ PROFILE_KEY = ["uid", "attribute"]
 
 
 def supplied_labels(
-    records: DataFrame, ratings: DataFrame, threshold: float = VOTE_THRESHOLD
+    records: DataFrame, ratings: DataFrame, threshold: float | Mapping[str, float] = VOTE_THRESHOLD
 ) -> DataFrame:
     """The labels that apps supply: ages by the weighted vote, genders by simple majority."""
     ages = infer_age(age_observations(records), ratings, threshold)
@@ -26,7 +26,7 @@ def supplied_labels(
 
 
 def merge_sources(sources: Mapping[str, DataFrame]) -> DataFrame:
-    """Per user and attribute, the ``label`` of the first of ``sources`` that has one, and its name."""
+    """Per user and attribute, the ``label`` and name of the first source that has a label."""
     offers = union_all(
         labels.selectExpr(*PROFILE_KEY, "label", f"{literal(name)} AS source", f"{rank} AS rank")
         for rank, (name, labels) in enumerate(sources.items())
@@ -47,10 +47,15 @@ def periods_of(df: DataFrame) -> list[date]:
     return sorted(row.period for row in df.select("period").dropna().distinct().collect())
 
 
+def of_period(history: DataFrame, period: date) -> DataFrame:
+    """The rows of one period."""
+    return history.where(f"period = {literal(period)}")
+
+
 def latest_profile(history: DataFrame) -> DataFrame:
     """The rows of the latest period. The date is looked up first, so scans skip other periods."""
     latest = history.agg(F.max("period")).first()[0]
-    return history.where(F.col("period") == F.lit(latest))
+    return history if latest is None else of_period(history, latest)
 
 
 def apply_period(current: DataFrame, month: DataFrame) -> DataFrame:

@@ -28,7 +28,12 @@ _POINT = ["run_id", "label", "threshold_pct"]
 
 def age_segments(stats: DataFrame, kind: str) -> DataFrame:
     """Each run's age segments of one kind, with their keys, age shares and ``accuracy``."""
-    return label_accuracy(age_marginals(segment_keys(filter_segments(stats, "^age_"), kind)))
+    return label_accuracy(age_marginals(segment_keys(stats, kind)))
+
+
+def gender_cells(stats: DataFrame) -> DataFrame:
+    """Each run's segments of one gender and source, with their keys and ``accuracy``."""
+    return label_accuracy(segment_keys(filter_segments(stats, "^gender_"), "monthly"), "gender")
 
 
 def sum_counts(counts: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -141,16 +146,14 @@ def sweep_regressions(stats: DataFrame, country: str = HOME_COUNTRY) -> DataFram
 
 def vote_sweep(stats: DataFrame, counts: DataFrame) -> DataFrame:
     """Coverage and accuracy of the age vote per bracket and threshold, with totals."""
-    cells = attach_counts(
-        label_accuracy(age_marginals(segment_keys(stats, "vote_sweep"))), counts, _POINT
-    )
+    cells = attach_counts(age_segments(stats, "vote_sweep"), counts, _POINT)
     figures = cells.select("run_id", "threshold_pct", "label", "coverage", "accuracy")
     return weighted_accuracy(figures, ["run_id", "threshold_pct"], ["label"])
 
 
 def age_scorecard(stats: DataFrame, counts: DataFrame) -> DataFrame:
     """Accuracy, coverage and observed age mix of each age label and source, with a total."""
-    cells = attach_counts(age_segments(stats, "monthly"), counts, _CELL)
+    cells = attach_counts(age_segments(filter_segments(stats, "^age_"), "monthly"), counts, _CELL)
     figures = cells.selectExpr(*_CELL, "accuracy", "coverage", *AGE_SHARES.values())
     return weighted_accuracy(figures, ["run_id"], ["label", "source"])
 
@@ -160,7 +163,6 @@ def gender_scorecard(stats: DataFrame, counts: DataFrame) -> DataFrame:
 
     An accuracy that was typed into ``counts`` takes the place of the measured one.
     """
-    segments = segment_keys(filter_segments(stats, "^gender_"), "monthly")
-    cells = attach_counts(label_accuracy(segments, "gender"), counts, _CELL)
+    cells = attach_counts(gender_cells(stats), counts, _CELL)
     figures = cells.selectExpr(*_CELL, "coalesce(typed_accuracy, accuracy) AS accuracy", "coverage")
     return weighted_accuracy(figures, ["run_id"], ["label", "source"])

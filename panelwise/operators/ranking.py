@@ -10,9 +10,7 @@ from panelwise.sources.scratch import checkpoint
 _PRESELECTION_SHARDS = 256
 
 
-def top_rows(
-    df: DataFrame, by: Sequence[str], order: Sequence[Column | str], n: int
-) -> DataFrame:
+def top_rows(df: DataFrame, by: Sequence[str], order: Sequence[Column | str], n: int) -> DataFrame:
     """The first ``n`` rows of each group in the given order, with their ``place`` from 1.
 
     Up to a configured ``n``, Spark cuts every task's rows down to ``n`` per group before it
@@ -26,7 +24,7 @@ def top_rows(
 
 
 def with_total_below(counts: DataFrame, value: str, weight: str) -> DataFrame:
-    """Add ``below``, the summed ``weight`` of the label's smaller values, and the label's ``total``.
+    """Add ``below``, the summed ``weight`` of a label's smaller values, and its ``total`` weight.
 
     ``counts`` has one row per ``label`` and ``value``. A window over a whole label would run in one
     task. Instead the values are cut into ordered slices of similar size, each slice is summed up on

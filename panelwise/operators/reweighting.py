@@ -29,28 +29,32 @@ def reweighted_mix(users: DataFrame, panel: DataFrame, iterations: int = 20) ->
     raked = _rake(checkpoint(cells), iterations).where("matched > 0")
     grid = {"gender": GENDERS, "bracket": BRACKETS}
     mix = checkpoint(sum_over_grid(raked, grid, {"matched": "matched", "weight": "weight"}))
-    shares = {
-        name: F.try_divide(value, mix.agg(F.sum(value)).scalar())
-        for name, value in {"raw_share": "matched", "weighted_share": "weight"}.items()
-    }
-    return mix.withColumns(shares).drop("weight")
+    matched, weight = mix.agg(F.sum("matched"), F.sum("weight")).first()
+    return mix.select(
+        *grid,
+        "matched",
+        F.try_divide("matched", F.lit(matched)).alias("raw_share"),
+        F.try_divide("weight", F.lit(weight)).alias("weighted_share"),
+    )
 
 
 def _rake(cells: DataFrame, iterations: int) -> DataFrame:
-    """Scale ``weight`` to each margin's ``users`` in turn. Values without any weight are skipped."""
-    margins = [Groups(cells, [margin], member=_CELL) for margin in MARGINS]
-    # Usually there are few cells. In a single partition all iterations then run without a shuffle.
-    few = cells.count() <= rows_per_task(cells.sparkSession)
-    if few:
+    """Scale ``weight`` to each margin's ``users`` in turn, skipping values without any weight."""
+    if cells.count() <= rows_per_task(cells.sparkSession):
+        # The usual few cells fit one partition, where all iterations run without a shuffle.
         cells = cells.coalesce(1)
-    for _ in range(iterations):
-        for margin in margins:
-            cells = margin.with_sums(cells, {"wanted": "users", "reached": "weight"}).selectExpr(
-                *_CELL,
-                "users",
-                "matched",
-                "IF(reached > 0, weight * wanted / reached, weight) AS weight",
-            )
-        if not few:
-            cells = checkpoint(cells)
+        for margin in MARGINS * iterations:
+            group = f"OVER (PARTITION BY {margin})"
+            cells = _rescale(cells, f"sum(users) {group}", f"sum(weight) {group}")
+        return cells
+
+    margins = [Groups(cells, [margin], member=_CELL) for margin in MARGINS]
+    for margin in margins * iterations:
+        summed = margin.with_sums(cells, {"wanted": "users", "reached": "weight"})
+        cells = checkpoint(_rescale(summed, "wanted", "reached"))
     return cells
+
+
+def _rescale(cells: DataFrame, wanted: str, reached: str) -> DataFrame:
+    weight = f"weight * nvl(try_divide({wanted}, {reached}), 1) AS weight"
+    return cells.selectExpr(*_CELL, "users", "matched", weight)

@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelwise.domain import (
@@ -12,11 +12,12 @@ from panelwise.domain import (
     LABEL_THRESHOLDS,
     LABELS,
     SCORE_THRESHOLDS,
+    per_label,
     threshold_grid,
 )
-from panelwise.functions.labels import attribute_of, has_valid_label, leader, pick_constant
-from panelwise.functions.literals import literal, literal_list
-from panelwise.functions.numeric import exceeds, percent_exceeded, ratio
+from panelwise.functions.labels import attribute_of, clears, has_valid_label, leader, pick_constant
+from panelwise.functions.literals import literal_list
+from panelwise.functions.numeric import percent_exceeded, ratio
 from panelwise.operators.measure import PANEL_COUNTS, panel_values, with_accuracy, with_actual
 from panelwise.operators.ranking import top_rows, with_total_below
 from panelwise.operators.totals import expand_levels, sum_above, sum_over_grid
@@ -31,14 +32,6 @@ KEEP_PERCENTS = threshold_grid(10, 90, 10)
 CUTOFF_RANK_ACCURACY = 2000
 
 
-def per_label(defaults: Mapping[str, float], chosen: Mapping[str, float] | None) -> dict[str, float]:
-    """``defaults`` with the ``chosen`` labels' values in their place."""
-    chosen = chosen or {}
-    if unknown := chosen.keys() - defaults.keys():
-        raise ValueError(f"Unknown labels {sorted(unknown)}; choose from {list(defaults)}")
-    return {label: float(chosen.get(label, value)) for label, value in defaults.items()}
-
-
 def best_scores(scores: DataFrame) -> DataFrame:
     """One row per user, with their highest score for each valid label as ``score_<label>``.
 
@@ -69,16 +62,12 @@ def top_scores(scores: DataFrame) -> DataFrame:
     )
 
 
-def clears_threshold(thresholds: Mapping[str, float] | None = None) -> Column:
-    """Whether ``score`` is strictly above its label's threshold, given here or by default."""
-    bars = per_label(LABEL_THRESHOLDS, thresholds)
-    cases = " ".join(f"WHEN '{label}' THEN {literal(bar)}" for label, bar in bars.items())
-    return exceeds("score", f"CASE label {cases} END")
-
-
 def assign_label(winners: DataFrame, thresholds: Mapping[str, float] | None = None) -> DataFrame:
-    """Keep the winners that clear their label's threshold. A runner-up never moves up."""
-    return winners.where(clears_threshold(thresholds))
+    """Keep the winners whose score is strictly above their label's threshold.
+
+    ``thresholds`` overrides the defaults label by label. A runner-up never moves up.
+    """
+    return winners.where(clears(per_label(LABEL_THRESHOLDS, thresholds)))
 
 
 def threshold_sweep(

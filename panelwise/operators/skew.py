@@ -22,8 +22,8 @@ DEFAULT_HOT_KEY_ROWS = 500_000
 # Only this many of the largest keys are spread. Any other holds a tiny share of all rows, and is
 # handled like an ordinary key.
 _MAX_HOT_KEYS = 4096
-# A stream's hot keys are not known in advance, so all its keys are spread this many ways.
-_STREAM_SHARDS = 32
+# The number of ways in which a salted join spreads each key.
+_SALTS = 64
 # Memory that a row takes in a hash table, beyond its values.
 _ROW_OVERHEAD_BYTES = 64
 
@@ -52,28 +52,36 @@ def join_lookup(
     """Join ``rows``, inner or left, to a ``lookup`` of scalar columns that has one row per key.
 
     The lookup is computed right away, checkpointed and measured in the same pass. If it is small
-    it is broadcast, and ``rows`` do not move at all. Otherwise :func:`salted_join` takes over.
+    it is broadcast, and ``rows`` do not move at all. A larger one goes through :func:`split_join`,
+    or through :func:`salted_join` if ``rows`` are a stream, whose hot keys cannot be known.
     """
     limit = rows.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES))
     lookup, size = _checkpoint_and_measure(lookup)
     if size <= int(limit):
         return rows.join(F.broadcast(lookup), list(on), how)
-    return salted_join(rows, lookup, on, how)
+    join = salted_join if rows.isStreaming else split_join
+    return join(rows, lookup, on, how)
 
 
-def salted_join(
+def split_join(
     rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """A shuffled join that scatters the rows of hot keys, and copies their lookup rows to match."""
-    if rows.isStreaming:
-        shards = F.lit(_STREAM_SHARDS)
-    elif (hot := hot_keys(rows, on)) is not None:
-        shards = F.when(hot, _shuffle_partitions(rows)).otherwise(1)
-    else:
+    """A shuffled join in which the rows of hot keys stay in place and meet a small broadcast."""
+    hot = hot_keys(rows, on)
+    if hot is None:
         return rows.join(lookup, list(on), how)
+    # One lookup row per hot key, and their number is bounded.
+    in_place = rows.where(hot).join(F.broadcast(lookup.where(hot)), list(on), how)
+    return rows.where(~hot).join(lookup, list(on), how).unionByName(in_place)
+
+
+def salted_join(
+    rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """A shuffled join that scatters the rows of every key, and copies the lookup rows to match."""
     # The partition number separates identical rows and, unlike a random salt, survives a retry.
-    salt = F.pmod(F.hash(*rows.columns, F.spark_partition_id()), shards)
-    copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), shards - 1)))
+    salt = F.pmod(F.hash(*rows.columns, F.spark_partition_id()), F.lit(_SALTS))
+    copies = lookup.withColumn("_salt", F.expr(f"explode(sequence(0, {_SALTS - 1}))"))
     return rows.withColumn("_salt", salt).join(copies, [*on, "_salt"], how).drop("_salt")
 
 
@@ -120,7 +128,3 @@ def _checkpoint_and_measure(table: DataFrame) -> tuple[DataFrame, int]:
     measured = Observation()
     stored = checkpoint(table.observe(measured, size))
     return stored, measured.get["bytes"]
-
-
-def _shuffle_partitions(df: DataFrame) -> int:
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))

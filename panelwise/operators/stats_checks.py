@@ -1,28 +1,18 @@
 """Checks on, and first looks at, the panel's files before any figure is drawn from them."""
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelwise.domain import (
-    ALL_LABELS,
-    BRACKETS,
-    GENDERS,
-    LABELS,
-    SHARES,
-    SOURCES,
-    VOTE_THRESHOLDS,
-)
-from panelwise.functions.labels import is_one_of
+from panelwise.domain import AGE_RANGES, BRACKETS, GENDERS, LABELS, SHARES, SOURCES, VOTE_THRESHOLDS
+from panelwise.functions.labels import is_one_of, pick_constant
 from panelwise.functions.literals import literal_list
 from panelwise.functions.numeric import exceeds
 from panelwise.functions.segment_names import KINDS_BY_REPORT, SegmentName, stamp_to_date
 from panelwise.operators.ranking import top_rows
-from panelwise.operators.segments import FILE_KEYS, segment_order
+from panelwise.operators.segments import FILE_KEYS, filter_segments, segment_order
 from panelwise.operators.totals import share_of_total, union_all
 
-# How far from 1 a set of shares may sum, given that the panel rounds them.
+# How far from 1 a set of shares may sum, given that they are delivered rounded.
 SUM_TOLERANCE = 0.03
 
 # The files that must hold each of these segments exactly once.
@@ -36,12 +26,19 @@ EXPECTED_SEGMENTS = {
     ],
 }
 
-# A layout gives the label and source of the row at each position of a file in name order.
-Layout = Mapping[int, tuple[str, str]]
-_CELLS = [(label, source) for label in ALL_LABELS for source in SOURCES]
-MONTHLY_LAYOUT = dict(enumerate(_CELLS))
-# Positions of the twelve cells among a validation file's 17 segments that name an age range.
-VALIDATION_LAYOUT = dict(zip((1, 2, 5, 6, 9, 10, 11, 12, 13, 14, 15, 16), _CELLS))
+# The segment that stands at each position of a file in name order. A validation file is numbered
+# over its 17 segments that name an age range, of which these twelve are the adult cells.
+LAYOUTS = {
+    **{report: dict(enumerate(names)) for report, names in EXPECTED_SEGMENTS.items()},
+    "validation": dict(
+        zip(
+            (1, 2, 5, 6, 9, 10, 11, 12, 13, 14, 15, 16),
+            (f"age_{span}_{source}" for span in AGE_RANGES for source in SOURCES),
+            strict=True,
+        )
+    ),
+}
+_AGE_RANGE = "[0-9]{2}-[0-9]{2}"
 
 
 def judge_rows(stats: DataFrame, tolerance: float = SUM_TOLERANCE) -> DataFrame:
@@ -125,20 +122,29 @@ def parse_names(stats: DataFrame) -> DataFrame:
     )
 
 
-def label_by_position(stats: DataFrame, layout: Layout) -> DataFrame:
-    """Give each file's rows the label and source that ``layout`` has for their place in name order.
+def name_by_position(stats: DataFrame, report: str) -> DataFrame:
+    """Rename the rows of each run's ``report`` file after their ``position`` in name order.
 
-    The name itself is never consulted, so one missing row shifts all later labels.
+    The delivered name only sorts the rows, and is kept as ``delivered``. One missing row therefore
+    shifts all later names. Rows at positions that the file's layout lacks drop out.
     """
-    cells = " ".join(
-        f"WHEN {position} THEN struct({literal_list(cell)})" for position, cell in layout.items()
-    )
-    names = stats.select(*FILE_KEYS, "segment")
-    first = top_rows(names, FILE_KEYS, [F.asc_nulls_last("segment")], max(layout) + 1)
+    layout = LAYOUTS[report]
+    if report == "validation":
+        stats = filter_segments(stats, _AGE_RANGE)
+    ties = [name for name in stats.columns if name not in (*FILE_KEYS, "segment")]
+    first = top_rows(stats, FILE_KEYS, [F.asc_nulls_last("segment"), *ties], max(layout) + 1)
     return (
-        first.selectExpr("*", "place - 1 AS position", f"CASE place - 1 {cells} END AS cell")
-        .where("cell IS NOT NULL")
-        .selectExpr(*FILE_KEYS, "position", "segment", "cell.col1 AS label", "cell.col2 AS source")
+        first.selectExpr(*stats.columns, "place - 1 AS position", "segment AS delivered")
+        .where(is_one_of("position", layout))
+        .withColumn("segment", pick_constant(layout, "position"))
+    )
+
+
+def label_by_position(stats: DataFrame, report: str) -> DataFrame:
+    """The label and source that each row of a monthly or validation file has by its position."""
+    renamed = name_by_position(stats.select(*FILE_KEYS, "segment"), report)
+    return renamed.withColumns(SegmentName(report).keys()).selectExpr(
+        *FILE_KEYS, "position", "delivered AS segment", "label", "source"
     )
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelwise.domain import BRACKETS, GENDERS, NO_LABEL
+from panelwise.domain import BRACKETS, NO_LABEL
 from panelwise.functions.dates import utc_date
 from panelwise.functions.labels import age_to_bracket, is_one_of
 from panelwise.functions.numeric import finite
@@ -15,7 +15,7 @@ ADULT_AGE = int(BRACKETS[0])
 
 
 def age_observations(records: DataFrame) -> DataFrame:
-    """The records in which a bundle claims an adult age for a user, with its bracket as ``label``."""
+    """The records in which a bundle claims an adult age, with its bracket as ``label``."""
     usable = records.where(f"uid IS NOT NULL AND bundle IS NOT NULL AND age >= {ADULT_AGE}")
     return usable.withColumn("label", age_to_bracket())
 
@@ -46,11 +46,14 @@ def supplied_genders(records: DataFrame) -> DataFrame:
 
     Apps spell genders in either case and with stray spaces. Anything but f or m is no claim.
     """
-    claims = records.where("uid IS NOT NULL").selectExpr("uid", "lower(trim(gender)) AS claim")
     return (
-        claims.where(is_one_of("claim", GENDERS))
+        records.selectExpr("uid", "trim(gender) AS claim")
+        .where("uid IS NOT NULL AND claim IN ('f', 'F', 'm', 'M')")
         .groupBy("uid")
-        .agg(*(F.expr(f"count_if(claim = '{gender}') AS {gender}") for gender in GENDERS))
+        .agg(
+            F.expr("count_if(claim IN ('f', 'F')) AS f"),
+            F.expr("count_if(claim IN ('m', 'M')) AS m"),
+        )
         .where("f != m")
         .selectExpr(
             "uid", "IF(f > m, 'f', 'm') AS label", "greatest(f, m) AS votes", "f + m AS claims"
@@ -90,7 +93,7 @@ def age_conflicts(observations: DataFrame) -> DataFrame:
 
 
 def unreached_users(users: DataFrame, records: DataFrame) -> DataFrame:
-    """The users for whom no bundle has passed on any age, with the number of their other records."""
+    """The users for whom no bundle has passed on any age, and the number of their other records."""
     seen = records.groupBy("uid").agg(
         F.expr("count(*) AS records"),
         F.expr("bool_or(bundle IS NOT NULL AND age IS NOT NULL) AS reached"),
@@ -105,17 +108,18 @@ def unreached_users(users: DataFrame, records: DataFrame) -> DataFrame:
 
 def unrated_claims(observations: DataFrame, ratings: DataFrame) -> DataFrame:
     """The claims that have no finite rating, and how many of their users have no vote at all."""
-    rated_bracket = F.when(finite("rating").isNotNull() & is_one_of("label", BRACKETS), F.col("label"))
+    can_vote = finite("rating").isNotNull() & is_one_of("label", BRACKETS)
     listed = ratings.groupBy("bundle").agg(
-        *(F.bool_or(rated_bracket == bracket).alias(f"rated{bracket}") for bracket in BRACKETS),
-        F.expr("true AS listed"),
+        F.concat_ws(",", F.collect_set(F.when(can_vote, F.col("label")))).alias("rated_brackets")
     )
-    rated = " OR ".join(f"(label = '{bracket}' AND rated{bracket})" for bracket in BRACKETS)
     # All of a user's rated records fold into one row without a claim before they are shuffled.
-    claim = f"IF({rated}, NULL, struct(bundle, label, listed IS NOT NULL AS known_bundle))"
+    claim = F.expr(
+        "IF(find_in_set(label, rated_brackets) > 0, NULL, "
+        "struct(bundle, label, rated_brackets IS NOT NULL AS known_bundle))"
+    )
     by_user = checkpoint(
         join_lookup(observations.select("uid", *CLAIM), listed, ["bundle"], "left")
-        .selectExpr("uid", f"{claim} AS claim")
+        .withColumn("claim", claim)
         .groupBy("uid", "claim.bundle", "claim.label", "claim.known_bundle")
         .agg(F.expr("count(*) AS records"))
     )

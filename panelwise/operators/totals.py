@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelwise.domain import TOTAL
+from panelwise.functions.evaluation import once
 from panelwise.functions.literals import Constant, literal_list
 from panelwise.functions.numeric import percent_exceeded, ratio
 from panelwise.sources.inline import single_row
@@ -46,8 +47,11 @@ def sum_over_grid(
 
 def with_level(df: DataFrame, value: str, thresholds: Sequence[int]) -> DataFrame:
     """Keep the rows above any threshold, and add the highest percentage passed as ``level``."""
-    passing = df.withColumn("level", percent_exceeded(value)).where(f"level >= {min(thresholds)}")
-    return passing.withColumn("level", F.expr(f"int(least(level, {max(thresholds)}))"))
+    return (
+        df.withColumn("level", once(percent_exceeded(value)))
+        .where(f"level >= {min(thresholds)}")
+        .withColumn("level", F.expr(f"int(least(level, {max(thresholds)}))"))
+    )
 
 
 def expand_levels(df: DataFrame, thresholds: Sequence[int]) -> DataFrame:
@@ -87,7 +91,10 @@ def share_of_total(value: str, by: Sequence[str]) -> Column:
 
 
 def weighted_accuracy(
-    cells: DataFrame, by: Sequence[str], detail: Sequence[str], counts: Sequence[str] = ("coverage",)
+    cells: DataFrame,
+    by: Sequence[str],
+    detail: Sequence[str],
+    counts: Sequence[str] = ("coverage",),
 ) -> DataFrame:
     """Add a total row per ``by`` to ``cells``, which have one row per ``by`` and ``detail``.
 

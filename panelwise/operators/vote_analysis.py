@@ -41,6 +41,13 @@ from panelwise.sources.scratch import checkpoint
 NEIGHBOR_PERCENTS = (0, 10, 20, 30, 40)
 
 
+def coverage_by_threshold(
+    leaders: DataFrame, thresholds: Sequence[int] = VOTE_THRESHOLDS
+) -> DataFrame:
+    """The number of users who get each bracket at each threshold."""
+    return sum_above(leaders, "score", thresholds, {"label": BRACKETS}, {"coverage": "1"})
+
+
 def threshold_sweep(
     leaders: DataFrame, panel: DataFrame, thresholds: Sequence[int] = VOTE_THRESHOLDS
 ) -> DataFrame:
@@ -58,7 +65,7 @@ def settings_grid(
     neighbor_percents: Sequence[int] = NEIGHBOR_PERCENTS,
     threshold: float = VOTE_THRESHOLD,
 ) -> DataFrame:
-    """Coverage and accuracy for each neighbour weight, counting ``every_record`` or claims ``once``.
+    """Coverage and accuracy per neighbour weight, counting ``every_record`` or claims ``once``.
 
     The records are read and reduced to distinct claims a single time for all settings.
     """

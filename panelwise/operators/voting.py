@@ -5,14 +5,21 @@ aggregation, in which even a device with billions of records shrinks to one row
 the only shuffle.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelwise.domain import BRACKETS, VOTE_THRESHOLD
-from panelwise.functions.labels import is_one_of, leader, pick
-from panelwise.functions.numeric import EXACT_PARTS, exact_parts, exact_total_sql, exceeds, finite
+from panelwise.functions.evaluation import once
+from panelwise.functions.labels import clears, leader, pick
+from panelwise.functions.numeric import (
+    EXACT_PARTS,
+    exact_parts,
+    exact_total_sql,
+    exact_value,
+    finite,
+)
 from panelwise.operators.bundles import CLAIM
 from panelwise.operators.skew import join_lookup
 
@@ -28,11 +35,8 @@ def rate_observations(
     ``weights`` names the rating columns; there is one for every vote that is held side by side.
     Observations without any finite rating drop out.
     """
-    usable = (
-        ratings.where(is_one_of("label", BRACKETS))
-        .select(*on, *(finite(weight).alias(weight) for weight in weights))
-        .dropna(how="all", subset=list(weights))
-    )
+    usable = ratings.select(*on, *(finite(weight).alias(weight) for weight in weights))
+    usable = usable.dropna(how="all", subset=list(weights))
     for weight in weights:
         usable = usable.withColumns(exact_parts(weight)).drop(weight)
     return join_lookup(observations, usable, on)
@@ -53,55 +57,52 @@ def sum_votes(
         for bracket in BRACKETS
         for part in EXACT_PARTS
     ]
-    counts = [f"count_if(label = '{bracket}') AS votes{bracket}" for bracket in BRACKETS]
+    counts = [f"count(*) FILTER (WHERE label = '{name}') AS votes{name}" for name in BRACKETS]
     return rated.groupBy(*by).agg(*map(F.expr, sums + counts))
 
 
-def leading_bracket(weight: str = "rating") -> Column:
-    """The ``label`` and exact ``score`` of a tally's highest sum, as a struct; ties go youngest."""
-    return leader(
-        {
-            bracket: exact_total_sql(f"{weight}_coarse{bracket}", f"{weight}_fine{bracket}")
-            for bracket in BRACKETS
-        }
+def with_leader(tallies: DataFrame, weight: str = "rating") -> DataFrame:
+    """Add the ``label`` and ``score`` of the bracket with the highest sum; ties go youngest."""
+    coarse = {bracket: f"{weight}_coarse{bracket}" for bracket in BRACKETS}
+    totals = {
+        bracket: exact_total_sql(coarse[bracket], f"{weight}_fine{bracket}") for bracket in BRACKETS
+    }
+    return (
+        tallies.withColumn("leader", once(leader(totals, evidence=coarse)))
+        .withColumns({"label": F.expr("leader.label"), "score": exact_value("leader.score")})
+        .drop("leader")
     )
 
 
 def with_outcomes(tallies: DataFrame, weights: Sequence[str], threshold: float) -> DataFrame:
     """Add ``<weight>_label`` per weight: the leading bracket, or null unless it clears the bar."""
-    led = tallies.withColumns({f"{weight}_leader": leading_bracket(weight) for weight in weights})
-    outcomes = {
-        f"{weight}_label": F.when(
-            exceeds(f"{weight}_leader.score", threshold), F.expr(f"{weight}_leader.label")
-        )
-        for weight in weights
-    }
-    return led.withColumns(outcomes).drop(*(f"{weight}_leader" for weight in weights))
+    outcome = F.when(clears(threshold), F.col("label"))
+    for weight in weights:
+        tallies = with_leader(tallies, weight).withColumn(f"{weight}_label", outcome)
+    return tallies.drop("label", "score")
 
 
 def vote_leaders(rated: DataFrame, by: Sequence[str] = ("uid",)) -> DataFrame:
     """Per ``by``, the leading ``label``, its ``score`` and ``votes``, and ``all_votes`` cast."""
-    led = sum_votes(rated, by).withColumn("leader", leading_bracket())
-    return led.select(
-        *by,
-        F.expr("leader.label AS label"),
-        F.expr("double(leader.score) AS score"),
-        pick({bracket: f"votes{bracket}" for bracket in BRACKETS}, "leader.label").alias("votes"),
-        F.expr(" + ".join(f"votes{bracket}" for bracket in BRACKETS) + " AS all_votes"),
+    votes = {bracket: f"votes{bracket}" for bracket in BRACKETS}
+    all_votes = F.expr(" + ".join(votes.values()))
+    return with_leader(sum_votes(rated, by)).select(
+        *by, "label", "score", pick(votes).alias("votes"), all_votes.alias("all_votes")
     )
 
 
 def infer_age(
     observations: DataFrame,
     ratings: DataFrame,
-    threshold: float = VOTE_THRESHOLD,
+    threshold: float | Mapping[str, float] = VOTE_THRESHOLD,
     by: Sequence[str] = ("uid",),
     distinct: bool = False,
 ) -> DataFrame:
     """Label every user whose leading bracket has a summed rating strictly above ``threshold``.
 
-    Every record votes. With ``distinct``, a bundle has one vote per user and bracket.
+    The threshold is one number, or one for each bracket. Every record votes; with ``distinct``, a
+    bundle has one vote per user and bracket.
     """
     ballots = observations.select(*by, *CLAIM)
     rated = rate_observations(ballots.distinct() if distinct else ballots, ratings)
-    return vote_leaders(rated, by).where(exceeds("score", threshold)).drop("all_votes")
+    return vote_leaders(rated, by).where(clears(threshold)).drop("all_votes")

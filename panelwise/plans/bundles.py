@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from panelwise.domain import NEIGHBOR_WEIGHT, TRUST_LEVEL
 from panelwise.operators import bundles, distributions
+from panelwise.plans.inputs import read_measurements
 from panelwise.sources import schemas
 from panelwise.sources.scratch import output_folder
 from panelwise.sources.sinks import write_result
@@ -11,11 +12,6 @@ from panelwise.sources.tables import Inputs, read_table
 from panelwise.sources.versioned import VersionedTable
 
 
-def read_measurements(spark: SparkSession, inputs: Inputs) -> DataFrame:
-    """The ``bundle_stats`` table with each row's bundle, bracket, age shares and accuracy."""
-    return bundles.bundle_measurements(read_table(spark, inputs, "bundle_stats"))
-
-
 def rating_list(spark: SparkSession, output: str) -> VersionedTable:
     """The copy of the rating list that :func:`bundle_rating_refresh` keeps in ``output``."""
     schema = f"{schemas.TABLES['bundle_ratings']}, action STRING"
@@ -37,7 +33,7 @@ def matched_by_label(spark: SparkSession, inputs: Inputs) -> DataFrame:
 
 
 def bundle_accuracy_box_stats(spark: SparkSession, inputs: Inputs) -> DataFrame:
-    """Quartiles, whiskers and outliers of app accuracy for each bracket, every app counting alike."""
+    """Quartiles, whiskers and outliers of app accuracy per bracket, every app counting alike."""
     return distributions.box_stats(read_measurements(spark, inputs), "accuracy")
 
 

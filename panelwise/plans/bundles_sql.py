@@ -1,6 +1,12 @@
 """The results of the bundle jobs, stated in DuckDB SQL."""
 
-from panelwise.plans.shared_sql import ADULT_LABELS, MEASUREMENTS, REFRESHED_RATINGS, percents
+from panelwise.plans.shared_sql import (
+    ADULT_LABELS,
+    MEASUREMENTS,
+    REFRESHED_RATINGS,
+    label_mix,
+    percents,
+)
 
 BUNDLE_QUALITY_REPORT = f"""
 SELECT bundle, label, accuracy, matched, coverage
@@ -54,15 +60,7 @@ LEFT JOIN ({BUNDLE_QUALITY_REPORT}) paired
 GROUP BY ALL
 """
 
-LABEL_MIX_BY_LEVEL = f"""
-WITH population(label, part) AS (
-    VALUES ('18', 0.28712), ('25', 0.326785), ('35', 0.174475),
-           ('45', 0.108395), ('55', 0.06184), ('65', 0.04088))
-SELECT threshold_pct, label,
-       coverage / nullif(sum(coverage) OVER (PARTITION BY threshold_pct), 0) AS share,
-       part::DOUBLE AS "prior", share / part::DOUBLE AS lift
-FROM ({COVERAGE_CURVE}) JOIN population USING (label)
-"""
+LABEL_MIX_BY_LEVEL = label_mix(COVERAGE_CURVE)
 
 TOP_TRUSTED_BUNDLES = f"""
 WITH best AS (

@@ -6,10 +6,10 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelwise.domain import DEFAULT_PERIOD, VOTE_THRESHOLD
+from panelwise.domain import BRACKETS, DEFAULT_PERIOD, VOTE_THRESHOLD, month_end, per_label
 from panelwise.operators import profile_analysis, profiles, quality, scores
 from panelwise.plans.bundles import bundle_rating_refresh
-from panelwise.plans.scores import read_winners
+from panelwise.plans.inputs import read_panel, read_run_files, read_winners
 from panelwise.sources.scratch import checkpoint, output_folder
 from panelwise.sources.sinks import DatedTable, write_result
 from panelwise.sources.tables import Inputs, read_table
@@ -26,6 +26,7 @@ def monthly_profile_build(
     *,
     period: date = DEFAULT_PERIOD,
     vote_threshold: float = VOTE_THRESHOLD,
+    bracket_thresholds: Mapping[str, float] | None = None,
     score_thresholds: Mapping[str, float] | None = None,
 ) -> DataFrame:
     """The monthly run: refresh ratings, derive supplied and predicted labels, merge and publish.
@@ -33,13 +34,17 @@ def monthly_profile_build(
     Ratings are stored first, because a stale list silently costs coverage. A supplied label beats
     a predicted one, so the sources never overlap. The profile is checked before it replaces this
     period, and only this period, in ``profiles``. A stopped run can simply be started again.
+
+    ``bracket_thresholds`` overrides ``vote_threshold`` for single brackets, and
+    ``score_thresholds`` the classifier's default threshold for single labels.
     """
-    output = output_folder(spark, output)
+    output, period = output_folder(spark, output), month_end(period)
+    vote_thresholds = per_label(dict.fromkeys(BRACKETS, vote_threshold), bracket_thresholds)
     ratings = bundle_rating_refresh(spark, inputs, output)
     records = read_table(spark, inputs, "supply_records")
     labels = profiles.merge_sources(
         {
-            "cs": profiles.supplied_labels(records, ratings, vote_threshold),
+            "cs": profiles.supplied_labels(records, ratings, vote_thresholds),
             "pred": scores.assign_label(read_winners(spark, inputs), score_thresholds),
         }
     )
@@ -49,7 +54,7 @@ def monthly_profile_build(
 
     published = DatedTable(spark, f"{output}/profiles", "period")
     published.replace(profile.withColumn("period", F.lit(period)), [period])
-    return published.read(PROFILE).where(F.col("period") == period)
+    return profiles.of_period(published.read(PROFILE), period)
 
 
 def current_profile_upsert(
@@ -68,7 +73,7 @@ def current_profile_upsert(
     for period in profiles.periods_of(history):
         version = int(f"{period:%Y%m%d}")
         if version not in applied:
-            month = history.where(F.col("period") == period)
+            month = profiles.of_period(history, period)
             current.write(profiles.apply_period(current.read(), month), version)
     return current.read()
 
@@ -80,34 +85,33 @@ def source_overlap(
     vote_threshold: float = VOTE_THRESHOLD,
     score_thresholds: Mapping[str, float] | None = None,
 ) -> DataFrame:
-    """Before the merge, count users labelled by supply, prediction or both, and see who is right."""
+    """Count the users labelled by supply, prediction or both, and see which source is right."""
     records = read_table(spark, inputs, "supply_records")
     ratings = read_table(spark, inputs, "bundle_ratings")
     return profile_analysis.source_overlap(
         profiles.supplied_labels(records, ratings, vote_threshold),
         scores.assign_label(read_winners(spark, inputs), score_thresholds),
-        read_table(spark, inputs, "panel_users"),
+        read_panel(spark, inputs),
     )
 
 
 def monthly_age_scorecard(
-    spark: SparkSession, inputs: Inputs, output: str | None = None
+    spark: SparkSession, inputs: Inputs, output: str | None = None, *, by_position: bool = False
 ) -> DataFrame:
-    """Accuracy, coverage and observed age mix of each age label and source, with a total per run."""
-    scorecard = quality.age_scorecard(*_monthly_files(spark, inputs))
+    """Accuracy, coverage and observed age mix of each age label and source, with a total per run.
+
+    ``by_position`` identifies the panel's rows by their order, for files with other names.
+    """
+    scorecard = quality.age_scorecard(*read_run_files(spark, inputs, "monthly", by_position))
     return write_result(scorecard, f"{output_folder(spark, output)}/monthly_age_scorecard")
 
 
 def monthly_gender_scorecard(
-    spark: SparkSession, inputs: Inputs, output: str | None = None
+    spark: SparkSession, inputs: Inputs, output: str | None = None, *, by_position: bool = False
 ) -> DataFrame:
-    """Accuracy and coverage of each gender label and source, with a total per run."""
-    scorecard = quality.gender_scorecard(*_monthly_files(spark, inputs))
-    return write_result(scorecard, f"{output_folder(spark, output)}/monthly_gender_scorecard")
-
+    """Accuracy and coverage of each gender label and source, with a total per run.
 
-def _monthly_files(spark: SparkSession, inputs: Inputs) -> tuple[DataFrame, DataFrame]:
-    return (
-        read_table(spark, inputs, "audience_stats", "monthly"),
-        read_table(spark, inputs, "run_counts", "monthly"),
-    )
+    ``by_position`` identifies the panel's rows by their order, for files with other names.
+    """
+    scorecard = quality.gender_scorecard(*read_run_files(spark, inputs, "monthly", by_position))
+    return write_result(scorecard, f"{output_folder(spark, output)}/monthly_gender_scorecard")

@@ -15,8 +15,7 @@ from panelwise.domain import (
 )
 from panelwise.operators import audiences, measure, reweighting, voting
 from panelwise.operators.profiles import latest_profile
-from panelwise.plans.scores import read_winners
-from panelwise.plans.vote import read_votes
+from panelwise.plans.inputs import read_panel, read_votes, read_winners
 from panelwise.sources.panel_files import (
     write_audience_stats,
     write_threshold_counts,
@@ -52,7 +51,9 @@ def sweep_segment_export(
     return sizes
 
 
-def vote_segment_export(spark: SparkSession, inputs: Inputs, output: str | None = None) -> DataFrame:
+def vote_segment_export(
+    spark: SparkSession, inputs: Inputs, output: str | None = None
+) -> DataFrame:
     """Export the uid lists of a vote threshold sweep, and return the size of each.
 
     The panel's measurement of ``vote_segments`` and the sizes in ``vote_segment_sizes`` are the
@@ -70,7 +71,12 @@ def vote_segment_export(spark: SparkSession, inputs: Inputs, output: str | None
 
 
 def training_label_sample(
-    spark: SparkSession, inputs: Inputs, output: str | None = None, *, size: int = 200, seed: int = 0
+    spark: SparkSession,
+    inputs: Inputs,
+    output: str | None = None,
+    *,
+    size: int = 200,
+    seed: int = 0,
 ) -> DataFrame:
     """Draw an equally large random sample of each supplied age label, for the panel to check.
 
@@ -87,7 +93,7 @@ def training_label_sample(
 def measure_segments(spark: SparkSession, inputs: Inputs, output: str | None = None) -> DataFrame:
     """Match audience lists against the panel, and write their stats in its 17-column layout."""
     members = read_table(spark, inputs, "segment_members")
-    stats = checkpoint(measure.measure_segments(members, read_table(spark, inputs, "panel_users")))
+    stats = checkpoint(measure.measure_segments(members, read_panel(spark, inputs)))
     write_audience_stats(stats, f"{output_folder(spark, output)}/segment_stats_tsv")
     return stats
 
@@ -99,4 +105,4 @@ def panel_reweighting(spark: SparkSession, inputs: Inputs, *, iterations: int =
     match the user store's totals for both.
     """
     users = read_table(spark, inputs, "user_store")
-    return reweighting.reweighted_mix(users, read_table(spark, inputs, "panel_users"), iterations)
+    return reweighting.reweighted_mix(users, read_panel(spark, inputs), iterations)

@@ -34,7 +34,8 @@ GROUP BY ALL
 
 _WITHIN_GENDER = ", ".join(
     per_bracket(
-        f"if(matched > 0, coalesce(avg((bracket = '#')::INT) FILTER (gender = '{gender}'), 0), NULL)"
+        "if(matched = 0, NULL, "
+        f"coalesce(avg((bracket = '#')::INT) FILTER (gender = '{gender}'), 0))"
         f" AS {gender}#"
     )
     for gender in "fm"

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from panelwise.domain import HOME_COUNTRY
 from panelwise.operators import profile_analysis
+from panelwise.plans.inputs import read_panel
 from panelwise.sources.scratch import output_folder
 from panelwise.sources.sinks import write_result
 from panelwise.sources.tables import Inputs, read_table
@@ -13,7 +14,8 @@ def profile_scorecard(
     spark: SparkSession, inputs: Inputs, output: str | None = None, *, country: str = HOME_COUNTRY
 ) -> DataFrame:
     """One country's coverage and accuracy per month, label and source, with weighted totals."""
-    scorecard = profile_analysis.scorecard(_labels(spark, inputs, country), _panel(spark, inputs))
+    labels = _labels(spark, inputs, country)
+    scorecard = profile_analysis.scorecard(labels, read_panel(spark, inputs))
     path = f"{output_folder(spark, output)}/profile_scorecard"
     return write_result(scorecard, path, partition_by=["period"])
 
@@ -22,7 +24,8 @@ def month_over_month_change(
     spark: SparkSession, inputs: Inputs, *, country: str = HOME_COUNTRY
 ) -> DataFrame:
     """How one country's coverage and accuracy moved between months, per label and source."""
-    return profile_analysis.monthly_changes(_labels(spark, inputs, country), _panel(spark, inputs))
+    labels = _labels(spark, inputs, country)
+    return profile_analysis.monthly_changes(labels, read_panel(spark, inputs))
 
 
 def label_transitions(spark: SparkSession, inputs: Inputs) -> DataFrame:
@@ -33,12 +36,12 @@ def label_transitions(spark: SparkSession, inputs: Inputs) -> DataFrame:
 def profile_confusion_matrix(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Published labels against the panel's values. The diagonal holds precision and recall."""
     history = read_table(spark, inputs, "profile_history")
-    return profile_analysis.confusion_matrix(history, _panel(spark, inputs))
+    return profile_analysis.confusion_matrix(history, read_panel(spark, inputs))
 
 
 def binary_age_accuracy(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Accuracy of each source's ages when reduced to younger or older, for every possible split."""
-    return profile_analysis.binary_age_accuracy(_labels(spark, inputs), _panel(spark, inputs))
+    return profile_analysis.binary_age_accuracy(_labels(spark, inputs), read_panel(spark, inputs))
 
 
 def profile_coverage_rollup(spark: SparkSession, inputs: Inputs) -> DataFrame:
@@ -53,7 +56,3 @@ def gender_balance(spark: SparkSession, inputs: Inputs) -> DataFrame:
 
 def _labels(spark: SparkSession, inputs: Inputs, country: str | None = None) -> DataFrame:
     return profile_analysis.published_labels(read_table(spark, inputs, "profile_history"), country)
-
-
-def _panel(spark: SparkSession, inputs: Inputs) -> DataFrame:
-    return read_table(spark, inputs, "panel_users")

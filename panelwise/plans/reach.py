@@ -5,8 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from panelwise.domain import TRUST_LEVEL
 from panelwise.operators import reach
 from panelwise.operators.bundles import filter_quality
-from panelwise.plans.bundles import read_measurements
-from panelwise.plans.supply import read_observations
+from panelwise.plans.inputs import read_measurements, read_observations
 from panelwise.sources.scratch import output_folder
 from panelwise.sources.sinks import write_result
 from panelwise.sources.tables import Inputs, read_table
@@ -45,6 +44,6 @@ def approx_coverage_rollup(
 def greedy_bundle_selection(
     spark: SparkSession, inputs: Inputs, *, picks: int = 10, min_rating: float = TRUST_LEVEL
 ) -> DataFrame:
-    """For each bracket, pick one by one the trusted apps that add the most users not yet covered."""
+    """Per bracket, pick one by one the trusted apps that add the most users not yet covered."""
     trusted = filter_quality(read_table(spark, inputs, "bundle_ratings"), min_rating, "rating")
     return reach.greedy_selection(read_observations(spark, inputs), trusted, picks)

@@ -5,20 +5,16 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelwise.domain import ACCURACY_FLOORS
+from panelwise.domain import ACCURACY_FLOORS, per_label
 from panelwise.functions.labels import pick_constant
 from panelwise.models import calibration
 from panelwise.operators import scores
+from panelwise.plans.inputs import read_panel, read_winners
 from panelwise.sources.scratch import output_folder
 from panelwise.sources.sinks import write_result
 from panelwise.sources.tables import Inputs, read_table
 
 
-def read_winners(spark: SparkSession, inputs: Inputs) -> DataFrame:
-    """The best-scoring label of every user and attribute in ``model_scores``."""
-    return scores.top_scores(read_table(spark, inputs, "model_scores"))
-
-
 def predicted_labels(
     spark: SparkSession,
     inputs: Inputs,
@@ -37,7 +33,7 @@ def predicted_labels(
 
 def score_threshold_sweep(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Coverage, precision and recall of every predicted label at each score threshold."""
-    return scores.threshold_sweep(read_winners(spark, inputs), _panel(spark, inputs))
+    return scores.threshold_sweep(read_winners(spark, inputs), read_panel(spark, inputs))
 
 
 def choose_thresholds(
@@ -47,7 +43,7 @@ def choose_thresholds(
 
     ``floors`` overrides the defaults of 0.76 for f, 0.78 for m and 0.75 for each bracket.
     """
-    return scores.choose_threshold(read_winners(spark, inputs), _panel(spark, inputs), floors)
+    return scores.choose_threshold(read_winners(spark, inputs), read_panel(spark, inputs), floors)
 
 
 def balance_gender_thresholds(spark: SparkSession, inputs: Inputs) -> DataFrame:
@@ -58,7 +54,7 @@ def balance_gender_thresholds(spark: SparkSession, inputs: Inputs) -> DataFrame:
 
 def score_ranking_auc(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The area under each label's ROC curve. At 0.5 the classifier ranks no better than chance."""
-    return scores.ranking_auc(read_table(spark, inputs, "model_scores"), _panel(spark, inputs))
+    return scores.ranking_auc(read_table(spark, inputs, "model_scores"), read_panel(spark, inputs))
 
 
 def approx_score_cutoffs(spark: SparkSession, inputs: Inputs) -> DataFrame:
@@ -68,7 +64,7 @@ def approx_score_cutoffs(spark: SparkSession, inputs: Inputs) -> DataFrame:
 
 def score_calibration(spark: SparkSession, inputs: Inputs, output: str | None = None) -> DataFrame:
     """Learn for each label a rising curve from score to panel accuracy, and store the curves."""
-    curves = calibration.fit_curves(read_winners(spark, inputs), _panel(spark, inputs))
+    curves = calibration.fit_curves(read_winners(spark, inputs), read_panel(spark, inputs))
     return write_result(curves, f"{output_folder(spark, output)}/calibration_curves")
 
 
@@ -90,10 +86,6 @@ def calibrated_labels(
         fitted = score_calibration(spark, inputs, output)
     else:
         fitted = spark.read.schema(calibration.CURVE_SCHEMA).parquet(curves)
-    floor = pick_constant(scores.per_label(ACCURACY_FLOORS, floors))
+    floor = pick_constant(per_label(ACCURACY_FLOORS, floors))
     rated = calibration.calibrate(read_winners(spark, inputs), fitted)
     return write_result(rated.where(F.col("calibrated") >= floor), f"{output}/calibrated_labels")
-
-
-def _panel(spark: SparkSession, inputs: Inputs) -> DataFrame:
-    return read_table(spark, inputs, "panel_users")

@@ -18,7 +18,8 @@ def _sweep(step: int) -> str:
         SELECT grid.attribute, grid.label, threshold_pct, count(uid) AS coverage,
                count(actual) AS matched, count(*) FILTER (actual = grid.label) AS correct
         FROM (SELECT * FROM {ALL_LABELS}, {percents(65, 90, step)}) grid
-        LEFT JOIN {_COMPARED} won ON won.label = grid.label AND round(score, 9) > threshold_pct / 100
+        LEFT JOIN {_COMPARED} won
+            ON won.label = grid.label AND round(score, 9) > threshold_pct / 100
         GROUP BY grid.attribute, grid.label, threshold_pct)"""
 
 

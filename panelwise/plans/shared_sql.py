@@ -13,7 +13,8 @@ ALL_LABELS = f"""(
     SELECT 'age' AS attribute, label FROM {ADULT_LABELS}
     UNION ALL SELECT 'gender', unnest(['f', 'm']))"""
 SOURCES = "(SELECT unnest(['cs', 'pred']) AS source)"
-VALID_LABEL = f"(attribute = 'age' AND label IN {ADULT} OR attribute = 'gender' AND label IN ('f', 'm'))"
+VALID_LABEL = f"""(
+    attribute = 'age' AND label IN {ADULT} OR attribute = 'gender' AND label IN ('f', 'm'))"""
 
 AGE_BRACKET = """
     CASE WHEN age BETWEEN 18 AND 24 THEN '18' WHEN age BETWEEN 25 AND 34 THEN '25'
@@ -59,6 +60,19 @@ def utc_date(timestamp: str) -> str:
     return f"make_timestamp(epoch_us({timestamp}))::DATE"
 
 
+def label_mix(curve: str) -> str:
+    """Each bracket's share of the coverage at a threshold, against the population's mix."""
+    return f"""
+    WITH population(label, part) AS (
+        VALUES ('18', 0.28712), ('25', 0.326785), ('35', 0.174475),
+               ('45', 0.108395), ('55', 0.06184), ('65', 0.04088))
+    SELECT threshold_pct, label,
+           coverage / nullif(sum(coverage) OVER (PARTITION BY threshold_pct), 0) AS share,
+           part::DOUBLE AS "prior", share / part::DOUBLE AS lift
+    FROM ({curve}) JOIN population USING (label)
+    """
+
+
 FINITE_SHARES = "* REPLACE (" + ", ".join(f"{finite(name)} AS {name}" for name in SHARES) + ")"
 LARGEST_FIRST = "matched DESC NULLS LAST, " + ", ".join(
     f"{name} NULLS LAST" for name in ("app_id", "segment", *SHARES)

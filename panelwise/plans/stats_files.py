@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from panelwise.operators import segments, stats_checks
 from panelwise.operators.segments import FILE_KEYS
+from panelwise.operators.totals import union_all
 from panelwise.sources.scratch import output_folder
 from panelwise.sources.sinks import write_result
 from panelwise.sources.tables import Inputs, read_table
@@ -42,10 +43,9 @@ def label_by_position(spark: SparkSession, inputs: Inputs) -> DataFrame:
     This is the fallback for files whose names cannot be parsed. One missing row shifts all later
     labels, so check completeness first.
     """
-    monthly = _stats(spark, inputs, "monthly")
-    ranges = segments.filter_segments(_stats(spark, inputs, "validation"), "[0-9]{2}-[0-9]{2}")
-    return stats_checks.label_by_position(monthly, stats_checks.MONTHLY_LAYOUT).unionByName(
-        stats_checks.label_by_position(ranges, stats_checks.VALIDATION_LAYOUT)
+    return union_all(
+        stats_checks.label_by_position(_stats(spark, inputs, report), report)
+        for report in ("monthly", "validation")
     )
 
 

@@ -20,7 +20,8 @@ FROM (
     SELECT *, CASE
         WHEN coalesce(segment, '') = '' THEN 'no_segment'
         WHEN coalesce(matched, 0) < 1 THEN 'no_match'
-        WHEN {" OR ".join(f"isnan({name}) IS NOT FALSE" for name in SHARES)} THEN 'missing_share'
+        WHEN len(list_filter([{", ".join(SHARES)}], lambda x: NOT isnan(x))) < 14
+            THEN 'missing_share'
         WHEN {" OR ".join(f"{name} NOT BETWEEN 0 AND 1" for name in SHARES)} THEN 'out_of_range'
         WHEN round(abs(f + m - 1), 9) > 0.03 THEN 'gender_sum'
         WHEN f > 0 AND round(abs({per_bracket("f#", " + ")} - 1), 9) > 0.03
@@ -65,7 +66,8 @@ WITH kinds AS (
                    if(regexp_full_match(segment, 'age_\d\d-\d\d_(cs|pred)'), report, NULL)
            END AS kind
     FROM audience_stats WHERE segment IS NOT NULL),
-cut AS (SELECT *, string_split(if(kind = 'gender_sweep', gendered, segment), '_') AS part FROM kinds)
+cut AS (
+    SELECT *, string_split(if(kind = 'gender_sweep', gendered, segment), '_') AS part FROM kinds)
 SELECT run_id, report, segment, coalesce(kind, 'other') AS kind,
        CASE WHEN kind IN ('gender_sweep', 'vote_sweep') THEN part[3]
             WHEN kind != 'population' THEN part[2][1:2] END AS label,

@@ -6,20 +6,18 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from panelwise.domain import NEIGHBOR_WEIGHT
-from panelwise.functions.dates import utc_date, within_utc_dates
+from panelwise.functions.dates import within_utc_dates
+from panelwise.functions.labels import is_one_of
 from panelwise.operators import measure, propagation, supply
 from panelwise.operators.bundles import CLAIM
+from panelwise.operators.skew import rows_per_task
+from panelwise.plans.inputs import read_observations, read_panel
 from panelwise.sources.panel_files import write_bundle_coverage
 from panelwise.sources.scratch import checkpoint, output_folder
 from panelwise.sources.sinks import DatedTable, write_result
 from panelwise.sources.tables import Inputs, read_table
 
 
-def read_observations(spark: SparkSession, inputs: Inputs) -> DataFrame:
-    """The ``supply_records`` in which a bundle claims an adult age, with its bracket as label."""
-    return supply.age_observations(read_table(spark, inputs, "supply_records"))
-
-
 def supply_record_intake(
     spark: SparkSession,
     inputs: Inputs,
@@ -33,13 +31,16 @@ def supply_record_intake(
     in the input, or the given ``load_dates``, are replaced.
     """
     output = output_folder(spark, output)
-    records = read_table(spark, inputs, "supply_records")
+    screened = supply.screen_records(read_table(spark, inputs, "supply_records"))
     if load_dates:
-        records = records.where(within_utc_dates("received_at", min(load_dates), max(load_dates)))
-        records = records.where(utc_date("received_at").isin(list(load_dates)))
-    screened = supply.screen_records(records)
+        span = within_utc_dates("received_at", min(load_dates), max(load_dates))
+        screened = screened.where(span & is_one_of("load_date", load_dates))
     counts = checkpoint(supply.count_outcomes(screened))
-    dates = load_dates or [row.load_date for row in counts.select("load_date").distinct().collect()]
+    sizes = dict(counts.groupBy("load_date").sum("records").collect())
+    dates = load_dates or list(sizes)
+    if max(sizes.values(), default=0) <= rows_per_task(spark):
+        # Small dates are gathered into one file each. Large ones are written where they are read.
+        screened = screened.repartition(spark.sparkContext.defaultParallelism, "load_date")
 
     accepted = screened.where("outcome = 'accepted'").drop("outcome")
     rejected = screened.where("outcome != 'accepted'").drop("bracket")
@@ -61,7 +62,7 @@ def supplied_gender_labels(
 def count_bundle_coverage(
     spark: SparkSession, inputs: Inputs, output: str | None = None
 ) -> DataFrame:
-    """Count the users for whom each app claims each bracket, and write the panel's coverage file."""
+    """Count the users for whom each app claims each bracket, and write the coverage file."""
     coverage = checkpoint(measure.count_coverage(read_observations(spark, inputs), CLAIM))
     write_bundle_coverage(coverage, f"{output_folder(spark, output)}/bundle_coverage_csv")
     return coverage
@@ -71,11 +72,13 @@ def measure_bundle_brackets(
     spark: SparkSession, inputs: Inputs, *, neighbor_weight: float = NEIGHBOR_WEIGHT
 ) -> DataFrame:
     """The real age mix, accuracy and rating of every app's claims, from the panel's own users."""
-    panel = read_table(spark, inputs, "panel_users")
+    panel = read_panel(spark, inputs)
     return measure.measure_claims(read_observations(spark, inputs), panel, neighbor_weight)
 
 
-def iterative_bundle_trust(spark: SparkSession, inputs: Inputs, *, iterations: int = 10) -> DataFrame:
+def iterative_bundle_trust(
+    spark: SparkSession, inputs: Inputs, *, iterations: int = 10
+) -> DataFrame:
     """Estimate the trust in each app's claims without a panel, from agreement with other apps."""
     return propagation.bundle_trust(read_observations(spark, inputs), iterations)
 

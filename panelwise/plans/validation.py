@@ -2,22 +2,29 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from panelwise.operators import blending
+from panelwise.operators import blending, quality
+from panelwise.plans.inputs import read_run_files
 from panelwise.sources.scratch import checkpoint, output_folder
 from panelwise.sources.sinks import write_result
 from panelwise.sources.tables import Inputs, read_table
 
 
 def source_validation_report(
-    spark: SparkSession, inputs: Inputs, output: str | None = None, *, weighting: str = "true_class"
+    spark: SparkSession,
+    inputs: Inputs,
+    output: str | None = None,
+    *,
+    weighting: str = "true_class",
+    by_position: bool = False,
 ) -> DataFrame:
     """Per run and bracket, each source's accuracy, their blend and the true-positive rate.
 
     A blend needs all twelve cells with their shares and coverage. Runs that lack any are left out
     and listed in ``incomplete_validation_runs``. ``weighting`` is ``true_class`` or ``segment``.
+    ``by_position`` identifies the panel's rows by their order, for files with other names.
     """
     output = output_folder(spark, output)
-    stats, counts = _validation_files(spark, inputs)
+    stats, counts = read_run_files(spark, inputs, "validation", by_position)
     cells = checkpoint(blending.weighted_cells(stats, counts))
     figures = blending.source_validation(cells, weighting)
     left_out = blending.incomplete_runs(stats, counts, cells)
@@ -25,6 +32,12 @@ def source_validation_report(
     return write_result(figures, f"{output}/source_validation_report")
 
 
+def validation_gender_accuracy(spark: SparkSession, inputs: Inputs) -> DataFrame:
+    """Per validation run, the accuracy of each gender's supplied and predicted labels."""
+    stats = read_table(spark, inputs, "audience_stats", "validation")
+    return quality.gender_cells(stats).select("run_id", "label", "source", "matched", "accuracy")
+
+
 def source_mix(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The shares of a run's age labels by bracket and source: the weights of the blend."""
     return blending.source_mix(read_table(spark, inputs, "run_counts", "validation"))
@@ -32,16 +45,10 @@ def source_mix(spark: SparkSession, inputs: Inputs) -> DataFrame:
 
 def weighted_confusion(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The coverage-weighted confusion matrix of the two sources, under both weightings."""
-    return blending.weighted_confusion(blending.weighted_cells(*_validation_files(spark, inputs)))
+    cells = blending.weighted_cells(*read_run_files(spark, inputs, "validation"))
+    return blending.weighted_confusion(cells)
 
 
 def tpr_by_bracket(spark: SparkSession, inputs: Inputs) -> DataFrame:
-    """Each bracket's true-positive rate under both weightings, to show how much the choice matters."""
+    """Each bracket's true-positive rate under both weightings, to show how much they differ."""
     return blending.tpr_by_bracket(weighted_confusion(spark, inputs))
-
-
-def _validation_files(spark: SparkSession, inputs: Inputs) -> tuple[DataFrame, DataFrame]:
-    return (
-        read_table(spark, inputs, "audience_stats", "validation"),
-        read_table(spark, inputs, "run_counts", "validation"),
-    )

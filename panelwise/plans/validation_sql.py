@@ -15,6 +15,12 @@ _CELLS = f"""(
     WHERE coverage IS NOT NULL AND {per_bracket("p# IS NOT NULL", " AND ")}
     QUALIFY count(*) OVER (PARTITION BY run_id) = 12)"""
 
+VALIDATION_GENDER_ACCURACY = f"""
+SELECT run_id, segment[8] AS label, segment[10:] AS source, matched,
+       if(label = 'f', f, m) AS accuracy
+FROM {kept_stats("validation")} WHERE regexp_full_match(segment, 'gender_[fm]_(cs|pred)')
+"""
+
 SOURCE_MIX = f"""
 WITH filled AS (
     SELECT run_id, label, source, coalesce(coverage, 0) AS coverage

@@ -1,36 +1,32 @@
 """Vote jobs: labelling ages by a trust-weighted vote across apps, and tuning that vote."""
 
-from calendar import monthrange
-from collections.abc import Sequence
+from collections import Counter
+from collections.abc import Iterator, Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from panelwise.domain import NEIGHBOR_WEIGHT, VOTE_THRESHOLD
+from panelwise.domain import BRACKETS, NEIGHBOR_WEIGHT, VOTE_THRESHOLD, month_end, per_label
 from panelwise.functions.dates import utc_period, within_utc_dates
-from panelwise.functions.labels import age_to_bracket
+from panelwise.functions.labels import age_to_bracket, is_one_of
 from panelwise.operators import bundles, propagation, quality, scores, vote_analysis, voting
-from panelwise.operators.profiles import periods_of
 from panelwise.operators.supply import age_observations
-from panelwise.plans.bundles import read_measurements
-from panelwise.plans.supply import read_observations
+from panelwise.plans.inputs import (
+    read_measurements,
+    read_observations,
+    read_panel,
+    read_run_files,
+    read_voted_ages,
+    read_votes,
+)
 from panelwise.sources.scratch import output_folder
 from panelwise.sources.sinks import DatedTable, write_result
 from panelwise.sources.tables import Inputs, read_table
 
 MONTHLY_LABELS = "uid BIGINT, label STRING, score DOUBLE, period DATE"
-
-
-def read_votes(spark: SparkSession, inputs: Inputs) -> DataFrame:
-    """The age records that can vote, each with its rating from the stored list."""
-    ballots = read_observations(spark, inputs).select("uid", *bundles.CLAIM)
-    return voting.rate_observations(ballots, read_table(spark, inputs, "bundle_ratings"))
-
-
-def voted_ages(spark: SparkSession, inputs: Inputs, threshold: float = VOTE_THRESHOLD) -> DataFrame:
-    """The age labels that the vote gives under the stored rating list."""
-    ratings = read_table(spark, inputs, "bundle_ratings")
-    return voting.infer_age(read_observations(spark, inputs), ratings, threshold)
+# Wrong device clocks scatter a few records over many months. A month with no more than this share
+# of the largest month's records is not worth a pass of its own.
+STRAY_MONTH_SHARE = 0.1
 
 
 def infer_age_by_vote(
@@ -39,13 +35,16 @@ def infer_age_by_vote(
     output: str | None = None,
     *,
     threshold: float = VOTE_THRESHOLD,
+    bracket_thresholds: Mapping[str, float] | None = None,
 ) -> DataFrame:
     """Give each user an age bracket by a vote of their records, weighted by the trust in each app.
 
     The bracket with the highest summed rating wins, the youngest if several tie. It becomes the
-    user's label if that sum is strictly above ``threshold``.
+    user's label if that sum is strictly above ``threshold``, or above its own entry in
+    ``bracket_thresholds``. The labels replace the table ``voted_age_labels``.
     """
-    labels = voted_ages(spark, inputs, threshold)
+    thresholds = per_label(dict.fromkeys(BRACKETS, threshold), bracket_thresholds)
+    labels = read_voted_ages(spark, inputs, thresholds)
     return write_result(labels, f"{output_folder(spark, output)}/voted_age_labels")
 
 
@@ -65,43 +64,54 @@ def monthly_vote_backfill(
     completes ``months_per_pass`` months: more of them save scans, fewer lose less to a stop.
     """
     table = DatedTable(spark, f"{output_folder(spark, output)}/monthly_age_labels", "period")
-    records = read_table(spark, inputs, "supply_records").withColumn("period", utc_period("seen_at"))
     ratings = read_table(spark, inputs, "bundle_ratings")
+    dated = read_table(spark, inputs, "supply_records").where("seen_at IS NOT NULL")
+    records = dated.withColumn("period", utc_period("seen_at"))
 
-    requested = {day.replace(day=monthrange(day.year, day.month)[1]) for day in rerun}
-    pending = sorted(set(periods_of(records)) - table.dates() | requested)
-    for start in range(0, len(pending), months_per_pass):
-        months = pending[start : start + months_per_pass]
+    sizes = Counter(dict(records.groupBy("period").count().collect()))
+    pending = sorted(sizes.keys() - table.dates() | {month_end(day) for day in rerun})
+    for months in _passes(pending, sizes, months_per_pass):
         span = records.where(within_utc_dates("seen_at", months[0].replace(day=1), months[-1]))
-        observations = age_observations(span.where(span.period.isin(months)))
+        observations = age_observations(span.where(is_one_of("period", months)))
         labels = voting.infer_age(observations, ratings, threshold, by=["period", "uid"])
         table.replace(labels.drop("votes"), months)
     return table.read(MONTHLY_LABELS).select("period", "uid", "label", "score")
 
 
-def vote_sweep_report(spark: SparkSession, inputs: Inputs, output: str | None = None) -> DataFrame:
-    """The panel's accuracy against coverage of the vote, per run, threshold and bracket."""
-    sweep = quality.vote_sweep(
-        read_table(spark, inputs, "audience_stats", "vote"),
-        read_table(spark, inputs, "run_counts", "vote"),
-    )
+def vote_sweep_report(
+    spark: SparkSession, inputs: Inputs, output: str | None = None, *, by_position: bool = False
+) -> DataFrame:
+    """The panel's accuracy against coverage of the vote, per run, threshold and bracket.
+
+    ``by_position`` identifies the panel's rows by their order, for files with other names.
+    """
+    sweep = quality.vote_sweep(*read_run_files(spark, inputs, "vote", by_position))
     return write_result(sweep, f"{output_folder(spark, output)}/vote_sweep_report")
 
 
 def vote_threshold_sweep(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Coverage and panel accuracy of the vote at each threshold, from user-level records."""
     leaders = voting.vote_leaders(read_votes(spark, inputs))
-    return vote_analysis.threshold_sweep(leaders, read_table(spark, inputs, "panel_users"))
+    return vote_analysis.threshold_sweep(leaders, read_panel(spark, inputs))
+
+
+def vote_label_mix(spark: SparkSession, inputs: Inputs) -> DataFrame:
+    """How the voted labels split across brackets at each threshold, against the population's mix.
+
+    A bracket with a ``lift`` far below 1 is one whose threshold may be worth lowering.
+    """
+    leaders = voting.vote_leaders(read_votes(spark, inputs))
+    return bundles.label_mix(vote_analysis.coverage_by_threshold(leaders))
 
 
 def vote_settings_grid(
     spark: SparkSession, inputs: Inputs, *, threshold: float = VOTE_THRESHOLD
 ) -> DataFrame:
-    """Coverage and accuracy of the vote by neighbour weight, with repeats counted always or once."""
+    """Coverage and accuracy of the vote by neighbour weight, counting repeats always or once."""
     return vote_analysis.settings_grid(
         read_observations(spark, inputs),
         read_measurements(spark, inputs),
-        read_table(spark, inputs, "panel_users"),
+        read_panel(spark, inputs),
         threshold=threshold,
     )
 
@@ -113,7 +123,7 @@ def held_out_vote_accuracy(
 
     Rating the apps and scoring the vote on the same users would flatter it.
     """
-    panel = read_table(spark, inputs, "panel_users")
+    panel = read_panel(spark, inputs)
     return vote_analysis.held_out_accuracy(read_observations(spark, inputs), panel, neighbor_weight)
 
 
@@ -138,15 +148,15 @@ def bundle_removal_impact(
 def age_model_comparison(
     spark: SparkSession, inputs: Inputs, *, threshold: float = VOTE_THRESHOLD
 ) -> DataFrame:
-    """Coverage and accuracy of three ways to label age: the stored age, the classifier, the vote."""
+    """Coverage and accuracy of three ways to label age: stored age, classifier and vote."""
     stored = read_table(spark, inputs, "user_store").select("uid", age_to_bracket().alias("label"))
     age_scores = read_table(spark, inputs, "model_scores").where("attribute = 'age'")
     models = {
         "stored": stored.dropna(),
         "classifier": scores.assign_label(scores.top_scores(age_scores)),
-        "vote": voted_ages(spark, inputs, threshold),
+        "vote": read_voted_ages(spark, inputs, threshold),
     }
-    return vote_analysis.compare_age_models(models, read_table(spark, inputs, "panel_users"))
+    return vote_analysis.compare_age_models(models, read_panel(spark, inputs))
 
 
 def age_propagation(
@@ -154,4 +164,17 @@ def age_propagation(
 ) -> DataFrame:
     """Spread voted ages through shared apps to the users whom the vote cannot label."""
     users = read_table(spark, inputs, "user_store")
-    return propagation.propagate_ages(users, voted_ages(spark, inputs, threshold), iterations)
+    return propagation.propagate_ages(users, read_voted_ages(spark, inputs, threshold), iterations)
+
+
+def _passes(months: list[date], sizes: Counter[date], months_per_pass: int) -> Iterator[list[date]]:
+    """Cut ``months`` into runs of ``months_per_pass``, not counting those of stray records."""
+    stray_size = STRAY_MONTH_SHARE * max(sizes.values(), default=0)
+    run = []
+    for month in months:
+        run.append(month)
+        if sum(sizes[each] > stray_size for each in run) >= months_per_pass:
+            yield run
+            run = []
+    if run:
+        yield run

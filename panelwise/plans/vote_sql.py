@@ -13,6 +13,7 @@ from panelwise.plans.shared_sql import (
     WEIGHTED_ACCURACY,
     bracket_step,
     kept_stats,
+    label_mix,
     leaders,
     own,
     per_bracket,
@@ -60,6 +61,8 @@ SELECT threshold_pct, 'all', sum(coverage)::BIGINT, sum(matched)::BIGINT, {WEIGH
 FROM cells GROUP BY threshold_pct
 """
 
+VOTE_LABEL_MIX = label_mix(VOTE_THRESHOLD_SWEEP)
+
 VOTE_SETTINGS_GRID = f"""
 WITH settings AS (
     SELECT * FROM {percents(0, 40, 10, "neighbor_pct")},

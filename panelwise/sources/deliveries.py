@@ -65,7 +65,8 @@ def parse_lines(lines: DataFrame, layout: LineLayout) -> DataFrame:
 
     The other statuses are ``bad_field_count`` and ``bad_number``. Empty fields and NaN are null.
     """
-    types = {field.name: field.dataType.simpleString() for field in StructType.fromDDL(layout.schema)}
+    fields = StructType.fromDDL(layout.schema)
+    types = {field.name: field.dataType.simpleString() for field in fields}
     any_text = f"[^{layout.separator}]++"
     well_formed = layout.separator.join(
         f"(?:{_NUMBER_PATTERNS.get(kind, any_text)})?" for kind in types.values()

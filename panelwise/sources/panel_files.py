@@ -65,7 +65,7 @@ def write_uid_lists(members: DataFrame, path: str) -> None:
 
 
 def write_threshold_counts(sizes: DataFrame, path: str, labels: Sequence[str]) -> None:
-    """Write ``counts_<label>.txt`` for each label: its ``coverage`` per line, in threshold order."""
+    """Write ``counts_<label>.txt`` for each label: one ``coverage`` per line, by threshold."""
     rows = sorted(sizes.select("threshold_pct", "label", "coverage").collect())
     files = FileSystem(sizes.sparkSession, path)
     for label in labels:

@@ -7,14 +7,27 @@ from pyspark.sql import DataFrame, SparkSession
 
 from panelwise.sources.folders import FileSystem
 
+# CSV results name their columns, and keep the spaces around a value.
+_FORMAT_OPTIONS = {
+    "csv": {
+        "header": True,
+        "escape": '"',
+        "multiLine": True,
+        "ignoreLeadingWhiteSpace": False,
+        "ignoreTrailingWhiteSpace": False,
+    }
+}
+
 
 def write_result(
     df: DataFrame, path: str, file_format: str = "parquet", partition_by: Sequence[str] = ()
 ) -> DataFrame:
     """Replace the table at ``path`` with ``df``, and return the table as written."""
-    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
-    writer.format(file_format).partitionBy(*partition_by).save(path)
-    return df.sparkSession.read.load(path, file_format, df.schema).select(*df.columns)
+    options = _FORMAT_OPTIONS.get(file_format, {})
+    writer = df.write.option("partitionOverwriteMode", "static").partitionBy(*partition_by)
+    writer.save(path, file_format, "overwrite", **options)
+    stored = df.sparkSession.read.load(path, file_format, df.schema, **options)
+    return stored.select(*df.columns) if partition_by else stored
 
 
 class DatedTable:

@@ -6,12 +6,12 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelwise.sources.scratch import checkpoint
 from panelwise.sources.versioned import KeyedTable
 
 # Input files per batch. A backlog is worked off in steps of this size, each of which is durable.
 FILES_PER_BATCH = 10_000
 
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 _STATE_STORE = "spark.sql.streaming.stateStore"
 # State has an entry per user or record, so it is kept on disk instead of the executors' heap.
 STATE_SETTINGS = {
@@ -30,9 +30,12 @@ def run_batches(
 
     After a stop, the unfinished batch is handed over again with the same number and rows.
     """
-    writer = stream.writeStream.outputMode("update").foreachBatch(handle)
-    with _unless_configured(stream.sparkSession, STATE_SETTINGS):
-        query = writer.option("checkpointLocation", checkpoint_path).trigger(availableNow=True).start()
+    spark = stream.sparkSession
+    # Spark would otherwise start a task per file just to look up the files of a batch.
+    listing = {_LISTING_TASKS: str(spark.sparkContext.defaultParallelism)}
+    writer = stream.writeStream.foreachBatch(handle).trigger(availableNow=True)
+    with _unless_configured(spark, STATE_SETTINGS | listing):
+        query = writer.start(outputMode="update", checkpointLocation=checkpoint_path)
     try:
         query.awaitTermination()
     finally:
@@ -46,7 +49,9 @@ def upsert_batches(
 ) -> DataFrame:
     """Upsert each batch of ``stream``, after ``to_rows``, into ``table``, and return the table.
 
-    Batch n becomes version n + 1, which leaves version 0 for a table's starting rows.
+    Computing a batch is what updates the stream's state, so ``to_rows`` must use it once and in
+    full: on the left of outer joins, which Spark never cuts short. Batch n becomes version n + 1,
+    which leaves version 0 for a table's starting rows.
     """
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
@@ -76,8 +81,6 @@ def first_sightings(stream: DataFrame) -> DataFrame:
 
 def add_to_stored(increments: DataFrame, table: KeyedTable) -> DataFrame:
     """The new totals of the keys in ``increments``: each count plus what ``table`` has for it."""
-    # The batch must be computed in full and only once, because that also updates the state.
-    increments = checkpoint(increments)
     counts = [name for name in increments.columns if name not in table.keys]
     stored = table.read().selectExpr(*table.keys, *(f"{name} AS stored_{name}" for name in counts))
     return increments.join(stored, table.keys, "left").selectExpr(

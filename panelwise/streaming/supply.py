@@ -5,12 +5,13 @@ from pyspark.sql import functions as F
 
 from panelwise.domain import VOTE_THRESHOLD
 from panelwise.functions.dates import utc_date, utc_period
-from panelwise.functions.numeric import exceeds, ratio
+from panelwise.functions.labels import clears
+from panelwise.functions.numeric import ratio
 from panelwise.operators.bundles import CLAIM
 from panelwise.operators.measure import count_against_panel, panel_ages
 from panelwise.operators.supply import age_observations
 from panelwise.operators.voting import rate_observations, vote_leaders
-from panelwise.sources.scratch import checkpoint, output_folder
+from panelwise.sources.scratch import output_folder
 from panelwise.sources.tables import Inputs, read_table, stream_table
 from panelwise.sources.versioned import KeyedTable
 from panelwise.streaming.batches import (
@@ -47,7 +48,7 @@ def stream_age_votes(
     ballots = _observations(spark, inputs, files_per_batch).select("uid", *CLAIM)
     leaders = vote_leaders(rate_observations(ballots, read_table(spark, inputs, "bundle_ratings")))
     votes = leaders.selectExpr("uid", "label AS leader", "score", "all_votes AS votes")
-    label = F.when(exceeds("score", threshold), F.col("leader"))
+    label = F.when(clears(threshold), F.col("leader"))
     return upsert_batches(votes.withColumn("label", label), table)
 
 
@@ -58,14 +59,15 @@ def stream_daily_coverage(
     *,
     files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
-    """Track how many records and users apps supply per day and bracket, despite late and re-sent rows.
+    """Track the records and users of each day and bracket, despite late and re-sent rows.
 
     A row attests up to three facts: its record exists, that record came on time, and its user was
     seen that day. Each fact is counted when it is first attested. A record that came late at first
     therefore stops being late when an earlier copy turns up in a later file.
     """
     keys = ["seen_date", "label"]
-    table = KeyedTable(spark, f"{output_folder(spark, output)}/daily_coverage", DAILY_COVERAGE, keys)
+    path = f"{output_folder(spark, output)}/daily_coverage"
+    table = KeyedTable(spark, path, DAILY_COVERAGE, keys)
     on_time = f"unix_micros(received_at) - unix_micros(seen_at) <= {LATE_AFTER_HOURS} * 3600000000"
     record = "bundle, age, gender, seen_at"
     attested = [
@@ -112,8 +114,8 @@ def stream_bundle_accuracy(
 
     def to_rows(new_claims: DataFrame) -> DataFrame:
         # Joining only first sightings keeps a busy device's repeats out of the join.
-        matched = checkpoint(new_claims).join(ages, "uid")
-        totals = add_to_stored(count_against_panel(matched, keys).drop("coverage"), table)
+        counts = count_against_panel(new_claims.join(ages, "uid", "left"), keys)
+        totals = add_to_stored(counts.where("matched > 0").drop("coverage"), table)
         return totals.withColumn("accuracy", ratio("correct", "matched"))
 
     return upsert_batches(first_sightings(claims), table, to_rows)

@@ -5,10 +5,12 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from panelwise.domain import LABEL_THRESHOLDS, per_label
+from panelwise.functions.labels import clears
 from panelwise.operators.profiles import PROFILE_KEY, apply_predictions, latest_profile
-from panelwise.operators.scores import clears_threshold, top_scores
+from panelwise.operators.scores import top_scores
 from panelwise.operators.segments import FILE_KEYS, best_measurements
-from panelwise.sources.scratch import checkpoint, output_folder
+from panelwise.sources.scratch import output_folder
 from panelwise.sources.tables import Inputs, read_table, stream_table
 from panelwise.sources.versioned import KeyedTable
 from panelwise.streaming.batches import FILES_PER_BATCH, upsert_batches
@@ -29,7 +31,8 @@ def stream_best_measurements(
     """
     best = best_measurements(stream_table(spark, inputs, "audience_stats", files_per_batch))
     path = f"{output_folder(spark, output)}/best_measurements"
-    return upsert_batches(best, KeyedTable(spark, path, best.schema.toDDL(), [*FILE_KEYS, "segment"]))
+    table = KeyedTable(spark, path, best.schema.toDDL(), [*FILE_KEYS, "segment"])
+    return upsert_batches(best, table)
 
 
 def stream_profile_updates(
@@ -52,9 +55,10 @@ def stream_profile_updates(
         table.start_with(latest.withColumn("action", F.lit("kept")))
 
     winners = top_scores(stream_table(spark, inputs, "model_scores", files_per_batch))
-    predictions = winners.withColumn("label", F.when(clears_threshold(thresholds), F.col("label")))
+    passes = clears(per_label(LABEL_THRESHOLDS, thresholds))
+    predictions = winners.withColumn("label", F.when(passes, F.col("label")))
 
     def to_rows(changed: DataFrame) -> DataFrame:
-        return apply_predictions(table.starting_rows(), checkpoint(changed))
+        return apply_predictions(table.starting_rows(), changed)
 
     return upsert_batches(predictions, table, to_rows).where("label IS NOT NULL")

@@ -1,19 +1,38 @@
 """Helpers for building small tables and comparing results."""
 
+import io
 import math
 import os
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager, redirect_stdout
+from datetime import UTC, datetime
+from itertools import count
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from panelwise.domain import BRACKETS
+from panelwise.operators.skew import BROADCAST_BYTES_SETTING, HOT_KEY_ROWS_SETTING
 from panelwise.sources import schemas
 
+# Makes small tables take the paths that huge ones take, in a time zone far from UTC.
+CRAMPED = {
+    BROADCAST_BYTES_SETTING: "-1",
+    HOT_KEY_ROWS_SETTING: "5",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.optimizer.windowGroupLimitThreshold": "2",
+    "spark.sql.shuffle.partitions": "3",
+    "spark.sql.session.timeZone": "Pacific/Kiritimati",
+}
+
 # DuckDB's names for the Spark types that results use.
 DUCKDB_TYPES = {
     "bigint": "BIGINT",
@@ -25,11 +44,31 @@ DUCKDB_TYPES = {
 }
 
 
+def session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A separate session on the same cluster, with its own ``settings``."""
+    session = spark.newSession()
+    for key, value in settings.items():
+        session.conf.set(key, value)
+    return session
+
+
 def given_tables(scale: str) -> str:
     """The folder of the ready-made tables at one scale."""
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 
+def stats_row(segment: str | None, matched: int | None, *mix: float, female: float = 0.5) -> tuple:
+    """A 17-column row in which both genders have the age ``mix``, padded with zeros."""
+    ages = [*map(float, mix), *[0.0] * (len(BRACKETS) - len(mix))]
+    return "account", segment, matched, female, 1 - female, *ages, *ages
+
+
+def record(uid: int | None, bundle: str | None, age: int | None, **others: object) -> tuple:
+    """A row of ``supply_records``, by default without a gender and received when it was seen."""
+    seen_at = others.get("seen_at", datetime(2024, 1, 15, tzinfo=UTC))
+    return uid, bundle, age, others.get("gender"), seen_at, others.get("received_at", seen_at)
+
+
 def arrow_table(rows: Iterable[Sequence], schema: str) -> pa.Table:
     fields = to_arrow_schema(StructType.fromDDL(schema))
     return pa.Table.from_pylist([dict(zip(fields.names, row, strict=True)) for row in rows], fields)
@@ -58,13 +97,36 @@ def run_sql(folder: str, sql: str) -> duckdb.DuckDBPyRelation:
     return connection.sql(sql)
 
 
+@contextmanager
+def stopped_at(owner: object, step: str, call: int = 1, afterwards: bool = False) -> Iterator[None]:
+    """Make the enclosed job fail just before, or just after, its ``call``-th use of a step."""
+    original, calls = getattr(owner, step), count(1)
+
+    def interrupted(*args, **kwargs):
+        if next(calls) != call:
+            return original(*args, **kwargs)
+        if afterwards:
+            original(*args, **kwargs)
+        raise RuntimeError("stopped for the test")
+
+    with patch.object(owner, step, interrupted):
+        with pytest.raises(Exception, match="stopped for the test"):
+            yield
+
+
+def physical_plan(df: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as text:
+        df.explain("formatted")
+    return text.getvalue()
+
+
 def rows_of(df: DataFrame) -> list[tuple]:
     """All rows as tuples, in a fixed order."""
     return _in_order(tuple(row) for row in df.collect())
 
 
 def assert_rows(df: DataFrame, expected: Iterable[Sequence], tolerance: float = 1e-9) -> None:
-    """Assert that ``df`` has exactly the ``expected`` rows in any order, doubles within tolerance."""
+    """Assert that ``df`` has the ``expected`` rows in any order, with doubles within tolerance."""
     actual, expected = rows_of(df), _in_order(map(tuple, expected))
     for got, wanted in zip(actual, expected):
         same = len(got) == len(wanted) and all(map(_is_close, got, wanted, [tolerance] * len(got)))
