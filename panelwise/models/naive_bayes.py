@@ -41,8 +41,7 @@ class BundleClassifier:
     ) -> Self:
         """Learn from the feature rows whose ``target`` is not null."""
         usage = [f"sum(IF({target} = '{label}', value, 0D)) AS use{label}" for label in labels]
-        # A user is spread evenly over their bundles, so that these shares add up to head counts.
-        users = [f"sum(IF({target} = '{label}', 1 / bundles, 0D)) AS n{label}" for label in labels]
+        users = [f"count_if({target} = '{label}' AND is_first) AS n{label}" for label in labels]
         examples = features.where(f"{target} IS NOT NULL")
         counts = checkpoint(examples.groupBy("bundle").agg(*map(F.expr, usage + users)))
         totals = counts.selectExpr(
@@ -50,7 +49,7 @@ class BundleClassifier:
         ).first()
 
         mix = _smoothed_shares({label: totals[f"use{label}"] for label in labels})
-        priors = _smoothed_shares({label: round(totals[f"n{label}"]) for label in labels})
+        priors = _smoothed_shares({label: totals[f"n{label}"] for label in labels})
         overall = " + ".join([*(f"use{label}" for label in labels), literal(smoothing)])
         weights = counts.selectExpr(
             "bundle",

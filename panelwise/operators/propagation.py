@@ -59,9 +59,13 @@ def propagate_ages(users: DataFrame, seeds: DataFrame, iterations: int = 5) -> D
     if iterations < 1:
         raise ValueError("At least one iteration is needed")
     shares = list(AGE_SHARES.values())
-    linked = users.selectExpr("uid", "array_distinct(array_compact(apps.bundle)) AS bundles")
+    # What one bundle adds to the mean of a user's bundles.
+    parts = {share: F.expr(f"mean_{share} / bundles") for share in shares}
+    linked = users.selectExpr("uid", "array_distinct(array_compact(apps.bundle)) AS used")
     labelled = checkpoint(linked.join(seeds.select("uid", "label"), "uid", "left"))
-    all_links = labelled.selectExpr("uid", "label", "explode(bundles) AS bundle")
+    all_links = labelled.selectExpr(
+        "uid", "label", "bigint(size(used)) AS bundles", "explode(used) AS bundle"
+    )
 
     # Seeds never change, so their part in each bundle is summed once.
     seeded = checkpoint(
@@ -72,25 +76,19 @@ def propagate_ages(users: DataFrame, seeds: DataFrame, iterations: int = 5) -> D
             *(F.expr(f"double(count_if(label = '{name}')) AS p{name}") for name in BRACKETS),
         )
     )
-    # A user's links all come from one input row, so they always fit one task.
     unlabelled = all_links.where("label IS NULL").drop("label")
-    with cached(unlabelled.repartition("uid").sortWithinPartitions("uid")) as links:
+    by_user = Groups(unlabelled, ["uid"], member=["bundle"])
+    with cached(by_user.colocate(unlabelled)) as links:
         mixes = links.withColumns(dict.fromkeys(shares, F.lit(1 / len(shares))))
         for _ in range(iterations):
             members = mixes.selectExpr("bundle", "1L AS users", *shares).unionByName(seeded)
             means = members.groupBy("bundle").agg(
-                *(F.expr(f"sum({share}) / sum(users) AS {share}") for share in shares)
+                *(F.expr(f"sum({share}) / sum(users) AS mean_{share}") for share in shares)
             )
             offered = join_lookup(links, means, ["bundle"])
-            mixes = offered.selectExpr(
-                "bundle", *(f"avg({share}) OVER (PARTITION BY uid) AS {share}" for share in shares)
-            )
-        return checkpoint(
-            offered.groupBy("uid").agg(
-                F.expr("count(*) AS bundles"),
-                *(F.expr(f"avg({share}) AS {share}") for share in shares),
-            )
-        )
+            mixes = by_user.with_sums(offered, parts)
+        final = [F.sum(part).alias(share) for share, part in parts.items()]
+        return checkpoint(offered.groupBy("uid", "bundles").agg(*final))
 
 
 def _update_trust(links: DataFrame, users: Groups, trust: DataFrame) -> DataFrame:

@@ -24,6 +24,8 @@ DEFAULT_HOT_KEY_ROWS = 500_000
 _MAX_HOT_KEYS = 4096
 # The number of ways in which a salted join spreads each key.
 _SALTS = 64
+# Fewer rows than this are not worth a task of their own.
+_MIN_PARTITION_ROWS = 10_000
 # Memory that a row takes in a hash table, beyond its values.
 _ROW_OVERHEAD_BYTES = 64
 
@@ -88,20 +90,24 @@ def salted_join(
 class Groups:
     """Adds the totals of a group to each of its rows, without holding a hot group in one task.
 
-    The hot groups of ``rows`` are found once, so a loop can ask for new totals in every iteration.
-    ``member`` names the columns that tell the rows of one group apart.
+    The hot groups of ``rows``, which should be checkpointed, are found once. A loop can then ask
+    for new totals in every iteration. ``member`` names the columns that tell a group's rows apart.
     """
 
     def __init__(self, rows: DataFrame, by: Sequence[str], member: Sequence[str]):
         self._by = list(by)
-        self._hot = hot_keys(rows, by)
+        self._size = rows.count()
+        self._hot = hot_keys(rows, by) if self._size > rows_per_task(rows.sparkSession) else None
         self._placement = list(by)
         if self._hot is not None:
             self._placement.append(F.when(self._hot, F.hash(*member)).otherwise(0))
 
     def colocate(self, rows: DataFrame) -> DataFrame:
         """Lay rows out so that, once they are cached, :meth:`with_sums` need not shuffle them."""
-        return rows.repartition(*self._placement).sortWithinPartitions(*self._placement)
+        # Adaptive execution does not merge the partitions of cached data, so they are sized here.
+        most = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        partitions = min(most, self._size // _MIN_PARTITION_ROWS + 1)
+        return rows.repartition(partitions, *self._placement).sortWithinPartitions(*self._placement)
 
     def with_sums(self, rows: DataFrame, sums: Mapping[str, Column | str]) -> DataFrame:
         """Add one column per entry of ``sums``: its value summed over the row's group."""

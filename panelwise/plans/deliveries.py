@@ -8,6 +8,7 @@ from panelwise.sources import deliveries
 from panelwise.sources.deliveries import LineLayout
 from panelwise.sources.scratch import cached, output_folder
 from panelwise.sources.sinks import write_result
+from panelwise.sources.tables import new_files
 from panelwise.sources.versioned import VersionedTable
 from panelwise.streaming.batches import run_batches
 
@@ -68,6 +69,6 @@ def _load_new_files(spark: SparkSession, folder: str, layout: LineLayout, path:
                 if batch_id not in table.versions():
                     table.write(parsed.where(condition), batch_id)
 
-    run_batches(deliveries.read_lines(spark.readStream, folder), f"{path}_checkpoint", store)
+    run_batches(deliveries.read_lines(new_files(spark), folder), f"{path}_checkpoint", store)
     typed, quarantined = (table.read_versions(table.versions()) for table in tables.values())
     return typed.unionByName(quarantined, allowMissingColumns=True).drop("version", "file_name")

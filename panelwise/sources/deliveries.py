@@ -7,6 +7,7 @@ neither quoted nor trimmed.
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
@@ -15,7 +16,6 @@ from pyspark.sql.types import StructType
 from panelwise.domain import SCORE_THRESHOLDS
 from panelwise.functions.literals import literal, literal_list
 from panelwise.sources import schemas
-from panelwise.sources.inline import inline_table
 
 # Files above this size are cut into pieces for several tasks.
 WHOLE_FILE_BYTES = 32 * 2**20
@@ -126,7 +126,7 @@ def _typed_field(index: int, name: str, kind: str) -> str:
 def _read_bodies(spark: SparkSession, path: str) -> DataFrame:
     """One ``file_path`` and ``body`` per file. Scans skip empty files, so the listing adds them."""
     files = spark.read.text(path, wholetext=True)
-    listed = inline_table(spark, [(uri,) for uri in files.inputFiles()], "uri STRING")
+    listed = spark.createDataFrame(pa.table({"uri": pa.array(files.inputFiles(), pa.string())}))
     bodies = files.selectExpr("_metadata.file_path", "value AS body")
     paths = listed.selectExpr("replace(uri, ':///', ':/') AS file_path")
     return paths.join(bodies, "file_path", "left").fillna({"body": ""})

@@ -1,13 +1,14 @@
 """The headerless delimited files that are exchanged with the panel and with analysts.
 
-These readers stop at a malformed line. To load files that may hold such lines, and set them
-aside, use :mod:`panelwise.plans.deliveries`.
+A line that is cut short is filled up with nulls. One with too many fields, or with a word for a
+number, stops the job. To set such lines aside instead, use :mod:`panelwise.plans.deliveries`.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from panelwise.domain import SHARES
 from panelwise.sources import schemas
@@ -76,16 +77,29 @@ def write_threshold_counts(sizes: DataFrame, path: str, labels: Sequence[str]) -
 def _read_delimited(
     spark: SparkSession, path: str, schema: str, separator: str, multi_line: bool
 ) -> DataFrame:
-    return spark.read.csv(
+    fields = StructType.fromDDL(schema)
+    # Spark's own parse modes would either refuse cut lines or let bad numbers pass as nulls.
+    lines = spark.read.csv(
         path,
-        schema=schema,
+        schema=", ".join(f"{name} STRING" for name in (*fields.names, "_surplus")),
         sep=separator,
-        mode="FAILFAST",
         nullValue=_NULL_MARKER,
         multiLine=multi_line,
         lineSep="\n" if multi_line else None,
         **_QUOTING,
     )
+    fitting = lines.where(f"IF(_surplus IS NULL, true, {_refuse('too many fields')})")
+    numbers = {field.name: _number(field) for field in fields if field.dataType != StringType()}
+    return fitting.withColumns(numbers).drop("_surplus")
+
+
+def _number(field: StructField) -> Column:
+    parsed = f"try_cast({field.name} AS {field.dataType.simpleString()})"
+    return F.expr(f"IF({field.name} IS NULL, NULL, coalesce({parsed}, {_refuse('a bad number')}))")
+
+
+def _refuse(fault: str) -> str:
+    return f"raise_error('A line has {fault} in ' || _metadata.file_path)"
 
 
 def _write_delimited(df: DataFrame, path: str, separator: str) -> None:

@@ -5,6 +5,7 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from panelwise.sources import panel_files, schemas
 from panelwise.sources.deliveries import read_threshold_counts
@@ -19,6 +20,8 @@ TEXT_READERS = {
 }
 # Text files that do not lie in a ``run_id=...`` folder are taken for this run.
 DEFAULT_RUN_ID = 0
+# A stream works off a backlog in batches of this many files, each of which is durable.
+FILES_PER_BATCH = 10_000
 
 
 @dataclass(frozen=True)
@@ -71,17 +74,22 @@ def read_table(
     return table.where(F.col("report") == report) if report else table
 
 
-def stream_table(
-    spark: SparkSession, inputs: Inputs, name: str, files_per_batch: int
-) -> DataFrame:
+def new_files(spark: SparkSession, files_per_batch: int = FILES_PER_BATCH) -> DataStreamReader:
+    """A reader of the files that a stream has not seen yet.
+
+    Spark would skip files that look over a week old, as copies with preserved dates do.
+    """
+    return spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
+
+
+def stream_table(spark: SparkSession, inputs: Inputs, name: str, files_per_batch: int) -> DataFrame:
     """Read a Parquet table as a stream in which each new file brings new rows."""
     path = _locations(inputs).parquet_path(name)
     if FileSystem(spark, path).is_file(path):
         # A file stream takes a folder or a pattern, so a single file is given as a pattern.
         folder, slash, file_name = path.rpartition("/")
         path = f"{folder}{slash}{{{file_name}}}"
-    reader = spark.readStream.schema(schemas.TABLES[name])
-    return reader.option("maxFilesPerTrigger", files_per_batch).parquet(path)
+    return new_files(spark, files_per_batch).schema(schemas.TABLES[name]).parquet(path)
 
 
 def read_count_files(spark: SparkSession, path: str, label: str) -> DataFrame:

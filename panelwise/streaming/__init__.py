@@ -2,5 +2,6 @@
 
 A call works off all the files that have arrived, in batches, and returns the table as it then
 stands. Called again with the same ``output``, it resumes from its checkpoint and reads only new
-files. No watermark is set, so no row is ever dropped for being late.
+files. No watermark is set, so no row is ever dropped for being late. Rows that are already in the
+table are not revisited when thresholds or static tables change; use a new ``output`` for that.
 """

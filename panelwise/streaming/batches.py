@@ -1,6 +1,6 @@
 """Running a stream batch by batch, so that every row takes effect exactly once."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,9 +8,6 @@ from pyspark.sql import functions as F
 
 from panelwise.sources.versioned import KeyedTable
 
-# Input files per batch. A backlog is worked off in steps of this size, each of which is durable.
-FILES_PER_BATCH = 10_000
-
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 _STATE_STORE = "spark.sql.streaming.stateStore"
 # State has an entry per user or record, so it is kept on disk instead of the executors' heap.
@@ -36,10 +33,10 @@ def run_batches(
     writer = stream.writeStream.foreachBatch(handle).trigger(availableNow=True)
     with _unless_configured(spark, STATE_SETTINGS | listing):
         query = writer.start(outputMode="update", checkpointLocation=checkpoint_path)
-    try:
-        query.awaitTermination()
-    finally:
-        query.stop()
+        try:
+            query.awaitTermination()
+        finally:
+            query.stop()
 
 
 def upsert_batches(
@@ -65,18 +62,24 @@ def upsert_batches(
     return table.read()
 
 
-def first_sightings(stream: DataFrame) -> DataFrame:
-    """Each distinct row of a stream, once, in the batch that brings it first.
+def first_sightings(stream: DataFrame, keys: Sequence[str], **conditions: str) -> DataFrame:
+    """One row per key of a batch, telling for each named condition whether it is newly met.
 
     ``dropDuplicates`` would send every copy of a row to the same task. An aggregation merges the
-    copies before the shuffle. A row is new if all its copies carry the same batch time, which
-    Spark records with each batch and reuses when it repeats one.
+    copies before the shuffle. A condition is newly met if all rows that have ever met it carry this
+    batch's time, which Spark records with the batch and reuses when it repeats one.
     """
-    stamped = stream.withColumn("_batch_time", F.current_timestamp())
-    seen = stamped.groupBy(stream.columns).agg(
-        F.expr("min(_batch_time) = max(_batch_time) AS _is_new")
+    meeting = {name: f"(_batch_time) FILTER (WHERE {test})" for name, test in conditions.items()}
+    only_batch = [
+        F.expr(f"IF(min{rows} = max{rows}, max{rows}, NULL) AS {name}")
+        for name, rows in meeting.items()
+    ]
+    return (
+        stream.withColumn("_batch_time", F.current_timestamp())
+        .groupBy(*keys)
+        .agg(*only_batch)
+        .withColumns({name: F.current_timestamp().eqNullSafe(F.col(name)) for name in conditions})
     )
-    return seen.where("_is_new").drop("_is_new")
 
 
 def add_to_stored(increments: DataFrame, table: KeyedTable) -> DataFrame:
@@ -90,7 +93,7 @@ def add_to_stored(increments: DataFrame, table: KeyedTable) -> DataFrame:
 
 @contextmanager
 def _unless_configured(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """Apply the settings that the session leaves open. A stream copies them when it starts."""
+    """Apply, for the time being, those of the settings that the session leaves open."""
     missing = {key: value for key, value in settings.items() if spark.conf.get(key, None) is None}
     for key, value in missing.items():
         spark.conf.set(key, value)

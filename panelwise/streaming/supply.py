@@ -1,5 +1,7 @@
 """Streams over the records that apps send."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,14 +14,9 @@ from panelwise.operators.measure import count_against_panel, panel_ages
 from panelwise.operators.supply import age_observations
 from panelwise.operators.voting import rate_observations, vote_leaders
 from panelwise.sources.scratch import output_folder
-from panelwise.sources.tables import Inputs, read_table, stream_table
+from panelwise.sources.tables import FILES_PER_BATCH, Inputs, read_table, stream_table
 from panelwise.sources.versioned import KeyedTable
-from panelwise.streaming.batches import (
-    FILES_PER_BATCH,
-    add_to_stored,
-    first_sightings,
-    upsert_batches,
-)
+from panelwise.streaming.batches import add_to_stored, first_sightings, upsert_batches
 
 AGE_VOTES = "uid BIGINT, leader STRING, score DOUBLE, votes BIGINT, label STRING"
 DAILY_COVERAGE = "seen_date DATE, label STRING, records BIGINT, users BIGINT, late_records BIGINT"
@@ -28,7 +25,7 @@ BUNDLE_ACCURACY = (
 )
 
 # A record is late if its first copy arrives more than this long after it was seen.
-LATE_AFTER_HOURS = 24
+LATE_AFTER = timedelta(hours=24)
 
 
 def stream_age_votes(
@@ -61,37 +58,40 @@ def stream_daily_coverage(
 ) -> DataFrame:
     """Track the records and users of each day and bracket, despite late and re-sent rows.
 
-    A row attests up to three facts: its record exists, that record came on time, and its user was
-    seen that day. Each fact is counted when it is first attested. A record that came late at first
-    therefore stops being late when an earlier copy turns up in a later file.
+    Rows that differ only in their arrival are one record. A record is counted when it first comes,
+    and a user when they first come on a day. A record that was late stops being so when a copy that
+    arrived on time turns up in a later file.
     """
     keys = ["seen_date", "label"]
     path = f"{output_folder(spark, output)}/daily_coverage"
     table = KeyedTable(spark, path, DAILY_COVERAGE, keys)
-    on_time = f"unix_micros(received_at) - unix_micros(seen_at) <= {LATE_AFTER_HOURS} * 3600000000"
-    record = "bundle, age, gender, seen_at"
-    attested = [
-        f"'record', {record}",
-        f"IF({on_time}, 'on_time', NULL), {record}",
-        "'user', NULL, NULL, NULL, NULL",
-    ]
-    facts = (
+    details = ["bundle", "age", "gender", "seen_at"]
+    delay = "unix_micros(received_at) - unix_micros(seen_at)"
+    # Each row is sighted twice: with its details as a record, and without them as a user.
+    both = f"stack(2, true, {', '.join(details)}, false, NULL, NULL, NULL, NULL)"
+    sightings = (
         _observations(spark, inputs, files_per_batch)
         .where("seen_at IS NOT NULL")
         .withColumn("seen_date", utc_date("seen_at"))
-        .selectExpr(*keys, "uid", f"stack(3, {', '.join(attested)}) AS (fact, {record})")
-        .where("fact IS NOT NULL")
+        .selectExpr(
+            *keys,
+            "uid",
+            f"{delay} <= {LATE_AFTER // timedelta(microseconds=1)} AS on_time",
+            f"{both} AS (is_record, {', '.join(details)})",
+        )
     )
 
-    def to_rows(new_facts: DataFrame) -> DataFrame:
-        increments = new_facts.groupBy(keys).agg(
-            F.expr("count_if(fact = 'record') AS records"),
-            F.expr("count_if(fact = 'user') AS users"),
-            F.expr("count_if(fact = 'record') - count_if(fact = 'on_time') AS late_records"),
+    def to_rows(batch: DataFrame) -> DataFrame:
+        increments = batch.groupBy(keys).agg(
+            F.expr("count_if(is_new AND is_record) AS records"),
+            F.expr("count_if(is_new AND NOT is_record) AS users"),
+            F.expr("count_if(is_new AND is_record) - count_if(now_on_time) AS late_records"),
         )
         return add_to_stored(increments, table)
 
-    return upsert_batches(first_sightings(facts), table, to_rows)
+    identity = [*keys, "uid", "is_record", *details]
+    news = first_sightings(sightings, identity, is_new="true", now_on_time="is_record AND on_time")
+    return upsert_batches(news, table, to_rows)
 
 
 def stream_bundle_accuracy(
@@ -112,13 +112,14 @@ def stream_bundle_accuracy(
     dated = _observations(spark, inputs, files_per_batch).where("seen_at IS NOT NULL")
     claims = dated.select(utc_period("seen_at").alias("period"), *CLAIM, "uid")
 
-    def to_rows(new_claims: DataFrame) -> DataFrame:
+    def to_rows(batch: DataFrame) -> DataFrame:
         # Joining only first sightings keeps a busy device's repeats out of the join.
-        counts = count_against_panel(new_claims.join(ages, "uid", "left"), keys)
+        counts = count_against_panel(batch.join(ages, "uid", "left"), keys)
         totals = add_to_stored(counts.where("matched > 0").drop("coverage"), table)
         return totals.withColumn("accuracy", ratio("correct", "matched"))
 
-    return upsert_batches(first_sightings(claims), table, to_rows)
+    new_claims = first_sightings(claims, claims.columns, is_new="true").where("is_new")
+    return upsert_batches(new_claims, table, to_rows)
 
 
 def _observations(spark: SparkSession, inputs: Inputs, files_per_batch: int) -> DataFrame:

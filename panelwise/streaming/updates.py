@@ -11,9 +11,9 @@ from panelwise.operators.profiles import PROFILE_KEY, apply_predictions, latest_
 from panelwise.operators.scores import top_scores
 from panelwise.operators.segments import FILE_KEYS, best_measurements
 from panelwise.sources.scratch import output_folder
-from panelwise.sources.tables import Inputs, read_table, stream_table
+from panelwise.sources.tables import FILES_PER_BATCH, Inputs, read_table, stream_table
 from panelwise.sources.versioned import KeyedTable
-from panelwise.streaming.batches import FILES_PER_BATCH, upsert_batches
+from panelwise.streaming.batches import upsert_batches
 
 LIVE_PROFILE = "uid BIGINT, attribute STRING, label STRING, source STRING, action STRING"
 

@@ -3,10 +3,10 @@
 The file contents, including the deliberately broken lines, are made up for the tests.
 """
 
+import os
 from pathlib import Path
 
 import pytest
-from py4j.protocol import Py4JJavaError
 
 from panelwise.domain import SCORE_THRESHOLDS, SHARES
 from panelwise.jobs import JOBS
@@ -131,11 +131,20 @@ def test_a_gender_sweep_runs_on_loose_files(spark, tmp_path):
     assert_rows(sweep, [(0, "f", 70, "panel", 50, 0.8), (0, "m", 90, "typed", 1, 0.83)])
 
 
-@pytest.mark.parametrize("line", ["a\tcut\t5\t0.5", f"a\tlong\t5\t{FOURTEEN}\t0.5"])
-def test_the_plain_reader_stops_at_a_malformed_line(spark, tmp_path, line):
+@pytest.mark.parametrize(
+    ("line", "fault"),
+    [(f"a\tb\t5\t{FOURTEEN}\t0.5", "too many fields"), (f"a\tb\t12k\t{FOURTEEN}", "a bad number")],
+)
+def test_the_plain_reader_names_the_file_of_a_malformed_line(spark, tmp_path, line, fault):
     stats = panel_files.read_audience_stats(spark, deliver(tmp_path, {"stats.tsv": line}))
-    with pytest.raises(Py4JJavaError, match="MALFORMED"):
-        stats.collect()
+    with pytest.raises(Exception, match=f"{fault} in .*stats.tsv"):
+        stats.select("matched").collect()
+
+
+def test_the_plain_reader_fills_up_a_cut_line(spark, tmp_path):
+    folder = deliver(tmp_path, {"stats.tsv": 'a\tsay "hi"\t5\t0.5\tNaN'})
+    stats = panel_files.read_audience_stats(spark, folder)
+    assert_rows(stats, [("a", 'say "hi"', 5, 0.5, *[None] * 13)])
 
 
 def test_measured_stats_read_back_to_the_same_values(spark, odd, tmp_path):
@@ -184,6 +193,8 @@ def test_no_file_is_loaded_twice_even_after_a_stop(spark, tmp_path):
     assert_rows(deliveries.load_coverage_files(spark, inbox, output), first)
 
     deliver(tmp_path / "in", {"2.csv": ",any,\n", "3.csv": ""})
+    # A copy that kept its old date is a new delivery all the same.
+    os.utime(tmp_path / "in/2.csv", (1e9, 1e9))
     second = [(2, "ok", None, "any", None, None)]
     assert_rows(deliveries.load_coverage_files(spark, inbox, output), first + second)
     assert_rows(deliveries.load_coverage_files(spark, inbox, output), first + second)

@@ -18,13 +18,13 @@ from panelwise.operators.skew import (
 )
 from tests.support import CRAMPED, assert_rows, frame, physical_plan, session_with
 
-ROWS = 6000
+ROWS = 160_000
 PARTITIONS = 16
 
 
 @pytest.fixture
 def cluster(spark):
-    settings = {HOT_KEY_ROWS_SETTING: "100", "spark.sql.shuffle.partitions": str(PARTITIONS)}
+    settings = {HOT_KEY_ROWS_SETTING: "1000", "spark.sql.shuffle.partitions": str(PARTITIONS)}
     return session_with(spark, CRAMPED | settings)
 
 
@@ -35,7 +35,12 @@ def skewed(session, hot_key="0"):
 
 
 def largest_partition(df) -> int:
-    return max(Counter(row[0] for row in df.select(F.spark_partition_id()).collect()).values())
+    placed = df.withColumn("partition", F.spark_partition_id()).toArrow()
+    return max(Counter(placed["partition"].to_pylist()).values())
+
+
+def assert_same_rows(df, expected) -> None:
+    assert df.toArrow().sort_by("id").to_pydict() == expected.toArrow().sort_by("id").to_pydict()
 
 
 def test_only_a_lookup_within_the_limit_is_broadcast(cluster):
@@ -53,7 +58,7 @@ def test_large_joins_keep_every_row_and_spread_the_hot_key(cluster, join, how):
     rows, lookup = skewed(cluster), cluster.range(400).selectExpr("id AS key", "-id AS value")
     joined = join(rows, lookup, ["key"], how)
     plain = rows.join(lookup, "key", how)
-    assert_rows(joined, plain.collect())
+    assert_same_rows(joined, plain)
     assert largest_partition(plain) >= ROWS / 3
     assert largest_partition(joined) < 2 * ROWS / PARTITIONS
 
@@ -67,7 +72,7 @@ def test_group_sums_equal_a_window_without_gathering_the_hot_group(cluster, hot_
     rows = skewed(cluster, hot_key)
     groups = Groups(rows, ["key"], member=["id"])
     summed = groups.with_sums(groups.colocate(rows), {"total": "id"})
-    assert_rows(summed, rows.selectExpr("*", "sum(id) OVER (PARTITION BY key)").collect())
+    assert_same_rows(summed, rows.selectExpr("*", "sum(id) OVER (PARTITION BY key) AS total"))
     assert largest_partition(summed) < 2 * ROWS / PARTITIONS
 
 
