@@ -71,7 +71,7 @@ def run(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     if _takes(job, "folder"):
         source = arguments.folder
     else:
-        source = Locations(arguments.data, arguments.table, arguments.files)
+        source = Locations(arguments.data, arguments.table, arguments.files, arguments.catalog)
     if _takes(job, "output"):
         return job(spark, source, arguments.output, **options)
     result = job(spark, source, **options)
@@ -90,9 +90,10 @@ def _add_locations(command: argparse.ArgumentParser, job: Callable) -> None:
     if _takes(job, "folder"):
         command.add_argument("--folder", required=True, help="folder of delivered text files")
     else:
-        pairs = {**_PAIRS, "const": str, "default": {}, "metavar": "NAME=PATH"}
+        pairs = {**_PAIRS, "const": str, "default": {}, "metavar": "TABLE=WHERE"}
         command.add_argument("--data", help="folder that holds each table as <name>.parquet")
         command.add_argument("--table", help="another Parquet location for a table", **pairs)
+        command.add_argument("--catalog", help="a table's name in the Spark catalog", **pairs)
         command.add_argument("--files", help=f"text files for {', '.join(TEXT_READERS)}", **pairs)
     command.add_argument("--output", required=True, help="folder in which to write the results")
     if not _takes(job, "output"):

@@ -1,8 +1,8 @@
 """Iterations over the graph that links users to their bundles.
 
 The links are partitioned by user once and cached. What changes between iterations is one row per
-bundle, which ``join_lookup`` checkpoints, so the plan stays short and a lost executor costs at
-most one iteration. While those rows fit a broadcast, the links are never shuffled again.
+bundle, which ``join_lookup`` checkpoints, so the plan stays short and a lost executor never
+repeats earlier iterations. While those rows fit a broadcast, the links are not shuffled again.
 """
 
 from pyspark.sql import DataFrame

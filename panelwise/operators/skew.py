@@ -6,7 +6,7 @@ the shuffle. These helpers are for the steps where every row must meet a figure
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from panelwise.functions.literals import literal_list
@@ -53,13 +53,12 @@ def join_lookup(
 ) -> DataFrame:
     """Join ``rows``, inner or left, to a ``lookup`` of scalar columns that has one row per key.
 
-    The lookup is computed right away, checkpointed and measured in the same pass. If it is small
-    it is broadcast, and ``rows`` do not move at all. A larger one goes through :func:`split_join`,
-    or through :func:`salted_join` if ``rows`` are a stream, whose hot keys cannot be known.
+    The lookup is computed right away, checkpointed and measured. If it is small it is broadcast,
+    and ``rows`` do not move at all. A larger one goes through :func:`split_join`, or through
+    :func:`salted_join` if ``rows`` are a stream, whose hot keys cannot be known in advance.
     """
-    limit = rows.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES))
-    lookup, size = _checkpoint_and_measure(lookup)
-    if size <= int(limit):
+    lookup = checkpoint(lookup)
+    if _fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), list(on), how)
     join = salted_join if rows.isStreaming else split_join
     return join(rows, lookup, on, how)
@@ -125,12 +124,11 @@ class Groups:
         return rows.where(~self._hot).withColumns(windowed).unionByName(spread)
 
 
-def _checkpoint_and_measure(table: DataFrame) -> tuple[DataFrame, int]:
+def _fits_broadcast(table: DataFrame) -> bool:
     widths = [
-        f"8 + coalesce(octet_length({name}), 0)" if kind == "string" else "8"
+        f"8 + nvl(octet_length({name}), 0)" if kind == "string" else "8"
         for name, kind in table.dtypes
     ]
-    size = F.expr(f"coalesce(sum({_ROW_OVERHEAD_BYTES}L + {' + '.join(widths)}), 0) AS bytes")
-    measured = Observation()
-    stored = checkpoint(table.observe(measured, size))
-    return stored, measured.get["bytes"]
+    size = table.selectExpr(f"nvl(sum({_ROW_OVERHEAD_BYTES}L + {' + '.join(widths)}), 0)")
+    limit = table.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES))
+    return size.first()[0] <= int(limit)

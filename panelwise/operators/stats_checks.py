@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelwise.domain import AGE_RANGES, BRACKETS, GENDERS, LABELS, SHARES, SOURCES, VOTE_THRESHOLDS
+from panelwise.functions.evaluation import once
 from panelwise.functions.labels import is_one_of, pick_constant
 from panelwise.functions.literals import literal_list
 from panelwise.functions.numeric import exceeds
@@ -58,7 +59,7 @@ def judge_rows(stats: DataFrame, tolerance: float = SUM_TOLERANCE) -> DataFrame:
         .when(exceeds(f"greatest({', '.join(age_errors)})", tolerance), "age_sum")
         .otherwise("ok")
     )
-    return stats.withColumn("verdict", verdict)
+    return stats.withColumn("verdict", once(verdict))
 
 
 def count_verdicts(judged: DataFrame) -> DataFrame:

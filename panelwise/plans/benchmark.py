@@ -1,4 +1,7 @@
-"""Benchmark jobs: how good are the training labels, and how do predictions fare by threshold?"""
+"""Benchmark jobs: how good are the training labels, and how do predictions fare by threshold?
+
+``inputs`` can point to Parquet tables or to the panel's headerless text files.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F

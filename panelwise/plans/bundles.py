@@ -1,4 +1,7 @@
-"""Bundle jobs: which apps supply trustworthy ages, according to the panel's latest measurement?"""
+"""Bundle jobs: which apps supply trustworthy ages, according to the panel's latest measurement?
+
+``inputs`` can point to Parquet tables or to the panel's headerless text files.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 

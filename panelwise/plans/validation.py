@@ -1,4 +1,7 @@
-"""Validation jobs: how accurate are the labels once supplied and predicted ones are blended?"""
+"""Validation jobs: how accurate are the labels once supplied and predicted ones are blended?
+
+``inputs`` can point to Parquet tables or to the panel's headerless text files.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 

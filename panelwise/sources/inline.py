@@ -20,6 +20,11 @@ def inline_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) ->
     return single_row(spark).select(F.inline(parsed))
 
 
+def empty_table(spark: SparkSession, schema: str) -> DataFrame:
+    """A table without rows, which the optimizer removes from any join or union."""
+    return inline_table(spark, [], schema).where("false")
+
+
 def single_row(spark: SparkSession) -> DataFrame:
     """One row without columns, from which to explode constants."""
     return spark.range(1, numPartitions=1).select()

@@ -6,6 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from panelwise.sources.folders import FileSystem
+from panelwise.sources.inline import empty_table
 
 # CSV results name their columns, and keep the spaces around a value.
 _FORMAT_OPTIONS = {
@@ -66,7 +67,7 @@ class DatedTable:
     def read(self, schema: str) -> DataFrame:
         """All rows of all dates; none if nothing has been written."""
         if not self._files.exists(self._path):
-            return self._spark.createDataFrame([], schema)
+            return empty_table(self._spark, schema)
         return self._spark.read.schema(schema).parquet(self._path)
 
     def _folder(self, day: date) -> str:

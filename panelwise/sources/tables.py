@@ -6,6 +6,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.types import StructType
 
 from panelwise.sources import panel_files, schemas
 from panelwise.sources.deliveries import read_threshold_counts
@@ -28,22 +29,30 @@ FILES_PER_BATCH = 10_000
 class Locations:
     """The locations of input tables.
 
-    A table is the Parquet file or folder ``<folder>/<name>.parquet``, unless ``tables`` gives it
-    another Parquet location or ``files`` gives the location of its text files. Text files of
-    several runs go into folders named ``run_id=<number>/report=<name>``.
+    A table is the Parquet file or folder ``<folder>/<name>.parquet``, unless it is listed in:
+
+    * ``tables``, with another Parquet location.
+    * ``catalog``, with its name in the session's catalog. Joins on ``uid`` do not shuffle a catalog
+      table that is bucketed by it.
+    * ``files``, with the location of its text files. Those of several runs go into folders named
+      ``run_id=<number>/report=<name>``.
     """
 
     folder: str | None = None
     tables: Mapping[str, str] = field(default_factory=dict)
     files: Mapping[str, str] = field(default_factory=dict)
+    catalog: Mapping[str, str] = field(default_factory=dict)
 
     def __post_init__(self):
-        if unknown := self.tables.keys() - schemas.TABLES.keys():
+        if unknown := {*self.tables, *self.catalog} - schemas.TABLES.keys():
             raise ValueError(f"Unknown tables: {sorted(unknown)}")
         if unknown := self.files.keys() - TEXT_READERS.keys():
             raise ValueError(f"These tables have no text format: {sorted(unknown)}")
 
     def parquet_path(self, name: str) -> str:
+        """Where a table's Parquet files are."""
+        if name in self.files or name in self.catalog:
+            raise ValueError(f"This job needs the table {name} as Parquet files")
         if name in self.tables:
             return self.tables[name]
         if self.folder is None:
@@ -69,6 +78,8 @@ def read_table(
         table = TEXT_READERS[name](spark, locations.files[name])
         if schema.startswith(schemas.RUN_KEYS):
             table = _with_run_keys(table, report)
+    elif name in locations.catalog:
+        table = spark.table(locations.catalog[name]).to(StructType.fromDDL(schema))
     else:
         table = spark.read.schema(schema).parquet(locations.parquet_path(name))
     return table.where(F.col("report") == report) if report else table

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from panelwise.sources.folders import FileSystem
-from panelwise.sources.inline import inline_table
+from panelwise.sources.inline import empty_table
 
 _PREFIX = "version="
 
@@ -48,7 +48,7 @@ class VersionedTable:
         """The rows of all the given versions, with their ``version``."""
         schema = f"{self._schema}, version BIGINT"
         if not versions:
-            return inline_table(self._spark, [], schema).where("false")
+            return empty_table(self._spark, schema)
         reader = self._spark.read.schema(schema).option("basePath", self._path)
         return reader.parquet(*(self._folder(version) for version in versions))
 

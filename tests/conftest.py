@@ -10,13 +10,14 @@ from tests.support import CRAMPED, given_tables, session_with, write_tables
 
 
 @pytest.fixture(scope="session")
-def spark() -> SparkSession:
+def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     settings = {
         "spark.master": "local[*]",
         "spark.driver.memory": "6g",
         # Tests compile thousands of plans, which would fill the JVM's default code cache.
         "spark.driver.extraJavaOptions": "-XX:ReservedCodeCacheSize=768m -XX:+UseParallelGC",
         "spark.sql.shuffle.partitions": "8",
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
     }
     session = build_session("panelwise tests", settings)
     session.sparkContext.setLogLevel("ERROR")

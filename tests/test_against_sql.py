@@ -1,14 +1,12 @@
 """Every job that has SQL beside it must return exactly what that SQL returns."""
 
-import importlib
-import importlib.util
 from collections.abc import Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
 
 from panelwise.jobs import JOBS
-from tests.support import CRAMPED, assert_matches_sql, session_with
+from tests.support import CRAMPED, assert_matches_sql, session_with, stated_results
 
 # The input fixture and the session settings of each situation in which all jobs are checked.
 SITUATIONS = {
@@ -17,19 +15,6 @@ SITUATIONS = {
     "odd_and_cramped": ("odd", CRAMPED),
     "empty": ("empty", {}),
 }
-
-
-def stated_results() -> dict[str, str]:
-    """Each job's SQL: the constant of its name in the ``_sql`` module beside it."""
-    stated = {}
-    for name, job in JOBS.items():
-        if importlib.util.find_spec(f"{job.__module__}_sql"):
-            module = importlib.import_module(f"{job.__module__}_sql")
-            if hasattr(module, name.upper()):
-                stated[name] = getattr(module, name.upper())
-    return stated
-
-
 SQL = stated_results()
 
 

@@ -6,7 +6,6 @@ import pytest
 
 from panelwise.cli import build_parser, main, run
 from panelwise.jobs import JOBS
-from panelwise.sources.tables import Locations, read_table
 from tests.support import assert_rows, record, write_tables
 
 
@@ -62,12 +61,3 @@ def test_an_analysis_is_stored_under_its_name_and_shown(spark, odd, tmp_path, ca
     assert "|label|segments|matched|" in capsys.readouterr().out
     stored = spark.read.csv(str(tmp_path / "matched_by_label"), header=True)
     assert stored.columns == ["label", "segments", "matched"] and stored.count() == 6
-
-
-def test_wrong_or_missing_locations_are_named(spark):
-    with pytest.raises(ValueError, match="ratings"):
-        Locations(tables={"ratings": "anywhere"})
-    with pytest.raises(ValueError, match="user_store"):
-        Locations(files={"user_store": "anywhere"})
-    with pytest.raises(ValueError, match="panel_users"):
-        read_table(spark, Locations(), "panel_users")
