@@ -5,6 +5,7 @@ A job's options are its keyword-only parameters, and its help text is its docstr
 
 import argparse
 import inspect
+import logging
 from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 
@@ -52,8 +53,13 @@ def build_parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="job", required=True, metavar="job")
     for name, job in JOBS.items():
         text = inspect.getdoc(job).replace("``", "")
-        command = commands.add_parser(name, help=text.splitlines()[0], description=text)
-        _add_locations(command, job)
+        command = commands.add_parser(
+            name,
+            help=text.splitlines()[0],
+            description=text,
+            formatter_class=argparse.RawDescriptionHelpFormatter,
+        )
+        _add_common_arguments(command, job)
         for option in _options(job):
             command.add_argument(
                 f"--{option.name.replace('_', '-')}",
@@ -81,16 +87,18 @@ def run(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one job as told by ``argv``, by default the process's own arguments."""
     arguments = build_parser().parse_args(argv)
-    result = run(build_session(f"panelwise {arguments.job}"), arguments)
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("panelwise").setLevel(logging.INFO)
+    result = run(build_session(f"panelwise {arguments.job}", arguments.conf), arguments)
     if arguments.show:
         result.show(arguments.show, truncate=False)
 
 
-def _add_locations(command: argparse.ArgumentParser, job: Callable) -> None:
+def _add_common_arguments(command: argparse.ArgumentParser, job: Callable) -> None:
+    pairs = {**_PAIRS, "const": str, "default": {}, "metavar": "NAME=VALUE"}
     if _takes(job, "folder"):
         command.add_argument("--folder", required=True, help="folder of delivered text files")
     else:
-        pairs = {**_PAIRS, "const": str, "default": {}, "metavar": "TABLE=WHERE"}
         command.add_argument("--data", help="folder that holds each table as <name>.parquet")
         command.add_argument("--table", help="another Parquet location for a table", **pairs)
         command.add_argument("--catalog", help="a table's name in the Spark catalog", **pairs)
@@ -99,6 +107,7 @@ def _add_locations(command: argparse.ArgumentParser, job: Callable) -> None:
     if not _takes(job, "output"):
         command.add_argument("--format", default="parquet", choices=["parquet", "csv", "json"])
     command.add_argument("--show", type=int, default=0, metavar="N", help="print N result rows")
+    command.add_argument("--conf", help="a Spark setting", **pairs)
 
 
 def _options(job: Callable) -> list[inspect.Parameter]:

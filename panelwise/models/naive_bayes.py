@@ -39,27 +39,33 @@ class BundleClassifier:
     def fit(
         cls, features: DataFrame, target: str, labels: Sequence[str], smoothing: float = SMOOTHING
     ) -> Self:
-        """Learn from the feature rows whose ``target`` is not null."""
-        usage = [f"sum(IF({target} = '{label}', value, 0D)) AS use{label}" for label in labels]
-        users = [f"count_if({target} = '{label}' AND is_first) AS n{label}" for label in labels]
+        """Learn from the feature rows whose ``target`` is not null.
+
+        Values count relative to their mean, so a bundle of average value is one piece of evidence
+        whatever the scale of the features.
+        """
+        sums = ["count(*) AS entries"]
+        for label in labels:
+            sums.append(f"sum(IF({target} = '{label}', value, 0D)) AS use{label}")
+            sums.append(f"count_if({target} = '{label}' AND is_first) AS users{label}")
         examples = features.where(f"{target} IS NOT NULL")
-        counts = checkpoint(examples.groupBy("bundle").agg(*map(F.expr, usage + users)))
+        counts = checkpoint(examples.groupBy("bundle").agg(*map(F.expr, sums)))
         totals = counts.selectExpr(
             *(f"nvl(sum({name}), 0D) AS {name}" for name in counts.columns[1:])
         ).first()
 
-        mix = _smoothed_shares({label: totals[f"use{label}"] for label in labels})
-        priors = _smoothed_shares({label: totals[f"n{label}"] for label in labels})
-        overall = " + ".join([*(f"use{label}" for label in labels), literal(smoothing)])
-        weights = counts.selectExpr(
-            "bundle",
-            *(
-                f"ln((use{label} / {literal(share)} + {literal(smoothing)}) / ({overall})) "
-                f"AS w{label}"
-                for label, share in mix.items()
-            ),
-        )
-        return cls({label: math.log(prior) for label, prior in priors.items()}, weights)
+        use = {label: totals[f"use{label}"] for label in labels}
+        mean_value = sum(use.values()) / totals.entries if any(use.values()) else 1.0
+        imagined = literal(smoothing * mean_value)
+        overall = " + ".join(f"use{label}" for label in labels)
+        evidence = [
+            f"ln((use{label} / {literal(share)} + {imagined}) / ({overall} + {imagined})) "
+            f"/ {literal(mean_value)} AS w{label}"
+            for label, share in _smoothed_shares(use).items()
+        ]
+        priors = _smoothed_shares({label: totals[f"users{label}"] for label in labels})
+        log_priors = {label: math.log(prior) for label, prior in priors.items()}
+        return cls(log_priors, counts.selectExpr("bundle", *evidence))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Self:

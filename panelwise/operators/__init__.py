@@ -1 +1,5 @@
-"""Transformations from DataFrames to DataFrames. They know nothing about where data is stored."""
+"""Transformations from DataFrames to DataFrames, which know nothing of inputs and outputs.
+
+Most only extend a plan. Those that iterate, reuse a result or check a lookup's size run Spark jobs
+as they are called, and keep what they compute in ``spark.checkpoint.dir``.
+"""

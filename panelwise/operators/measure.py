@@ -1,7 +1,8 @@
 """Comparing users' labels with what the panel knows about them.
 
 The panel has one row per user and grows with the user base, so it is never forced into a
-broadcast. Callers reduce their rows to distinct users per key before they meet it.
+broadcast. Rows are reduced to distinct users per key before they meet it. Both sides then enter the
+join straight from a shuffle, where adaptive execution splits any user who is still hot.
 """
 
 from collections.abc import Sequence

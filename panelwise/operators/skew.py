@@ -17,7 +17,7 @@ BROADCAST_BYTES_SETTING = "spark.panelwise.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 128 * 2**20
 # The most rows of one key that a single task is left to handle.
 HOT_KEY_ROWS_SETTING = "spark.panelwise.hotKeyRows"
-DEFAULT_HOT_KEY_ROWS = 500_000
+DEFAULT_HOT_KEY_ROWS = 100_000
 
 # Only this many of the largest keys are spread. Any other holds a tiny share of all rows, and is
 # handled like an ordinary key.

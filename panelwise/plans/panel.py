@@ -18,11 +18,11 @@ from panelwise.operators.profiles import latest_profile
 from panelwise.plans.inputs import read_panel, read_votes, read_winners
 from panelwise.sources.panel_files import (
     write_audience_stats,
+    write_sweep_counts,
     write_threshold_counts,
     write_uid_lists,
 )
 from panelwise.sources.scratch import checkpoint, output_folder
-from panelwise.sources.sinks import write_result
 from panelwise.sources.tables import Inputs, read_table
 
 
@@ -56,7 +56,7 @@ def vote_segment_export(
 ) -> DataFrame:
     """Export the uid lists of a vote threshold sweep, and return the size of each.
 
-    The panel's measurement of ``vote_segments`` and the sizes in ``vote_segment_sizes`` are the
+    The panel's measurement of ``vote_segments`` and the sizes in ``vote_counts_csv`` are the
     two inputs of the vote sweep report.
     """
     output = output_folder(spark, output)
@@ -66,8 +66,9 @@ def vote_segment_export(
 
     members = audiences.sweep_members(winners, name, VOTE_THRESHOLDS)
     write_uid_lists(members, f"{output}/vote_segments")
-    sizes = audiences.sweep_sizes(winners, name, BRACKETS, VOTE_THRESHOLDS)
-    return write_result(sizes, f"{output}/vote_segment_sizes")
+    sizes = checkpoint(audiences.sweep_sizes(winners, name, BRACKETS, VOTE_THRESHOLDS))
+    write_sweep_counts(sizes, f"{output}/vote_counts_csv")
+    return sizes
 
 
 def training_label_sample(

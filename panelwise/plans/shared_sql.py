@@ -27,6 +27,7 @@ WEIGHTED_ACCURACY = (
 
 
 def finite(value: str) -> str:
+    """``value``, or null if it is NaN or infinite."""
     return f"CASE WHEN isfinite({value}) THEN {value} END"
 
 
@@ -42,10 +43,12 @@ def own(template: str, label: str = "label") -> str:
 
 
 def bracket_step(label: str) -> str:
+    """The place of a bracket, from 1 for the youngest."""
     return f"list_position(['18', '25', '35', '45', '55', '65'], {label})"
 
 
 def rating(weight: str) -> str:
+    """The share of a row's label plus ``weight`` times the adjacent shares."""
     return f"""CASE label WHEN '18' THEN p18 + {weight} * p25
         WHEN '25' THEN p25 + {weight} * (p18 + p35) WHEN '35' THEN p35 + {weight} * (p25 + p45)
         WHEN '45' THEN p45 + {weight} * (p35 + p55) WHEN '55' THEN p55 + {weight} * (p45 + p65)
@@ -53,10 +56,12 @@ def rating(weight: str) -> str:
 
 
 def percents(first: int, last: int, step: int, name: str = "threshold_pct") -> str:
+    """A table of evenly spaced whole numbers."""
     return f"(SELECT unnest(generate_series({first}, {last}, {step}))::INT AS {name})"
 
 
 def utc_date(timestamp: str) -> str:
+    """The UTC date of a timestamp, whatever the connection's time zone."""
     return f"make_timestamp(epoch_us({timestamp}))::DATE"
 
 

@@ -4,16 +4,19 @@ A line that is cut short is filled up with nulls. One with too many fields, or w
 number, stops the job. To set such lines aside instead, use :mod:`panelwise.plans.deliveries`.
 """
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from panelwise.domain import SHARES
 from panelwise.sources import schemas
 from panelwise.sources.folders import FileSystem
 
+_log = logging.getLogger(__name__)
+
 # Values are quoted only where they have to be, and a quote inside quotes is doubled.
 _QUOTING = {"quote": '"', "escape": '"'}
 # An empty field is null. Spark would take a quoted empty string for null too, unless it is given
@@ -40,6 +43,16 @@ def read_run_counts(spark: SparkSession, path: str, multi_line: bool = False) ->
     return _read_delimited(spark, path, schemas.COUNTS, ",", multi_line)
 
 
+def read_uid_lists(spark: SparkSession, path: str) -> DataFrame:
+    """Read files of one uid per line, each in a folder that is named after its ``segment``."""
+    lines = spark.read.text(path, recursiveFileLookup=True).where("value != ''")
+    folder = "element_at(split(_metadata.file_path, '/'), -2)"
+    return lines.select(
+        F.expr(f"url_decode(replace({folder}, '+', '%2B')) AS segment"),
+        _number(StructField("value", LongType())).alias("uid"),
+    )
+
+
 def write_audience_stats(stats: DataFrame, path: str) -> None:
     """Write measured segments in the panel's 17-column layout, with the account left empty."""
     lines = stats.selectExpr("string(NULL) AS app_id", "segment", "matched", *SHARES)
@@ -51,6 +64,14 @@ def write_bundle_coverage(coverage: DataFrame, path: str) -> None:
     _write_delimited(coverage.select("bundle", "label", "coverage"), path, ",")
 
 
+def write_sweep_counts(sizes: DataFrame, path: str) -> None:
+    """Write the ``coverage`` of each label and threshold as CSV for :func:`read_run_counts`."""
+    lines = sizes.selectExpr(
+        "label", "string(NULL) AS source", "threshold_pct", "coverage", "double(NULL) AS accuracy"
+    )
+    _write_delimited(lines, path, ",")
+
+
 def write_uid_lists(members: DataFrame, path: str) -> None:
     """Write the uids of each ``segment``, one per line, to a folder of that name inside ``path``.
 
@@ -63,6 +84,7 @@ def write_uid_lists(members: DataFrame, path: str) -> None:
     for name in files.names_in(path):
         if name.startswith("segment="):
             files.rename(f"{path}/{name}", f"{path}/{name.removeprefix('segment=')}")
+    _log.info("Wrote %s", path)
 
 
 def write_threshold_counts(sizes: DataFrame, path: str, labels: Sequence[str]) -> None:
@@ -111,3 +133,4 @@ def _write_delimited(df: DataFrame, path: str, separator: str) -> None:
         ignoreTrailingWhiteSpace=False,
         **_QUOTING,
     )
+    _log.info("Wrote %s", path)

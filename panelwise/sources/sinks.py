@@ -1,5 +1,6 @@
 """Result tables that a rerun replaces, as a whole or one date at a time."""
 
+import logging
 from collections.abc import Iterable, Sequence
 from datetime import date
 
@@ -8,6 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from panelwise.sources.folders import FileSystem
 from panelwise.sources.inline import empty_table
 
+_log = logging.getLogger(__name__)
+
 # CSV results name their columns, and keep the spaces around a value.
 _FORMAT_OPTIONS = {
     "csv": {
@@ -27,6 +30,7 @@ def write_result(
     options = _FORMAT_OPTIONS.get(file_format, {})
     writer = df.write.option("partitionOverwriteMode", "static").partitionBy(*partition_by)
     writer.save(path, file_format, "overwrite", **options)
+    _log.info("Wrote %s", path)
     stored = df.sparkSession.read.load(path, file_format, df.schema, **options)
     return stored.select(*df.columns) if partition_by else stored
 
@@ -63,6 +67,7 @@ class DatedTable:
                 nothing.write.mode("overwrite").parquet(self._folder(day))
         for day in dates - self.dates():
             self._files.make_folder(self._folder(day))
+        _log.info("Replaced %d date(s) of %s", len(dates), self._path)
 
     def read(self, schema: str) -> DataFrame:
         """All rows of all dates; none if nothing has been written."""

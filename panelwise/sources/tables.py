@@ -18,6 +18,7 @@ TEXT_READERS = {
     "run_counts": panel_files.read_run_counts,
     "bundle_stats": panel_files.read_audience_stats,
     "bundle_coverage": panel_files.read_bundle_coverage,
+    "segment_members": panel_files.read_uid_lists,
 }
 # Text files that do not lie in a ``run_id=...`` folder are taken for this run.
 DEFAULT_RUN_ID = 0

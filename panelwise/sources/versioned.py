@@ -4,6 +4,7 @@ Every update goes to a new numbered folder, and counts once Spark has marked tha
 complete. Earlier folders are never changed. A table has one writer at a time.
 """
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +14,8 @@ from pyspark.sql.types import StructType
 from panelwise.sources.folders import FileSystem
 from panelwise.sources.inline import empty_table
 
+_log = logging.getLogger(__name__)
+
 _PREFIX = "version="
 
 
@@ -39,6 +42,7 @@ class VersionedTable:
         rows = rows.selectExpr(*StructType.fromDDL(self._schema).names)
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.mode("overwrite").parquet(self._folder(version))
+        _log.info("Wrote version %d of %s", version, self._path)
 
     def read(self) -> DataFrame:
         """The current version; no rows if there is none yet."""

@@ -6,6 +6,7 @@ import pytest
 
 from panelwise.cli import build_parser, main, run
 from panelwise.jobs import JOBS
+from panelwise.session import build_session
 from tests.support import assert_rows, record, write_tables
 
 
@@ -56,6 +57,12 @@ def test_each_label_has_its_own_threshold(spark, tmp_path):
         run_command(spark, *command, "--output", tmp_path, "--thresholds", "F=0.6")
 
 
+def test_settings_reach_the_session_and_writes_are_logged(spark, odd, tmp_path, caplog):
+    main(f"source_mix --data {odd} --output {tmp_path} --conf spark.example.key=a=b".split())
+    assert build_session().conf.get("spark.example.key") == "a=b"
+    assert f"Wrote {tmp_path}/source_mix" in caplog.text
+
+
 def test_an_analysis_is_stored_under_its_name_and_shown(spark, odd, tmp_path, capsys):
     main(f"matched_by_label --data {odd} --output {tmp_path} --format csv --show 6".split())
     assert "|label|segments|matched|" in capsys.readouterr().out

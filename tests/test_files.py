@@ -249,6 +249,12 @@ def test_an_export_holds_what_it_counts_and_replaces_the_one_before(spark, odd,
         assert written == "".join(f"{coverage}\n" for _, coverage in counts)
 
 
+def test_a_uid_list_is_named_by_its_folder(spark, tmp_path):
+    files = {"café + 100%/a.txt": "1\r\n\n-2", "café + 100%/b.txt": "1\n", "plain/list": "3\n"}
+    members = panel_files.read_uid_lists(spark, deliver(tmp_path, files))
+    assert_rows(members, [*(("café + 100%", uid) for uid in (1, -2, 1)), ("plain", 3)])
+
+
 def test_vote_lists_match_their_sizes(spark, odd, tmp_path):
     sizes = panel.vote_segment_export(spark, odd, str(tmp_path)).where("coverage > 0")
     lists = listed_uids(tmp_path / "vote_segments")

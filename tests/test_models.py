@@ -173,6 +173,17 @@ def test_unseen_bundles_leave_the_prior_and_long_lists_do_not_overflow(spark):
     assert_rows(scored, [(0, 4 / 6, 2 / 6), (1, 1.0, 0.0), (2, 0.0, 1.0)])
 
 
+def test_the_scale_of_the_features_hardly_matters(spark, given):
+    users = features.app_users(read_table(spark, given, "user_store"))
+    usage = features.binary_features(users.join(read_table(spark, given, "panel_users"), "uid"))
+    usage = usage.where("gender IN ('f', 'm')")
+    scaled = usage.withColumn("value", usage.value * 50)
+    plain_scores, scaled_scores = (
+        BundleClassifier.fit(each, "gender", GENDERS).predict(each) for each in (usage, scaled)
+    )
+    assert_rows(scaled_scores, plain_scores.collect(), tolerance=1e-3)
+
+
 def test_the_field_aware_model_learns_what_no_linear_model_can(spark):
     # Gender follows from app and country together, while neither tells anything alone.
     users = spark.range(4000).selectExpr(
