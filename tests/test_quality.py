@@ -94,12 +94,29 @@ def test_a_bundle_exactly_on_a_level_fails_it(spark):
     assert_rows(curve, zip(range(70, 100, 5), (25, 5, 5, 5, 5, 0)))
 
 
+def test_trusted_bundles_rank_by_coverage_then_accuracy_then_name(spark):
+    figures = {"big": (0.71, 9), "sure": (0.9, 5), "B": (0.8, 5), "a": (0.8, 5), "b": (0.8, 5)}
+    figures |= {"on the level": (0.7, 99), "uncounted": (1.0, None)}
+    stats = [stats_row(f"check_{name}_18", 9, share) for name, (share, _) in figures.items()]
+    counts = [(name, "18", coverage) for name, (_, coverage) in figures.items()]
+    measurements = bundles.bundle_measurements(frame(spark, stats, "bundle_stats"))
+    top = bundles.top_trusted(measurements, frame(spark, counts, "bundle_coverage"), n=4)
+    assert_rows(top.select("place", "bundle"), enumerate(["big", "sure", "B", "a"], start=1))
+
+
 def test_box_stats_interpolate_and_find_outliers(spark):
     rows = [("a", value) for value in (0.1, 0.7, 0.75, 0.8, 0.85, 0.9, None)] + [("b", 0.5)]
     boxes = distributions.box_stats(frame(spark, rows, "label STRING, x DOUBLE"), "x")
     assert_rows(boxes, [("a", 6, 0.7125, 0.775, 0.8375, 0.7, 0.9, 1), ("b", 1, *[0.5] * 5, 0)])
 
 
+def test_whiskers_never_end_inside_the_box(spark):
+    rows = [("low", x) for x in (0.0, 1.0, 1.0, 1.0)] + [("high", x) for x in (0.0, 0.0, 0.0, 1.0)]
+    boxes = distributions.box_stats(frame(spark, rows, "label STRING, x DOUBLE"), "x")
+    whiskers = boxes.select("label", "whisker_low", "whisker_high", "outliers")
+    assert_rows(whiskers, [("low", 0.75, 1.0, 1), ("high", 0.0, 0.25, 1)])
+
+
 def test_histogram_edges_follow_double_arithmetic(spark):
     # The edges 3 * 0.1 and 7 * 0.1 lie just above 0.3 and 0.7.
     rows = [("a", 0.0, 1), ("a", 0.3, 2), ("a", 0.7, 3), ("a", 1.0, 4), ("b", 0.5, 5)]
