@@ -95,29 +95,29 @@ def population_priors(stats: DataFrame, country: str = HOME_COUNTRY) -> DataFram
 def prior_weighted_recall(segments: DataFrame, priors: DataFrame) -> DataFrame:
     """Add the label's part of a segment's age shares after each is weighted by its prior.
 
-    Unlike true recall this ignores the segment's size. It is null if the prior is missing.
+    Unlike true recall this ignores the segment's size. It is null unless ``has_prior`` is true.
     """
     weighted = {bracket: f"p{bracket} * prior{bracket}" for bracket in BRACKETS}
+    marked = priors.withColumn("found", F.lit(True))
     return (
-        join_lookup(segments, priors, ["run_id", "stamp"], "left")
+        join_lookup(segments, marked, ["run_id", "stamp"], "left")
         .withColumn("own", pick(weighted))
         .withColumn("prior_weighted_recall", ratio("own", " + ".join(weighted.values())))
-        .selectExpr(*segments.columns, "prior_weighted_recall")
+        .selectExpr(*segments.columns, "prior_weighted_recall", "found IS NOT NULL AS has_prior")
     )
 
 
 def age_sweep(stats: DataFrame, country: str = HOME_COUNTRY) -> DataFrame:
     """Accuracy and prior-weighted recall of each predicted bracket at each score threshold."""
     segments = age_segments(stats, "age_sweep")
-    return prior_weighted_recall(segments, population_priors(stats, country)).selectExpr(
-        "run_id", "segment", "label", "stamp", "threshold_pct", "accuracy", "prior_weighted_recall"
-    )
+    keys = ["run_id", "segment", "label", "stamp", "threshold_pct"]
+    weighted = prior_weighted_recall(segments, population_priors(stats, country))
+    return weighted.selectExpr(*keys, "accuracy", "prior_weighted_recall", "has_prior")
 
 
-def runs_without_population(stats: DataFrame, country: str = HOME_COUNTRY) -> DataFrame:
-    """The runs and date stamps that have an age sweep but no population segment to weight it."""
-    swept = segment_keys(stats, "age_sweep").select("run_id", "stamp").distinct()
-    return swept.join(population_priors(stats, country), ["run_id", "stamp"], "left_anti")
+def runs_without_population(sweep: DataFrame) -> DataFrame:
+    """The runs and date stamps of an :func:`age_sweep` that have no population segment."""
+    return sweep.where("NOT has_prior").select("run_id", "stamp").distinct()
 
 
 def sweep_regressions(stats: DataFrame, country: str = HOME_COUNTRY) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from panelwise.domain import HOME_COUNTRY
 from panelwise.operators import quality
-from panelwise.sources.scratch import output_folder
+from panelwise.sources.scratch import checkpoint, output_folder
 from panelwise.sources.sinks import write_result
 from panelwise.sources.tables import Inputs, read_count_files, read_table
 
@@ -56,11 +56,9 @@ def age_sweep_report(
     recall and are listed in ``runs_without_population``.
     """
     output = output_folder(spark, output)
-    stats = _stats(spark, inputs)
-    unweighted = quality.runs_without_population(stats, country)
-    write_result(unweighted, f"{output}/runs_without_population")
-    sweep = quality.age_sweep(stats, country).drop("stamp")
-    return write_result(sweep, f"{output}/age_sweep_report")
+    sweep = checkpoint(quality.age_sweep(_stats(spark, inputs), country))
+    write_result(quality.runs_without_population(sweep), f"{output}/runs_without_population")
+    return write_result(sweep.drop("stamp", "has_prior"), f"{output}/age_sweep_report")
 
 
 def sweep_regressions(

@@ -41,10 +41,10 @@ def test_recall_is_a_samples_part_of_its_bracket(spark):
 def test_recall_is_weighted_by_the_population_of_the_same_date(spark):
     rows = [("account", f"age_25_{day}_70", 9, 0.4, 0.6, *WOMEN, *MEN) for day in (240131, 231231)]
     rows += [stats_row("age_demo_240131_us", 9, 0.3, 0.3, 0.2, 0.1, 0.05, 0.05)]
-    stats = one_run(spark, rows)
-    sweep = quality.age_sweep(stats).select("stamp", "accuracy", "prior_weighted_recall")
-    assert_rows(sweep, [("240131", 0.56, 0.660118), ("231231", 0.56, None)], SIX_DECIMALS)
-    assert_rows(quality.runs_without_population(stats), [(1, "231231")])
+    sweep = quality.age_sweep(one_run(spark, rows))
+    figures = sweep.select("stamp", "accuracy", "prior_weighted_recall")
+    assert_rows(figures, [("240131", 0.56, 0.660118), ("231231", 0.56, None)], SIX_DECIMALS)
+    assert_rows(quality.runs_without_population(sweep), [(1, "231231")])
 
 
 def test_a_total_is_weighted_by_coverage_and_prefers_typed_accuracy(spark):
