@@ -51,7 +51,7 @@ def hot_keys(rows: DataFrame, by: Sequence[str]) -> Column | None:
 def join_lookup(
     rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """Join ``rows``, inner or left, to a ``lookup`` of scalar columns that has one row per key.
+    """Join ``rows``, inner or left, to a ``lookup`` that has one row per key.
 
     The lookup is computed right away, checkpointed and measured. If it is small it is broadcast,
     and ``rows`` do not move at all. A larger one goes through :func:`split_join`, or through
@@ -125,10 +125,14 @@ class Groups:
 
 
 def _fits_broadcast(table: DataFrame) -> bool:
-    widths = [
-        f"8 + nvl(octet_length({name}), 0)" if kind == "string" else "8"
-        for name, kind in table.dtypes
-    ]
+    widths = [_width(name, kind) for name, kind in table.dtypes]
     size = table.selectExpr(f"nvl(sum({_ROW_OVERHEAD_BYTES}L + {' + '.join(widths)}), 0)")
     limit = table.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES))
     return size.first()[0] <= int(limit)
+
+
+def _width(name: str, kind: str) -> str:
+    """SQL for a value's bytes in memory. Nested values are charged generously by their text."""
+    if kind.startswith(("array", "map", "struct")):
+        return f"8 + nvl(4L * octet_length(cast({name} AS STRING)), 0)"
+    return f"8 + nvl(octet_length({name}), 0)" if kind in ("string", "binary") else "8"
