@@ -7,6 +7,7 @@ words. Novel strings that follow a sensitive word are reported, beside those of
 """
 
 import re
+import string
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property
@@ -51,6 +52,10 @@ CONTEXT_CHARS = 48
 # Candidates are compressed after this many characters from each of their sides.
 SURROUNDING_CHARS = 512
 
+# Compressed ahead of every candidate. It repeats no word, but gives the entropy coder every symbol
+# and the letter frequencies of identifiers, so that a candidate is not charged for a new table.
+_PREAMBLE = "_".join(IDENTIFIER_WORDS)[::-1] + string.printable[::-1]
+
 SECRETS = pa.list_(
     pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "novelty": pa.float64()})
 )
@@ -70,7 +75,7 @@ def identifier_words(docs: DataFrame, size: int = 4096) -> list[str]:
 
 
 def find_secrets(
-    docs: DataFrame, identifiers: Sequence[str] = (), *, min_novelty: float = 0.7
+    docs: DataFrame, identifiers: Sequence[str] = (), *, min_novelty: float = 0.8
 ) -> DataFrame:
     """Add ``secrets``: spans with ``kind``, ``start``, ``end`` and ``novelty``, in order of start.
 
@@ -115,6 +120,7 @@ class _Scanner:
         before = text[max(0, start - SURROUNDING_CHARS) : start]
         # A secret that is written twice must not vouch for itself.
         around = f"{text[end : end + SURROUNDING_CHARS]}\n{before}".replace(candidate, "")
+        around = _PREAMBLE + around
         sizes = [len(self._compressor.compress(s.encode())) for s in (around, around + candidate)]
         return round(max(0, sizes[1] - sizes[0]) / len(candidate), 4)
 

@@ -68,6 +68,8 @@ _EDIT_FACTOR = 0.8
 _MIN_WEIGHT = 0.25
 # This many words that are too rare to judge alone are judged together with their near spellings.
 _BORDERLINE_TERMS = 200
+# How firmly each coefficient is held to the built-in curve; the length's input is the largest.
+_CURVE_PULL = np.array([0.5, 0.5, 25.0])
 
 
 @dataclass(frozen=True)
@@ -81,7 +83,7 @@ class ToxicityModel:
 
     terms: Mapping[str, tuple[float, ...]]
     harmless: tuple[str, ...] = tuple(HARMLESS_NEIGHBOURS)
-    curve: tuple[float, float, float] = (-4.0, 6.0, -0.5)
+    curve: tuple[float, float, float] = (-3.5, 7.0, -0.7)
 
     @classmethod
     def from_terms(cls, terms: list[str]) -> "ToxicityModel":
@@ -90,7 +92,7 @@ class ToxicityModel:
 
     def score(self, texts: pa.Array) -> pa.Array:
         """The :data:`SCORES` of each text."""
-        texts = folded(pc.replace_substring_regex(texts, "«[  ]|[  ]»\\B|[“”„«»]", '"'))
+        texts = folded(pc.replace_substring_regex(texts, r"«\pZ|[“”„«»]", '"'))
         words = split_words(texts, ALPHANUMERIC)
         weights, exact = self._word_weights(words.vocabulary)
         hits = np.flatnonzero((weights > 0)[words.ids])
@@ -178,9 +180,14 @@ def fit_toxicity(
         if row.surprise >= bar or row.term in SEED_TERMS:
             terms[row.term] = _term_weights(row.term, row.by_edits)
     ordinary = spellings.where(F.col("term").isin(*terms) & F.expr("edits > 0 AND clean >= toxic"))
-    harmless = {*HARMLESS_NEIGHBOURS, *(row.word for row in ordinary.select("word").collect())}
-    model = ToxicityModel(dict(sorted(terms.items())), tuple(sorted(harmless)))
-    return replace(model, curve=_fit_curve(score_toxicity(sample, model), model.curve))
+    uses = dict(ordinary.select("word", "clean").distinct().collect())
+
+    def excusing(least_uses: int) -> ToxicityModel:
+        harmless = {*HARMLESS_NEIGHBOURS, *(word for word in uses if uses[word] >= least_uses)}
+        return ToxicityModel(dict(sorted(terms.items())), tuple(sorted(harmless)))
+
+    # Words that one clean text has stand in for the unseen ones that new clean texts will bring.
+    return replace(excusing(1), curve=_fit_curve(score_toxicity(sample, excusing(2))))
 
 
 def _is_in(words: pa.Array, chosen: list[str] | tuple[str, ...]) -> np.ndarray:
@@ -214,15 +221,15 @@ def _logistic(logits: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(logits / 2)
 
 
-def _fit_curve(scored: DataFrame, prior: tuple[float, ...]) -> tuple[float, ...]:
-    """Logistic regression on the sampled texts that have hits, drawn weakly towards ``prior``."""
+def _fit_curve(scored: DataFrame) -> tuple[float, ...]:
+    """Logistic regression on the sampled texts that have hits, drawn towards the built-in curve."""
     rows = scored.where("evidence > 0").select("draw", "evidence", "n_words", "label").toArrow()
     _, evidence, n_words, label = (column.to_numpy() for column in rows.sort_by("draw").columns)
-    inputs, curve, pull = _curve_inputs(evidence, n_words), np.array(prior), 1.0
+    inputs, curve = _curve_inputs(evidence, n_words), np.array(ToxicityModel.curve)
     for _ in range(100):
         chance = _logistic(inputs @ curve)
-        gradient = inputs.T @ (chance - label) + pull * (curve - prior)
-        hessian = (inputs.T * (chance * (1 - chance))) @ inputs + pull * np.eye(len(curve))
+        gradient = inputs.T @ (chance - label) + _CURVE_PULL * (curve - ToxicityModel.curve)
+        hessian = (inputs.T * (chance * (1 - chance))) @ inputs + np.diag(_CURVE_PULL)
         step = np.linalg.solve(hessian, gradient)
         # No step moves a logit by more than 1, which keeps Newton's method from overshooting.
         curve -= step / np.abs(inputs @ step).max(initial=1)
