@@ -17,10 +17,11 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from panelwise.functions.labels import pick
+from panelwise.functions.literals import literal_list
 from panelwise.llm.components import smallest_connected
 from panelwise.llm.words import expand_ranges
 from panelwise.operators.skew import join_lookup
-from panelwise.sources.inline import inline_table
 from panelwise.sources.scratch import checkpoint
 
 _TREES = "shard bigint, nodes array<bigint>, parents array<int>, distances array<tinyint>"
@@ -145,10 +146,10 @@ def _shards(fingerprints: DataFrame, radius: int, limit: int) -> DataFrame:
     members = fingerprints.selectExpr("fingerprint", "0L AS shard", "-1L AS free")
     masks, settled = {-1}, []
     while True:
-        steps = [(free, rest) for free in masks for rest in _without_each_block(free, radius + 1)]
-        masks = {rest for _, rest in steps}
-        choices = inline_table(members.sparkSession, sorted(set(steps)), "free bigint, rest bigint")
-        members = members.join(F.broadcast(choices), "free").selectExpr(
+        rests = {free: set(_without_each_block(free, radius + 1)) for free in masks}
+        masks = set().union(*rests.values())
+        choices = pick({free: f"array({literal_list(rests[free])})" for free in rests}, "free")
+        members = members.withColumn("rest", F.explode(choices.cast("array<bigint>"))).selectExpr(
             "fingerprint", "xxhash64(shard, rest, fingerprint & ~rest) AS shard", "rest AS free"
         )
         crowded = members.groupBy("shard").count().where(f"count > {limit}")
