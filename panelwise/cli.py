@@ -15,6 +15,7 @@ from panelwise.jobs import JOBS
 from panelwise.session import build_session
 from panelwise.sources.sinks import write_result
 from panelwise.sources.tables import TEXT_READERS, Locations
+from panelwise.sources.text_lines import Dialect
 
 
 class _Pairs(argparse.Action):
@@ -41,6 +42,7 @@ _OPTION_FORMS = {
     str | None: {},
     date: {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"},
     Sequence[date]: {"type": date.fromisoformat, "nargs": "+", "metavar": "YYYY-MM-DD"},
+    Sequence[int]: {"type": int, "nargs": "+", "metavar": "PERCENT"},
     Mapping[str, float] | None: {**_PAIRS, "const": float, "metavar": "LABEL=NUMBER"},
 }
 
@@ -77,7 +79,8 @@ def run(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     if _takes(job, "folder"):
         source = arguments.folder
     else:
-        source = Locations(arguments.data, arguments.table, arguments.files, arguments.catalog)
+        places = arguments.data, arguments.table, arguments.files, arguments.catalog
+        source = Locations(*places, Dialect(arguments.quoted, arguments.multi_line))
     if _takes(job, "output"):
         return job(spark, source, arguments.output, **options)
     result = job(spark, source, **options)
@@ -103,6 +106,8 @@ def _add_common_arguments(command: argparse.ArgumentParser, job: Callable) -> No
         command.add_argument("--table", help="another Parquet location for a table", **pairs)
         command.add_argument("--catalog", help="a table's name in the Spark catalog", **pairs)
         command.add_argument("--files", help=f"text files for {', '.join(TEXT_READERS)}", **pairs)
+        command.add_argument("--quoted", action="store_true", help="the text files use quotes")
+        command.add_argument("--multi-line", action="store_true", help="quotes can span lines")
     command.add_argument("--output", required=True, help="folder in which to write the results")
     if not _takes(job, "output"):
         command.add_argument("--format", default="parquet", choices=["parquet", "csv", "json"])

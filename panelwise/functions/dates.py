@@ -19,9 +19,13 @@ def utc_period(timestamp: str) -> Column:
     return F.last_day(utc_date(timestamp))
 
 
-def within_utc_dates(timestamp: str, first: date, last: date) -> Column:
-    """Whether a timestamp lies on the dates ``first`` to ``last``, in a form that scans can use."""
-    return F.expr(
-        f"{timestamp} >= TIMESTAMP '{first} 00:00:00Z' "
-        f"AND {timestamp} <= TIMESTAMP '{last} 23:59:59.999999Z'"
-    )
+def day_number(day: date) -> int:
+    """The days from 1970-01-01 to ``day``."""
+    return (day - date(1970, 1, 1)).days
+
+
+def within_utc_days(timestamp: str, first: int, last: int) -> Column:
+    """Whether a timestamp lies on the day numbers ``first`` to ``last``, in a form scans can use."""
+    micros = _SECONDS_PER_DAY * 10**6
+    start, end = max(first * micros, -(2**63)), min((last + 1) * micros, 2**63) - 1
+    return F.col(timestamp).between(F.timestamp_micros(F.lit(start)), F.timestamp_micros(F.lit(end)))

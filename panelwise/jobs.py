@@ -9,11 +9,13 @@ from panelwise.plans import (
     panel,
     profiles,
     reach,
+    saved_models,
     scores,
     stats_files,
     supply,
     validation,
     vote,
+    vote_history,
 )
 from panelwise.streaming import supply as supply_streams
 from panelwise.streaming import updates as update_streams
@@ -56,6 +58,8 @@ JOBS = {
         vote.bundle_removal_impact,
         vote.age_model_comparison,
         vote.age_propagation,
+        vote_history.monthly_rating_cycle,
+        vote_history.coverage_loss_causes,
         scores.predicted_labels,
         scores.score_threshold_sweep,
         scores.choose_thresholds,
@@ -69,6 +73,8 @@ JOBS = {
         monthly.source_overlap,
         monthly.monthly_age_scorecard,
         monthly.monthly_gender_scorecard,
+        monthly.scorecard_run_comparison,
+        monthly.profile_threshold_tuning,
         profiles.profile_scorecard,
         profiles.month_over_month_change,
         profiles.label_transitions,
@@ -104,6 +110,9 @@ JOBS = {
         classifiers.supplied_label_age_model,
         classifiers.gender_feature_comparison,
         classifiers.field_aware_model,
+        saved_models.train_usage_models,
+        saved_models.score_months,
+        saved_models.saved_model_scoring,
         supply_streams.stream_age_votes,
         supply_streams.stream_daily_coverage,
         supply_streams.stream_bundle_accuracy,

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelwise.functions.literals import literal
@@ -44,7 +44,7 @@ class BundleClassifier:
         Values count relative to their mean, so a bundle of average value is one piece of evidence
         whatever the scale of the features.
         """
-        sums = ["count(*) AS entries"]
+        sums = ["count(bundle) AS entries"]
         for label in labels:
             sums.append(f"sum(IF({target} = '{label}', value, 0D)) AS use{label}")
             sums.append(f"count_if({target} = '{label}' AND is_first) AS users{label}")
@@ -83,22 +83,27 @@ class BundleClassifier:
 
     def predict(self, features: DataFrame, carried: Sequence[str] = ()) -> DataFrame:
         """One row per user, with ``carried`` and each label's probability ``p<label>``."""
-        labels = list(self.log_priors)
+        keys = ["uid", *carried]
+        usage = features.select(*keys, "bundle", "value")
+        weighted = join_lookup(usage, self.weights, ["bundle"], "left")
+        return self.softmax(weighted.groupBy(keys).agg(*self.logits()))
+
+    def logits(self) -> list[Column]:
+        """Aggregates ``z<label>`` over a user's features, once they are joined to the weights."""
         # Evidence is summed as integers, so equal features give equal scores in any row order.
-        logits = [
-            f"{literal(prior)} + nvl(sum(bigint(value * w{label} * 1e9)), 0) / 1e9 AS z{label}"
+        evidence = "nvl(sum(bigint(value * w{} * 1e9)), 0) / 1e9"
+        return [
+            (prior + F.expr(evidence.format(label))).alias(f"z{label}")
             for label, prior in self.log_priors.items()
         ]
-        top = f"greatest({', '.join(f'z{label}' for label in labels)})"
-        total = " + ".join(f"odds{label}" for label in labels)
-        keys = ["uid", *carried]
-        return (
-            join_lookup(features.select(*keys, "bundle", "value"), self.weights, ["bundle"], "left")
-            .groupBy(keys)
-            .agg(*map(F.expr, logits))
-            .selectExpr(*keys, *(f"exp(z{label} - {top}) AS odds{label}" for label in labels))
-            .selectExpr(*keys, *(f"odds{label} / ({total}) AS p{label}" for label in labels))
-        )
+
+    def softmax(self, users: DataFrame) -> DataFrame:
+        """Replace the :meth:`logits` by the probabilities ``p<label>``."""
+        logits = {label: f"z{label}" for label in self.log_priors}
+        others, top = users.drop(*logits.values()).columns, F.greatest(*logits.values())
+        odds = users.select(*others, *(F.exp(F.col(z) - top).alias(z) for z in logits.values()))
+        total = " + ".join(logits.values())
+        return odds.selectExpr(*others, *(f"{z} / ({total}) AS p{n}" for n, z in logits.items()))
 
 
 def _smoothed_shares(counts: dict[str, float]) -> dict[str, float]:

@@ -9,16 +9,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelwise.domain import ALL_LABELS, BRACKETS, LABELS, NO_LABEL, SOURCES, TOTAL
-from panelwise.functions.labels import attribute_of, has_valid_label, is_one_of
+from panelwise.functions.labels import attribute_of, has_valid_label, is_one_of, pick
 from panelwise.functions.numeric import ratio
 from panelwise.operators.measure import (
     PANEL_COUNTS,
     count_against_panel,
     panel_ages,
+    panel_values,
     with_accuracy,
     with_actual,
 )
-from panelwise.operators.profiles import PROFILE_KEY, periods_of
+from panelwise.operators.profiles import PROFILE_KEY, periods_of, side_by_side
 from panelwise.operators.totals import (
     compare_runs,
     for_each,
@@ -162,9 +163,8 @@ def label_transitions(labels: DataFrame) -> DataFrame:
 
 def source_overlap(supplied: DataFrame, predicted: DataFrame, panel: DataFrame) -> DataFrame:
     """Users labelled by one source or by both, and how often each source is right about them."""
-    both = supplied.selectExpr(*PROFILE_KEY, "label AS cs").join(
-        predicted.selectExpr(*PROFILE_KEY, "label AS pred"), PROFILE_KEY, "full"
-    )
+    both = side_by_side({"cs": supplied, "pred": predicted}, panel_values(panel))
+    actual = pick({attribute: f"actual_{attribute}" for attribute in LABELS}, "attribute")
     overlap = F.expr(
         "CASE WHEN pred IS NULL THEN 'cs_only' WHEN cs IS NULL THEN 'pred_only' "
         "WHEN cs = pred THEN 'agree' ELSE 'disagree' END"
@@ -176,7 +176,7 @@ def source_overlap(supplied: DataFrame, predicted: DataFrame, panel: DataFrame)
         "right_pred": "int(pred = actual)",
     }
     counts = sum_over_grid(
-        with_actual(both, panel).withColumn("overlap", overlap),
+        both.withColumns({"actual": actual, "overlap": overlap}),
         {"attribute": list(LABELS), "overlap": OVERLAPS},
         measures,
     )

@@ -2,15 +2,18 @@
 
 from collections.abc import Mapping
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelwise.domain import VOTE_THRESHOLD
+from panelwise.domain import LABEL_THRESHOLDS, LABELS, VOTE_THRESHOLD, per_label
+from panelwise.functions.evaluation import once
+from panelwise.functions.labels import age_to_bracket, clears, leader
 from panelwise.functions.literals import literal
-from panelwise.operators.supply import age_observations, supplied_genders
-from panelwise.operators.totals import union_all
-from panelwise.operators.voting import infer_age
+from panelwise.operators.scores import best_scores
+from panelwise.operators.supply import gender_claims, majority_gender
+from panelwise.operators.voting import rate_observations, weight_sums, with_outcomes
 
 PROFILE_KEY = ["uid", "attribute"]
 
@@ -18,21 +21,53 @@ PROFILE_KEY = ["uid", "attribute"]
 def supplied_labels(
     records: DataFrame, ratings: DataFrame, threshold: float | Mapping[str, float] = VOTE_THRESHOLD
 ) -> DataFrame:
-    """The labels that apps supply: ages by the weighted vote, genders by simple majority."""
-    ages = infer_age(age_observations(records), ratings, threshold)
-    return ages.selectExpr("uid", "'age' AS attribute", "label").unionByName(
-        supplied_genders(records).selectExpr("uid", "'gender' AS attribute", "label")
+    """Per ``uid``, the ``age`` by the weighted vote and the ``gender`` by majority, or null.
+
+    Both are tallied in one aggregation, so the records are read and shuffled once.
+    """
+    claims = records.where("uid IS NOT NULL").withColumn("label", age_to_bracket())
+    rated = rate_observations(claims, ratings, how="left")
+    tallies = rated.groupBy("uid").agg(*weight_sums(), *gender_claims())
+    return with_outcomes(tallies, ["rating"], threshold).select(
+        "uid", F.col("rating_label").alias("age"), majority_gender().alias("gender")
     )
 
 
-def merge_sources(sources: Mapping[str, DataFrame]) -> DataFrame:
-    """Per user and attribute, the ``label`` and name of the first source that has a label."""
-    offers = union_all(
-        labels.selectExpr(*PROFILE_KEY, "label", f"{literal(name)} AS source", f"{rank} AS rank")
-        for rank, (name, labels) in enumerate(sources.items())
+def predicted_labels(scores: DataFrame, thresholds: Mapping[str, float] | None = None) -> DataFrame:
+    """Per ``uid``, the best-scoring ``age`` and ``gender``, or null unless above its threshold."""
+    users = best_scores(scores)
+    passing = F.when(clears(per_label(LABEL_THRESHOLDS, thresholds)), F.col("label"))
+    for attribute, labels in LABELS.items():
+        led = users.withColumn("top", once(leader({label: f"score_{label}" for label in labels})))
+        users = led.select("*", "top.*").select(*users.columns, passing.alias(attribute))
+    return users.select("uid", *LABELS)
+
+
+def side_by_side(sources: Mapping[str, DataFrame], details: DataFrame | None = None) -> DataFrame:
+    """One row per user and ``attribute`` that has a label, with a column for each source's.
+
+    A source has one row per ``uid`` and a column per attribute. ``details``, such as a country, are
+    joined while there is still one row per user.
+    """
+    wide = (
+        labels.select("uid", F.struct(*LABELS).alias(name)) for name, labels in sources.items()
+    )
+    users = reduce(lambda left, right: left.join(right, "uid", "full"), wide)
+    users = users if details is None else users.join(details, "uid", "left")
+    rows = ", ".join(
+        ", ".join([literal(attribute), *(f"{name}.{attribute}" for name in sources)])
+        for attribute in LABELS
     )
-    best = offers.groupBy(PROFILE_KEY).agg(F.expr("min(struct(rank, label, source)) AS best"))
-    return best.selectExpr(*PROFILE_KEY, "best.label", "best.source")
+    stacked = f"stack({len(LABELS)}, {rows}) AS (attribute, {', '.join(sources)})"
+    labels = users.selectExpr(*users.drop(*sources).columns, stacked)
+    return labels.dropna(how="all", subset=list(sources))
+
+
+def merge_sources(sources: Mapping[str, DataFrame], details: DataFrame | None = None) -> DataFrame:
+    """The rows of :func:`side_by_side`, with the ``label`` and name of the first ``source``."""
+    named = (F.when(F.isnotnull(name), F.lit(name)) for name in sources)
+    chosen = {"label": F.coalesce(*sources), "source": F.coalesce(*named)}
+    return side_by_side(sources, details).withColumns(chosen).drop(*sources)
 
 
 def require_one_label_each(profile: DataFrame) -> None:

@@ -1,10 +1,11 @@
 """Accuracy, recall and coverage of labels, from the panel's stats and the analysts' counts.
 
-``stats`` and ``counts`` hold one file of each run, and runs never affect each other.
+``stats`` and ``counts`` hold one file of each run, and runs never affect each other. Figures are
+joined to their runs straight from a shuffle, where adaptive execution splits a run that is hot.
 """
 
 import re
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,14 +14,17 @@ from panelwise.domain import AGE_SHARES, BRACKETS, HOME_COUNTRY
 from panelwise.functions.labels import pick
 from panelwise.functions.numeric import finite, ratio
 from panelwise.functions.segment_names import SegmentName
+from panelwise.operators.ranking import with_predecessors
 from panelwise.operators.segments import (
     age_marginals,
     filter_segments,
+    keep_largest,
     label_accuracy,
+    project_stats,
     segment_keys,
 )
-from panelwise.operators.skew import join_lookup
-from panelwise.operators.totals import weighted_accuracy
+from panelwise.operators.totals import union_all, weighted_accuracy
+from panelwise.sources.scratch import checkpoint
 
 _CELL = ["run_id", "label", "source"]
 _POINT = ["run_id", "label", "threshold_pct"]
@@ -58,7 +62,7 @@ def precision_recall(stats: DataFrame) -> DataFrame:
         *(F.expr(f"sum(matched * p{bracket}) AS users{bracket}") for bracket in BRACKETS)
     )
     return (
-        join_lookup(samples, found, ["run_id"])
+        samples.join(found, "run_id")
         .withColumn("found", pick({bracket: f"users{bracket}" for bracket in BRACKETS}))
         .withColumn("recall", ratio("matched * accuracy", "found"))
         .selectExpr("run_id", "segment", "label", "matched", "accuracy AS precision", "recall")
@@ -79,17 +83,22 @@ def gender_sweep(stats: DataFrame, counts: DataFrame, country: str = HOME_COUNTR
     segments = segment_keys(stats, "gender_sweep", country=re.escape(country))
     points = append_points(label_accuracy(segments, "gender"), counts)
     coverage = sum_counts(counts, _POINT).drop("typed_accuracy")
-    return join_lookup(points, coverage, _POINT, "left").select(
-        *_POINT, "origin", "coverage", "accuracy"
-    )
+    return points.join(coverage, _POINT, "left").select(*_POINT, "origin", "coverage", "accuracy")
+
 
+def population_priors(
+    stats: DataFrame, country: str = HOME_COUNTRY, segment: str | None = None
+) -> DataFrame:
+    """The age mix of the whole population, ``prior18`` to ``prior65``, per run and date stamp.
 
-def population_priors(stats: DataFrame, country: str = HOME_COUNTRY) -> DataFrame:
-    """The age mix of the whole population, ``prior18`` to ``prior65``, per run and date stamp."""
+    If ``segment`` names the population's row, each run has one mix for all its date stamps.
+    """
+    priors = [f"p{bracket} AS prior{bracket}" for bracket in BRACKETS]
+    if segment is not None:
+        named = project_stats(stats.where(F.col("segment") == segment), ["run_id"])
+        return age_marginals(keep_largest(named, ["run_id"])).selectExpr("run_id", *priors)
     population = age_marginals(segment_keys(stats, "population", country=re.escape(country)))
-    return population.selectExpr(
-        "run_id", "stamp", *(f"p{bracket} AS prior{bracket}" for bracket in BRACKETS)
-    )
+    return population.selectExpr("run_id", "stamp", *priors)
 
 
 def prior_weighted_recall(segments: DataFrame, priors: DataFrame) -> DataFrame:
@@ -100,18 +109,21 @@ def prior_weighted_recall(segments: DataFrame, priors: DataFrame) -> DataFrame:
     weighted = {bracket: f"p{bracket} * prior{bracket}" for bracket in BRACKETS}
     marked = priors.withColumn("found", F.lit(True))
     return (
-        join_lookup(segments, marked, ["run_id", "stamp"], "left")
+        segments.join(marked, [key for key in ("run_id", "stamp") if key in priors.columns], "left")
         .withColumn("own", pick(weighted))
         .withColumn("prior_weighted_recall", ratio("own", " + ".join(weighted.values())))
         .selectExpr(*segments.columns, "prior_weighted_recall", "found IS NOT NULL AS has_prior")
     )
 
 
-def age_sweep(stats: DataFrame, country: str = HOME_COUNTRY) -> DataFrame:
+def age_sweep(
+    stats: DataFrame, country: str = HOME_COUNTRY, population_segment: str | None = None
+) -> DataFrame:
     """Accuracy and prior-weighted recall of each predicted bracket at each score threshold."""
     segments = age_segments(stats, "age_sweep")
     keys = ["run_id", "segment", "label", "stamp", "threshold_pct"]
-    weighted = prior_weighted_recall(segments, population_priors(stats, country))
+    priors = population_priors(stats, country, population_segment)
+    weighted = prior_weighted_recall(segments, priors)
     return weighted.selectExpr(*keys, "accuracy", "prior_weighted_recall", "has_prior")
 
 
@@ -166,3 +178,27 @@ def gender_scorecard(stats: DataFrame, counts: DataFrame) -> DataFrame:
     cells = attach_counts(gender_cells(stats), counts, _CELL)
     figures = cells.selectExpr(*_CELL, "coalesce(typed_accuracy, accuracy) AS accuracy", "coverage")
     return weighted_accuracy(figures, ["run_id"], ["label", "source"])
+
+
+def scorecard_changes(scorecards: Mapping[str, DataFrame]) -> DataFrame:
+    """The rows of each attribute's scorecard, beside those of the nearest earlier run with any."""
+    row = ["attribute", "label", "source"]
+    rows = checkpoint(
+        union_all(
+            card.selectExpr(f"'{attribute}' AS attribute", *_CELL, "struct(coverage, accuracy) AS now")
+            for attribute, card in scorecards.items()
+        )
+    )
+    runs = with_predecessors(rows, "run_id")
+    earlier = rows.withColumnsRenamed({"run_id": "previous_run_id", "now": "before"})
+    keys = ["run_id", *row, "previous_run_id"]
+    both = rows.join(runs, "run_id").join(earlier.join(runs, "previous_run_id"), keys, "full")
+    return both.selectExpr(
+        *keys,
+        "CASE WHEN before IS NULL THEN 'new' WHEN now IS NULL THEN 'gone' ELSE 'both' END AS status",
+        "now.coverage",
+        "now.accuracy",
+        "now.coverage - before.coverage AS coverage_change",
+        "round(now.accuracy - before.accuracy, 9) AS accuracy_change",
+        "try_divide(now.coverage - before.coverage, before.coverage) AS coverage_growth",
+    )

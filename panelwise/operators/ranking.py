@@ -1,10 +1,12 @@
 """Ranks and running totals inside groups that may be far too large for one task."""
 
 from collections.abc import Sequence
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from panelwise.functions.labels import pick_constant
 from panelwise.sources.scratch import checkpoint
 
 _PRESELECTION_SHARDS = 256
@@ -53,6 +55,18 @@ def with_total_below(counts: DataFrame, value: str, weight: str) -> DataFrame:
     )
 
 
+def with_predecessors(df: DataFrame, key: str) -> DataFrame:
+    """Each distinct ``key`` with the next smaller one as ``previous_<key>``, found slice by slice."""
+    keys = df.select(key).distinct()
+    sliced = checkpoint(keys.repartitionByRange(key).withColumn("_slice", F.spark_partition_id()))
+    # At most one row per shuffle partition.
+    ends = sliced.groupBy("_slice").max(key).collect()
+    carried = {later: end for (_, end), (later, _) in pairwise(sorted(ends))}
+    before_slice = pick_constant(carried, "_slice") if carried else F.lit(None)
+    in_slice = F.lag(key).over(Window.partitionBy("_slice").orderBy(key))
+    return sliced.select(key, F.coalesce(in_slice, before_slice).alias(f"previous_{key}"))
+
+
 def _first_rows(
     df: DataFrame, by: Sequence[str], order: Sequence[Column | str], n: int
 ) -> DataFrame:

@@ -4,7 +4,7 @@ Most operators need nothing from here, because a plain aggregation already shrin
 the shuffle. These helpers are for the steps where every row must meet a figure of its key.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -22,8 +22,6 @@ DEFAULT_HOT_KEY_ROWS = 100_000
 # Only this many of the largest keys are spread. Any other holds a tiny share of all rows, and is
 # handled like an ordinary key.
 _MAX_HOT_KEYS = 4096
-# The number of ways in which a salted join spreads each key.
-_SALTS = 64
 # Fewer rows than this are not worth a task of their own.
 _MIN_PARTITION_ROWS = 10_000
 # Memory that a row takes in a hash table, beyond its values.
@@ -54,14 +52,12 @@ def join_lookup(
     """Join ``rows``, inner or left, to a ``lookup`` that has one row per key.
 
     The lookup is computed right away, checkpointed and measured. If it is small it is broadcast,
-    and ``rows`` do not move at all. A larger one goes through :func:`split_join`, or through
-    :func:`salted_join` if ``rows`` are a stream, whose hot keys cannot be known in advance.
+    and ``rows`` do not move at all. A larger one goes through :func:`split_join`.
     """
     lookup = checkpoint(lookup)
     if _fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), list(on), how)
-    join = salted_join if rows.isStreaming else split_join
-    return join(rows, lookup, on, how)
+    return split_join(rows, lookup, on, how)
 
 
 def split_join(
@@ -76,14 +72,14 @@ def split_join(
     return rows.where(~hot).join(lookup, list(on), how).unionByName(in_place)
 
 
-def salted_join(
-    rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner"
-) -> DataFrame:
-    """A shuffled join that scatters the rows of every key, and copies the lookup rows to match."""
-    # The partition number separates identical rows and, unlike a random salt, survives a retry.
-    salt = F.pmod(F.hash(*rows.columns, F.spark_partition_id()), F.lit(_SALTS))
-    copies = lookup.withColumn("_salt", F.expr(f"explode(sequence(0, {_SALTS - 1}))"))
-    return rows.withColumn("_salt", salt).join(copies, [*on, "_salt"], how).drop("_salt")
+def key_filter(keys: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    """A function that cuts tables down to the rows that have one of ``keys``.
+
+    The keys are computed once and measured. If they are few, those tables are not shuffled.
+    """
+    keys = checkpoint(keys)
+    side = F.broadcast(keys) if _fits_broadcast(keys) else keys
+    return lambda rows: rows.join(side, keys.columns, "left_semi")
 
 
 class Groups:

@@ -1,9 +1,9 @@
 """The ages and genders that apps pass on with their ad requests."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from panelwise.domain import BRACKETS, NO_LABEL
+from panelwise.domain import BRACKETS, GENDERS, NO_LABEL
 from panelwise.functions.dates import utc_date
 from panelwise.functions.labels import age_to_bracket, is_one_of
 from panelwise.functions.numeric import finite
@@ -12,6 +12,8 @@ from panelwise.operators.skew import Groups, join_lookup
 from panelwise.sources.scratch import checkpoint
 
 ADULT_AGE = int(BRACKETS[0])
+# Whether a record claims each gender. Apps spell genders in either case and with stray spaces.
+CLAIMS_GENDER = {name: f"trim(gender) IN ('{name}', '{name.upper()}')" for name in GENDERS}
 
 
 def age_observations(records: DataFrame) -> DataFrame:
@@ -41,23 +43,22 @@ def count_outcomes(screened: DataFrame) -> DataFrame:
     )
 
 
-def supplied_genders(records: DataFrame) -> DataFrame:
-    """Each user's gender by the majority of their records; a tie gives no label.
+def gender_claims() -> list[Column]:
+    """Aggregates that count the records that claim each gender, as ``f`` and ``m``."""
+    return [F.expr(f"count_if({claims}) AS {name}") for name, claims in CLAIMS_GENDER.items()]
 
-    Apps spell genders in either case and with stray spaces. Anything but f or m is no claim.
-    """
-    return (
-        records.selectExpr("uid", "trim(gender) AS claim")
-        .where("uid IS NOT NULL AND claim IN ('f', 'F', 'm', 'M')")
-        .groupBy("uid")
-        .agg(
-            F.expr("count_if(claim IN ('f', 'F')) AS f"),
-            F.expr("count_if(claim IN ('m', 'M')) AS m"),
-        )
-        .where("f != m")
-        .selectExpr(
-            "uid", "IF(f > m, 'f', 'm') AS label", "greatest(f, m) AS votes", "f + m AS claims"
-        )
+
+def majority_gender() -> Column:
+    """The gender with more :func:`gender_claims`; null for a tie."""
+    return F.expr("CASE WHEN f > m THEN 'f' WHEN m > f THEN 'm' END")
+
+
+def supplied_genders(records: DataFrame) -> DataFrame:
+    """Each user's gender by the majority of their records; a tie gives no label."""
+    claims = records.where("uid IS NOT NULL").where(" OR ".join(CLAIMS_GENDER.values()))
+    labelled = claims.groupBy("uid").agg(*gender_claims()).withColumn("label", majority_gender())
+    return labelled.where("f != m").selectExpr(
+        "uid", "label", "greatest(f, m) AS votes", "f + m AS claims"
     )
 
 

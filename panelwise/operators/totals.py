@@ -24,7 +24,7 @@ def union_all(tables: Iterable[DataFrame]) -> DataFrame:
 def for_each(df: DataFrame, grid: Grid) -> DataFrame:
     """Repeat every row once per cell of ``grid``."""
     for key, values in grid.items():
-        df = df.withColumn(key, F.expr(f"explode(array({literal_list(values)}))"))
+        df = df.withColumn(key, F.expr(f"explode(array({literal_list(dict.fromkeys(values))}))"))
     return df
 
 

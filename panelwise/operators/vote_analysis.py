@@ -1,6 +1,7 @@
 """How good the age vote is, and how it responds to other thresholds, ratings and suppliers."""
 
 from collections.abc import Mapping, Sequence
+from itertools import product
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,25 +15,29 @@ from panelwise.domain import (
     VOTE_THRESHOLD,
     VOTE_THRESHOLDS,
 )
+from panelwise.functions.labels import clears
 from panelwise.functions.literals import literal, literal_list
-from panelwise.functions.numeric import EXACT_PARTS, ratio
+from panelwise.functions.numeric import ratio
 from panelwise.operators.bundles import CLAIM, with_rating
 from panelwise.operators.measure import PANEL_COUNTS, panel_ages, with_accuracy
 from panelwise.operators.segments import age_marginals, keep_largest
 from panelwise.operators.skew import Groups
 from panelwise.operators.totals import (
     compare_runs,
-    for_each,
     sum_above,
     sum_over_grid,
     union_all,
     weighted_accuracy,
 )
 from panelwise.operators.voting import (
+    count_ballots,
     rate_observations,
+    repeat_votes,
     sum_votes,
     tally_columns,
     vote_leaders,
+    weight_sums,
+    with_leader,
     with_outcomes,
 )
 from panelwise.sources.scratch import checkpoint
@@ -67,27 +72,31 @@ def settings_grid(
 ) -> DataFrame:
     """Coverage and accuracy per neighbour weight, counting ``every_record`` or claims ``once``.
 
-    The records are read and reduced to distinct claims a single time for all settings.
+    The records are read and reduced to distinct claims once. All settings then vote side by side,
+    in one tally per user.
     """
+    singles = {percent: f"once{percent}" for percent in neighbor_percents}
+    repeated = {f"every_record{percent}": single for percent, single in singles.items()}
     complete = measurements.dropna(subset=list(AGE_SHARES.values()))
     best = keep_largest(complete.selectExpr(*CLAIM, "app_id", "segment", "matched", *SHARES), CLAIM)
-    settings = {"neighbor_pct": neighbor_percents}
-    ratings = with_rating(for_each(age_marginals(best), settings), "neighbor_pct / 100")
-
-    countings = ["every_record", "once"]
-    ballots = for_each(_count_ballots(observations), settings)
-    rated = rate_observations(
-        ballots, ratings.withColumnRenamed("rating", "once"), ["once"], [*CLAIM, *settings]
-    )
-    tallies = sum_votes(_repeat_votes(rated, "once", "every_record"), ["uid", *settings], countings)
-    outcomes = ", ".join(f"'{counting}', {counting}_label" for counting in countings)
-    labelled = (
-        with_outcomes(tallies, countings, threshold)
-        .join(panel_ages(panel), "uid", "left")
-        .selectExpr(*settings, "actual", f"stack(2, {outcomes}) AS (counting, label)")
-        .where("label IS NOT NULL")
+    ratings = age_marginals(best)
+    for percent, single in singles.items():
+        ratings = with_rating(ratings, percent / 100).withColumnRenamed("rating", single)
+
+    rated = rate_observations(count_ballots(observations), ratings, list(singles.values()))
+    tallies = repeat_votes(rated, repeated).groupBy("uid")
+    tallies = tallies.agg(*weight_sums([*repeated, *singles.values()]))
+    grid = {"neighbor_pct": list(singles), "counting": ["every_record", "once"]}
+    settings = [
+        ", ".join([literal_list(setting), *tally_columns(f"{setting[1]}{setting[0]}")])
+        for setting in product(*grid.values())
+    ]
+    stacked = f"stack({len(settings)}, {', '.join(settings)})"
+    by_setting = tallies.join(panel_ages(panel), "uid", "left").selectExpr(
+        "actual", f"{stacked} AS ({', '.join([*grid, *tally_columns()])})"
     )
-    return with_accuracy(sum_over_grid(labelled, {**settings, "counting": countings}, PANEL_COUNTS))
+    labelled = with_leader(by_setting).where(clears(threshold))
+    return with_accuracy(sum_over_grid(labelled, grid, PANEL_COUNTS))
 
 
 def held_out_accuracy(
@@ -101,7 +110,7 @@ def held_out_accuracy(
     Leaving a user out takes one from the count of their real bracket. A claim therefore has just
     six leave-one-out ratings, and no user is ever compared with another.
     """
-    ballots = checkpoint(_count_ballots(observations).join(panel_ages(panel), "uid"))
+    ballots = checkpoint(count_ballots(observations).join(panel_ages(panel), "uid"))
     claim = "OVER (PARTITION BY bundle, label)"
     shares_of_others = {
         share: ratio(
@@ -114,7 +123,7 @@ def held_out_accuracy(
     ratings = with_rating(real_ages.withColumns(shares_of_others), neighbor_weight)
 
     rated = rate_observations(ballots, ratings, on=[*CLAIM, "actual"])
-    leaders = vote_leaders(_repeat_votes(rated, "rating", "rating"), ["uid", "actual"])
+    leaders = vote_leaders(repeat_votes(rated, {"rating": "rating"}), ["uid", "actual"])
     measures = {"labelled": "1", "correct": PANEL_COUNTS["correct"]}
     counts = sum_above(leaders, "score", thresholds, {}, measures)
     return counts.withColumn("accuracy", ratio("correct", "labelled"))
@@ -178,15 +187,3 @@ def compare_age_models(models: Mapping[str, DataFrame], panel: DataFrame) -> Dat
     counts = sum_over_grid(compared, {"attribute": ["age"], "model": list(models)}, PANEL_COUNTS)
     order = f"array_position(array({literal_list(models)}), model)"
     return compare_runs(with_accuracy(counts), order, ["attribute"]).drop("attribute")
-
-
-def _count_ballots(observations: DataFrame) -> DataFrame:
-    """One row per user and claim, with the number of ``records`` that make it."""
-    return observations.groupBy("uid", *CLAIM).agg(F.expr("count(*) AS records"))
-
-
-def _repeat_votes(rated: DataFrame, weight: str, repeated: str) -> DataFrame:
-    """Store, as the weight ``repeated``, a ballot's ``weight`` times its number of records."""
-    return rated.withColumns(
-        {f"{repeated}_{part}": F.expr(f"{weight}_{part} * records") for part in EXACT_PARTS}
-    )

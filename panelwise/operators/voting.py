@@ -7,7 +7,7 @@ the only shuffle.
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelwise.domain import BRACKETS, VOTE_THRESHOLD
@@ -29,17 +29,34 @@ def rate_observations(
     ratings: DataFrame,
     weights: Sequence[str] = ("rating",),
     on: Sequence[str] = CLAIM,
+    how: str = "inner",
 ) -> DataFrame:
     """Give each observation the rating of its claim, split into parts that add up exactly.
 
     ``weights`` names the rating columns; there is one for every vote that is held side by side.
-    Observations without any finite rating drop out.
+    Observations without any finite rating drop out, unless ``how`` is ``left``.
     """
     usable = ratings.select(*on, *(finite(weight).alias(weight) for weight in weights))
     usable = usable.dropna(how="all", subset=list(weights))
     for weight in weights:
         usable = usable.withColumns(exact_parts(weight)).drop(weight)
-    return join_lookup(observations, usable, on)
+    return join_lookup(observations, usable, on, how)
+
+
+def count_ballots(observations: DataFrame) -> DataFrame:
+    """One row per user and claim, with the number of ``records`` that make it."""
+    return observations.groupBy("uid", *CLAIM).agg(F.expr("count(*) AS records"))
+
+
+def repeat_votes(ballots: DataFrame, weights: Mapping[str, str]) -> DataFrame:
+    """For rated ballots, make each key of ``weights`` the weight it names times ``records``."""
+    return ballots.withColumns(
+        {
+            f"{repeated}_{part}": F.expr(f"{weight}_{part} * records")
+            for repeated, weight in weights.items()
+            for part in EXACT_PARTS
+        }
+    )
 
 
 def tally_columns(weight: str = "rating") -> list[str]:
@@ -47,18 +64,25 @@ def tally_columns(weight: str = "rating") -> list[str]:
     return [f"{weight}_{part}{bracket}" for bracket in BRACKETS for part in EXACT_PARTS]
 
 
-def sum_votes(
-    rated: DataFrame, by: Sequence[str] = ("uid",), weights: Sequence[str] = ("rating",)
-) -> DataFrame:
-    """One tally per ``by``: each weight's sum in each bracket, and ``votes18`` to ``votes65``."""
-    sums = [
-        f"sum({weight}_{part}) FILTER (WHERE label = '{bracket}') AS {weight}_{part}{bracket}"
+def weight_sums(weights: Sequence[str] = ("rating",)) -> list[Column]:
+    """The aggregates behind :func:`tally_columns`: each weight's sum in each bracket."""
+    return [
+        F.expr(f"sum({weight}_{part}) FILTER (WHERE label = '{name}') AS {weight}_{part}{name}")
         for weight in weights
-        for bracket in BRACKETS
+        for name in BRACKETS
         for part in EXACT_PARTS
     ]
-    counts = [f"count(*) FILTER (WHERE label = '{name}') AS votes{name}" for name in BRACKETS]
-    return rated.groupBy(*by).agg(*map(F.expr, sums + counts))
+
+
+def sum_votes(
+    rated: DataFrame,
+    by: Sequence[str] = ("uid",),
+    weights: Sequence[str] = ("rating",),
+    votes: str = "1",
+) -> DataFrame:
+    """One tally per ``by``: its :func:`weight_sums`, and its rows' ``votes`` as ``votes<bracket>``."""
+    counts = [f"sum(IF(label = '{name}', {votes}, 0)) AS votes{name}" for name in BRACKETS]
+    return rated.groupBy(*by).agg(*weight_sums(weights), *map(F.expr, counts))
 
 
 def with_leader(tallies: DataFrame, weight: str = "rating") -> DataFrame:
@@ -74,7 +98,9 @@ def with_leader(tallies: DataFrame, weight: str = "rating") -> DataFrame:
     )
 
 
-def with_outcomes(tallies: DataFrame, weights: Sequence[str], threshold: float) -> DataFrame:
+def with_outcomes(
+    tallies: DataFrame, weights: Sequence[str], threshold: float | Mapping[str, float]
+) -> DataFrame:
     """Add ``<weight>_label`` per weight: the leading bracket, or null unless it clears the bar."""
     outcome = F.when(clears(threshold), F.col("label"))
     for weight in weights:
@@ -84,9 +110,14 @@ def with_outcomes(tallies: DataFrame, weights: Sequence[str], threshold: float)
 
 def vote_leaders(rated: DataFrame, by: Sequence[str] = ("uid",)) -> DataFrame:
     """Per ``by``, the leading ``label``, its ``score`` and ``votes``, and ``all_votes`` cast."""
+    return tally_leaders(sum_votes(rated, by), by)
+
+
+def tally_leaders(tallies: DataFrame, by: Sequence[str] = ("uid",)) -> DataFrame:
+    """:func:`vote_leaders` from the tallies of :func:`sum_votes`."""
     votes = {bracket: f"votes{bracket}" for bracket in BRACKETS}
     all_votes = F.expr(" + ".join(votes.values()))
-    return with_leader(sum_votes(rated, by)).select(
+    return with_leader(tallies).select(
         *by, "label", "score", pick(votes).alias("votes"), all_votes.alias("all_votes")
     )
 

@@ -3,14 +3,18 @@
 ``inputs`` can point to Parquet tables or to the panel's headerless text files.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelwise.domain import HOME_COUNTRY
+from panelwise.domain import HOME_COUNTRY, SCORE_THRESHOLDS
 from panelwise.operators import quality
+from panelwise.sources import schemas
+from panelwise.sources.inline import empty_table
 from panelwise.sources.scratch import checkpoint, output_folder
 from panelwise.sources.sinks import write_result
-from panelwise.sources.tables import Inputs, read_count_files, read_table
+from panelwise.sources.tables import Inputs, has_table, read_count_files, read_table
 
 
 def training_label_quality(
@@ -32,31 +36,42 @@ def gender_sweep_report(
     country: str = HOME_COUNTRY,
     female_counts: str | None = None,
     male_counts: str | None = None,
+    thresholds: Sequence[int] = SCORE_THRESHOLDS,
 ) -> DataFrame:
     """Number and accuracy of gender predictions at each score threshold, per run.
 
     Accuracies come from the panel, and from points typed into ``run_counts``. A gender's numbers
-    come from ``run_counts`` too, unless the location of its one-count-per-line files is given.
+    come from ``run_counts`` too, unless the location of its one-count-per-line files is given. Those
+    list the counts of ``thresholds`` in order, and make ``run_counts`` optional.
     """
-    counts = read_table(spark, inputs, "run_counts", "benchmark")
+    if (female_counts or male_counts) and not has_table(spark, inputs, "run_counts"):
+        counts = empty_table(spark, schemas.TABLES["run_counts"])
+    else:
+        counts = read_table(spark, inputs, "run_counts", "benchmark")
     for label, path in {"f": female_counts, "m": male_counts}.items():
         if path is not None:
             others = counts.withColumn("coverage", F.expr(f"IF(label = '{label}', NULL, coverage)"))
-            counts = others.unionByName(read_count_files(spark, path, label), True)
+            counts = others.unionByName(read_count_files(spark, path, label, thresholds), True)
     sweep = quality.gender_sweep(_stats(spark, inputs), counts, country)
     return write_result(sweep, f"{output_folder(spark, output)}/gender_sweep_report")
 
 
 def age_sweep_report(
-    spark: SparkSession, inputs: Inputs, output: str | None = None, *, country: str = HOME_COUNTRY
+    spark: SparkSession,
+    inputs: Inputs,
+    output: str | None = None,
+    *,
+    country: str = HOME_COUNTRY,
+    population_segment: str | None = None,
 ) -> DataFrame:
     """Accuracy and population-weighted recall of predicted brackets at each threshold, per run.
 
-    Recall needs the country's population segment of the same date. Sweeps that lack it get a null
-    recall and are listed in ``runs_without_population``.
+    Recall needs the country's population segment of the same date, or the run's row named
+    ``population_segment``. Sweeps that lack it get a null recall and are listed in
+    ``runs_without_population``.
     """
     output = output_folder(spark, output)
-    sweep = checkpoint(quality.age_sweep(_stats(spark, inputs), country))
+    sweep = checkpoint(quality.age_sweep(_stats(spark, inputs), country, population_segment))
     write_result(quality.runs_without_population(sweep), f"{output}/runs_without_population")
     return write_result(sweep.drop("stamp", "has_prior"), f"{output}/age_sweep_report")
 

@@ -3,11 +3,13 @@
 ``inputs`` can point to Parquet tables or to the panel's headerless text files.
 """
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
-from panelwise.domain import NEIGHBOR_WEIGHT, TRUST_LEVEL
+from panelwise.domain import ACCURACY_LEVELS, NEIGHBOR_WEIGHT, TRUST_LEVEL
 from panelwise.operators import bundles, distributions
-from panelwise.plans.inputs import read_measurements
+from panelwise.plans.inputs import read_measurements, read_prior
 from panelwise.sources import schemas
 from panelwise.sources.scratch import output_folder
 from panelwise.sources.sinks import write_result
@@ -46,14 +48,27 @@ def bundle_accuracy_histogram(spark: SparkSession, inputs: Inputs, *, bins: int
     return distributions.weighted_histogram(paired, "accuracy", "matched * pairs", bins)
 
 
-def coverage_curve(spark: SparkSession, inputs: Inputs) -> DataFrame:
+def coverage_curve(
+    spark: SparkSession, inputs: Inputs, *, levels: Sequence[int] = ACCURACY_LEVELS
+) -> DataFrame:
     """The coverage that each bracket keeps if only apps above an accuracy level are trusted."""
-    return bundles.coverage_curve(_with_coverage(spark, inputs))
+    return bundles.coverage_curve(_with_coverage(spark, inputs), levels)
 
 
-def label_mix_by_level(spark: SparkSession, inputs: Inputs) -> DataFrame:
-    """How trusted coverage splits across brackets at each level, against the population's mix."""
-    return bundles.label_mix(coverage_curve(spark, inputs))
+def label_mix_by_level(
+    spark: SparkSession,
+    inputs: Inputs,
+    *,
+    levels: Sequence[int] = ACCURACY_LEVELS,
+    prior: Mapping[str, float] | None = None,
+    population_segment: str | None = None,
+) -> DataFrame:
+    """How trusted coverage splits across brackets at each level, against the population's mix.
+
+    That mix can be given as shares in ``prior``, or as the name of its row in ``audience_stats``.
+    """
+    population = read_prior(spark, inputs, prior, population_segment)
+    return bundles.label_mix(coverage_curve(spark, inputs, levels=levels), population)
 
 
 def top_trusted_bundles(

@@ -1,48 +1,75 @@
-"""Delivery jobs: loading folders of text files into typed tables, with bad lines set aside."""
+"""Delivery jobs: loading folders of text files into typed tables, with bad lines set aside.
+
+Fields are taken as written. Set ``quoted`` for files that this library has exported, and
+``multi_line`` too if their names hold line breaks.
+"""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from panelwise.domain import GENDERS
+from panelwise.domain import GENDERS, SCORE_THRESHOLDS
 from panelwise.operators.totals import union_all
 from panelwise.sources import deliveries
-from panelwise.sources.deliveries import LineLayout
+from panelwise.sources.deliveries import COVERAGE_LINES, STATS_LINES, LineLayout
 from panelwise.sources.scratch import cached, output_folder
 from panelwise.sources.sinks import write_result
 from panelwise.sources.tables import new_files
-from panelwise.sources.versioned import VersionedTable
+from panelwise.sources.text_lines import Dialect
+from panelwise.sources.versioned import BatchTable
 from panelwise.streaming.batches import run_batches
 
 
-def load_stats_files(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+def load_stats_files(
+    spark: SparkSession,
+    folder: str,
+    output: str | None = None,
+    *,
+    quoted: bool = False,
+    multi_line: bool = False,
+) -> DataFrame:
     """Load the panel's tab-separated result files, and return every line loaded so far.
 
     Good lines go to ``stats`` and bad ones to ``stats_quarantine``. A rerun loads only new files.
     """
     path = f"{output_folder(spark, output)}/stats"
-    return _load_new_files(spark, folder, deliveries.STATS_LINES, path)
+    return _load_new_files(spark, folder, STATS_LINES, Dialect(quoted, multi_line), path)
 
 
-def load_coverage_files(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+def load_coverage_files(
+    spark: SparkSession,
+    folder: str,
+    output: str | None = None,
+    *,
+    quoted: bool = False,
+    multi_line: bool = False,
+) -> DataFrame:
     """Load CSV files of coverage per app and bracket, and return every line loaded so far.
 
     Good lines go to ``coverage`` and bad ones to ``coverage_quarantine``. A rerun loads only new
     files.
     """
     path = f"{output_folder(spark, output)}/coverage"
-    return _load_new_files(spark, folder, deliveries.COVERAGE_LINES, path)
+    return _load_new_files(spark, folder, COVERAGE_LINES, Dialect(quoted, multi_line), path)
 
 
 def load_threshold_count_files(
-    spark: SparkSession, folder: str, output: str | None = None
+    spark: SparkSession,
+    folder: str,
+    output: str | None = None,
+    *,
+    thresholds: Sequence[int] = SCORE_THRESHOLDS,
 ) -> DataFrame:
     """Load the count files in ``counts_f`` and ``counts_m``, where a line's place is its threshold.
 
     The counts go to ``threshold_counts``. Files that do not hold exactly one number per threshold
-    are also listed in ``incomplete_count_files``.
+    are also listed in ``incomplete_count_files``. A folder that has not arrived counts as empty.
     """
     output = output_folder(spark, output)
     counts = union_all(
-        deliveries.read_threshold_counts(spark, f"{folder}/counts_{label}", label)
+        deliveries.read_threshold_counts(
+            spark, f"{folder}/counts_{label}", label, thresholds, missing_ok=True
+        )
         for label in GENDERS
     )
     stored = write_result(counts, f"{output}/threshold_counts")
@@ -51,24 +78,21 @@ def load_threshold_count_files(
     return stored.drop("file_path")
 
 
-def _load_new_files(spark: SparkSession, folder: str, layout: LineLayout, path: str) -> DataFrame:
+def _load_new_files(
+    spark: SparkSession, folder: str, layout: LineLayout, dialect: Dialect, path: str
+) -> DataFrame:
     """Append the files that no earlier run has seen to a typed table and its quarantine.
 
-    The folder is read as a stream, whose checkpoint remembers the files. Each batch becomes one
-    version of either table, so a batch that is repeated after a stop is not stored twice.
+    The folder is read as a stream, whose checkpoint remembers the files.
     """
     origin = "file_name STRING, file_id BIGINT, status STRING"
-    tables = {
-        "status = 'ok'": VersionedTable(spark, path, f"{origin}, {layout.schema}"),
-        "status != 'ok'": VersionedTable(spark, f"{path}_quarantine", f"{origin}, raw_line STRING"),
-    }
-
-    def store(lines: DataFrame, batch_id: int) -> None:
-        with cached(deliveries.parse_lines(lines, layout)) as parsed:
-            for condition, table in tables.items():
-                if batch_id not in table.versions():
-                    table.write(parsed.where(condition), batch_id)
-
-    run_batches(deliveries.read_lines(new_files(spark), folder), f"{path}_checkpoint", store)
-    typed, quarantined = (table.read_versions(table.versions()) for table in tables.values())
-    return typed.unionByName(quarantined, allowMissingColumns=True).drop("version", "file_name")
+    typed = BatchTable(spark, path, f"{origin}, {layout.schema}")
+    quarantine = BatchTable(spark, f"{path}_quarantine", f"{origin}, raw_line STRING")
+
+    def store(pieces: DataFrame, batch_id: int) -> None:
+        with cached(deliveries.parse_lines(dialect.lines(pieces), layout, dialect)) as parsed:
+            typed.append(parsed.where("status = 'ok'"), batch_id)
+            quarantine.append(parsed.where("status != 'ok'"), batch_id)
+
+    run_batches(dialect.scan(new_files(spark), folder), f"{path}_checkpoint", store)
+    return typed.read().unionByName(quarantine.read(), allowMissingColumns=True).drop("file_name")

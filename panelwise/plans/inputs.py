@@ -4,8 +4,8 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from panelwise.domain import VOTE_THRESHOLD
-from panelwise.operators import bundles, scores, stats_checks, supply, voting
+from panelwise.domain import BRACKETS, POPULATION_AGE_MIX, VOTE_THRESHOLD, per_label
+from panelwise.operators import bundles, quality, scores, stats_checks, supply, voting
 from panelwise.sources.tables import Inputs, read_table
 
 
@@ -54,3 +54,19 @@ def read_voted_ages(
 def read_winners(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The best-scoring label of every user and attribute in ``model_scores``."""
     return scores.top_scores(read_table(spark, inputs, "model_scores"))
+
+
+def read_prior(
+    spark: SparkSession, inputs: Inputs, shares: Mapping[str, float] | None, segment: str | None
+) -> dict[str, float]:
+    """The population's share of each bracket: the given ``shares``, over a base.
+
+    The base is the age mix of ``segment`` in the latest run of ``audience_stats`` that has one, or
+    the built-in mix if no segment is named.
+    """
+    if segment is None:
+        return per_label(POPULATION_AGE_MIX, shares)
+    mixes = quality.population_priors(read_table(spark, inputs, "audience_stats"), segment=segment)
+    if (latest := mixes.dropna().sort("run_id", ascending=False).first()) is None:
+        raise ValueError(f"No run has a usable segment named {segment!r}")
+    return per_label({bracket: latest[f"prior{bracket}"] for bracket in BRACKETS}, shares)

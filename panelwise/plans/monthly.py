@@ -1,15 +1,27 @@
 """Monthly jobs: building and publishing the profile, and the scorecards that go with it."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelwise.domain import BRACKETS, DEFAULT_PERIOD, VOTE_THRESHOLD, month_end, per_label
-from panelwise.operators import profile_analysis, profiles, quality, scores
+from panelwise.domain import (
+    BRACKETS,
+    DEFAULT_PERIOD,
+    HOME_COUNTRY,
+    SCORE_THRESHOLDS,
+    VOTE_THRESHOLD,
+    VOTE_THRESHOLDS,
+    month_end,
+    per_label,
+)
+from panelwise.operators import profile_analysis, profiles, quality, tuning
+from panelwise.operators.measure import panel_ages
+from panelwise.operators.scores import top_scores
+from panelwise.operators.voting import vote_leaders
 from panelwise.plans.bundles import bundle_rating_refresh
-from panelwise.plans.inputs import read_panel, read_run_files, read_winners
+from panelwise.plans.inputs import read_panel, read_prior, read_run_files, read_votes
 from panelwise.sources.scratch import checkpoint, output_folder
 from panelwise.sources.sinks import DatedTable, write_result
 from panelwise.sources.tables import Inputs, read_table
@@ -42,14 +54,13 @@ def monthly_profile_build(
     vote_thresholds = per_label(dict.fromkeys(BRACKETS, vote_threshold), bracket_thresholds)
     ratings = bundle_rating_refresh(spark, inputs, output)
     records = read_table(spark, inputs, "supply_records")
-    labels = profiles.merge_sources(
-        {
-            "cs": profiles.supplied_labels(records, ratings, vote_thresholds),
-            "pred": scores.assign_label(read_winners(spark, inputs), score_thresholds),
-        }
-    )
+    scores = read_table(spark, inputs, "model_scores")
+    sources = {
+        "cs": profiles.supplied_labels(records, ratings, vote_thresholds),
+        "pred": profiles.predicted_labels(scores, score_thresholds),
+    }
     countries = read_table(spark, inputs, "user_store").select("uid", "country")
-    profile = checkpoint(labels.join(countries, "uid", "left"))
+    profile = checkpoint(profiles.merge_sources(sources, countries))
     profiles.require_one_label_each(profile)
 
     published = DatedTable(spark, f"{output}/profiles", "period")
@@ -90,11 +101,40 @@ def source_overlap(
     ratings = read_table(spark, inputs, "bundle_ratings")
     return profile_analysis.source_overlap(
         profiles.supplied_labels(records, ratings, vote_threshold),
-        scores.assign_label(read_winners(spark, inputs), score_thresholds),
+        profiles.predicted_labels(read_table(spark, inputs, "model_scores"), score_thresholds),
         read_panel(spark, inputs),
     )
 
 
+def profile_threshold_tuning(
+    spark: SparkSession,
+    inputs: Inputs,
+    output: str | None = None,
+    *,
+    country: str = HOME_COUNTRY,
+    vote_percents: Sequence[int] = VOTE_THRESHOLDS,
+    model_percents: Sequence[int] = SCORE_THRESHOLDS,
+    prior: Mapping[str, float] | None = None,
+    population_segment: str | None = None,
+) -> DataFrame:
+    """Coverage, accuracy and age mix of one country's merged profile, per pair of thresholds.
+
+    The two are tuned together because a stricter vote hands users over to the classifier. ``lift``
+    compares the mix with the population's, which can be given as shares in ``prior``, or as the
+    name of its row in ``audience_stats``.
+    """
+    residents = read_table(spark, inputs, "user_store").where(F.col("country") == country)
+    figures = tuning.threshold_pairs(
+        residents.select("uid").join(panel_ages(read_panel(spark, inputs)), "uid", "left"),
+        vote_leaders(read_votes(spark, inputs)),
+        top_scores(read_table(spark, inputs, "model_scores").where("attribute = 'age'")),
+        vote_percents,
+        model_percents,
+        read_prior(spark, inputs, prior, population_segment),
+    )
+    return write_result(figures, f"{output_folder(spark, output)}/profile_threshold_tuning")
+
+
 def monthly_age_scorecard(
     spark: SparkSession, inputs: Inputs, output: str | None = None, *, by_position: bool = False
 ) -> DataFrame:
@@ -115,3 +155,17 @@ def monthly_gender_scorecard(
     """
     scorecard = quality.gender_scorecard(*read_run_files(spark, inputs, "monthly", by_position))
     return write_result(scorecard, f"{output_folder(spark, output)}/monthly_gender_scorecard")
+
+
+def scorecard_run_comparison(
+    spark: SparkSession, inputs: Inputs, output: str | None = None, *, by_position: bool = False
+) -> DataFrame:
+    """Compare each run's age and gender scorecards with those of the run before it.
+
+    This needs only the panel's files and the counts, and no user-level table. A larger ``run_id``
+    is a later run. ``status`` tells whether a row is in ``both`` runs, ``new`` or ``gone``.
+    """
+    files = read_run_files(spark, inputs, "monthly", by_position)
+    scorecards = {"age": quality.age_scorecard(*files), "gender": quality.gender_scorecard(*files)}
+    path = f"{output_folder(spark, output)}/scorecard_run_comparison"
+    return write_result(quality.scorecard_changes(scorecards), path)

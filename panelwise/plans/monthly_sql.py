@@ -1,15 +1,21 @@
 """The results of the monthly jobs, stated in DuckDB SQL."""
 
 from panelwise.plans.shared_sql import (
+    ADULT_LABELS,
+    PANEL_AGES,
     PANEL_VALUES,
+    POPULATION,
     PREDICTIONS,
     REFRESHED_RATINGS,
+    SOURCES,
     SUPPLIED_GENDERS,
     WEIGHTED_ACCURACY,
+    WINNERS,
     kept_stats,
     leaders,
     own,
     per_bracket,
+    percents,
     votes,
 )
 
@@ -76,3 +82,56 @@ MONTHLY_AGE_SCORECARD = _scorecard(
 MONTHLY_GENDER_SCORECARD = _scorecard(
     "gender_[fm]", "coalesce(typed, if(label = 'f', f, m)) AS accuracy, coverage"
 )
+
+SCORECARD_RUN_COMPARISON = f"""
+WITH cards AS (
+    SELECT 'age' AS attribute, * FROM ({MONTHLY_AGE_SCORECARD})
+    UNION ALL BY NAME SELECT 'gender' AS attribute, * FROM ({MONTHLY_GENDER_SCORECARD})),
+runs AS (
+    SELECT run_id, lag(run_id) OVER (ORDER BY run_id) AS previous_run_id
+    FROM (SELECT DISTINCT run_id FROM cards)),
+wanted AS (
+    SELECT DISTINCT runs.run_id, attribute, label, source, previous_run_id
+    FROM runs JOIN cards ON cards.run_id IN (runs.run_id, previous_run_id)),
+old AS (
+    SELECT run_id AS previous_run_id, attribute, label, source, coverage AS old_coverage,
+           accuracy AS old_accuracy
+    FROM cards)
+SELECT wanted.*,
+       CASE WHEN old.label IS NULL THEN 'new' WHEN cards.label IS NULL THEN 'gone'
+            ELSE 'both' END AS status,
+       coverage, accuracy, coverage - old_coverage AS coverage_change,
+       round(accuracy - old_accuracy, 9) AS accuracy_change,
+       coverage_change / nullif(old_coverage, 0) AS coverage_growth
+FROM wanted LEFT JOIN cards USING (run_id, attribute, label, source)
+            LEFT JOIN old USING (previous_run_id, attribute, label, source)
+"""
+
+PROFILE_THRESHOLD_TUNING = f"""
+WITH pairs AS (
+    SELECT * FROM {percents(66, 82, 2, "vote_pct")}, {percents(65, 90, 5, "model_pct")}),
+offers AS (
+    SELECT vote_pct, model_pct, uid, label, 'cs' AS source FROM pairs, {leaders(votes())}
+    WHERE score > vote_pct / 100
+    UNION ALL SELECT vote_pct, model_pct, uid, label, 'pred' FROM pairs, {WINNERS}
+    WHERE attribute = 'age' AND round(score, 9) > model_pct / 100),
+chosen AS (
+    SELECT * FROM offers WHERE uid IN (SELECT uid FROM user_store WHERE country = 'us')
+    QUALIFY source = min(source) OVER (PARTITION BY vote_pct, model_pct, uid)),
+cells AS (
+    SELECT vote_pct, model_pct, label, source, count(uid) AS coverage,
+           avg((label = actual)::INT) AS accuracy
+    FROM (SELECT * FROM pairs, {ADULT_LABELS}, {SOURCES})
+    LEFT JOIN chosen USING (vote_pct, model_pct, label, source) LEFT JOIN {PANEL_AGES} USING (uid)
+    GROUP BY ALL),
+summed AS (
+    SELECT vote_pct, model_pct, coalesce(label, 'all') AS label,
+           sum(coverage) FILTER (source = 'cs')::BIGINT AS coverage_cs,
+           sum(coverage) FILTER (source = 'pred')::BIGINT AS coverage_pred,
+           sum(coverage)::BIGINT AS coverage, {WEIGHTED_ACCURACY} AS accuracy
+    FROM cells GROUP BY vote_pct, model_pct, ROLLUP (cells.label))
+SELECT summed.*,
+       coverage / nullif(sum(coverage) FILTER (label != 'all') OVER pair, 0) / part::DOUBLE AS lift
+FROM summed LEFT JOIN {POPULATION} USING (label)
+WINDOW pair AS (PARTITION BY vote_pct, model_pct)
+"""

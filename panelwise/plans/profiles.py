@@ -1,5 +1,7 @@
 """Profile jobs: coverage and accuracy of the published profiles, measured user by user."""
 
+from urllib.parse import quote
+
 from pyspark.sql import DataFrame, SparkSession
 
 from panelwise.domain import HOME_COUNTRY
@@ -13,10 +15,13 @@ from panelwise.sources.tables import Inputs, read_table
 def profile_scorecard(
     spark: SparkSession, inputs: Inputs, output: str | None = None, *, country: str = HOME_COUNTRY
 ) -> DataFrame:
-    """One country's coverage and accuracy per month, label and source, with weighted totals."""
+    """One country's coverage and accuracy per month, label and source, with weighted totals.
+
+    Each country has its own folder in ``profile_scorecard``, and a rerun replaces only that one.
+    """
     labels = _labels(spark, inputs, country)
     scorecard = profile_analysis.scorecard(labels, read_panel(spark, inputs))
-    path = f"{output_folder(spark, output)}/profile_scorecard"
+    path = f"{output_folder(spark, output)}/profile_scorecard/country={quote(country, safe='')}"
     return write_result(scorecard, path, partition_by=["period"])
 
 

@@ -1,8 +1,10 @@
 """Reach jobs: how many different users do the trustworthy apps bring?"""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
-from panelwise.domain import TRUST_LEVEL
+from panelwise.domain import ACCURACY_LEVELS, TRUST_LEVEL
 from panelwise.operators import reach
 from panelwise.operators.bundles import filter_quality
 from panelwise.plans.inputs import read_measurements, read_observations
@@ -11,20 +13,24 @@ from panelwise.sources.sinks import write_result
 from panelwise.sources.tables import Inputs, read_table
 
 
-def distinct_reach_curve(spark: SparkSession, inputs: Inputs) -> DataFrame:
+def distinct_reach_curve(
+    spark: SparkSession, inputs: Inputs, *, levels: Sequence[int] = ACCURACY_LEVELS
+) -> DataFrame:
     """The distinct users that each bracket reaches through apps above each accuracy level.
 
     Unlike the coverage curve, this counts a user once however many apps report them.
     """
     return reach.distinct_reach_curve(
-        read_observations(spark, inputs), read_measurements(spark, inputs)
+        read_observations(spark, inputs), read_measurements(spark, inputs), levels
     )
 
 
-def approx_reach_curve(spark: SparkSession, inputs: Inputs) -> DataFrame:
+def approx_reach_curve(
+    spark: SparkSession, inputs: Inputs, *, levels: Sequence[int] = ACCURACY_LEVELS
+) -> DataFrame:
     """A quick estimate of the distinct reach curve, usually within one percent."""
     return reach.approx_reach_curve(
-        read_observations(spark, inputs), read_measurements(spark, inputs)
+        read_observations(spark, inputs), read_measurements(spark, inputs), levels
     )
 
 

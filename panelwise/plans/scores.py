@@ -1,11 +1,11 @@
 """Score jobs: turning a classifier's scores into labels, and choosing the thresholds for that."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelwise.domain import ACCURACY_FLOORS, per_label
+from panelwise.domain import ACCURACY_FLOORS, SCORE_THRESHOLDS, per_label
 from panelwise.functions.labels import pick_constant
 from panelwise.models import calibration
 from panelwise.operators import scores
@@ -31,9 +31,12 @@ def predicted_labels(
     return write_result(labels, f"{output_folder(spark, output)}/predicted_labels")
 
 
-def score_threshold_sweep(spark: SparkSession, inputs: Inputs) -> DataFrame:
+def score_threshold_sweep(
+    spark: SparkSession, inputs: Inputs, *, thresholds: Sequence[int] = SCORE_THRESHOLDS
+) -> DataFrame:
     """Coverage, precision and recall of every predicted label at each score threshold."""
-    return scores.threshold_sweep(read_winners(spark, inputs), read_panel(spark, inputs))
+    winners = read_winners(spark, inputs)
+    return scores.threshold_sweep(winners, read_panel(spark, inputs), thresholds)
 
 
 def choose_thresholds(

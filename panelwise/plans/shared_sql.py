@@ -13,6 +13,9 @@ ALL_LABELS = f"""(
     SELECT 'age' AS attribute, label FROM {ADULT_LABELS}
     UNION ALL SELECT 'gender', unnest(['f', 'm']))"""
 SOURCES = "(SELECT unnest(['cs', 'pred']) AS source)"
+POPULATION = """(
+    VALUES ('18', 0.28712), ('25', 0.326785), ('35', 0.174475),
+           ('45', 0.108395), ('55', 0.06184), ('65', 0.04088)) population(label, part)"""
 VALID_LABEL = f"""(
     attribute = 'age' AND label IN {ADULT} OR attribute = 'gender' AND label IN ('f', 'm'))"""
 
@@ -68,13 +71,10 @@ def utc_date(timestamp: str) -> str:
 def label_mix(curve: str) -> str:
     """Each bracket's share of the coverage at a threshold, against the population's mix."""
     return f"""
-    WITH population(label, part) AS (
-        VALUES ('18', 0.28712), ('25', 0.326785), ('35', 0.174475),
-               ('45', 0.108395), ('55', 0.06184), ('65', 0.04088))
     SELECT threshold_pct, label,
            coverage / nullif(sum(coverage) OVER (PARTITION BY threshold_pct), 0) AS share,
            part::DOUBLE AS "prior", share / part::DOUBLE AS lift
-    FROM ({curve}) JOIN population USING (label)
+    FROM ({curve}) JOIN {POPULATION} USING (label)
     """
 
 

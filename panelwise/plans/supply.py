@@ -6,11 +6,10 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from panelwise.domain import NEIGHBOR_WEIGHT
-from panelwise.functions.dates import within_utc_dates
+from panelwise.functions.dates import day_number, within_utc_days
 from panelwise.functions.labels import is_one_of
 from panelwise.operators import measure, propagation, supply
 from panelwise.operators.bundles import CLAIM
-from panelwise.operators.skew import rows_per_task
 from panelwise.plans.inputs import read_observations, read_panel
 from panelwise.sources.panel_files import write_bundle_coverage
 from panelwise.sources.scratch import checkpoint, output_folder
@@ -27,28 +26,21 @@ def supply_record_intake(
 ) -> DataFrame:
     """Split raw app records into usable age records and a quarantine, and count every outcome.
 
-    ``accepted_records`` and ``quarantined_records`` are partitioned by load date. Only the dates
-    in the input, or the given ``load_dates``, are replaced.
+    They go to ``status=accepted`` and ``status=quarantined`` in ``screened_records``, by load date
+    and with their ``outcome``. Only the dates in the input, or the given ``load_dates``, are
+    replaced. The input is read once; the counts come from three narrow columns of what was written.
     """
-    output = output_folder(spark, output)
     screened = supply.screen_records(read_table(spark, inputs, "supply_records"))
     if load_dates:
-        span = within_utc_dates("received_at", min(load_dates), max(load_dates))
+        first, last = day_number(min(load_dates)), day_number(max(load_dates))
+        span = within_utc_days("received_at", first, last)
         screened = screened.where(span & is_one_of("load_date", load_dates))
-    counts = checkpoint(supply.count_outcomes(screened))
-    sizes = dict(counts.groupBy("load_date").sum("records").collect())
-    dates = load_dates or list(sizes)
-    if max(sizes.values(), default=0) <= rows_per_task(spark):
-        # Small dates are gathered into one file each. Large ones are written where they are read.
-        screened = screened.repartition(spark.sparkContext.defaultParallelism, "load_date")
-
-    accepted = screened.where("outcome = 'accepted'").drop("outcome")
-    rejected = screened.where("outcome != 'accepted'").drop("bracket")
-    DatedTable(spark, f"{output}/accepted_records", "load_date").replace(accepted, dates)
-    DatedTable(spark, f"{output}/quarantined_records", "load_date").replace(
-        rejected.withColumnRenamed("outcome", "reason"), dates
-    )
-    return counts
+    routed = screened.selectExpr("*", "IF(outcome = 'accepted', outcome, 'quarantined') AS status")
+
+    path = f"{output_folder(spark, output)}/screened_records"
+    table = DatedTable(spark, path, "load_date", section="status")
+    dates = table.replace(routed.hint("rebalance", "load_date"), load_dates)
+    return checkpoint(supply.count_outcomes(table.read(routed.schema.toDDL(), dates)))
 
 
 def supplied_gender_labels(

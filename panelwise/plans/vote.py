@@ -1,24 +1,31 @@
 """Vote jobs: labelling ages by a trust-weighted vote across apps, and tuning that vote."""
 
-from collections import Counter
 from collections.abc import Iterator, Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from panelwise.domain import BRACKETS, NEIGHBOR_WEIGHT, VOTE_THRESHOLD, month_end, per_label
-from panelwise.functions.dates import utc_period, within_utc_dates
-from panelwise.functions.labels import age_to_bracket, is_one_of
+from panelwise.domain import (
+    BRACKETS,
+    NEIGHBOR_WEIGHT,
+    VOTE_THRESHOLD,
+    VOTE_THRESHOLDS,
+    month_end,
+    per_label,
+)
+from panelwise.functions.labels import age_to_bracket
 from panelwise.operators import bundles, propagation, quality, scores, vote_analysis, voting
-from panelwise.operators.supply import age_observations
+from panelwise.operators.months import Month, months_of, seen_in, with_period
 from panelwise.plans.inputs import (
     read_measurements,
     read_observations,
     read_panel,
+    read_prior,
     read_run_files,
     read_voted_ages,
     read_votes,
 )
+from panelwise.sources.inline import empty_table
 from panelwise.sources.scratch import output_folder
 from panelwise.sources.sinks import DatedTable, write_result
 from panelwise.sources.tables import Inputs, read_table
@@ -65,16 +72,14 @@ def monthly_vote_backfill(
     """
     table = DatedTable(spark, f"{output_folder(spark, output)}/monthly_age_labels", "period")
     ratings = read_table(spark, inputs, "bundle_ratings")
-    dated = read_table(spark, inputs, "supply_records").where("seen_at IS NOT NULL")
-    records = dated.withColumn("period", utc_period("seen_at"))
-
-    sizes = Counter(dict(records.groupBy("period").count().collect()))
-    pending = sorted(sizes.keys() - table.dates() | {month_end(day) for day in rerun})
-    for months in _passes(pending, sizes, months_per_pass):
-        span = records.where(within_utc_dates("seen_at", months[0].replace(day=1), months[-1]))
-        observations = age_observations(span.where(is_one_of("period", months)))
-        labels = voting.infer_age(observations, ratings, threshold, by=["period", "uid"])
-        table.replace(labels.drop("votes"), months)
+    observations = with_period(read_observations(spark, inputs))
+
+    months, again = months_of(observations), {str(month_end(day)) for day in rerun}
+    if emptied := again - {month.name for month in months}:
+        table.replace(empty_table(spark, MONTHLY_LABELS), emptied)
+    for some in _passes(months, table.dates() - again, months_per_pass):
+        labels = voting.infer_age(seen_in(observations, some), ratings, threshold, ["period", "uid"])
+        table.replace(labels.drop("votes"), [month.name for month in some])
     return table.read(MONTHLY_LABELS).select("period", "uid", "label", "score")
 
 
@@ -89,19 +94,30 @@ def vote_sweep_report(
     return write_result(sweep, f"{output_folder(spark, output)}/vote_sweep_report")
 
 
-def vote_threshold_sweep(spark: SparkSession, inputs: Inputs) -> DataFrame:
+def vote_threshold_sweep(
+    spark: SparkSession, inputs: Inputs, *, thresholds: Sequence[int] = VOTE_THRESHOLDS
+) -> DataFrame:
     """Coverage and panel accuracy of the vote at each threshold, from user-level records."""
     leaders = voting.vote_leaders(read_votes(spark, inputs))
-    return vote_analysis.threshold_sweep(leaders, read_panel(spark, inputs))
+    return vote_analysis.threshold_sweep(leaders, read_panel(spark, inputs), thresholds)
 
 
-def vote_label_mix(spark: SparkSession, inputs: Inputs) -> DataFrame:
+def vote_label_mix(
+    spark: SparkSession,
+    inputs: Inputs,
+    *,
+    thresholds: Sequence[int] = VOTE_THRESHOLDS,
+    prior: Mapping[str, float] | None = None,
+    population_segment: str | None = None,
+) -> DataFrame:
     """How the voted labels split across brackets at each threshold, against the population's mix.
 
-    A bracket with a ``lift`` far below 1 is one whose threshold may be worth lowering.
+    A bracket with a ``lift`` far below 1 is one whose threshold may be worth lowering. The mix can
+    be given as shares in ``prior``, or as the name of its row in ``audience_stats``.
     """
     leaders = voting.vote_leaders(read_votes(spark, inputs))
-    return bundles.label_mix(vote_analysis.coverage_by_threshold(leaders))
+    population = read_prior(spark, inputs, prior, population_segment)
+    return bundles.label_mix(vote_analysis.coverage_by_threshold(leaders, thresholds), population)
 
 
 def vote_settings_grid(
@@ -167,13 +183,13 @@ def age_propagation(
     return propagation.propagate_ages(users, read_voted_ages(spark, inputs, threshold), iterations)
 
 
-def _passes(months: list[date], sizes: Counter[date], months_per_pass: int) -> Iterator[list[date]]:
-    """Cut ``months`` into runs of ``months_per_pass``, not counting those of stray records."""
-    stray_size = STRAY_MONTH_SHARE * max(sizes.values(), default=0)
+def _passes(months: list[Month], finished: set[str], months_per_pass: int) -> Iterator[list[Month]]:
+    """Cut the unfinished months into runs of ``months_per_pass``, not counting stray months."""
+    stray_size = STRAY_MONTH_SHARE * max((month.rows for month in months), default=0)
     run = []
-    for month in months:
+    for month in (month for month in months if month.name not in finished):
         run.append(month)
-        if sum(sizes[each] > stray_size for each in run) >= months_per_pass:
+        if sum(each.rows > stray_size for each in run) >= months_per_pass:
             yield run
             run = []
     if run:

@@ -1,24 +1,18 @@
-"""Delivered text files, judged line by line so that one bad line never stops a load.
-
-Lines end in LF or CRLF, a last line needs no ending, and empty lines are skipped. Fields are
-neither quoted nor trimmed.
-"""
+"""Delivered text files, judged line by line so that one bad line never stops a load."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-import pyarrow as pa
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from panelwise.domain import SCORE_THRESHOLDS
 from panelwise.functions.literals import literal, literal_list
 from panelwise.sources import schemas
-
-# Files above this size are cut into pieces for several tasks.
-WHOLE_FILE_BYTES = 32 * 2**20
+from panelwise.sources.folders import FileSystem, files_of
+from panelwise.sources.inline import empty_table
+from panelwise.sources.text_lines import Dialect
 
 _LINE_ENDING = r"\r?\n"
 _COUNT = "[0-9]{1,18}"
@@ -27,6 +21,7 @@ _DECIMAL = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
 _NUMBER_PATTERNS = {"bigint": _COUNT, "double": f"NaN|{_DECIMAL}"}
 # A delivery's number is the one its file name starts with, as in 4711.tsv.
 _FILE_ID = "try_cast(regexp_extract(file_name, '^-?[0-9]+', 0) AS BIGINT) AS file_id"
+_BODIES = "file_path STRING, body STRING"
 
 
 @dataclass(frozen=True)
@@ -41,42 +36,24 @@ STATS_LINES = LineLayout(schemas.STATS, "\t")
 COVERAGE_LINES = LineLayout(schemas.COVERAGE, ",")
 
 
-def read_lines(
-    reader: DataFrameReader | DataStreamReader, path: str, whole_file_bytes: int = WHOLE_FILE_BYTES
-) -> DataFrame:
-    """The non-empty lines of the files at ``path``, as ``file_name`` and ``line``.
-
-    Small files are split in memory, which keeps every character. Large files go through Hadoop's
-    splittable line reader, which also drops a leading byte-order mark and a closing bare CR.
-    """
-    name = F.col("_metadata.file_name")
-    is_small = F.col("_metadata.file_size") <= whole_file_bytes
-    small = reader.text(path, wholetext=True).where(is_small)
-    large = reader.text(path, wholetext=False, lineSep="\n").where(~is_small)
-    return (
-        small.select(name, F.explode(F.split("value", _LINE_ENDING)).alias("line"))
-        .unionByName(large.select(name, F.regexp_replace("value", r"\r\z", "").alias("line")))
-        .where("line != ''")
-    )
-
-
-def parse_lines(lines: DataFrame, layout: LineLayout) -> DataFrame:
+def parse_lines(lines: DataFrame, layout: LineLayout, dialect: Dialect = Dialect()) -> DataFrame:
     """Give each line a ``status``, and typed fields if that is ``ok`` or else its ``raw_line``.
 
     The other statuses are ``bad_field_count`` and ``bad_number``. Empty fields and NaN are null.
     """
     fields = StructType.fromDDL(layout.schema)
     types = {field.name: field.dataType.simpleString() for field in fields}
-    any_text = f"[^{layout.separator}]++"
-    well_formed = layout.separator.join(
-        f"(?:{_NUMBER_PATTERNS.get(kind, any_text)})?" for kind in types.values()
-    )
+    malformed = [
+        ~F.get("fields", index).rlike(rf"^(?:{_NUMBER_PATTERNS[kind]})\z")
+        for index, kind in enumerate(types.values())
+        if kind in _NUMBER_PATTERNS
+    ]
     status = (
         F.when(F.size("fields") != len(types), "bad_field_count")
-        .when(F.col("line").rlike(rf"^{well_formed}\z"), "ok")
-        .otherwise("bad_number")
+        .when(F.array_contains(F.array(malformed), True), "bad_number")
+        .otherwise("ok")
     )
-    judged = lines.withColumn("fields", F.split("line", layout.separator))
+    judged = lines.withColumn("fields", dialect.fields(layout.separator))
     return judged.withColumn("status", status).selectExpr(
         "file_name",
         _FILE_ID,
@@ -87,15 +64,22 @@ def parse_lines(lines: DataFrame, layout: LineLayout) -> DataFrame:
 
 
 def read_threshold_counts(
-    spark: SparkSession, path: str, label: str, thresholds: Sequence[int] = SCORE_THRESHOLDS
+    spark: SparkSession,
+    path: str,
+    label: str,
+    thresholds: Sequence[int] = SCORE_THRESHOLDS,
+    missing_ok: bool = False,
 ) -> DataFrame:
     """Read files that hold one count of ``label`` per line, in the order of ``thresholds``.
 
     Every file gives one row per threshold. A bad or missing line keeps its place and has a null
     ``coverage``. ``complete`` tells whether the file has exactly one good line per threshold.
+    With ``missing_ok``, a ``path`` that does not exist counts as an empty folder.
     """
+    absent = missing_ok and not FileSystem(spark, path).exists(path)
+    bodies = empty_table(spark, _BODIES) if absent else _read_bodies(spark, path)
     is_count = literal(rf"^{_COUNT}\z")
-    files = _read_bodies(spark, path).selectExpr(
+    files = bodies.selectExpr(
         "file_path",
         "substring_index(file_path, '/', -1) AS file_name",
         f"array_remove(split(body, {literal(_LINE_ENDING)}), '') AS lines",
@@ -118,15 +102,13 @@ def read_threshold_counts(
 
 
 def _typed_field(index: int, name: str, kind: str) -> str:
-    blanks = literal_list(["", "NaN"] if kind == "double" else [""])
-    usable = f"status = 'ok' AND get(fields, {index}) NOT IN ({blanks})"
-    return f"IF({usable}, try_cast(get(fields, {index}) AS {kind}), NULL) AS {name}"
+    value = f"try_cast(get(fields, {index}) AS {kind})"
+    value = f"nanvl({value}, NULL)" if kind == "double" else value
+    return f"IF(status = 'ok', {value}, NULL) AS {name}"
 
 
 def _read_bodies(spark: SparkSession, path: str) -> DataFrame:
     """One ``file_path`` and ``body`` per file. Scans skip empty files, so the listing adds them."""
     files = spark.read.text(path, wholetext=True)
-    listed = spark.createDataFrame(pa.table({"uri": pa.array(files.inputFiles(), pa.string())}))
     bodies = files.selectExpr("_metadata.file_path", "value AS body")
-    paths = listed.selectExpr("replace(uri, ':///', ':/') AS file_path")
-    return paths.join(bodies, "file_path", "left").fillna({"body": ""})
+    return files_of(files).join(bodies, "file_path", "left").fillna({"body": ""})

@@ -1,6 +1,14 @@
 """The few file operations that jobs need, on any file system that Spark can reach."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+
+def files_of(scan: DataFrame) -> DataFrame:
+    """The ``file_path`` of each file of a scan, empty ones too, straight from the scan's own index."""
+    spark, java = scan.sparkSession, scan.sparkSession._jvm
+    paths = java.java.util.Arrays.asList(scan._jdf.inputFiles())
+    listing = spark._jsparkSession.createDataset(paths, java.org.apache.spark.sql.Encoders.STRING())
+    return DataFrame(listing.toDF(), spark).selectExpr("replace(value, ':///', ':/') AS file_path")
 
 
 class FileSystem:
@@ -10,6 +18,10 @@ class FileSystem:
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._files = self._path(location).getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def uri(self, path: str) -> str:
+        """``path`` with its scheme and authority, so that it means the same to every program."""
+        return self._files.makeQualified(self._path(path)).toUri().toString()
+
     def exists(self, path: str) -> bool:
         return self._files.exists(self._path(path))
 
@@ -22,10 +34,10 @@ class FileSystem:
             return set()
         return {entry.getPath().getName() for entry in self._files.listStatus(self._path(folder))}
 
-    def folders_holding(self, parent: str, file_name: str) -> set[str]:
-        """Names of the folders directly inside ``parent`` that hold a file called ``file_name``."""
-        found = self._files.globStatus(self._path(f"{parent}/*/{file_name}")) or []
-        return {entry.getPath().getParent().getName() for entry in found}
+    def matching(self, pattern: str) -> list[str]:
+        """The paths that match a pattern with wildcards."""
+        found = self._files.globStatus(self._path(pattern)) or []
+        return [entry.getPath().toString() for entry in found]
 
     def make_folder(self, folder: str) -> None:
         self._files.mkdirs(self._path(folder))

@@ -2,6 +2,7 @@
 
 A line that is cut short is filled up with nulls. One with too many fields, or with a word for a
 number, stops the job. To set such lines aside instead, use :mod:`panelwise.plans.deliveries`.
+The writers quote the values that need it, so their files are read back with a quoted dialect.
 """
 
 import logging
@@ -9,47 +10,43 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from panelwise.domain import SHARES
+from panelwise.functions.evaluation import once
 from panelwise.sources import schemas
 from panelwise.sources.folders import FileSystem
+from panelwise.sources.text_lines import Dialect
 
 _log = logging.getLogger(__name__)
 
 # Values are quoted only where they have to be, and a quote inside quotes is doubled.
 _QUOTING = {"quote": '"', "escape": '"'}
-# An empty field is null. Spark would take a quoted empty string for null too, unless it is given
-# another marker for null; this one is a Unicode noncharacter, which text never holds.
-_NULL_MARKER = chr(0xFDD0)
 
 
-def read_audience_stats(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
-    """Read the panel's 17-column tab-separated result files. NaN shares become null.
-
-    Set ``multi_line`` if quoted names can hold line breaks; each file is then read by one task.
-    """
-    stats = _read_delimited(spark, path, schemas.STATS, "\t", multi_line)
+def read_audience_stats(spark: SparkSession, path: str, dialect: Dialect = Dialect()) -> DataFrame:
+    """Read the panel's 17-column tab-separated result files. NaN shares become null."""
+    stats = _read_delimited(spark, path, schemas.STATS, "\t", dialect)
     return stats.withColumns({share: F.expr(f"nanvl({share}, NULL)") for share in SHARES})
 
 
-def read_bundle_coverage(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
+def read_bundle_coverage(spark: SparkSession, path: str, dialect: Dialect = Dialect()) -> DataFrame:
     """Read CSV files of bundle, bracket and count. Both keys stay text, so ``007`` is not ``7``."""
-    return _read_delimited(spark, path, schemas.COVERAGE, ",", multi_line)
+    return _read_delimited(spark, path, schemas.COVERAGE, ",", dialect)
 
 
-def read_run_counts(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
+def read_run_counts(spark: SparkSession, path: str, dialect: Dialect = Dialect()) -> DataFrame:
     """Read CSV files of hand-supplied label, source, threshold, coverage and accuracy."""
-    return _read_delimited(spark, path, schemas.COUNTS, ",", multi_line)
+    return _read_delimited(spark, path, schemas.COUNTS, ",", dialect)
 
 
 def read_uid_lists(spark: SparkSession, path: str) -> DataFrame:
     """Read files of one uid per line, each in a folder that is named after its ``segment``."""
     lines = spark.read.text(path, recursiveFileLookup=True).where("value != ''")
-    folder = "element_at(split(_metadata.file_path, '/'), -2)"
-    return lines.select(
+    folder = "element_at(split(file_path, '/'), -2)"
+    return lines.select("value", "_metadata.file_path").select(
         F.expr(f"url_decode(replace({folder}, '+', '%2B')) AS segment"),
-        _number(StructField("value", LongType())).alias("uid"),
+        _typed("value", "bigint").alias("uid"),
     )
 
 
@@ -97,31 +94,27 @@ def write_threshold_counts(sizes: DataFrame, path: str, labels: Sequence[str]) -
 
 
 def _read_delimited(
-    spark: SparkSession, path: str, schema: str, separator: str, multi_line: bool
+    spark: SparkSession, path: str, schema: str, separator: str, dialect: Dialect
 ) -> DataFrame:
     fields = StructType.fromDDL(schema)
-    # Spark's own parse modes would either refuse cut lines or let bad numbers pass as nulls.
-    lines = spark.read.csv(
-        path,
-        schema=", ".join(f"{name} STRING" for name in (*fields.names, "_surplus")),
-        sep=separator,
-        nullValue=_NULL_MARKER,
-        multiLine=multi_line,
-        lineSep="\n" if multi_line else None,
-        **_QUOTING,
+    lines = dialect.lines(dialect.scan(spark.read, path))
+    fitting = lines.withColumn("fields", once(dialect.fields(separator))).where(
+        f"IF(size(fields) <= {len(fields)}, true, {_refuse('too many fields')})"
     )
-    fitting = lines.where(f"IF(_surplus IS NULL, true, {_refuse('too many fields')})")
-    numbers = {field.name: _number(field) for field in fields if field.dataType != StringType()}
-    return fitting.withColumns(numbers).drop("_surplus")
+    values = [
+        _typed(f"get(fields, {index})", field.dataType.simpleString()).alias(field.name)
+        for index, field in enumerate(fields)
+    ]
+    return fitting.select(*values, *lines.drop("line", "file_path", "file_name").columns)
 
 
-def _number(field: StructField) -> Column:
-    parsed = f"try_cast({field.name} AS {field.dataType.simpleString()})"
-    return F.expr(f"IF({field.name} IS NULL, NULL, coalesce({parsed}, {_refuse('a bad number')}))")
+def _typed(text: str, kind: str) -> Column:
+    parsed = f"coalesce(try_cast({text} AS {kind}), {_refuse('a bad number')})"
+    return F.expr(f"IF({text} IS NULL, NULL, {parsed})")
 
 
 def _refuse(fault: str) -> str:
-    return f"raise_error('A line has {fault} in ' || _metadata.file_path)"
+    return f"raise_error('A line has {fault} in ' || file_path)"
 
 
 def _write_delimited(df: DataFrame, path: str, separator: str) -> None:

@@ -4,7 +4,8 @@ import logging
 from collections.abc import Iterable, Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from panelwise.sources.folders import FileSystem
 from panelwise.sources.inline import empty_table
@@ -36,44 +37,59 @@ def write_result(
 
 
 class DatedTable:
-    """A Parquet table with one partition per date, whose dates are replaced one by one."""
+    """A Parquet table with one partition per date, whose dates are replaced one by one.
 
-    def __init__(self, spark: SparkSession, path: str, date_column: str):
+    Dates are named by their text, which unlike Python's dates can have any year. With ``section``,
+    the table is first divided by that column of plain words, and each part can be read alone.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, date_column: str, section: str | None = None):
         self._spark = spark
         self._path = path
-        self._date_column = date_column
+        self._columns = [section, date_column] if section else [date_column]
         self._files = FileSystem(spark, path)
 
-    def dates(self) -> set[date]:
+    def dates(self) -> set[str]:
         """The dates that have been written."""
-        prefix = f"{self._date_column}="
-        names = [name for name in self._files.names_in(self._path) if name.startswith(prefix)]
-        return {date.fromisoformat(name.removeprefix(prefix)) for name in names}
+        return {values[-1] for values in self._partitions()}
 
-    def replace(self, rows: DataFrame, dates: Iterable[date]) -> None:
-        """Make ``rows`` the whole content of ``dates``, and leave all other dates alone.
+    def replace(self, rows: DataFrame, dates: Iterable[date | str] = ()) -> set[str]:
+        """Make ``rows`` the whole content of their own dates and of ``dates``, and return all those.
 
         Spark stages the files and moves a date's folder into place only after the whole write has
         succeeded, so a stop leaves no partial date. A date that gets no rows is left empty.
         """
-        dates = set(dates)
-        before = {day: self._files.names_in(self._folder(day)) for day in dates & self.dates()}
-        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        writer.partitionBy(self._date_column).parquet(self._path)
-
-        nothing = rows.drop(self._date_column).where("false")
-        for day, old_files in before.items():
-            if old_files and old_files == self._files.names_in(self._folder(day)):
-                nothing.write.mode("overwrite").parquet(self._folder(day))
-        for day in dates - self.dates():
-            self._files.make_folder(self._folder(day))
-        _log.info("Replaced %d date(s) of %s", len(dates), self._path)
-
-    def read(self, schema: str) -> DataFrame:
-        """All rows of all dates; none if nothing has been written."""
+        seen = Observation()
+        values = F.array([F.col(name).cast("string") for name in self._columns])
+        writer = rows.observe(seen, F.collect_set(values).alias("partitions")).write
+        writer.option("partitionOverwriteMode", "dynamic").partitionBy(self._columns)
+        writer.parquet(self._path, "overwrite")
+        written = set(map(tuple, seen.get["partitions"]))
+        replaced = {*map(str, dates), *(values[-1] for values in written)}
+
+        nothing = rows.drop(*self._columns).where("false")
+        for values in self._partitions() - written:
+            if values[-1] in replaced:
+                nothing.write.parquet(self._folder(values), "overwrite")
+        if len(self._columns) == 1:
+            for day in replaced:
+                self._files.make_folder(self._folder([day]))
+        _log.info("Replaced %d date(s) of %s", len(replaced), self._path)
+        return replaced
+
+    def read(self, schema: str, dates: Iterable[date | str] | None = None) -> DataFrame:
+        """The rows of ``dates``, by default of all; none if nothing has been written."""
         if not self._files.exists(self._path):
             return empty_table(self._spark, schema)
-        return self._spark.read.schema(schema).parquet(self._path)
-
-    def _folder(self, day: date) -> str:
-        return f"{self._path}/{self._date_column}={day}"
+        rows = self._spark.read.schema(schema).parquet(self._path)
+        if dates is None:
+            return rows
+        return rows.where(F.col(self._columns[-1]).cast("string").isin(list(map(str, dates))))
+
+    def _partitions(self) -> set[tuple[str, ...]]:
+        folders = self._files.matching(self._folder("*" * len(self._columns)))
+        names = (folder.split("/")[-len(self._columns) :] for folder in folders)
+        return {tuple(name.partition("=")[2] for name in levels) for levels in names}
+
+    def _folder(self, values: Sequence[str]) -> str:
+        return "/".join([self._path, *map("{}={}".format, self._columns, values)])

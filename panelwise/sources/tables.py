@@ -1,6 +1,6 @@
 """Where a job's input tables are, and how to read them."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +11,8 @@ from pyspark.sql.types import StructType
 from panelwise.sources import panel_files, schemas
 from panelwise.sources.deliveries import read_threshold_counts
 from panelwise.sources.folders import FileSystem
+from panelwise.sources.text_lines import Dialect
+from panelwise.sources.versioned import VersionedTable
 
 # The tables that can also be given as the text files in which they are delivered.
 TEXT_READERS = {
@@ -18,7 +20,7 @@ TEXT_READERS = {
     "run_counts": panel_files.read_run_counts,
     "bundle_stats": panel_files.read_audience_stats,
     "bundle_coverage": panel_files.read_bundle_coverage,
-    "segment_members": panel_files.read_uid_lists,
+    "segment_members": lambda spark, path, _: panel_files.read_uid_lists(spark, path),
 }
 # Text files that do not lie in a ``run_id=...`` folder are taken for this run.
 DEFAULT_RUN_ID = 0
@@ -32,17 +34,19 @@ class Locations:
 
     A table is the Parquet file or folder ``<folder>/<name>.parquet``, unless it is listed in:
 
-    * ``tables``, with another Parquet location.
+    * ``tables``, with another Parquet location. Of a folder of versions, such as the stored rating
+      list, only the latest complete one is read.
     * ``catalog``, with its name in the session's catalog. Joins on ``uid`` do not shuffle a catalog
       table that is bucketed by it.
-    * ``files``, with the location of its text files. Those of several runs go into folders named
-      ``run_id=<number>/report=<name>``.
+    * ``files``, with the location of its text files, written in ``dialect``. Those of several runs
+      go into folders named ``run_id=<number>/report=<name>``.
     """
 
     folder: str | None = None
     tables: Mapping[str, str] = field(default_factory=dict)
     files: Mapping[str, str] = field(default_factory=dict)
     catalog: Mapping[str, str] = field(default_factory=dict)
+    dialect: Dialect = Dialect()
 
     def __post_init__(self):
         if unknown := {*self.tables, *self.catalog} - schemas.TABLES.keys():
@@ -76,16 +80,27 @@ def read_table(
     locations = _locations(inputs)
     schema = schemas.TABLES[name]
     if name in locations.files:
-        table = TEXT_READERS[name](spark, locations.files[name])
+        table = TEXT_READERS[name](spark, locations.files[name], locations.dialect)
         if schema.startswith(schemas.RUN_KEYS):
             table = _with_run_keys(table, report)
     elif name in locations.catalog:
         table = spark.table(locations.catalog[name]).to(StructType.fromDDL(schema))
     else:
-        table = spark.read.schema(schema).parquet(locations.parquet_path(name))
+        path = locations.parquet_path(name)
+        stored = VersionedTable(spark, path, schema)
+        table = stored.read() if stored.exists() else spark.read.schema(schema).parquet(path)
     return table.where(F.col("report") == report) if report else table
 
 
+def has_table(spark: SparkSession, inputs: Inputs, name: str) -> bool:
+    """Whether a table is given a location of its own, or lies in the folder of tables."""
+    locations = _locations(inputs)
+    if name in {*locations.tables, *locations.files, *locations.catalog}:
+        return True
+    folder = locations.folder
+    return folder is not None and FileSystem(spark, folder).exists(locations.parquet_path(name))
+
+
 def new_files(spark: SparkSession, files_per_batch: int = FILES_PER_BATCH) -> DataStreamReader:
     """A reader of the files that a stream has not seen yet.
 
@@ -104,10 +119,12 @@ def stream_table(spark: SparkSession, inputs: Inputs, name: str, files_per_batch
     return new_files(spark, files_per_batch).schema(schemas.TABLES[name]).parquet(path)
 
 
-def read_count_files(spark: SparkSession, path: str, label: str) -> DataFrame:
+def read_count_files(
+    spark: SparkSession, path: str, label: str, thresholds: Sequence[int]
+) -> DataFrame:
     """Read one-count-per-line files of ``label`` as coverage per run and threshold."""
     run_id = "try_cast(regexp_extract(file_path, '/run_id=(-?[0-9]+)/', 1) AS BIGINT)"
-    return read_threshold_counts(spark, path, label).selectExpr(
+    return read_threshold_counts(spark, path, label, thresholds).selectExpr(
         f"coalesce({run_id}, {DEFAULT_RUN_ID}) AS run_id", "label", "threshold_pct", "coverage"
     )
 

@@ -5,7 +5,7 @@ complete. Earlier folders are never changed. A table has one writer at a time.
 """
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,12 +16,16 @@ from panelwise.sources.inline import empty_table
 
 _log = logging.getLogger(__name__)
 
-_PREFIX = "version="
+# The column by which an upsert marks the keys that are to go.
+DELETED = "deleted"
 
 
 class VersionedTable:
     """Numbered versions of a table, of which the highest complete one is current."""
 
+    # The partition column that numbers the folders.
+    counter = "version"
+
     def __init__(self, spark: SparkSession, path: str, schema: str):
         self._spark = spark
         self._path = path
@@ -30,15 +34,19 @@ class VersionedTable:
 
     def versions(self) -> list[int]:
         """The complete versions, oldest first."""
-        names = self._files.folders_holding(self._path, "_SUCCESS")
-        return sorted(int(name.removeprefix(_PREFIX)) for name in names if name.startswith(_PREFIX))
+        markers = self._files.matching(f"{self._folder('*')}/_SUCCESS")
+        return sorted(int(path.removesuffix("/_SUCCESS").rpartition("=")[2]) for path in markers)
+
+    def exists(self) -> bool:
+        """Whether the folder holds any version, complete or not."""
+        return bool(self._files.matching(self._folder("*")))
 
     def write(self, rows: DataFrame, version: int | None = None) -> None:
         """Store ``rows`` as ``version``, by default the next one."""
-        latest = max(self.versions(), default=-1)
-        version = latest + 1 if version is None else version
-        if version <= latest:
-            raise ValueError(f"{self._path} is at version {latest}; cannot write version {version}")
+        earlier = self.versions()
+        version = max(earlier, default=-1) + 1 if version is None else version
+        if earlier and version <= earlier[-1]:
+            raise ValueError(f"{self._path} is at {earlier[-1]}; cannot write version {version}")
         rows = rows.selectExpr(*StructType.fromDDL(self._schema).names)
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.mode("overwrite").parquet(self._folder(version))
@@ -50,14 +58,29 @@ class VersionedTable:
 
     def read_versions(self, versions: Sequence[int]) -> DataFrame:
         """The rows of all the given versions, with their ``version``."""
-        schema = f"{self._schema}, version BIGINT"
+        schema = f"{self._schema}, {self.counter} BIGINT"
         if not versions:
             return empty_table(self._spark, schema)
         reader = self._spark.read.schema(schema).option("basePath", self._path)
         return reader.parquet(*(self._folder(version) for version in versions))
 
-    def _folder(self, version: int) -> str:
-        return f"{self._path}/{_PREFIX}{version}"
+    def _folder(self, version: int | str) -> str:
+        return f"{self._path}/{self.counter}={version}"
+
+
+class BatchTable(VersionedTable):
+    """A table that grows by numbered batches, all of which count."""
+
+    counter = "batch"
+
+    def append(self, rows: DataFrame, batch_id: int) -> None:
+        """Store a batch, unless it is complete from before a stop."""
+        if batch_id not in self.versions():
+            self.write(rows, batch_id)
+
+    def read(self) -> DataFrame:
+        """The rows of all complete batches."""
+        return self.read_versions(self.versions()).drop(self.counter)
 
 
 class KeyedTable:
@@ -79,7 +102,7 @@ class KeyedTable:
         self.keys = list(keys)
         self._compact_every = compact_every
         self._snapshots = VersionedTable(spark, f"{path}/snapshots", schema)
-        self._changes = VersionedTable(spark, f"{path}/changes", schema)
+        self._changes = VersionedTable(spark, f"{path}/changes", f"{schema}, {DELETED} BOOLEAN")
 
     def version(self) -> int:
         """The version of the last completed write; -1 for a new table."""
@@ -94,22 +117,27 @@ class KeyedTable:
         return self._snapshots.read_versions([0]).drop("version")
 
     def upsert(self, rows: DataFrame, version: int) -> None:
-        """Insert ``rows``, one per key, in place of any stored rows with the same keys."""
-        self._changes.write(rows, version)
+        """Insert ``rows``, one per key, in place of any stored rows with the same keys.
+
+        If they have a column :data:`DELETED`, the keys for which it is true are removed instead.
+        """
+        marked = rows if DELETED in rows.columns else rows.withColumn(DELETED, F.lit(False))
+        self._changes.write(marked, version)
         if len(self._pending()) >= self._compact_every:
             self._snapshots.write(self.read(), version)
 
-    def read(self) -> DataFrame:
-        """The current row of every key."""
+    def read(self, narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
+        """The current row of every key. ``narrow`` may choose keys before anything is shuffled."""
         pending = self._pending()
-        changed = self._changes.read_versions(pending)
-        columns = changed.drop("version").columns
+        snapshot = self._snapshots.read()
+        changed = narrow(self._changes.read_versions(pending))
         if len(pending) > 1:
-            values = F.struct(*(name for name in columns if name not in self.keys))
+            values = F.struct(changed.drop("version", *self.keys).columns)
             newest = changed.groupBy(self.keys).agg(F.max_by(values, "version").alias("newest"))
             changed = newest.select(*self.keys, "newest.*")
-        unchanged = self._snapshots.read().join(changed, self.keys, "left_anti")
-        return changed.select(columns).unionByName(unchanged)
+        unchanged = narrow(snapshot).join(changed, self.keys, "left_anti")
+        present = changed.where(f"{DELETED} IS NOT TRUE")
+        return present.select(snapshot.columns).unionByName(unchanged)
 
     def _pending(self) -> list[int]:
         folded = max(self._snapshots.versions(), default=-1)

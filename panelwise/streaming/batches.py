@@ -1,16 +1,15 @@
 """Running a stream batch by batch, so that every row takes effect exactly once."""
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from panelwise.sources.versioned import KeyedTable
 
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 _STATE_STORE = "spark.sql.streaming.stateStore"
-# State has an entry per user or record, so it is kept on disk instead of the executors' heap.
+# State has an entry per user or segment, so it is kept on disk instead of the executors' heap.
 STATE_SETTINGS = {
     f"{_STATE_STORE}.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -42,18 +41,18 @@ def run_batches(
 def upsert_batches(
     stream: DataFrame,
     table: KeyedTable,
-    to_rows: Callable[[DataFrame], DataFrame] = lambda batch: batch,
+    to_rows: Callable[[DataFrame, int], DataFrame] = lambda batch, _: batch,
 ) -> DataFrame:
     """Upsert each batch of ``stream``, after ``to_rows``, into ``table``, and return the table.
 
-    Computing a batch is what updates the stream's state, so ``to_rows`` must use it once and in
-    full: on the left of outer joins, which Spark never cuts short. Batch n becomes version n + 1,
-    which leaves version 0 for a table's starting rows.
+    ``to_rows`` gets a batch and its number. Computing a batch is what updates any state of the
+    stream, so it must do that once and in full. Batch n becomes version n + 1, which leaves version
+    0 for a table's starting rows.
     """
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         if table.version() <= batch_id:
-            table.upsert(to_rows(batch), batch_id + 1)
+            table.upsert(to_rows(batch, batch_id), batch_id + 1)
         else:
             # The table has this batch from before a stop. Only the stream's state still needs it.
             batch.write.format("noop").mode("append").save()
@@ -62,26 +61,6 @@ def upsert_batches(
     return table.read()
 
 
-def first_sightings(stream: DataFrame, keys: Sequence[str], **conditions: str) -> DataFrame:
-    """One row per key of a batch, telling for each named condition whether it is newly met.
-
-    ``dropDuplicates`` would send every copy of a row to the same task. An aggregation merges the
-    copies before the shuffle. A condition is newly met if all rows that have ever met it carry this
-    batch's time, which Spark records with the batch and reuses when it repeats one.
-    """
-    meeting = {name: f"(_batch_time) FILTER (WHERE {test})" for name, test in conditions.items()}
-    only_batch = [
-        F.expr(f"IF(min{rows} = max{rows}, max{rows}, NULL) AS {name}")
-        for name, rows in meeting.items()
-    ]
-    return (
-        stream.withColumn("_batch_time", F.current_timestamp())
-        .groupBy(*keys)
-        .agg(*only_batch)
-        .withColumns({name: F.current_timestamp().eqNullSafe(F.col(name)) for name in conditions})
-    )
-
-
 def add_to_stored(increments: DataFrame, table: KeyedTable) -> DataFrame:
     """The new totals of the keys in ``increments``: each count plus what ``table`` has for it."""
     counts = [name for name in increments.columns if name not in table.keys]

@@ -5,24 +5,29 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelwise.domain import VOTE_THRESHOLD
+from panelwise.domain import BRACKETS, VOTE_THRESHOLD
 from panelwise.functions.dates import utc_date, utc_period
 from panelwise.functions.labels import clears
 from panelwise.functions.numeric import ratio
+from panelwise.operators import voting
 from panelwise.operators.bundles import CLAIM
 from panelwise.operators.measure import count_against_panel, panel_ages
 from panelwise.operators.supply import age_observations
-from panelwise.operators.voting import rate_observations, vote_leaders
-from panelwise.sources.scratch import output_folder
-from panelwise.sources.tables import FILES_PER_BATCH, Inputs, read_table, stream_table
-from panelwise.sources.versioned import KeyedTable
-from panelwise.streaming.batches import add_to_stored, first_sightings, upsert_batches
+from panelwise.sources.ledger import Ledger
+from panelwise.sources.scratch import checkpoint, output_folder
+from panelwise.sources.tables import FILES_PER_BATCH, Inputs, new_files, read_table, stream_table
+from panelwise.sources.versioned import BatchTable, KeyedTable
+from panelwise.streaming.batches import add_to_stored, run_batches, upsert_batches
 
 AGE_VOTES = "uid BIGINT, leader STRING, score DOUBLE, votes BIGINT, label STRING"
 DAILY_COVERAGE = "seen_date DATE, label STRING, records BIGINT, users BIGINT, late_records BIGINT"
 BUNDLE_ACCURACY = (
     "period DATE, bundle STRING, label STRING, matched BIGINT, correct BIGINT, accuracy DOUBLE"
 )
+_TALLIES = "uid BIGINT, " + ", ".join(
+    f"rating_coarse{bracket} DOUBLE, rating_fine{bracket} BIGINT, votes{bracket} BIGINT"
+    for bracket in BRACKETS
+)
 
 # A record is late if its first copy arrives more than this long after it was seen.
 LATE_AFTER = timedelta(hours=24)
@@ -38,12 +43,28 @@ def stream_age_votes(
 ) -> DataFrame:
     """Keep every user's age vote and label up to date as app records arrive.
 
-    The state is one tally of fixed size per user. ``label`` is the ``leader`` once its score is
-    strictly above ``threshold``, so the labelled rows equal those of the batch vote.
+    Each batch is counted by user and claim, rated like any table, with only its own hot keys split
+    off, and stored as one tally per user. A second stream adds those up in a state of fixed size
+    per user. ``label`` is the ``leader`` once its score is strictly above ``threshold``, so the
+    labelled rows equal those of the batch vote.
     """
     table = KeyedTable(spark, f"{output_folder(spark, output)}/age_votes", AGE_VOTES, ["uid"])
-    ballots = _observations(spark, inputs, files_per_batch).select("uid", *CLAIM)
-    leaders = vote_leaders(rate_observations(ballots, read_table(spark, inputs, "bundle_ratings")))
+    tallies = BatchTable(spark, f"{table.path}/tallies", _TALLIES)
+    ratings = read_table(spark, inputs, "bundle_ratings")
+
+    def tally(batch: DataFrame, batch_id: int) -> None:
+        rated = voting.rate_observations(checkpoint(voting.count_ballots(batch)), ratings)
+        weighted = voting.repeat_votes(rated, {"rating": "rating"})
+        tallies.append(voting.sum_votes(weighted, votes="records"), batch_id)
+
+    claims = _observations(spark, inputs, files_per_batch).select("uid", *CLAIM)
+    run_batches(claims, f"{table.path}/tallies_checkpoint", tally)
+    if not tallies.exists():
+        return table.read()
+
+    arriving = new_files(spark, files_per_batch).schema(_TALLIES).parquet(f"{table.path}/tallies/*")
+    sums = (F.sum(name).alias(name) for name in arriving.drop("uid").columns)
+    leaders = voting.tally_leaders(arriving.groupBy("uid").agg(*sums))
     votes = leaders.selectExpr("uid", "label AS leader", "score", "all_votes AS votes")
     label = F.when(clears(threshold), F.col("leader"))
     return upsert_batches(votes.withColumn("label", label), table)
@@ -60,38 +81,45 @@ def stream_daily_coverage(
 
     Rows that differ only in their arrival are one record. A record is counted when it first comes,
     and a user when they first come on a day. A record that was late stops being so when a copy that
-    arrived on time turns up in a later file.
+    arrived on time turns up in a later file. The records seen so far are kept in a ledger by day,
+    of which a batch reads only its own days and shuffles only its own users.
     """
-    keys = ["seen_date", "label"]
     path = f"{output_folder(spark, output)}/daily_coverage"
-    table = KeyedTable(spark, path, DAILY_COVERAGE, keys)
-    details = ["bundle", "age", "gender", "seen_at"]
-    delay = "unix_micros(received_at) - unix_micros(seen_at)"
-    # Each row is sighted twice: with its details as a record, and without them as a user.
-    both = f"stack(2, true, {', '.join(details)}, false, NULL, NULL, NULL, NULL)"
-    sightings = (
+    table = KeyedTable(spark, path, DAILY_COVERAGE, ["seen_date", "label"])
+    ledger = Ledger(spark, f"{path}/records")
+    user = ["day", "label", "uid"]
+    record = [*user, "bundle", "age", "gender", "seen_micros"]
+    limit = LATE_AFTER // timedelta(microseconds=1)
+    rows = (
         _observations(spark, inputs, files_per_batch)
         .where("seen_at IS NOT NULL")
-        .withColumn("seen_date", utc_date("seen_at"))
-        .selectExpr(
-            *keys,
-            "uid",
-            f"{delay} <= {LATE_AFTER // timedelta(microseconds=1)} AS on_time",
-            f"{both} AS (is_record, {', '.join(details)})",
-        )
+        .withColumns({"day": F.unix_date(utc_date("seen_at")), "seen_micros": F.unix_micros("seen_at")})
+        .selectExpr(*record, f"unix_micros(received_at) - {limit} <= seen_micros AS on_time")
     )
 
-    def to_rows(batch: DataFrame) -> DataFrame:
-        increments = batch.groupBy(keys).agg(
-            F.expr("count_if(is_new AND is_record) AS records"),
-            F.expr("count_if(is_new AND NOT is_record) AS users"),
-            F.expr("count_if(is_new AND is_record) - count_if(now_on_time) AS late_records"),
+    def to_rows(batch: DataFrame, batch_id: int) -> DataFrame:
+        earlier = ledger.earlier(batch, ["uid"], batch_id).withColumn("old", F.lit(True))
+        both = batch.withColumn("old", F.lit(False)).unionByName(earlier)
+        records = checkpoint(
+            both.groupBy(record).agg(
+                F.expr("bool_or(on_time) AS on_time"),
+                F.expr("bool_or(old) AS was_seen"),
+                F.expr("bool_or(old) AND NOT bool_or(old AND on_time) AS was_late"),
+            )
+        )
+        news = records.where("NOT was_seen OR was_late AND on_time")
+        ledger.append(news.select(batch.columns), batch_id)
+        users = records.groupBy(user).agg(
+            F.expr("count_if(NOT was_seen) AS records"),
+            F.expr("int(NOT bool_or(was_seen)) AS users"),
+            F.expr("count_if(NOT on_time) - count_if(was_late) AS late_records"),
+        )
+        increments = users.groupBy(F.date_from_unix_date("day").alias("seen_date"), "label").agg(
+            *(F.sum(name).alias(name) for name in users.drop(*user).columns)
         )
         return add_to_stored(increments, table)
 
-    identity = [*keys, "uid", "is_record", *details]
-    news = first_sightings(sightings, identity, is_new="true", now_on_time="is_record AND on_time")
-    return upsert_batches(news, table, to_rows)
+    return upsert_batches(rows, table, to_rows)
 
 
 def stream_bundle_accuracy(
@@ -103,23 +131,26 @@ def stream_bundle_accuracy(
 ) -> DataFrame:
     """Monitor each app's monthly age accuracy against the panel, to tell when a rating is stale.
 
-    A user counts once per month, app and bracket, and late rows count in their own month.
+    A user counts once per month, app and bracket, and late rows count in their own month. The
+    claims counted so far, which are only those on panel users, are kept in a ledger by month.
     """
-    keys = ["period", *CLAIM]
     path = f"{output_folder(spark, output)}/bundle_accuracy"
-    table = KeyedTable(spark, path, BUNDLE_ACCURACY, keys)
+    table = KeyedTable(spark, path, BUNDLE_ACCURACY, ["period", *CLAIM])
+    ledger = Ledger(spark, f"{path}/claims")
     ages = panel_ages(read_table(spark, inputs, "panel_users"))
     dated = _observations(spark, inputs, files_per_batch).where("seen_at IS NOT NULL")
-    claims = dated.select(utc_period("seen_at").alias("period"), *CLAIM, "uid")
-
-    def to_rows(batch: DataFrame) -> DataFrame:
-        # Joining only first sightings keeps a busy device's repeats out of the join.
-        counts = count_against_panel(batch.join(ages, "uid", "left"), keys)
-        totals = add_to_stored(counts.where("matched > 0").drop("coverage"), table)
+    rows = dated.select(F.unix_date(utc_period("seen_at")).alias("day"), *CLAIM, "uid")
+
+    def to_rows(batch: DataFrame, batch_id: int) -> DataFrame:
+        claims = checkpoint(batch.distinct().join(ages, "uid"))
+        earlier = ledger.earlier(claims, ["uid"], batch_id)
+        news = checkpoint(claims.join(earlier, batch.columns, "left_anti"))
+        ledger.append(news, batch_id)
+        counts = count_against_panel(news.withColumn("period", F.date_from_unix_date("day")), table.keys)
+        totals = add_to_stored(counts.drop("coverage"), table)
         return totals.withColumn("accuracy", ratio("correct", "matched"))
 
-    new_claims = first_sightings(claims, claims.columns, is_new="true").where("is_new")
-    return upsert_batches(new_claims, table, to_rows)
+    return upsert_batches(rows, table, to_rows)
 
 
 def _observations(spark: SparkSession, inputs: Inputs, files_per_batch: int) -> DataFrame:

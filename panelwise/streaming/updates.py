@@ -10,9 +10,10 @@ from panelwise.functions.labels import clears
 from panelwise.operators.profiles import PROFILE_KEY, apply_predictions, latest_profile
 from panelwise.operators.scores import top_scores
 from panelwise.operators.segments import FILE_KEYS, best_measurements
-from panelwise.sources.scratch import output_folder
+from panelwise.operators.skew import key_filter
+from panelwise.sources.scratch import checkpoint, output_folder
 from panelwise.sources.tables import FILES_PER_BATCH, Inputs, read_table, stream_table
-from panelwise.sources.versioned import KeyedTable
+from panelwise.sources.versioned import DELETED, KeyedTable
 from panelwise.streaming.batches import upsert_batches
 
 LIVE_PROFILE = "uid BIGINT, attribute STRING, label STRING, source STRING, action STRING"
@@ -46,7 +47,8 @@ def stream_profile_updates(
     """Merge arriving classifier scores into a copy of the last published profile.
 
     A supplied label is never overridden. Thresholds differ by label, so a higher score for another
-    label can withdraw a prediction; the user then gets their published label back, if they had one.
+    label can withdraw a prediction; the user then gets their published label back, or loses the row.
+    The stored profile is cut down to a batch's users before it is joined.
     """
     path = f"{output_folder(spark, output)}/live_profile"
     table = KeyedTable(spark, path, LIVE_PROFILE, PROFILE_KEY)
@@ -58,7 +60,12 @@ def stream_profile_updates(
     passes = clears(per_label(LABEL_THRESHOLDS, thresholds))
     predictions = winners.withColumn("label", F.when(passes, F.col("label")))
 
-    def to_rows(changed: DataFrame) -> DataFrame:
-        return apply_predictions(table.starting_rows(), changed)
+    def to_rows(batch: DataFrame, _: int) -> DataFrame:
+        changed = checkpoint(batch)
+        touched = key_filter(changed.select(PROFILE_KEY))
+        stored = table.read(touched).selectExpr(*PROFILE_KEY, "label AS had", "action AS did")
+        rows = apply_predictions(touched(table.starting_rows()), changed)
+        news = rows.join(stored, PROFILE_KEY, "left").where("NOT label <=> had OR action != did")
+        return news.withColumn(DELETED, F.isnull("label"))
 
-    return upsert_batches(predictions, table, to_rows).where("label IS NOT NULL")
+    return upsert_batches(predictions, table, to_rows)

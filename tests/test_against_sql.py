@@ -53,7 +53,10 @@ def test_only_estimates_samples_models_and_file_loads_lack_sql():
         "field_aware_model",
         "gender_feature_comparison",
         "gender_model",
+        "saved_model_scoring",
+        "score_months",
         "supplied_label_age_model",
+        "train_usage_models",
         "user_store_age_model",
         "load_coverage_files",
         "load_stats_files",

@@ -5,7 +5,7 @@ from pathlib import Path
 import pytest
 
 from panelwise.operators.measure import fully_known
-from panelwise.plans import benchmark, monthly, panel, profiles, scores, supply, vote
+from panelwise.plans import benchmark, bundles, monthly, panel, profiles, scores, supply, vote
 from panelwise.sources.tables import Locations, read_table
 from tests.support import assert_rows, write_tables
 
@@ -63,10 +63,22 @@ def test_the_vote_reads_the_accepted_records(spark, odd, tmp_path):
     from_raw = vote.infer_age_by_vote(spark, Locations(odd, tables)).collect()
 
     supply.supply_record_intake(spark, odd, str(tmp_path))
-    tables["supply_records"] = str(tmp_path / "accepted_records")
+    tables["supply_records"] = str(tmp_path / "screened_records/status=accepted")
     assert_rows(vote.infer_age_by_vote(spark, Locations(odd, tables)), from_raw)
 
 
+def test_the_vote_reads_only_the_latest_complete_rating_list(spark, odd, tmp_path):
+    stored = Locations(odd, {"bundle_ratings": str(tmp_path / "bundle_ratings")})
+    bundles.bundle_rating_refresh(spark, odd, str(tmp_path))
+    after_one = vote.infer_age_by_vote(spark, stored).collect()
+
+    latest = bundles.bundle_rating_refresh(spark, odd, str(tmp_path))
+    unfinished = latest.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+    unfinished.parquet(str(tmp_path / "bundle_ratings/version=2"))
+    assert after_one
+    assert_rows(vote.infer_age_by_vote(spark, stored), after_one)
+
+
 def test_published_profiles_are_a_profile_history(spark, odd, tmp_path):
     profile = monthly.monthly_profile_build(spark, odd, str(tmp_path))
     history = Locations(tables={"profile_history": str(tmp_path / "profiles")})

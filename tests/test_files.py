@@ -11,10 +11,10 @@ import pytest
 from panelwise.domain import SCORE_THRESHOLDS, SHARES
 from panelwise.jobs import JOBS
 from panelwise.operators.stats_checks import LAYOUTS
-from panelwise.plans import benchmark, deliveries, panel, supply
+from panelwise.plans import benchmark, bundles, deliveries, panel, supply
 from panelwise.sources import panel_files
-from panelwise.sources.deliveries import read_lines
 from panelwise.sources.tables import Locations, read_table
+from panelwise.sources.text_lines import Dialect
 from panelwise.sources.versioned import VersionedTable
 from tests.support import (
     assert_rows,
@@ -28,6 +28,7 @@ from tests.support import (
 )
 
 FOURTEEN = "\t".join(["0.5"] * 14)
+QUOTED = Dialect(quoted=True)
 
 
 def deliver(folder: Path, files: dict[str, str]) -> str:
@@ -60,7 +61,7 @@ def as_text(spark, tmp_path_factory) -> Locations:
             ignoreLeadingWhiteSpace=False,
             ignoreTrailingWhiteSpace=False,
         )
-    return Locations(files=files)
+    return Locations(files=files, dialect=QUOTED)
 
 
 @pytest.mark.parametrize(
@@ -130,6 +131,15 @@ def test_a_gender_sweep_runs_on_loose_files(spark, tmp_path):
     )
     assert_rows(sweep, [(0, "f", 70, "panel", 50, 0.8), (0, "m", 90, "typed", 1, 0.83)])
 
+    untyped = benchmark.gender_sweep_report(
+        spark,
+        Locations(files={"audience_stats": f"{folder}/stats.tsv"}),
+        female_counts=f"{folder}/f.txt",
+        male_counts=f"{folder}/m.txt",
+        thresholds=[50, 60, 70, 80, 90, 95],
+    )
+    assert_rows(untyped, [(0, "f", 70, "panel", 40, 0.8)])
+
 
 @pytest.mark.parametrize(
     ("line", "fault"),
@@ -149,21 +159,25 @@ def test_the_plain_reader_fills_up_a_cut_line(spark, tmp_path):
 
 def test_measured_stats_read_back_to_the_same_values(spark, odd, tmp_path):
     stats = panel.measure_segments(spark, odd, str(tmp_path))
-    written = panel_files.read_audience_stats(spark, str(tmp_path / "segment_stats_tsv"))
+    written = panel_files.read_audience_stats(spark, str(tmp_path / "segment_stats_tsv"), QUOTED)
     assert_rows(written, stats.selectExpr("NULL", "segment", "matched", *SHARES).collect(), 0)
 
 
 def test_counted_coverage_reads_back_to_the_same_values(spark, odd, tmp_path):
     coverage = supply.count_bundle_coverage(spark, odd, str(tmp_path))
-    written = panel_files.read_bundle_coverage(spark, str(tmp_path / "bundle_coverage_csv"))
+    written = panel_files.read_bundle_coverage(spark, str(tmp_path / "bundle_coverage_csv"), QUOTED)
     assert_rows(written, coverage.drop("records").collect())
+    loaded = deliveries.load_coverage_files(spark, str(tmp_path / "bundle_coverage_csv"), quoted=True)
+    assert_rows(loaded.select(written.columns), written.collect())
 
 
 def test_any_bundle_name_reads_back(spark, tmp_path):
     names = ["two\nlines", "cr\r\nlf", '"quoted"', '"', "back\\", "#hash", " pad ", "", None, "\0"]
     rows = [(name, "18", None) for name in names]
     panel_files.write_bundle_coverage(frame(spark, rows, "bundle_coverage"), str(tmp_path))
-    assert_rows(panel_files.read_bundle_coverage(spark, str(tmp_path), multi_line=True), rows)
+    assert_rows(panel_files.read_bundle_coverage(spark, str(tmp_path), Dialect(True, True)), rows)
+    loaded = deliveries.load_coverage_files(spark, str(tmp_path), quoted=True, multi_line=True)
+    assert_rows(loaded.select("bundle", "label", "coverage"), rows)
 
 
 def test_stats_lines_are_typed_or_quarantined(spark, tmp_path):
@@ -177,9 +191,9 @@ def test_stats_lines_are_typed_or_quarantined(spark, tmp_path):
     body = "\r\n".join([good, "", *bad["bad_field_count"], *bad["bad_number"]])
     deliveries.load_stats_files(spark, deliver(tmp_path / "in", {"7.tsv": body}), str(tmp_path))
 
-    typed = spark.read.parquet(str(tmp_path / "stats")).drop("version")
+    typed = spark.read.parquet(str(tmp_path / "stats")).drop("batch")
     assert_rows(typed, [("7.tsv", 7, "ok", None, '"x"', 7, None, None, 0.1, 0.5, -2.0, *[0.0] * 9)])
-    quarantine = spark.read.parquet(str(tmp_path / "stats_quarantine")).drop("version")
+    quarantine = spark.read.parquet(str(tmp_path / "stats_quarantine")).drop("batch")
     assert_rows(quarantine, [("7.tsv", 7, reason, line) for reason in bad for line in bad[reason]])
 
 
@@ -200,13 +214,32 @@ def test_no_file_is_loaded_twice_even_after_a_stop(spark, tmp_path):
     assert_rows(deliveries.load_coverage_files(spark, inbox, output), first + second)
 
 
-def test_a_large_file_is_split_across_tasks(spark, tmp_path):
-    lines = [f"app{number}\rx,18,{number}" for number in range(300)]
-    folder = deliver(tmp_path, {"large.csv": "\r\n\n".join(lines), "small.csv": "a,18,1\r"})
-    session = session_with(spark, {"spark.sql.files.maxPartitionBytes": "1000"})
-    read = read_lines(session.read, folder, whole_file_bytes=100)
-    assert_rows(read, [("large.csv", line) for line in lines] + [("small.csv", "a,18,1\r")])
-    assert read.selectExpr("spark_partition_id()").distinct().count() > 4
+@pytest.mark.parametrize(("split_bytes", "tasks"), [("128m", range(1, 6)), ("50", range(20, 99))])
+def test_a_file_gives_the_same_rows_whole_or_split(spark, tmp_path, split_bytes, tasks):
+    session = session_with(spark, {"spark.sql.files.maxPartitionBytes": split_bytes})
+    names = ["\ufefffirst", '"open', '"x"', *(f"app{number}\rx" for number in range(80)), "first"]
+    body = "\r\n\n".join(f"{name},18,7" for name in names)
+    files = {"1.csv": f"{body}\r\nb,25,7\r\nb,25,7\r", "2.csv": "\ufeffc,25,1\r\n", "3.csv": "d,25,\r"}
+    coverage = deliver(tmp_path / "coverage", files)
+    assert Dialect().scan(session.read, coverage).rdd.getNumPartitions() in tasks
+    assert_rows(
+        deliveries.load_coverage_files(session, coverage).select("bundle", "coverage", "raw_line"),
+        [
+            *((name, 7, None) for name in [*names, "b"]),
+            *[(None, None, "b,25,7\r"), ("\ufeffc", 1, None), (None, None, "d,25,\r")],
+        ],
+    )
+
+    lines = "\n".join(f'"acct\tcheck_{name}_18\t5\t{FOURTEEN}' for name in names)
+    stats = deliver(tmp_path / "stats", {"stats.tsv": f"{lines}\n\tcheck_b_25\t5\t{FOURTEEN}"})
+    inputs = Locations(files={"bundle_stats": stats, "bundle_coverage": f"{coverage}/1.csv"})
+    report = bundles.bundle_quality_report(session, inputs).select("bundle", "matched", "coverage")
+    assert_rows(report, [(name, 5, 7) for name in [*names, "b", "b"]])
+
+
+def test_the_counts_of_one_gender_load_alone(spark, tmp_path):
+    counts = deliveries.load_threshold_count_files(spark, deliver(tmp_path, {"counts_m/3.txt": ""}))
+    assert_rows(counts, [(3, threshold, "m", None, False) for threshold in SCORE_THRESHOLDS])
 
 
 def test_count_lines_keep_their_place(spark, tmp_path):

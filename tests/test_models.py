@@ -1,14 +1,17 @@
 """Classifiers, judged on users whom they were not trained on."""
 
+from datetime import UTC, date, datetime
 from itertools import combinations
+from math import log
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from panelwise.domain import AGE_SHARES, ALL_LABELS, BRACKETS, GENDERS
-from panelwise.models import features
+from panelwise.models import features, field_aware
 from panelwise.models.field_aware import (
     FIELDS,
     FieldAwareModel,
@@ -17,9 +20,9 @@ from panelwise.models.field_aware import (
     encode_users,
 )
 from panelwise.models.naive_bayes import BundleClassifier
-from panelwise.plans import classifiers, scores, shared_sql
+from panelwise.plans import classifiers, saved_models, scores, shared_sql
 from panelwise.sources.tables import Locations, read_table
-from tests.support import assert_rows, frame, run_sql, write_tables
+from tests.support import assert_rows, frame, given_tables, record, run_sql, write_tables
 
 PROBABILITIES = list(AGE_SHARES.values())
 APP_USERS = """
@@ -201,6 +204,22 @@ def test_the_field_aware_model_learns_what_no_linear_model_can(spark):
     assert ((scored.pf > 0.5) == (scored.actual_gender == "f")).all()
 
 
+def test_bundles_with_the_same_hash_learn_opposite_labels(spark, monkeypatch):
+    monkeypatch.setattr(field_aware, "SHARD_FEATURES", 500)
+    names = spark.range(400_000).selectExpr("md5(string(id)) AS name")
+    alike = names.groupBy(F.hash("name")).agg(F.min("name").alias("a"), F.max("name").alias("b"))
+    _, hers, his = alike.where("a != b").first()
+    users = [(uid, "us", "os", 30, [(his if uid % 2 else hers, 1)]) for uid in range(400)]
+    examples = encode_users(frame(spark, users, "user_store")).selectExpr(
+        "*", "string(NULL) AS actual_age", "IF(uid % 2 = 0, 'f', 'm') AS actual_gender"
+    )
+    model = FieldAwareModel.fit(examples, Training(epochs=2))
+    learned = {row.feature for row in model.table.collect()}
+    assert learned == {"country=us", "os=os", "stored=25", f"app={hers}", f"app={his}"}
+    scored = model.predict(examples).toPandas()
+    assert (scored.pf[scored.uid % 2 == 0] > 0.7).all() and (scored.pf[scored.uid % 2 == 1] < 0.3).all()
+
+
 def test_pooled_interactions_and_gradients_equal_the_pairwise_definition():
     weights = np.random.default_rng(0).normal(0, 0.3, (7, 1 + FIELDS * 2, len(ALL_LABELS)))
     users, ages, genders = [[0, 1, 2, 3, 4, 5], [0, 6, 2, 4]], [2, -1], [1, 0]
@@ -219,8 +238,47 @@ def test_pooled_interactions_and_gradients_equal_the_pairwise_definition():
                 total += np.log(np.exp(head).sum()) - head[target] if target >= 0 else 0
         return total
 
-    forward = ForwardPass(pa.array(users), np.arange(7), weights)
+    forward = ForwardPass(pa.array(users), weights)
     _, _, gradient = forward.gradient(pa.record_batch({"age": ages, "gender": genders}))
     nudges = np.eye(weights.size).reshape(-1, *weights.shape) * 1e-5
     numeric = [(loss(weights + nudge) - loss(weights - nudge)) / 2e-5 for nudge in nudges]
     assert np.allclose(gradient.ravel(), numeric, atol=1e-5)
+
+
+def test_saved_models_rank_the_held_out_users_of_a_later_month(spark):
+    folder = given_tables("sf0.1")
+    scored = saved_models.saved_model_scoring(spark, folder).toPandas()
+    assert not scored.isna().any(axis=None) and np.allclose(scored[PROBABILITIES].sum(axis=1), 1)
+    held = scored[scored.uid % 5 == 0].merge(pd.read_parquet(f"{folder}/panel_users.parquet"))
+    gendered = held[held.gender.isin(GENDERS)]
+    assert len(gendered) > 1000 and auc(gendered.gender == "f", gendered.p_f) > 0.65
+    assert mean_age_auc(held[held.bracket.isin(BRACKETS)].rename(columns={"bracket": "actual"})) > 0.6
+
+
+def test_scoring_needs_only_saved_models_and_replaces_only_its_own_month(spark, tmp_path):
+    def seen(month, *uses):
+        time = datetime(2023 if month == 12 else 2024, month, 1, tzinfo=UTC)
+        return [record(uid, bundle, None, seen_at=time) for uid, bundle in uses]
+
+    def files(table):
+        return {path: path.read_bytes() for path in (tmp_path / table).rglob("*.parquet")}
+
+    history = seen(12, (1, "a"), (1, "a"), (1, "b"), (2, "b"), (5, "c"), (None, "a"), (7, None))
+    january = seen(1, (9, "a"), (9, "a"), (9, "b"), (9, "new"), (9, "new"), (8, "new"))
+    panel = [(1, "f", "18"), (2, "f", "25"), (5, "m", "65"), (9, "m", "65")]
+    data = write_tables(tmp_path / "old", supply_records=history + january, panel_users=panel)
+    idf = saved_models.train_usage_models(spark, data, str(tmp_path))
+    assert_rows(idf, [("a", log(4 / 2)), ("b", log(4 / 3)), ("c", log(4 / 2))])
+    saved = files("usage_models")
+
+    later = write_tables(tmp_path / "new", supply_records=january + seen(2, (9, "c")))
+    scored = saved_models.score_months(spark, later, str(tmp_path))
+    sums = scored.select("uid", "tfidf_sum", "unseen_bundles")
+    assert_rows(sums, [(8, 0.0, 1), (9, 2 * log(2) + log(4 / 3), 1)])
+    assert_rows(scored.where("uid = 8").select("p_f", "p18", "p65"), [(3 / 4, 2 / 8, 1 / 8)])
+
+    first_month = files("monthly_scores")
+    saved_models.score_months(spark, later, str(tmp_path), periods=[date(2024, 2, 1)])
+    assert files("monthly_scores").items() > first_month.items() and files("usage_models") == saved
+    stored = spark.read.parquet(str(tmp_path / "monthly_scores"))
+    assert stored.columns == ["uid", "attribute", "label", "score", "period"] and stored.count() == 24

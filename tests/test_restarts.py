@@ -7,7 +7,16 @@ from unittest.mock import Mock, patch
 import pytest
 
 from panelwise.operators import profiles
-from panelwise.plans import bundles, monthly, monthly_sql, supply, vote, vote_sql
+from panelwise.plans import (
+    bundles,
+    monthly,
+    monthly_sql,
+    supply,
+    vote,
+    vote_history,
+    vote_history_sql,
+    vote_sql,
+)
 from panelwise.sources.scratch import shared_folder
 from panelwise.sources.sinks import DatedTable
 from panelwise.sources.tables import Locations
@@ -55,7 +64,7 @@ def test_a_failed_write_shows_no_partial_date(spark, tmp_path):
     period = f"IF(id % 2 = 0, DATE '{JANUARY}', DATE '{FEBRUARY}') AS period"
     with pytest.raises(Exception, match="stopped for the test"):
         table.replace(failing_halfway(spark).selectExpr("id", period), [JANUARY, FEBRUARY])
-    assert table.dates() == {JANUARY}
+    assert table.dates() == {str(JANUARY)}
     assert_rows(table.read("id BIGINT, period DATE"), [(0, JANUARY)])
 
 
@@ -73,6 +82,20 @@ def test_upserts_survive_compaction(spark, tmp_path):
     assert_rows(table.starting_rows(), [(0, "start"), (1, "start")])
 
 
+def test_a_deleted_key_stays_gone_through_compaction_until_it_is_inserted_again(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), "key INT, value STRING", ["key"], compact_every=2)
+    table.start_with(frame(spark, [(0, "start"), (1, "start")], "key INT, value STRING"))
+    steps = [
+        ([(1, None, True), (2, "a", False)], [(0, "start"), (2, "a")]),
+        ([(2, None, True)], [(0, "start")]),
+        ([(1, "back", False)], [(0, "start"), (1, "back")]),
+    ]
+    for version, (changes, expected) in enumerate(steps, start=1):
+        table.upsert(frame(spark, changes, "key INT, value STRING, deleted BOOLEAN"), version)
+        assert_rows(table.read(), expected)
+    assert_rows(spark.read.parquet(str(tmp_path / "snapshots/version=2")), [(0, "start")])
+
+
 def test_a_cluster_must_name_a_shared_folder():
     cluster = Mock()
     cluster.sparkContext.master = "yarn"
@@ -180,8 +203,40 @@ def test_reloading_a_date_replaces_only_that_date(spark, tmp_path):
 
     load([20, 12, None])
     load([40], load_dates=[second.date()])
-    accepted = spark.read.parquet(str(tmp_path / "accepted_records")).select("load_date", "bracket")
-    assert_rows(accepted, [(first.date(), "18"), (second.date(), "35")])
-    rejected = spark.read.parquet(str(tmp_path / "quarantined_records"))
+    accepted, rejected = (
+        spark.read.parquet(str(tmp_path / f"screened_records/status={status}"))
+        for status in ("accepted", "quarantined")
+    )
+    assert_rows(accepted.select("load_date", "bracket"), [(first.date(), "18"), (second.date(), "35")])
     reasons = [(first.date(), "under_18"), (first.date(), "no_age")]
-    assert_rows(rejected.select("load_date", "reason"), reasons)
+    assert_rows(rejected.select("load_date", "outcome"), reasons)
+
+
+@pytest.mark.parametrize("job", [vote.monthly_vote_backfill, vote_history.monthly_rating_cycle])
+def test_a_clock_that_sends_milliseconds_for_seconds_stops_no_month(spark, tmp_path, job):
+    seconds = int(datetime(2024, 1, 15, tzinfo=UTC).timestamp())
+    records = [
+        record(1, "a", 20),
+        record(2, "a", 20, seen_at=seconds * 10**9),
+        record(None, "a", None, seen_at=seconds * 2 * 10**9),
+    ]
+    tables = {"supply_records": records, "bundle_ratings": [("a", "18", 1.0)], "panel_users": []}
+    data = write_tables(tmp_path / "in", **tables)
+    for _ in range(2):
+        periods = job(spark, data, str(tmp_path)).selectExpr("string(period)").distinct()
+        assert_rows(periods, [("2024-01-31",), ("+56008-01-31",)])
+
+
+@pytest.mark.parametrize("step", [(VersionedTable, "write", 2), (DatedTable, "replace", 4)])
+def test_the_rating_cycle_resumes_at_its_unfinished_month(spark, odd, tmp_path, step):
+    with stopped_at(*step):
+        vote_history.monthly_rating_cycle(spark, odd, str(tmp_path))
+    stored = files_by_folder(tmp_path / "monthly_ratings")
+    assert len(files_by_folder(tmp_path / "monthly_rating_cycle")) == 1
+
+    figures = vote_history.monthly_rating_cycle(spark, odd, str(tmp_path))
+    assert_matches_sql(figures, odd, vote_history_sql.MONTHLY_RATING_CYCLE)
+    assert files_by_folder(tmp_path / "monthly_ratings").items() > stored.items()
+    labels = spark.read.parquet(str(tmp_path / "refreshed_age_labels")).groupBy("period").count()
+    refreshed = figures.where("rating_list = 'refreshed' AND coverage > 0")
+    assert_rows(labels, refreshed.select("period", "coverage").collect())

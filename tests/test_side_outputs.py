@@ -27,11 +27,14 @@ def test_every_failing_stats_row_is_quarantined(spark, odd, tmp_path):
     assert_rows(quarantine.groupBy("run_id", "report", "verdict").count(), failing)
 
 
-def test_a_scorecard_covers_the_chosen_country_and_is_split_by_period(spark, odd, tmp_path):
-    assert profiles.profile_scorecard(spark, odd, str(tmp_path), country="nowhere").isEmpty()
+def test_the_scorecards_of_two_countries_lie_side_by_side_by_period(spark, odd, tmp_path):
+    home = profiles.profile_scorecard(spark, odd, str(tmp_path)).count()
+    assert profiles.profile_scorecard(spark, odd, str(tmp_path), country="../nowhere").isEmpty()
     scorecard = profiles.profile_scorecard(spark, odd, str(tmp_path), country="ca")
+    stored = spark.read.parquet(str(tmp_path / "profile_scorecard"))
+    assert dict(stored.groupBy("country").count().collect()) == {"us": home, "ca": scorecard.count()}
     periods = {f"period={row.period}" for row in scorecard.collect()}
-    assert {path.name for path in (tmp_path / "profile_scorecard").glob("*=*")} == periods
+    assert {path.name for path in tmp_path.glob("profile_scorecard/country=ca/*=*")} == periods
     assert len(periods) == 4
 
 

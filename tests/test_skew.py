@@ -13,7 +13,7 @@ from panelwise.operators.skew import (
     Groups,
     hot_keys,
     join_lookup,
-    salted_join,
+    key_filter,
     split_join,
 )
 from tests.support import CRAMPED, assert_rows, frame, physical_plan, session_with
@@ -53,16 +53,23 @@ def test_only_a_lookup_within_the_limit_is_broadcast(cluster):
 
 
 @pytest.mark.parametrize("how", ["inner", "left"])
-@pytest.mark.parametrize("join", [split_join, salted_join])
-def test_large_joins_keep_every_row_and_spread_the_hot_key(cluster, join, how):
+def test_large_joins_keep_every_row_and_spread_the_hot_key(cluster, how):
     rows, lookup = skewed(cluster), cluster.range(400).selectExpr("id AS key", "-id AS value")
-    joined = join(rows, lookup, ["key"], how)
+    joined = split_join(rows, lookup, ["key"], how)
     plain = rows.join(lookup, "key", how)
     assert_same_rows(joined, plain)
     assert largest_partition(plain) >= ROWS / 3
     assert largest_partition(joined) < 2 * ROWS / PARTITIONS
 
 
+@pytest.mark.parametrize("limit", [-1, 1000])
+def test_a_key_filter_shuffles_the_table_only_if_the_keys_are_many(cluster, limit):
+    cluster.conf.set(BROADCAST_BYTES_SETTING, str(limit))
+    kept = key_filter(cluster.range(2))(cluster.range(ROWS).selectExpr("id + 1 AS id"))
+    assert ("hashpartitioning" in physical_plan(kept)) == (limit < 0)
+    assert_rows(kept, [(1,)])
+
+
 def test_even_keys_are_not_hot(cluster):
     assert hot_keys(cluster.range(ROWS).selectExpr("id % 500 AS key"), ["key"]) is None
 

@@ -6,6 +6,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
+from panelwise.operators.profiles import PROFILE_KEY
 from panelwise.sources import schemas
 from panelwise.sources.tables import Locations
 from panelwise.sources.versioned import KeyedTable
@@ -98,6 +99,26 @@ def test_a_higher_score_under_a_stricter_threshold_withdraws_a_prediction(sessio
     predicted = [(1, "m", "pred", "updated"), (3, "m", "pred", "inserted")]
     assert_rows(run("m", 0.81), [supplied, *predicted])
     assert_rows(run("f", 0.815), [supplied, (1, "f", "pred", "kept")])
+    assert_rows(run("f", 0.816), [supplied, (1, "f", "pred", "kept")])
+
+    table = KeyedTable(session, f"{tmp_path}/out/live_profile", updates.LIVE_PROFILE, PROFILE_KEY)
+    assert_rows(table.read().drop("attribute"), [supplied, (1, "f", "pred", "kept")])
+    changes = session.read.parquet(f"{table.path}/changes").select("version", "uid", "deleted")
+    assert_rows(changes, [(1, 1, False), (1, 3, False), (2, 1, False), (2, 3, True)])
+
+
+def test_a_batch_reads_only_its_own_days_of_the_ledger_and_keeps_no_state(session, tmp_path):
+    def run(*days):
+        rows = [record(1, "a", 20, seen_at=datetime(2024, 1, day, tzinfo=UTC)) for day in days]
+        data = arrive(tmp_path, "supply_records", rows)
+        return supply.stream_daily_coverage(session, data, str(tmp_path / "out"))
+
+    run(1, 2)
+    # The first day's ledger is damaged on purpose, so that any read of it would fail.
+    [first_day] = tmp_path.glob("out/daily_coverage/records/day=19723/*/*.parquet")
+    first_day.write_text("not Parquet")
+    assert_rows(run(2, 3), [(date(2024, 1, day), "18", 1, 1, 0) for day in (1, 2, 3)])
+    assert not (tmp_path / "out/daily_coverage/checkpoint/state").exists()
 
 
 def test_a_stream_without_files_is_empty_and_leaves_the_session_as_it_was(session, tmp_path):
