@@ -25,7 +25,7 @@ def day_number(day: date) -> int:
 
 
 def within_utc_days(timestamp: str, first: int, last: int) -> Column:
-    """Whether a timestamp lies on the day numbers ``first`` to ``last``, in a form scans can use."""
+    """Whether a timestamp lies on day numbers ``first`` to ``last``, in a form scans can use."""
     micros = _SECONDS_PER_DAY * 10**6
     start, end = max(first * micros, -(2**63)), min((last + 1) * micros, 2**63) - 1
-    return F.col(timestamp).between(F.timestamp_micros(F.lit(start)), F.timestamp_micros(F.lit(end)))
+    return F.col(timestamp).between(*(F.timestamp_micros(F.lit(time)) for time in (start, end)))

@@ -15,6 +15,7 @@ from panelwise.sources.scratch import checkpoint
 from panelwise.sources.sinks import write_result
 
 _IDF = "bundle STRING, idf DOUBLE"
+_TFIDF = "tf * idf AS tfidf"
 
 
 @dataclass(frozen=True)
@@ -32,8 +33,9 @@ class UsageModels:
         idf = F.expr(f"ln({users.count() + 1} / (count(*) + 1)) AS idf")
         weights = checkpoint(usage.groupBy("bundle").agg(idf))
 
-        weighted = join_lookup(usage, weights, ["bundle"]).selectExpr("*", "tf * idf AS tfidf")
-        features = damped(weighted, "tfidf").selectExpr("uid", "bundle", "value", "false AS is_first")
+        weighted = join_lookup(usage, weights, ["bundle"]).selectExpr("*", _TFIDF)
+        features = damped(weighted, "tfidf").select("uid", "bundle", "value")
+        features = features.withColumn("is_first", F.lit(False))
         # A row without a bundle stands for each user, so that a classifier can count its users.
         heads = users.selectExpr("uid", "NULL", "0D", "true")
         examples = checkpoint(features.union(heads).join(actuals, "uid"))
@@ -64,7 +66,7 @@ class UsageModels:
         for classifier in self.classifiers.values():
             known = known.join(classifier.weights, "bundle", "left")
         usage = records.groupBy("period", "uid", "bundle").agg(F.expr("count(*) AS tf"))
-        weighted = join_lookup(usage, known, ["bundle"], "left").selectExpr("*", "tf * idf AS tfidf")
+        weighted = join_lookup(usage, known, ["bundle"], "left").selectExpr("*", _TFIDF)
         scored = damped(weighted, "tfidf").groupBy("period", "uid").agg(
             F.expr("nvl(sum(tfidf), 0) AS tfidf_sum"),
             F.expr("count_if(idf IS NULL) AS unseen_bundles"),

@@ -19,7 +19,7 @@ from panelwise.operators.measure import (
     with_accuracy,
     with_actual,
 )
-from panelwise.operators.profiles import PROFILE_KEY, periods_of, side_by_side
+from panelwise.operators.profiles import periods_of, side_by_side
 from panelwise.operators.totals import (
     compare_runs,
     for_each,

@@ -185,8 +185,8 @@ def scorecard_changes(scorecards: Mapping[str, DataFrame]) -> DataFrame:
     row = ["attribute", "label", "source"]
     rows = checkpoint(
         union_all(
-            card.selectExpr(f"'{attribute}' AS attribute", *_CELL, "struct(coverage, accuracy) AS now")
-            for attribute, card in scorecards.items()
+            card.selectExpr(f"'{name}' AS attribute", *_CELL, "struct(coverage, accuracy) AS now")
+            for name, card in scorecards.items()
         )
     )
     runs = with_predecessors(rows, "run_id")
@@ -195,7 +195,7 @@ def scorecard_changes(scorecards: Mapping[str, DataFrame]) -> DataFrame:
     both = rows.join(runs, "run_id").join(earlier.join(runs, "previous_run_id"), keys, "full")
     return both.selectExpr(
         *keys,
-        "CASE WHEN before IS NULL THEN 'new' WHEN now IS NULL THEN 'gone' ELSE 'both' END AS status",
+        "IF(before IS NULL, 'new', IF(now IS NULL, 'gone', 'both')) AS status",
         "now.coverage",
         "now.accuracy",
         "now.coverage - before.coverage AS coverage_change",

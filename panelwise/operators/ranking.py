@@ -56,7 +56,7 @@ def with_total_below(counts: DataFrame, value: str, weight: str) -> DataFrame:
 
 
 def with_predecessors(df: DataFrame, key: str) -> DataFrame:
-    """Each distinct ``key`` with the next smaller one as ``previous_<key>``, found slice by slice."""
+    """Each distinct ``key`` with the next smaller one as ``previous_<key>``, slice by slice."""
     keys = df.select(key).distinct()
     sliced = checkpoint(keys.repartitionByRange(key).withColumn("_slice", F.spark_partition_id()))
     # At most one row per shuffle partition.

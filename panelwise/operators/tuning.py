@@ -50,7 +50,8 @@ def threshold_pairs(
         *(F.expr(f"sum(IF(source = '{name}', users, 0)) AS coverage_{name}") for name in SOURCES),
         F.expr("sum(users) AS coverage"),
         F.expr(
-            "sum(users * try_divide(correct, matched)) / sum(IF(matched > 0, users, NULL)) AS accuracy"
+            "sum(users * try_divide(correct, matched)) / sum(IF(matched > 0, users, NULL)) "
+            "AS accuracy"
         ),
     )
     share = F.expr(f"try_divide(coverage, max(coverage) OVER (PARTITION BY {', '.join(_PAIR)}))")

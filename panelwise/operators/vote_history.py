@@ -30,8 +30,9 @@ def stale_and_refreshed_votes(
 
 
 def refresh_figures(votes: DataFrame, ratings: DataFrame, ages: DataFrame) -> DataFrame:
-    """Per ``rating_list``: its ``rated_pairs``, and its labels' coverage and accuracy on ``ages``."""
-    labels = votes.join(ages, "uid", "left").unpivot("actual", [*RATING_LISTS], "rating_list", "label")
+    """Per ``rating_list``: its ``rated_pairs``, its coverage, and its accuracy on ``ages``."""
+    judged = votes.join(ages, "uid", "left")
+    labels = judged.unpivot("actual", list(RATING_LISTS), "rating_list", "label")
     counts = labels.where("label IS NOT NULL").selectExpr(
         "rating_list", *(f"{term} AS {name}" for name, term in PANEL_COUNTS.items())
     )
@@ -44,7 +45,7 @@ def refresh_figures(votes: DataFrame, ratings: DataFrame, ages: DataFrame) -> Da
 def lost_labels(
     records: DataFrame, ratings: DataFrame, threshold: float = VOTE_THRESHOLD
 ) -> DataFrame:
-    """The users who have no voted label in a ``period`` of ``records`` but had one the month before.
+    """The users without a voted label in a ``period`` of ``records`` who had one the month before.
 
     One aggregation gives each user and month its vote and the counts that explain a failed one.
     """

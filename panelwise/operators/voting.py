@@ -80,7 +80,7 @@ def sum_votes(
     weights: Sequence[str] = ("rating",),
     votes: str = "1",
 ) -> DataFrame:
-    """One tally per ``by``: its :func:`weight_sums`, and its rows' ``votes`` as ``votes<bracket>``."""
+    """One tally per ``by``: its :func:`weight_sums`, and its rows' ``votes`` in each bracket."""
     counts = [f"sum(IF(label = '{name}', {votes}, 0)) AS votes{name}" for name in BRACKETS]
     return rated.groupBy(*by).agg(*weight_sums(weights), *map(F.expr, counts))
 

@@ -41,8 +41,8 @@ def gender_sweep_report(
     """Number and accuracy of gender predictions at each score threshold, per run.
 
     Accuracies come from the panel, and from points typed into ``run_counts``. A gender's numbers
-    come from ``run_counts`` too, unless the location of its one-count-per-line files is given. Those
-    list the counts of ``thresholds`` in order, and make ``run_counts`` optional.
+    come from ``run_counts`` too, unless its one-count-per-line files are given. Those list the
+    counts of ``thresholds`` in order, and make ``run_counts`` optional.
     """
     if (female_counts or male_counts) and not has_table(spark, inputs, "run_counts"):
         counts = empty_table(spark, schemas.TABLES["run_counts"])

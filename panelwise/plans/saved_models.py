@@ -53,7 +53,8 @@ def score_months(
     scores replace those periods of ``monthly_scores``, in the layout of ``model_scores``.
     """
     periods = sorted(map(month_end, periods))
-    span = within_utc_days("seen_at", day_number(periods[0].replace(day=1)), day_number(periods[-1]))
+    first, last = day_number(periods[0].replace(day=1)), day_number(periods[-1])
+    span = within_utc_days("seen_at", first, last)
     records = _records(spark, inputs).where(span & is_one_of("period", periods))
     return _score(records, output_folder(spark, output), models, periods)
 
@@ -61,7 +62,7 @@ def score_months(
 def saved_model_scoring(
     spark: SparkSession, inputs: Inputs, output: str | None = None, *, cutoff: date = DEFAULT_CUTOFF
 ) -> DataFrame:
-    """Train and save the models up to ``cutoff``, then score all later months with the saved copy."""
+    """Train and save models up to ``cutoff``, then score all later months with the saved copy."""
     output = output_folder(spark, output)
     train_usage_models(spark, inputs, output, cutoff=cutoff)
     return _score(_records(spark, inputs).where(~_seen_before(cutoff)), output)
@@ -80,7 +81,8 @@ def _score(
     records: DataFrame, output: str, models: str | None = None, periods: Sequence[date] = ()
 ) -> DataFrame:
     spark = records.sparkSession
-    scored = checkpoint(UsageModels.load(spark, models or f"{output}/usage_models").predict(records))
+    saved = UsageModels.load(spark, models or f"{output}/usage_models")
+    scored = checkpoint(saved.predict(records))
     scores = (as_model_scores(scored, name, labels, ["period"]) for name, labels in LABELS.items())
     DatedTable(spark, f"{output}/monthly_scores", "period").replace(union_all(scores), periods)
     return scored.selectExpr(

@@ -78,7 +78,8 @@ def monthly_vote_backfill(
     if emptied := again - {month.name for month in months}:
         table.replace(empty_table(spark, MONTHLY_LABELS), emptied)
     for some in _passes(months, table.dates() - again, months_per_pass):
-        labels = voting.infer_age(seen_in(observations, some), ratings, threshold, ["period", "uid"])
+        claims = seen_in(observations, some)
+        labels = voting.infer_age(claims, ratings, threshold, by=["period", "uid"])
         table.replace(labels.drop("votes"), [month.name for month in some])
     return table.read(MONTHLY_LABELS).select("period", "uid", "label", "score")
 

@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def files_of(scan: DataFrame) -> DataFrame:
-    """The ``file_path`` of each file of a scan, empty ones too, straight from the scan's own index."""
-    spark, java = scan.sparkSession, scan.sparkSession._jvm
-    paths = java.java.util.Arrays.asList(scan._jdf.inputFiles())
-    listing = spark._jsparkSession.createDataset(paths, java.org.apache.spark.sql.Encoders.STRING())
+    """The ``file_path`` of each file of a scan, empty ones too, from the scan's own index."""
+    spark, jvm = scan.sparkSession, scan.sparkSession._jvm
+    paths = jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(scan._jdf.inputFiles())
+    listing = spark._jsparkSession.createDataset(paths, jvm.org.apache.spark.sql.Encoders.STRING())
     return DataFrame(listing.toDF(), spark).selectExpr("replace(value, ':///', ':/') AS file_path")
 
 
@@ -28,6 +28,9 @@ class FileSystem:
     def is_file(self, path: str) -> bool:
         return self.exists(path) and self._files.getFileStatus(self._path(path)).isFile()
 
+    def size(self, file: str) -> int:
+        return self._files.getFileStatus(self._path(file)).getLen()
+
     def names_in(self, folder: str) -> set[str]:
         """Names of the files and folders directly inside ``folder``; none if it does not exist."""
         if not self.exists(folder):

@@ -43,7 +43,9 @@ class DatedTable:
     the table is first divided by that column of plain words, and each part can be read alone.
     """
 
-    def __init__(self, spark: SparkSession, path: str, date_column: str, section: str | None = None):
+    def __init__(
+        self, spark: SparkSession, path: str, date_column: str, section: str | None = None
+    ):
         self._spark = spark
         self._path = path
         self._columns = [section, date_column] if section else [date_column]
@@ -54,7 +56,7 @@ class DatedTable:
         return {values[-1] for values in self._partitions()}
 
     def replace(self, rows: DataFrame, dates: Iterable[date | str] = ()) -> set[str]:
-        """Make ``rows`` the whole content of their own dates and of ``dates``, and return all those.
+        """Make ``rows`` the whole content of their own dates and of ``dates``; return all those.
 
         Spark stages the files and moves a date's folder into place only after the whole write has
         succeeded, so a stop leaves no partial date. A date that gets no rows is left empty.

@@ -41,7 +41,8 @@ class Dialect:
         """Each non-empty ``line`` of whole files, with its file and any columns of its folder."""
         if self.multi_line:
             record = rf"(?:{_QUOTED}|\r(?!\n)|[^\r\n])++"
-            lines = pieces.withColumn("line", F.explode(F.regexp_extract_all("value", F.lit(record), 0)))
+            records = F.regexp_extract_all("value", F.lit(record), 0)
+            lines = pieces.withColumn("line", F.explode(records))
         else:
             lines = _restore_file_ends(pieces)
         return lines.where("line != ''").drop("value", "file_size", "file_block_start")
@@ -56,7 +57,8 @@ class Dialect:
             return F.when(field.rlike(rf"^{_QUOTED}\z"), inside).when(field != "", field)
 
         one_field = F.lit(f"({_QUOTED}|[^{separator}]*+){separator}")
-        return F.transform(F.regexp_extract_all(F.concat("line", F.lit(separator)), one_field), unquoted)
+        ended = F.concat("line", F.lit(separator))
+        return F.transform(F.regexp_extract_all(ended, one_field), unquoted)
 
 
 def _restore_file_ends(pieces: DataFrame) -> DataFrame:

@@ -93,7 +93,8 @@ def stream_daily_coverage(
     rows = (
         _observations(spark, inputs, files_per_batch)
         .where("seen_at IS NOT NULL")
-        .withColumns({"day": F.unix_date(utc_date("seen_at")), "seen_micros": F.unix_micros("seen_at")})
+        .withColumn("day", F.unix_date(utc_date("seen_at")))
+        .withColumn("seen_micros", F.unix_micros("seen_at"))
         .selectExpr(*record, f"unix_micros(received_at) - {limit} <= seen_micros AS on_time")
     )
 
@@ -146,7 +147,8 @@ def stream_bundle_accuracy(
         earlier = ledger.earlier(claims, ["uid"], batch_id)
         news = checkpoint(claims.join(earlier, batch.columns, "left_anti"))
         ledger.append(news, batch_id)
-        counts = count_against_panel(news.withColumn("period", F.date_from_unix_date("day")), table.keys)
+        by_month = news.withColumn("period", F.date_from_unix_date("day"))
+        counts = count_against_panel(by_month, table.keys)
         totals = add_to_stored(counts.drop("coverage"), table)
         return totals.withColumn("accuracy", ratio("correct", "matched"))
 

@@ -47,7 +47,7 @@ def stream_profile_updates(
     """Merge arriving classifier scores into a copy of the last published profile.
 
     A supplied label is never overridden. Thresholds differ by label, so a higher score for another
-    label can withdraw a prediction; the user then gets their published label back, or loses the row.
+    label can withdraw a prediction; the user then gets any published label back, or loses the row.
     The stored profile is cut down to a batch's users before it is joined.
     """
     path = f"{output_folder(spark, output)}/live_profile"

@@ -217,7 +217,8 @@ def test_bundles_with_the_same_hash_learn_opposite_labels(spark, monkeypatch):
     learned = {row.feature for row in model.table.collect()}
     assert learned == {"country=us", "os=os", "stored=25", f"app={hers}", f"app={his}"}
     scored = model.predict(examples).toPandas()
-    assert (scored.pf[scored.uid % 2 == 0] > 0.7).all() and (scored.pf[scored.uid % 2 == 1] < 0.3).all()
+    women = scored.uid % 2 == 0
+    assert (scored.pf[women] > 0.7).all() and (scored.pf[~women] < 0.3).all()
 
 
 def test_pooled_interactions_and_gradients_equal_the_pairwise_definition():
@@ -252,7 +253,8 @@ def test_saved_models_rank_the_held_out_users_of_a_later_month(spark):
     held = scored[scored.uid % 5 == 0].merge(pd.read_parquet(f"{folder}/panel_users.parquet"))
     gendered = held[held.gender.isin(GENDERS)]
     assert len(gendered) > 1000 and auc(gendered.gender == "f", gendered.p_f) > 0.65
-    assert mean_age_auc(held[held.bracket.isin(BRACKETS)].rename(columns={"bracket": "actual"})) > 0.6
+    adults = held[held.bracket.isin(BRACKETS)]
+    assert mean_age_auc(adults.rename(columns={"bracket": "actual"})) > 0.6
 
 
 def test_scoring_needs_only_saved_models_and_replaces_only_its_own_month(spark, tmp_path):
@@ -281,4 +283,5 @@ def test_scoring_needs_only_saved_models_and_replaces_only_its_own_month(spark,
     saved_models.score_months(spark, later, str(tmp_path), periods=[date(2024, 2, 1)])
     assert files("monthly_scores").items() > first_month.items() and files("usage_models") == saved
     stored = spark.read.parquet(str(tmp_path / "monthly_scores"))
-    assert stored.columns == ["uid", "attribute", "label", "score", "period"] and stored.count() == 24
+    assert stored.columns == ["uid", "attribute", "label", "score", "period"]
+    assert stored.count() == 24

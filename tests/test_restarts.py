@@ -207,7 +207,8 @@ def test_reloading_a_date_replaces_only_that_date(spark, tmp_path):
         spark.read.parquet(str(tmp_path / f"screened_records/status={status}"))
         for status in ("accepted", "quarantined")
     )
-    assert_rows(accepted.select("load_date", "bracket"), [(first.date(), "18"), (second.date(), "35")])
+    brackets = [(first.date(), "18"), (second.date(), "35")]
+    assert_rows(accepted.select("load_date", "bracket"), brackets)
     reasons = [(first.date(), "under_18"), (first.date(), "no_age")]
     assert_rows(rejected.select("load_date", "outcome"), reasons)
 

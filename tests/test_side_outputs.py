@@ -32,7 +32,8 @@ def test_the_scorecards_of_two_countries_lie_side_by_side_by_period(spark, odd,
     assert profiles.profile_scorecard(spark, odd, str(tmp_path), country="../nowhere").isEmpty()
     scorecard = profiles.profile_scorecard(spark, odd, str(tmp_path), country="ca")
     stored = spark.read.parquet(str(tmp_path / "profile_scorecard"))
-    assert dict(stored.groupBy("country").count().collect()) == {"us": home, "ca": scorecard.count()}
+    sizes = dict(stored.groupBy("country").count().collect())
+    assert sizes == {"us": home, "ca": scorecard.count()}
     periods = {f"period={row.period}" for row in scorecard.collect()}
     assert {path.name for path in tmp_path.glob("profile_scorecard/country=ca/*=*")} == periods
     assert len(periods) == 4

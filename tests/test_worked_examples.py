@@ -5,7 +5,6 @@ from math import log, nan
 
 import pytest
 
-from panelwise.domain import BRACKETS
 from panelwise.jobs import JOBS
 from tests.support import assert_rows, record, stats_row, write_tables
 
@@ -39,7 +38,8 @@ def claims(*rows, month=1):
 
 def test_trust_after_exactly_ten_iterations(run):
     records = claims((1, "a", 20), (1, "a", 21), (1, "b", 20), (1, "c", 30), (2, "a", 20))
-    trust = run("iterative_bundle_trust", supply_records=records + claims((3, "d", 20), (3, "d", 30)))
+    records += claims((3, "d", 20), (3, "d", 30))
+    trust = run("iterative_bundle_trust", supply_records=records)
     # Nobody supports c. The trust t of a and b is 1/2, then nine times (1 + t / (t + 1/3)) / 3.
     agreed = 17711 / 32838
     checked = [("a", "18", 2, 1, agreed), ("b", "18", 1, 1, agreed), ("c", "25", 1, 1, 1 / 3)]
@@ -115,7 +115,8 @@ def test_a_bracket_at_the_split_counts_as_older(run):
 def test_confusion_cells_give_precision_and_recall(run):
     history = [*HISTORY[:3], (5, OCTOBER, "age", "25", "other", None)]
     history += [(uid, OCTOBER, "gender", "m", "cs", "us") for uid in (1, 3, 4)]
-    cells = run("profile_confusion_matrix", profile_history=history, panel_users=[*PANEL, (5, "f", "25")])
+    panel = [*PANEL, (5, "f", "25")]
+    cells = run("profile_confusion_matrix", profile_history=history, panel_users=panel)
     assert_rows(
         cells.drop("period"),
         [
@@ -140,7 +141,8 @@ def test_the_settings_grid_is_strict_and_counts_repeats_as_told(run):
         [
             *((percent, "every_record", 1, 1, 0.0) for percent in (0, 10, 20)),
             *((percent, "once", 0, 0, None) for percent in (0, 10, 20)),
-            *((percent, how, 3, 2, 0.5) for percent in (30, 40) for how in ("every_record", "once")),
+            *((percent, "every_record", 3, 2, 0.5) for percent in (30, 40)),
+            *((percent, "once", 3, 2, 0.5) for percent in (30, 40)),
         ],
     )
 
@@ -265,7 +267,8 @@ def test_a_months_refreshed_list_is_the_next_months_stale_one(run):
 
 
 def test_each_cause_of_a_lost_label(spark, run, tmp_path):
-    february = [(2, None, 20), (3, "new", 20), (4, "new", 20), (4, "a", 40), (5, "a", 40), (6, "a", 30)]
+    february = [(2, None, 20), (3, "new", 20), (4, "new", 20), (4, "a", 40), (5, "a", 40)]
+    february.append((6, "a", 30))
     lost = run(
         "coverage_loss_causes",
         {"output": str(tmp_path)},
@@ -309,7 +312,7 @@ def test_runs_are_compared_with_the_nearest_earlier_one_that_has_a_scorecard(run
 def test_a_stricter_vote_hands_users_to_the_classifier(run):
     pairs = run(
         "profile_threshold_tuning",
-        {"vote_percents": [66, 70], "model_percents": [65, 80], "prior": dict.fromkeys(BRACKETS, 0.5)},
+        {"vote_percents": [66, 70], "model_percents": [65, 80], "prior": {"18": 0.5, "25": 0.5}},
         user_store=[(uid, "ca" if uid == 4 else "us", None, None, None) for uid in range(1, 5)],
         bundle_ratings=[("a", "18", 0.7)],
         supply_records=claims((2, "a", 20), (3, "a", 20), (4, "a", 20)),
