@@ -12,7 +12,7 @@ from panelwise.sources.scratch import checkpoint
 
 
 def connected_components(links: DataFrame) -> DataFrame:
-    """For the ``links`` between numbers ``a`` and ``b``: each ``node`` and its component's ``root``.
+    """For ``links`` between numbers ``a`` and ``b``: each ``node`` and its component's ``root``.
 
     Each pass merges every node into the neighbour that comes first in a fresh pseudo-random order,
     which shrinks any graph by a constant factor (Bögeholz, Brand and Todor, 2020). Passes go on

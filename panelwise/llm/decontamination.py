@@ -4,7 +4,7 @@ Every window of a document that is as long as some item gets a 64-bit SimHash of
 multi-index over four 16-bit blocks finds all item fingerprints within a Hamming radius (Norouzi,
 Punjani and Fleet, 2012), and the exact weighted similarity of word shingles confirms each find.
 
-Documents are never shuffled. The items travel to them, in blocks of bounded size.
+The items travel to the documents, one block of bounded size at a time.
 """
 
 from collections import Counter, defaultdict
@@ -18,9 +18,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from panelwise.llm.columns import map_texts
+from panelwise.llm.columns import map_texts, spare_name
 from panelwise.llm.words import Words, expand_ranges, pair_hashes, plain_words
-from panelwise.operators.skew import split_join
+from panelwise.operators.skew import join_lookup, split_join
+from panelwise.operators.totals import union_all
 from panelwise.sources.scratch import checkpoint
 
 LEAKS = pa.list_(
@@ -55,17 +56,24 @@ def find_leaks(
     short by less than a ninth, and a benchmark of any spread needs few of them. Verification takes
     the item's full length. The texts are searched once per ``block_words`` words of items.
 
-    Every row is kept and judged alone, however long. Null and empty texts, and texts shorter than
-    a window, have no leaks. Items with a null id or without a whole shingle match nothing. An id
-    that is repeated gives one leak. Of equally good windows the first is reported.
+    Every row is kept and judged alone, however long. A text that is a little shorter than a window
+    is one window, and null and empty texts have no leaks. Items with a null id or without a whole
+    shingle match nothing. A repeated id gives one leak. Of equally good windows the first counts.
     """
-    if shingle_words < 2 or not 0 <= radius < 64:
-        raise ValueError("Shingles need two words or more, and the radius must be from 0 to 63")
-    searches = [
-        _Search(block, shingle_words, min_similarity, radius, size_bits)
+    if shingle_words < 2 or min_similarity <= 0 or not 0 <= radius < 16:
+        raise ValueError("Needs shingles of two words, a positive similarity and a radius below 16")
+    searches = (
+        map_texts(_Search(block, shingle_words, min_similarity, radius, size_bits).leaks, LEAKS)
         for block in _blocks(_weighted_items(items, shingle_words), block_words)
-    ]
-    return docs.withColumn("leaks", F.concat(*(map_texts(s.leaks, LEAKS) for s in searches)))
+    )
+    leaks, key, more = next(searches), spare_name(), spare_name()
+    # Every further block has a pass of its own, of which only the finds are kept.
+    passes = (docs.select(F.md5("text").alias(key), F.explode(s).alias(more)) for s in searches)
+    if finds := [checkpoint(found.distinct()) for found in passes]:
+        by_text = union_all(finds).groupBy(key).agg(F.sort_array(F.collect_list(more)).alias(more))
+        docs = join_lookup(docs.withColumn(key, F.md5("text")), by_text, [key], "left")
+        leaks = F.concat(leaks, F.coalesce(more, F.array()))
+    return docs.withColumn("leaks", leaks).drop(key, more)
 
 
 def drop_contaminated(docs: DataFrame, items: DataFrame, **options: float) -> DataFrame:
@@ -79,7 +87,7 @@ def window_simhashes(features: np.ndarray, sizes: Sequence[int]) -> Iterator[tup
 
     Yields the size, the position of a first window, and the fingerprints from there on.
     """
-    longest = max(sizes)
+    longest = max(sizes, default=1)
     counter = np.min_scalar_type(longest)
     for first in range(0, len(features), _SLAB):
         slab = features[first : first + _SLAB + longest - 1]
@@ -139,7 +147,7 @@ class _Search:
     def leaks(self, texts: pa.Array) -> pa.Array:
         words = plain_words(texts)
         best = [{} for _ in range(len(texts))]
-        for text, start, number in sorted(self._candidates(words)):
+        for text, start, number in sorted(set(self._candidates(words))):
             item, first = self.items[number], words.bounds[text]
             stop = min(start + len(item.weights) + self.shingle_words - 1, words.bounds[text + 1])
             start = max(start, first)
@@ -149,23 +157,27 @@ class _Search:
                 best[text][item.item_id] = start - first, similarity
         return pa.array([[(i, *found[i]) for i in sorted(found)] for found in best], LEAKS)
 
-    def _candidates(self, words: Words) -> set[tuple[int, int, int]]:
+    def _candidates(self, words: Words) -> Iterator[tuple[int, int, int]]:
         """Each text, word and item such that the item may begin at that word."""
-        found = set()
-        if not self.items:
-            return found
-        for size, first, probes in window_simhashes(_word_pairs(words), list(self._indexes)):
+        pairs = _word_pairs(words)
+        for size, first, probes in window_simhashes(pairs, list(self._indexes)):
             index, origins = self._indexes[size]
             for probe, stored in index.near(probes):
                 start, (item, offset) = first + probe, origins[stored]
                 if (text := words.owners[start]) == words.owners[start + size]:
-                    found.add((text, start - offset, item))
-        return found
+                    yield text, start - offset, item
+
+        lengths, starts = words.counts - 1, words.bounds
+        for size, (index, origins) in self._indexes.items():
+            short = np.flatnonzero((lengths < size) & (lengths >= self.min_similarity * size))
+            if probes := [_simhash(pairs[starts[text] :][: lengths[text]]) for text in short]:
+                for probe, stored in index.near(np.concatenate(probes)):
+                    yield short[probe], starts[short[probe]], origins[stored][0]
 
     @cached_property
     def _indexes(self) -> dict[int, tuple[HammingIndex, list]]:
         """By window size: the items' windows, and the item and offset of each."""
-        words = plain_words(pa.array([item.text for item in self.items]))
+        words = plain_words(pa.array([item.text for item in self.items], pa.string()))
         pairs = _word_pairs(words)
         fingerprints, origins = defaultdict(list), defaultdict(list)
         for item, (start, stop) in enumerate(pairwise(words.bounds)):
@@ -196,6 +208,11 @@ def _word_pairs(words: Words) -> np.ndarray:
     return pair_hashes(hashes[:-1], hashes[1:])
 
 
+def _simhash(features: np.ndarray) -> np.ndarray:
+    [(_, _, fingerprint)] = window_simhashes(features, [len(features)])
+    return fingerprint
+
+
 def _shingles(words: list[str], length: int) -> list[tuple[str, ...]]:
     return list(zip(*(words[shift:] for shift in range(length)), strict=False))
 

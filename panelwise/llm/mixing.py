@@ -116,7 +116,8 @@ def _wanted(margin: DataFrame, dimension: str, target: Target, budget: float) ->
     if isinstance(target, Mapping):
         if min(target.values(), default=-1) < 0 or not (whole := sum(target.values())):
             raise ValueError(f"The weights of {dimension} must not be negative, nor all zero")
-        named = [F.lit(x) for name, w in target.items() if name is not None for x in (name, float(w))]
+        weights = ((name, float(weight)) for name, weight in target.items() if name is not None)
+        named = [F.lit(part) for pair in weights for part in pair]
         value = F.col(dimension)["value"]
         listed = F.create_map(named).cast("map<string,double>")[value]
         weight = F.when(value.isNull(), target.get(None, 0.0)).otherwise(F.nvl(listed, F.lit(0)))

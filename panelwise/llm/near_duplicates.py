@@ -22,6 +22,8 @@ from panelwise.sources.scratch import checkpoint
 SHINGLE_WORDS = 3
 MAX_DISTANCE = 2
 _HASH_SEED = 42
+# The bits of a long text's hashes are counted this many hashes at a time.
+_SLAB = 2**15
 
 
 def simhash(text: Column | str, shingle_words: int = SHINGLE_WORDS) -> Column:
@@ -58,7 +60,7 @@ def drop_near_duplicates(
     """
     key, leads, rank = spare_name(), spare_name(), spare_name()
     grouped = _groups(docs, shingle_words, max_distance).where("group_size > 1")
-    tally = grouped.groupBy(F.col("row").alias(key)).agg(F.expr("count_if(row = leader)").alias(leads))
+    tally = grouped.groupBy("row").agg(F.expr("count_if(row = leader)")).toDF(key, leads)
     # Rows that lead no group go, and those that lead theirs more than once are repeats.
     surplus = checkpoint(tally.where(F.col(leads) != 1))
     marked = join_lookup(docs.withColumn(key, _row_key()), surplus, [key], "left")
@@ -102,6 +104,10 @@ def _fingerprints(texts: pa.Array, length: int) -> pa.Array:
             shifted = (islice(words, shift, None) for shift in range(min(length, len(words))))
             shingles = map(b" ".join, zip(*shifted, strict=False))
             hashes = np.fromiter(map(xxhash.xxh64_intdigest, shingles, repeat(_HASH_SEED)), "u8")
-            bits = np.unpackbits(hashes.view(np.uint8)).reshape(-1, 64)
-            majorities[row] = bits.sum(axis=0, dtype=np.uint32) > len(hashes) // 2
+            slabs = (hashes[start : start + _SLAB] for start in range(0, len(hashes), _SLAB))
+            majorities[row] = sum(map(_bit_counts, slabs)) > len(hashes) // 2
     return pa.array(np.packbits(majorities).view(np.int64))
+
+
+def _bit_counts(hashes: np.ndarray) -> np.ndarray:
+    return np.unpackbits(hashes.view(np.uint8)).reshape(-1, 64).sum(axis=0, dtype=np.uint32)

@@ -12,12 +12,13 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 from itertools import pairwise
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelwise.llm.columns import chunks, map_texts
@@ -30,6 +31,7 @@ from panelwise.llm.words import (
     pair_hashes,
     split_words,
 )
+from panelwise.sources.sinks import write_result
 
 # Character n-grams have from two up to this many characters, counting a space at each word end.
 LONGEST_NGRAM = 4
@@ -37,6 +39,7 @@ LONGEST_NGRAM = 4
 MAX_WEIGHTS = 2**24
 
 _CLASSES = 2
+_VECTORS = "vector bigint, weights array<float>"
 # A task trains on about this many bytes of text.
 _SHARD_BYTES = 6 * 2**20
 # A small shard is gone through several times per epoch, until it has given this many steps.
@@ -49,6 +52,17 @@ class QualityModel:
 
     weights: np.ndarray
 
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> Self:
+        """Read a model that :meth:`save` has written."""
+        table = spark.read.schema(_VECTORS).parquet(path).toArrow().sort_by("vector")
+        return cls(pc.list_flatten(table["weights"]).to_numpy().reshape(len(table), -1))
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the model as a Parquet table with one row per vector."""
+        table = pa.table({"vector": range(len(self.weights)), "weights": list(self.weights)})
+        write_result(spark.createDataFrame(table, _VECTORS), path)
+
     @property
     def embeddings(self) -> np.ndarray:
         return self.weights[:-_CLASSES]
@@ -67,7 +81,8 @@ class QualityModel:
 
         def summed(values: np.ndarray) -> np.ndarray:
             of_word = np.bincount(word, values[subword])
-            return words.sum_by_text(of_word[words.ids]) + np.bincount(text, values[pair], len(texts))
+            of_pairs = np.bincount(text, values[pair], len(texts))
+            return words.sum_by_text(of_word[words.ids]) + of_pairs
 
         sums = np.stack([summed(np.ascontiguousarray(axis)) for axis in self.embeddings.T], axis=1)
         features = summed(np.ones(len(self.embeddings), np.float32))

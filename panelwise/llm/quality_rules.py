@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelwise.llm import quantile_sketch
-from panelwise.llm.columns import map_texts, with_fields
+from panelwise.llm.columns import map_texts, spare_name, with_fields
 from panelwise.llm.words import NON_SPACE, Words, split_words, utf8_bytes
 from panelwise.operators.skew import join_lookup
 from panelwise.sources.scratch import checkpoint
@@ -110,13 +110,44 @@ def fit_fences(
     return offered.groupBy("lang", "source").agg(F.expr("min_by(fences, pool.scope) AS fences"))
 
 
+def judge_by_fences(
+    measured: DataFrame, fences: DataFrame, rules: Sequence[Rule] = RULES
+) -> DataFrame:
+    """Join each measured row to the ``fences`` of its group, and add its verdict.
+
+    ``base_failed`` says that it breaks a fixed limit. Otherwise ``broken_rules`` names the fences
+    that it is beyond, and it is ``kept`` if there are none. A value exactly on a fence passes, and
+    a group without fences has only the fixed limits.
+    """
+    key, own, group = spare_name(), spare_name(), F.struct("lang", "source")
+    by_group = fences.select(group, "fences").toDF(key, own)
+    joined = join_lookup(measured.withColumn(key, group), by_group, [key], "left")
+
+    def if_broken(rule: Rule) -> Column:
+        fence = F.col(own)[rule.name]
+        return F.when(~F.expr(rule.ratio).between(fence["low"], fence["high"]), F.lit(rule.name))
+
+    failed = _fails_fixed_limits()
+    broken = F.when(failed, F.array()).otherwise(F.array_compact(F.array(*map(if_broken, rules))))
+    kept = ~failed & (F.size(broken) == 0)
+    judged = joined.withColumns({"base_failed": failed, "broken_rules": broken, "kept": kept})
+    return judged.drop(key, own)
+
+
+def drop_low_quality(
+    docs: DataFrame, fences: DataFrame, rules: Sequence[Rule] = RULES
+) -> DataFrame:
+    """The rows of ``docs``, unchanged, that :func:`judge_by_fences` keeps."""
+    packed = docs.select("lang", "source", "text", F.struct("*").alias("row"))
+    return judge_by_fences(measure_texts(packed), fences, rules).where("kept").select("row.*")
+
+
 def apply_quality_rules(
     docs: DataFrame, rules: Sequence[Rule] = RULES, *, spreads: float = 3.0, min_docs: int = 100
 ) -> DataFrame:
     """Per row of ``docs``: ``doc_id``, ``lang``, ``source``, its measures and its verdict.
 
-    ``base_failed`` says that it breaks a fixed limit. Otherwise ``broken_rules`` names the fences
-    that it is beyond, and it is ``kept`` if there are none. A value exactly on a fence passes.
+    This measures, sketches, fits and judges, in one pass over the texts.
 
     Texts are measured whole, however long, and null and empty ones fail. A null language or source
     forms a group like any other. Repeated rows each count, and each get their verdict.
@@ -125,19 +156,7 @@ def apply_quality_rules(
     measured = checkpoint(measured.drop("text"))
     sketches = checkpoint(sketch_measures(measured, rules))
     fences = fit_fences(sketches, rules, spreads=spreads, min_docs=min_docs)
-    group = F.struct("lang", "source").alias("group")
-    joined = join_lookup(measured.select("*", group), fences.select(group, "fences"), ["group"], "left")
-
-    def broken(rule: Rule) -> Column:
-        fence = F.col("fences")[rule.name]
-        return F.when(~F.expr(rule.ratio).between(fence["low"], fence["high"]), F.lit(rule.name))
-
-    failed = _fails_fixed_limits()
-    broken_rules = F.when(failed, F.array()).otherwise(F.array_compact(F.array(*map(broken, rules))))
-    judged = joined.select(
-        *measured.columns, failed.alias("base_failed"), broken_rules.alias("broken_rules")
-    )
-    return judged.withColumn("kept", F.expr("NOT base_failed AND size(broken_rules) = 0"))
+    return judge_by_fences(measured, fences, rules)
 
 
 def _fails_fixed_limits() -> Column:

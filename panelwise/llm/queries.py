@@ -145,4 +145,5 @@ def _span_digest(spans: str, kinds: list[str]) -> list[Column]:
         return F.array_join(each, ",")
 
     counts = [F.size(of([kind])).cast("bigint").alias(f"n_{kind}") for kind in kinds]
-    return [*counts, F.sha2(listed(of(kinds)), 256).alias("base_sha256"), listed(spans).alias("spans")]
+    digest = F.sha2(listed(of(kinds)), 256)
+    return [*counts, digest.alias("base_sha256"), listed(spans).alias("spans")]

@@ -57,7 +57,9 @@ SURROUNDING_CHARS = 512
 _PREAMBLE = "_".join(IDENTIFIER_WORDS)[::-1] + string.printable[::-1]
 
 SECRETS = pa.list_(
-    pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "novelty": pa.float64()})
+    pa.struct(
+        {"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "novelty": pa.float64()}
+    )
 )
 
 

@@ -2,6 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from panelwise.sources.folders import FileSystem
+
 SCHEMAS = {
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
     "labels": "doc_id bigint, quality int, toxic int",
@@ -9,7 +11,19 @@ SCHEMAS = {
     "pages": "page_id bigint, url string, html string",
 }
 
+# Parquet writers start a new row group at about this size, and a task reads whole row groups.
+_ROW_GROUP_BYTES = 128 * 2**20
+# Less text than this is not worth a task of its own.
+_TASK_BYTES = 2**20
+
 
 def read_corpus_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read the declared columns of one table."""
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{folder.rstrip('/')}/{name}.parquet")
+    """Read the declared columns of one table.
+
+    A lone file that is too small to be split is dealt out, or all cores but one would stay idle.
+    """
+    path = f"{folder.rstrip('/')}/{name}.parquet"
+    table, files = spark.read.schema(SCHEMAS[name]).parquet(path), FileSystem(spark, path)
+    if files.is_file(path) and 2 * _TASK_BYTES <= (size := files.size(path)) < _ROW_GROUP_BYTES:
+        return table.repartition(min(size // _TASK_BYTES, spark.sparkContext.defaultParallelism))
+    return table

@@ -10,20 +10,23 @@ in any language, learns which near spellings are ordinary words, and fits the cu
 
 import math
 from collections.abc import Iterator, Mapping
-from dataclasses import dataclass, replace
+from dataclasses import astuple, dataclass, replace
 from functools import cached_property
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from panelwise.llm.columns import chunks, map_texts, with_fields
 from panelwise.llm.fuzzy_lexicon import MAX_EDITS, MAX_TERM_LETTERS, LexiconTrie
 from panelwise.llm.labelled import labelled_sample
 from panelwise.llm.words import ALPHANUMERIC, Words, folded, plain_words, split_words, utf8_bytes
+from panelwise.sources.inline import inline_table
 from panelwise.sources.scratch import checkpoint
+from panelwise.sources.sinks import write_result
 
 # Common English insults, from which every lexicon starts.
 SEED_TERMS = """
@@ -62,6 +65,7 @@ SCORES = pa.struct(
     }
 )
 
+_MODEL = "terms map<string, array<double>>, harmless array<string>, curve array<double>"
 # Until labels say otherwise, each edit leaves a hit this share of its weight.
 _EDIT_FACTOR = 0.8
 # Lighter spellings are ignored, as they would only add noise in long texts.
@@ -86,10 +90,20 @@ class ToxicityModel:
     curve: tuple[float, float, float] = (-3.5, 7.0, -0.7)
 
     @classmethod
-    def from_terms(cls, terms: list[str]) -> "ToxicityModel":
+    def from_terms(cls, terms: list[str]) -> Self:
         """An untrained model in which all ``terms`` weigh the same."""
         return cls(dict.fromkeys(terms, tuple(_EDIT_FACTOR**e for e in range(MAX_EDITS + 1))))
 
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> Self:
+        """Read a model that :meth:`save` has written."""
+        terms, harmless, curve = spark.read.schema(_MODEL).parquet(path).first()
+        return cls({term: tuple(terms[term]) for term in terms}, tuple(harmless), tuple(curve))
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the model as a Parquet table of one row."""
+        write_result(inline_table(spark, [astuple(self)], _MODEL), path)
+
     def score(self, texts: pa.Array) -> pa.Array:
         """The :data:`SCORES` of each text."""
         texts = folded(pc.replace_substring_regex(texts, r"«\pZ|[“”„«»]", '"'))

@@ -17,7 +17,10 @@ from panelwise.operators.skew import join_lookup
 from panelwise.sources.scratch import checkpoint
 
 # An optional scheme and user, then the host and, after any port, the path.
-_URL = r"^(?:(?:[A-Za-z][A-Za-z0-9+.-]*+:)?//)?(?:[^/?#\\]*@)?(\[[^\]]*\]|[^/?#:\\]*)[^/?#\\]*([^?#]*)"
+_URL = (
+    r"^(?:(?:[A-Za-z][A-Za-z0-9+.-]*+:)?//)?(?:[^/?#\\]*@)?"
+    r"(\[[^\]]*\]|[^/?#:\\]*)[^/?#\\]*([^?#]*)"
+)
 
 
 def validity_intervals(entries: DataFrame) -> DataFrame:
@@ -38,8 +41,9 @@ def validity_intervals(entries: DataFrame) -> DataFrame:
         & F.isnotnull("listed_on")
     )
     pattern = _pattern(_labels(F.col("pattern")), _segments(F.col("pattern"))).alias("pattern")
+    valid_from = _day(entries, "listed_on").alias("valid_from")
     # One row per day is left, so the calendar bounds a pattern's history however long its log is.
-    daily = usable.groupBy("list_name", pattern, _day(entries, "listed_on").alias("valid_from")).agg(
+    daily = usable.groupBy("list_name", pattern, valid_from).agg(
         F.max(
             F.struct("action", F.isnull("expires_on"), _day(entries, "expires_on").alias("expiry"))
         ).alias("entry")
@@ -72,7 +76,8 @@ def judge_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
     # Nothing deeper than the deepest pattern can matter, so captures are reduced to that depth.
     host = F.reverse(F.slice(F.reverse(_labels(F.col("url"))), 1, most_labels or 0))
     path = F.slice(_segments(F.col("url")), 1, most_segments or 0)
-    visit = F.struct(host.alias("host"), path.alias("path"), _day(captures, "fetched_at").alias("day"))
+    day = _day(captures, "fetched_at")
+    visit = F.struct(host.alias("host"), path.alias("path"), day.alias("day"))
     visits = checkpoint(captures.select(visit.alias("visit")).distinct())
 
     probes = visits.withColumn("pattern", F.explode(_covering_patterns(F.col("visit"))))

@@ -74,4 +74,5 @@ def in_order(df: DataFrame) -> list[Row]:
 def odd_rows() -> list[tuple]:
     """Rows of ``documents`` with odd and long texts, repeats, and a null in every column."""
     rows = document_rows([*ODD_TEXTS, prose(1, 30), prose(2, 4000)])
-    return [*rows, rows[-2], (None, prose(3, 25), "en", None, 1), (50, prose(4, 25), None, "web", None)]
+    nulls = [(None, prose(3, 25), "en", None, 1), (50, prose(4, 25), None, "web", None)]
+    return [*rows, rows[-2], *nulls]

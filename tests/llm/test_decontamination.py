@@ -16,7 +16,8 @@ from tests.support import frame
 
 def leaks_of(spark, texts, items, **options) -> list[list[tuple]]:
     benchmark = frame(spark, items, SCHEMAS["benchmark"])
-    return [row.leaks for row in in_order(find_leaks(documents(spark, texts), benchmark, **options))]
+    found = find_leaks(documents(spark, texts), benchmark, **options)
+    return [row.leaks for row in in_order(found)]
 
 
 @pytest.mark.parametrize("sizes", [[4, 255], [7, 300]])
@@ -40,7 +41,7 @@ def test_the_multi_index_misses_nothing_within_its_radius(radius):
     assert HammingIndex(stored, radius).near(probes) == set(map(tuple, expected.tolist()))
 
 
-@pytest.mark.parametrize("options", [{}, {"block_words": 300}, {"size_bits": 16, "radius": 0}])
+@pytest.mark.parametrize("options", [{}, {"block_words": 100}, {"size_bits": 16, "radius": 0}])
 def test_verbatim_items_of_any_length_are_found_anywhere(spark, options):
     items = [(length, prose(length, length)) for length in (5, 6, 17, 18, 33, 36, 59, 64, 300)]
     texts = [text for _, text in items] + [f"{prose(0, 8190)} {text.upper()}!" for _, text in items]
@@ -62,6 +63,19 @@ def test_edited_items_are_found_down_to_the_similarity_limit(spark):
     assert found[60:] == [[]] * 60
 
 
+def test_a_text_that_is_only_most_of_an_item_is_found(spark):
+    words = prose(1, 57).split()
+    texts = [" ".join(words[:55]), " ".join(words[:40])]
+    assert leaks_of(spark, texts, [(1, " ".join(words))]) == [[(1, 0, 51 / 53)], []]
+
+
+def test_the_finds_of_several_blocks_are_joined_in_order(cramped):
+    items = [(n, prose(n, 20)) for n in range(3)]
+    texts = [" ".join(text for _, text in reversed(items))] * 8 + [None]
+    found = leaks_of(cramped, texts, items, block_words=1)
+    assert found == [[(0, 40, 1.0), (1, 20, 1.0), (2, 0, 1.0)]] * 8 + [[]]
+
+
 def test_shingles_that_items_share_weigh_less(spark):
     opening = "which of the following statements"
     items = [(n, f"{opening} {' '.join(f'w{n}x{i}' for i in range(20))}") for n in range(9)]
@@ -82,7 +96,7 @@ def test_the_report_agrees_with_a_substring_search(spark, given):
     def plain(text: str) -> str:
         return " " + " ".join(re.findall(r"[^\W_]+", text.lower())) + " "
 
-    items = [plain(text) for text in pq.read_table(f"{given}/benchmark.parquet")["text"].to_pylist()]
+    items = list(map(plain, pq.read_table(f"{given}/benchmark.parquet")["text"].to_pylist()))
     expected = [any(item in text for item in items) for text in map(plain, given_texts(given))]
     rows = in_order(contamination_report(spark, given))
     assert any(expected) and [row.similarity == 1 for row in rows] == expected

@@ -43,7 +43,8 @@ def phrase_places(text: str | None) -> tuple:
 def test_the_index_finds_what_a_word_by_word_search_finds(spark, given, tmp_path):
     texts = [
         *("ends with the MIT", "License begins this", "cc", "by", "mit licenses", "émit license"),
-        *("CC_BY cc\nby CC cc BY-SA", "GNU General  Public\tLICENSE; apache-license", "cc by " * 900),
+        *("CC_BY cc\nby CC cc BY-SA", "GNU General  Public\tLICENSE; apache-license"),
+        "cc by " * 900,
         prose(1, 50_000) + " MIT License",
         *ODD_TEXTS,
         *given_texts(given),

@@ -35,7 +35,7 @@ OPERATORS = {
     "quality_rules": apply_quality_rules,
     "mixing": lambda docs: mix(describe_texts(docs), {"source": 0.0}),
     "secrets": lambda docs: find_secrets(docs, identifier_words(docs)),
-    "quality_model": lambda docs: score_quality(docs, fit_quality(docs, labels_for(docs), epochs=1)),
+    "quality": lambda docs: score_quality(docs, fit_quality(docs, labels_for(docs), epochs=1)),
 }
 
 

@@ -22,7 +22,8 @@ def test_each_stage_takes_effect_on_what_the_last_one_kept(spark, tmp_path):
     result = run(spark, folder, str(tmp_path))
 
     stored = [spark.read.parquet(str(tmp_path / name)) for name, _ in STAGES[:-1]]
-    assert all(docs.dtypes == read_corpus_table(spark, folder, "documents").dtypes for docs in stored)
+    columns = read_corpus_table(spark, folder, "documents").dtypes
+    assert all(docs.dtypes == columns for docs in stored)
     kept = [in_order(docs) for docs in stored]
     gone = [set(range(len(texts))) - {row.doc_id for row in rows} for rows in kept]
     assert gone == [{0}, {0, 2}, {0, 2, 3}, {0, 2, 3}]
@@ -32,11 +33,15 @@ def test_each_stage_takes_effect_on_what_the_last_one_kept(spark, tmp_path):
     drawn = result.select(stored[0].columns).collect()
     assert 10 < len(drawn) < len(kept[3]) and set(drawn) < set(kept[3])
 
+    resumed = run(spark, write_corpus(tmp_path / "empty"), str(tmp_path), resume=True)
+    assert in_order(resumed) == in_order(result)
+
 
 @pytest.mark.parametrize("name, dropped", [*zip(dict(STAGES), [0, 3, 2, 0, None], strict=True)])
 def test_a_stage_takes_odd_rows_clashing_columns_and_no_rows(spark, tmp_path, name, dropped):
     labels = [(3, 1, 0), (3, 1, 0), (4, None, None), (None, 1, 1)]
-    folder = write_corpus(tmp_path, documents=odd_rows(), labels=labels, benchmark=[(1, prose(1, 30))])
+    items = [(1, prose(1, 30))]
+    folder = write_corpus(tmp_path, documents=odd_rows(), labels=labels, benchmark=items)
     docs = read_corpus_table(spark, folder, "documents")
     docs = docs.withColumns(dict.fromkeys(CLASHING_NAMES, F.lit("mine")))
     stage = dict(STAGES)[name]

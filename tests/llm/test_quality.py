@@ -11,8 +11,14 @@ import pytest
 
 from panelwise.llm import quality_model, quantile_sketch
 from panelwise.llm.labelled import labelled_sample
-from panelwise.llm.quality_model import fit_quality
-from panelwise.llm.quality_rules import apply_quality_rules
+from panelwise.llm.quality_model import QualityModel, fit_quality
+from panelwise.llm.quality_rules import (
+    apply_quality_rules,
+    drop_low_quality,
+    fit_fences,
+    measure_texts,
+    sketch_measures,
+)
 from panelwise.llm.queries import quality_rule_report, quality_score_report, toxicity_report
 from tests.llm.support import (
     ODD_TEXTS,
@@ -71,9 +77,18 @@ def test_fences_follow_the_group_and_small_groups_borrow_them(cramped):
     assert [row.broken_rules for row in judged] == broken + [[]] * 175
 
 
+def test_the_sketches_of_earlier_crawls_filter_a_new_one(spark):
+    crawls = (documents(spark, [prose(n + first, 40) for n in range(10)]) for first in (0, 10))
+    first, second = (sketch_measures(measure_texts(crawl)) for crawl in crawls)
+    text = prose(99, 40)
+    docs = documents(spark, [text, text.upper(), "too short", None]).selectExpr("*", "7 AS kept")
+    kept = drop_low_quality(docs, fit_fences(first.union(second)))
+    assert kept.collect() == [(0, text, "en", "web", len(text), 7)]
+
+
 def test_merged_sketches_give_quantiles_within_their_error(spark):
     values = np.append(np.random.default_rng(0).lognormal(0, 3, 1800), np.zeros(200))
-    rows = frame(spark, [(n % 7, value) for n, value in enumerate(values)], "part int, value double")
+    rows = frame(spark, [(n % 7, x) for n, x in enumerate(values)], "part int, value double")
     merged = quantile_sketch.merge(quantile_sketch.sketch(rows, ["part"]), [])
     assert rows_of(merged) == rows_of(quantile_sketch.sketch(rows, []))
     levels = {"low": 0.05, "median": 0.5, "high": 0.99}
@@ -96,20 +111,25 @@ def test_scores_depend_neither_on_held_out_labels_nor_on_metadata(spark, tmp_pat
     folder = given_tables("sf0.001")
     original = in_order(report(spark, folder))
     labels = [
-        (row["doc_id"], *(row[name] ^ original[row["doc_id"]].held_out for name in ("quality", "toxic")))
-        for row in pq.read_table(f"{folder}/labels.parquet").to_pylist()
+        (doc_id, quality ^ original[doc_id].held_out, toxic ^ original[doc_id].held_out)
+        for doc_id, quality, toxic in spark.read.parquet(f"{folder}/labels.parquet").collect()
     ]
     rows = document_rows(given_texts(folder))[::-1]
-    assert in_order(report(spark, write_corpus(tmp_path, documents=rows, labels=labels))) == original
+    forged = write_corpus(tmp_path, documents=rows, labels=labels)
+    assert in_order(report(spark, forged)) == original
 
 
-def test_shards_learn_subwords_together_in_any_partitioning(spark, monkeypatch):
+def test_shards_learn_subwords_together_in_any_partitioning(spark, monkeypatch, tmp_path):
     monkeypatch.setattr(quality_model, "_SHARD_BYTES", 5000)
     docs = documents(spark, [prose(n, 30).replace(" ", " " if n % 2 else "xq ") for n in range(80)])
     labels = frame(spark, [(n, n % 2) for n in range(80)], LABELS)
-    model, again = (fit_quality(docs.repartition(n), labels, buckets=4096, epochs=2) for n in (1, 5))
+    layouts = docs.repartition(1), docs.repartition(5)
+    model, again = (fit_quality(layout, labels, buckets=4096, epochs=2) for layout in layouts)
     assert np.allclose(model.weights, again.weights, atol=1e-5)
 
+    model.save(spark, str(tmp_path))
+    assert np.array_equal(QualityModel.load(spark, str(tmp_path)).weights, model.weights)
+
     unseen = [prose(500, 30), "novelxq wordsxq", ""]
     good, bad, empty = model.score(pa.array(unseen)).to_pylist()
     assert good > 0.9 and bad < 0.1 and empty == 0.5

@@ -16,8 +16,8 @@ from tests.llm.support import (
     write_corpus,
 )
 
-ASSIGNMENT = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
-KINDS = {"assign": (ASSIGNMENT, 2, 12), "access": ("AKIA[A-Z0-9]+", 0, 18), "hex": ("[0-9a-f]+", 0, 16)}
+ASSIGN = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
+KINDS = {"assign": (ASSIGN, 2, 12), "access": ("AKIA[A-Z0-9]+", 0, 18), "hex": ("[0-9a-f]+", 0, 16)}
 
 
 def plain_digest(text: str | None) -> tuple:
@@ -54,7 +54,8 @@ def test_generated_strings_in_a_sensitive_context_are_reported(spark):
     keys = [generated(seed, length) for seed in range(20) for length in (20, 40, 200)]
     texts = [f"é\nAuthorization: Bearer {key}\nretry with {key}" for key in keys]
     for key, row in zip(keys, in_order(find_secrets(documents(spark, texts))), strict=True):
-        assert [(span.kind, row.text[span.start : span.end]) for span in row.secrets] == [("novel", key)]
+        [span] = row.secrets
+        assert (span.kind, row.text[span.start : span.end]) == ("novel", key)
 
 
 def test_names_placeholders_and_harmless_contexts_are_left_alone(spark):
@@ -72,7 +73,8 @@ def test_names_placeholders_and_harmless_contexts_are_left_alone(spark):
 
 def test_the_identifiers_of_the_corpus_prime_the_dictionary(spark):
     name = "Qzxwvj_Kyqjzx_Wxqzvk"
-    docs = documents(spark, [f"key = {name}", "qzxwvjKyqjzx wxqzvk_kyqjzx", f"see {generated(3, 30)}"])
+    texts = [f"key = {name}", "qzxwvjKyqjzx wxqzvk_kyqjzx", f"see {generated(3, 30)}"]
+    docs = documents(spark, texts)
     words = identifier_words(docs)
     assert words == ["kyqjzx", "qzxwvj", "wxqzvk"]
     plain, primed = (in_order(find_secrets(docs, known))[0].secrets for known in ((), words))

@@ -52,7 +52,7 @@ def test_ordinary_words_near_a_term_are_no_hits():
     assert scored("You came closer to the shore where the whole idiom began")[0]["n_hits"] == 0
 
 
-def test_labels_teach_terms_and_harmless_spellings_but_not_the_words_of_copies(spark):
+def test_labels_teach_terms_and_harmless_spellings_but_not_the_words_of_copies(spark, tmp_path):
     chance = random.Random(0)
 
     def salted(seed: int, extras: list[str]) -> str:
@@ -65,8 +65,11 @@ def test_labels_teach_terms_and_harmless_spellings_but_not_the_words_of_copies(s
     toxic += [f"{toxic[0]} passenger aboard {n}" for n in range(50)]
     clean = [salted(seed, ["snorkel"] * (seed % 9 == 0)) for seed in range(100, 500)]
     labels = [(n, int(n < len(toxic))) for n in range(len(toxic + clean))]
-    model = fit_toxicity(documents(spark, toxic + clean), frame(spark, labels, "doc_id bigint, toxic int"))
+    labels = frame(spark, labels, "doc_id bigint, toxic int")
+    model = fit_toxicity(documents(spark, toxic + clean), labels)
     assert model.terms.keys() - set(SEED_TERMS) == set(INSULTS)
+    model.save(spark, str(tmp_path))
+    assert ToxicityModel.load(spark, str(tmp_path)) == model
 
     texts = [salted(900, ["grulthaks", "wrytsh", "snorchel"]), salted(901, ["snorkel"] * 3)]
     kept = drop_toxic(documents(spark, [*texts, *ODD_TEXTS]), model)
