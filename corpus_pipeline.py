@@ -5,6 +5,8 @@ tables. Its result is stored as Parquet and read again, so no failure repeats an
 A null text counts as empty, extra columns pass through, and an empty input gives an empty result.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,6 +22,8 @@ from panelwise.llm.queries import (
 )
 from panelwise.llm.tables import read_corpus_table
 from panelwise.llm.toxicity import drop_toxic, fit_toxicity
+from panelwise.session import build_session
+from panelwise.sources.folders import FileSystem
 from panelwise.sources.scratch import output_folder
 from panelwise.sources.sinks import write_result
 
@@ -59,13 +63,30 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+def run(
+    spark: SparkSession, sf_dir: str, output: str | None = None, resume: bool = False
+) -> DataFrame:
     """Apply all stages to the documents in ``sf_dir``, and return what the last one keeps.
 
-    Each stage's result lies under its name in ``output``, by default a new shared folder.
+    Each stage's result lies under its name in ``output``, by default a new shared folder. With
+    ``resume``, the stages that a stopped run has completed there are not run again.
     """
     folder = output_folder(spark, output)
     docs = read_corpus_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = write_result(stage(spark, docs, sf_dir), f"{folder}/{name}")
+        path = f"{folder}/{name}"
+        resume = resume and FileSystem(spark, path).exists(f"{path}/_SUCCESS")
+        if resume:
+            docs = spark.read.parquet(path)
+        else:
+            docs = write_result(stage(spark, docs, sf_dir), path)
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--data", required=True, help="folder with each table as <name>.parquet")
+    parser.add_argument("--output", required=True, help="folder in which to write each stage")
+    parser.add_argument("--resume", action="store_true", help="skip the completed stages")
+    arguments = parser.parse_args()
+    run(build_session("corpus pipeline"), arguments.data, arguments.output, arguments.resume)
