@@ -11,6 +11,7 @@ from panelwise.domain import LABEL_THRESHOLDS, LABELS, VOTE_THRESHOLD, per_label
 from panelwise.functions.evaluation import once
 from panelwise.functions.labels import age_to_bracket, clears, leader
 from panelwise.functions.literals import literal
+from panelwise.operators.bundles import CLAIM
 from panelwise.operators.scores import best_scores
 from panelwise.operators.supply import gender_claims, majority_gender
 from panelwise.operators.voting import rate_observations, weight_sums, with_outcomes
@@ -26,8 +27,8 @@ def supplied_labels(
     Both are tallied in one aggregation, so the records are read and shuffled once.
     """
     claims = records.where("uid IS NOT NULL").withColumn("label", age_to_bracket())
-    rated = rate_observations(claims, ratings, how="left")
-    tallies = rated.groupBy("uid").agg(*weight_sums(), *gender_claims())
+    rated = rate_observations(claims.select("uid", *CLAIM, "gender"), ratings, how="left")
+    tallies = rated.groupBy("uid").agg(*weight_sums(), *gender_claims("records"))
     return with_outcomes(tallies, ["rating"], threshold).select(
         "uid", F.col("rating_label").alias("age"), majority_gender().alias("gender")
     )

@@ -47,17 +47,22 @@ def hot_keys(rows: DataFrame, by: Sequence[str]) -> Column | None:
 
 
 def join_lookup(
-    rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner"
+    rows: DataFrame,
+    lookup: DataFrame,
+    on: Sequence[str],
+    how: str = "inner",
+    shrink: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
     """Join ``rows``, inner or left, to a ``lookup`` that has one row per key.
 
     The lookup is computed right away, checkpointed and measured. If it is small it is broadcast,
-    and ``rows`` do not move at all. A larger one goes through :func:`split_join`.
+    and ``rows`` do not move at all. A larger one goes through :func:`split_join`, which reads its
+    rows several times. They are then first reduced by ``shrink``, if it is given, and stored.
     """
     lookup = checkpoint(lookup)
     if _fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), list(on), how)
-    return split_join(rows, lookup, on, how)
+    return split_join(checkpoint(shrink(rows)) if shrink else rows, lookup, on, how)
 
 
 def split_join(

@@ -43,9 +43,9 @@ def count_outcomes(screened: DataFrame) -> DataFrame:
     )
 
 
-def gender_claims() -> list[Column]:
-    """Aggregates that count the records that claim each gender, as ``f`` and ``m``."""
-    return [F.expr(f"count_if({claims}) AS {name}") for name, claims in CLAIMS_GENDER.items()]
+def gender_claims(records: str = "1") -> list[Column]:
+    """Aggregates that sum the ``records`` of the rows that claim each gender: ``f`` and ``m``."""
+    return [F.expr(f"sum(IF({CLAIMS_GENDER[name]}, {records}, 0)) AS {name}") for name in GENDERS]
 
 
 def majority_gender() -> Column:

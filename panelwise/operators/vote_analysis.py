@@ -32,7 +32,6 @@ from panelwise.operators.totals import (
 from panelwise.operators.voting import (
     count_ballots,
     rate_observations,
-    repeat_votes,
     sum_votes,
     tally_columns,
     vote_leaders,
@@ -75,18 +74,17 @@ def settings_grid(
     The records are read and reduced to distinct claims once. All settings then vote side by side,
     in one tally per user.
     """
-    singles = {percent: f"once{percent}" for percent in neighbor_percents}
-    repeated = {f"every_record{percent}": single for percent, single in singles.items()}
+    grid = {"neighbor_pct": neighbor_percents, "counting": ["every_record", "once"]}
+    repeated, single = ([f"{how}{n}" for n in neighbor_percents] for how in grid["counting"])
     complete = measurements.dropna(subset=list(AGE_SHARES.values()))
     best = keep_largest(complete.selectExpr(*CLAIM, "app_id", "segment", "matched", *SHARES), CLAIM)
     ratings = age_marginals(best)
-    for percent, single in singles.items():
-        ratings = with_rating(ratings, percent / 100).withColumnRenamed("rating", single)
+    for percent, *names in zip(neighbor_percents, repeated, single, strict=True):
+        ratings = with_rating(ratings, percent / 100)
+        ratings = ratings.withColumns(dict.fromkeys(names, F.col("rating")))
 
-    rated = rate_observations(count_ballots(observations), ratings, list(singles.values()))
-    tallies = repeat_votes(rated, repeated).groupBy("uid")
-    tallies = tallies.agg(*weight_sums([*repeated, *singles.values()]))
-    grid = {"neighbor_pct": list(singles), "counting": ["every_record", "once"]}
+    rated = rate_observations(count_ballots(observations), ratings, repeated + single)
+    tallies = rated.groupBy("uid").agg(*weight_sums(repeated), *weight_sums(single, times="1"))
     settings = [
         ", ".join([literal_list(setting), *tally_columns(f"{setting[1]}{setting[0]}")])
         for setting in product(*grid.values())
@@ -123,7 +121,7 @@ def held_out_accuracy(
     ratings = with_rating(real_ages.withColumns(shares_of_others), neighbor_weight)
 
     rated = rate_observations(ballots, ratings, on=[*CLAIM, "actual"])
-    leaders = vote_leaders(repeat_votes(rated, {"rating": "rating"}), ["uid", "actual"])
+    leaders = vote_leaders(rated, ["uid", "actual"])
     measures = {"labelled": "1", "correct": PANEL_COUNTS["correct"]}
     counts = sum_above(leaders, "score", thresholds, {}, measures)
     return counts.withColumn("accuracy", ratio("correct", "labelled"))

@@ -7,6 +7,7 @@ from panelwise.domain import VOTE_THRESHOLD
 from panelwise.functions.labels import age_to_bracket, clears
 from panelwise.functions.numeric import finite
 from panelwise.operators import voting
+from panelwise.operators.bundles import CLAIM
 from panelwise.operators.measure import PANEL_COUNTS, with_accuracy
 from panelwise.operators.totals import sum_over_grid
 from panelwise.sources.scratch import checkpoint
@@ -21,8 +22,7 @@ def stale_and_refreshed_votes(
     """Per user, the ``stale`` and the ``refreshed`` label or null, and the refreshed ``score``."""
     weights = list(RATING_LISTS.values())
     rated = voting.rate_observations(ballots, ratings, weights)
-    weighted = voting.repeat_votes(rated, {weight: weight for weight in weights})
-    tallies = weighted.groupBy("uid").agg(*voting.weight_sums(weights))
+    tallies = rated.groupBy("uid").agg(*voting.weight_sums(weights))
     for name, weight in RATING_LISTS.items():
         led = voting.with_leader(tallies, weight)
         tallies = led.withColumn(name, F.when(clears(threshold), F.col("label")))
@@ -52,12 +52,12 @@ def lost_labels(
     is_claim = "bundle IS NOT NULL AND label IS NOT NULL"
     labelled = records.where("uid IS NOT NULL").withColumn("label", age_to_bracket())
     tallies = (
-        voting.rate_observations(labelled, ratings, how="left")
+        voting.rate_observations(labelled.select("period", "uid", *CLAIM), ratings, how="left")
         .groupBy("period", "uid")
         .agg(
             *voting.weight_sums(),
-            F.expr(f"count_if({is_claim}) AS claims"),
-            F.expr("count(rating_coarse) AS rated"),
+            F.expr(f"sum(IF({is_claim}, records, 0)) AS claims"),
+            F.expr("sum(IF(rating_coarse IS NULL, 0, records)) AS rated"),
         )
     )
     cause = (

@@ -35,12 +35,22 @@ def rate_observations(
 
     ``weights`` names the rating columns; there is one for every vote that is held side by side.
     Observations without any finite rating drop out, unless ``how`` is ``left``.
+
+    Each row stands for its number of ``records``. If the observations do not come with one, and the
+    ratings are too many to broadcast, equal observations are merged before they are joined.
     """
     usable = ratings.select(*on, *(finite(weight).alias(weight) for weight in weights))
     usable = usable.dropna(how="all", subset=list(weights))
     for weight in weights:
         usable = usable.withColumns(exact_parts(weight)).drop(weight)
-    return join_lookup(observations, usable, on, how)
+    if "records" in observations.columns:
+        return join_lookup(observations, usable, on, how)
+
+    def merge_repeats(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(observations.columns).agg(F.expr("count(*) AS records"))
+
+    singles = observations.selectExpr("*", "1L AS records")
+    return join_lookup(singles, usable, on, how, merge_repeats)
 
 
 def count_ballots(observations: DataFrame) -> DataFrame:
@@ -48,40 +58,26 @@ def count_ballots(observations: DataFrame) -> DataFrame:
     return observations.groupBy("uid", *CLAIM).agg(F.expr("count(*) AS records"))
 
 
-def repeat_votes(ballots: DataFrame, weights: Mapping[str, str]) -> DataFrame:
-    """For rated ballots, make each key of ``weights`` the weight it names times ``records``."""
-    return ballots.withColumns(
-        {
-            f"{repeated}_{part}": F.expr(f"{weight}_{part} * records")
-            for repeated, weight in weights.items()
-            for part in EXACT_PARTS
-        }
-    )
-
-
 def tally_columns(weight: str = "rating") -> list[str]:
     """The columns in which :func:`sum_votes` keeps the sums of one weight."""
     return [f"{weight}_{part}{bracket}" for bracket in BRACKETS for part in EXACT_PARTS]
 
 
-def weight_sums(weights: Sequence[str] = ("rating",)) -> list[Column]:
+def weight_sums(weights: Sequence[str] = ("rating",), times: str = "records") -> list[Column]:
     """The aggregates behind :func:`tally_columns`: each weight's sum in each bracket."""
+    parts = [f"{weight}_{part}" for weight in weights for part in EXACT_PARTS]
     return [
-        F.expr(f"sum({weight}_{part}) FILTER (WHERE label = '{name}') AS {weight}_{part}{name}")
-        for weight in weights
-        for name in BRACKETS
-        for part in EXACT_PARTS
+        F.expr(f"sum({part} * {times}) FILTER (WHERE label = '{bracket}') AS {part}{bracket}")
+        for part in parts
+        for bracket in BRACKETS
     ]
 
 
 def sum_votes(
-    rated: DataFrame,
-    by: Sequence[str] = ("uid",),
-    weights: Sequence[str] = ("rating",),
-    votes: str = "1",
+    rated: DataFrame, by: Sequence[str] = ("uid",), weights: Sequence[str] = ("rating",)
 ) -> DataFrame:
-    """One tally per ``by``: its :func:`weight_sums`, and its rows' ``votes`` in each bracket."""
-    counts = [f"sum(IF(label = '{name}', {votes}, 0)) AS votes{name}" for name in BRACKETS]
+    """One tally per ``by``: its :func:`weight_sums`, and ``votes18`` to ``votes65``."""
+    counts = [f"sum(IF(label = '{name}', records, 0)) AS votes{name}" for name in BRACKETS]
     return rated.groupBy(*by).agg(*weight_sums(weights), *map(F.expr, counts))
 
 

@@ -54,8 +54,7 @@ def stream_age_votes(
 
     def tally(batch: DataFrame, batch_id: int) -> None:
         rated = voting.rate_observations(checkpoint(voting.count_ballots(batch)), ratings)
-        weighted = voting.repeat_votes(rated, {"rating": "rating"})
-        tallies.append(voting.sum_votes(weighted, votes="records"), batch_id)
+        tallies.append(voting.sum_votes(rated), batch_id)
 
     claims = _observations(spark, inputs, files_per_batch).select("uid", *CLAIM)
     run_batches(claims, f"{table.path}/tallies_checkpoint", tally)

@@ -16,6 +16,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.classic.dataframe import DataFrame as ClassicDataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -127,6 +128,31 @@ def stopped_at(owner: object, step: str, call: int = 1, afterwards: bool = False
             yield
 
 
+@contextmanager
+def losing_executors(spark: SparkSession) -> Iterator[None]:
+    """After each checkpoint or collect, make Spark forget all cached blocks and shuffle output."""
+    context, losses = spark.sparkContext._jsc, []
+
+    def then_lose_executor(action):
+        def step(df):
+            result, executor = action(df), context.sc().env()
+            for rdd_id in context.getPersistentRDDs():
+                executor.blockManager().master().removeRdd(rdd_id, True)
+            executor.mapOutputTracker().removeOutputsOnExecutor(executor.executorId())
+            losses.append(action)
+            return result
+
+        return step
+
+    with patch.multiple(
+        ClassicDataFrame,
+        checkpoint=then_lose_executor(ClassicDataFrame.checkpoint),
+        collect=then_lose_executor(ClassicDataFrame.collect),
+    ):
+        yield
+    assert losses
+
+
 def physical_plan(df: DataFrame) -> str:
     with redirect_stdout(io.StringIO()) as text:
         df.explain("formatted")

@@ -1,21 +1,9 @@
 """Jobs that reuse intermediate data must not depend on anything that only an executor holds."""
 
-from unittest.mock import patch
-
 import pytest
-from pyspark.sql.classic.dataframe import DataFrame
 
 from panelwise.jobs import JOBS
-from tests.support import assert_matches_sql, stated_results
-
-
-def lose_executor(spark) -> None:
-    """Make Spark forget all cached blocks and shuffle output, as when their executor dies."""
-    context = spark.sparkContext._jsc
-    executor = context.sc().env()
-    for rdd_id in context.getPersistentRDDs():
-        executor.blockManager().master().removeRdd(rdd_id, True)
-    executor.mapOutputTracker().removeOutputsOnExecutor(executor.executorId())
+from tests.support import assert_matches_sql, losing_executors, stated_results
 
 
 @pytest.mark.parametrize(
@@ -26,25 +14,10 @@ def lose_executor(spark) -> None:
         "greedy_bundle_selection",
         "score_ranking_auc",
         "monthly_profile_build",
+        "scorecard_run_comparison",
     ],
 )
 def test_the_result_survives_a_loss_after_every_step(spark, odd, job):
-    losses = []
-
-    def then_lose_executor(action):
-        def step(df):
-            result = action(df)
-            lose_executor(spark)
-            losses.append(action)
-            return result
-
-        return step
-
-    with patch.multiple(
-        DataFrame,
-        checkpoint=then_lose_executor(DataFrame.checkpoint),
-        collect=then_lose_executor(DataFrame.collect),
-    ):
+    with losing_executors(spark):
         result = JOBS[job](spark, odd)
-    assert losses
     assert_matches_sql(result, odd, stated_results()[job])

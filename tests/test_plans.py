@@ -6,10 +6,11 @@ from unittest.mock import patch
 
 import pytest
 
+from panelwise.operators.voting import rate_observations
 from panelwise.plans import monthly, supply, supply_sql, vote
 from panelwise.sources.scratch import checkpoint
 from panelwise.sources.sinks import DatedTable
-from tests.support import assert_matches_sql, physical_plan, session_with
+from tests.support import assert_matches_sql, assert_rows, frame, physical_plan, session_with
 
 
 @pytest.fixture
@@ -49,6 +50,12 @@ def test_all_settings_share_one_tally_per_user(session, given):
     assert user_shuffles(grid) == 3
 
 
+def test_records_are_merged_before_they_meet_ratings_that_are_too_many_to_broadcast(cramped):
+    observations = frame(cramped, [(1, "a", "18")] * 9, "uid BIGINT, bundle STRING, label STRING")
+    rated = rate_observations(observations, frame(cramped, [("a", "18", 0.5)], "bundle_ratings"))
+    assert_rows(rated.select("uid", "records"), [(1, 9)])
+
+
 def test_the_intake_needs_its_input_only_for_its_one_write(session, odd, tmp_path):
     records, replace = tmp_path / "supply_records.parquet", DatedTable.replace
     original = Path(odd, records.name).read_bytes()
