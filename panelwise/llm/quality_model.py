@@ -12,7 +12,6 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 from itertools import pairwise
-from typing import Self
 
 import numpy as np
 import pyarrow as pa
@@ -52,17 +51,6 @@ class QualityModel:
 
     weights: np.ndarray
 
-    @classmethod
-    def load(cls, spark: SparkSession, path: str) -> Self:
-        """Read a model that :meth:`save` has written."""
-        table = spark.read.schema(_VECTORS).parquet(path).toArrow().sort_by("vector")
-        return cls(pc.list_flatten(table["weights"]).to_numpy().reshape(len(table), -1))
-
-    def save(self, spark: SparkSession, path: str) -> None:
-        """Write the model as a Parquet table with one row per vector."""
-        table = pa.table({"vector": range(len(self.weights)), "weights": list(self.weights)})
-        write_result(spark.createDataFrame(table, _VECTORS), path)
-
     @property
     def embeddings(self) -> np.ndarray:
         return self.weights[:-_CLASSES]
@@ -138,6 +126,18 @@ def fit_quality(
     return QualityModel(weights)
 
 
+def save_quality_model(spark: SparkSession, model: QualityModel, path: str) -> None:
+    """Write a model as a Parquet table with one row per vector."""
+    table = pa.table({"vector": range(len(model.weights)), "weights": list(model.weights)})
+    write_result(spark.createDataFrame(table, _VECTORS), path)
+
+
+def load_quality_model(spark: SparkSession, path: str) -> QualityModel:
+    """Read what :func:`save_quality_model` has written."""
+    table = spark.read.schema(_VECTORS).parquet(path).toArrow().sort_by("vector")
+    return QualityModel(pc.list_flatten(table["weights"]).to_numpy().reshape(len(table), -1))
+
+
 def _train_shard(
     start: Broadcast,
     rates: tuple[float, float],

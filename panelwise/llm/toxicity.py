@@ -70,8 +70,8 @@ _MODEL = "terms map<string, array<double>>, harmless array<string>, curve array<
 _EDIT_FACTOR = 0.8
 # Lighter spellings are ignored, as they would only add noise in long texts.
 _MIN_WEIGHT = 0.25
-# This many words that are too rare to judge alone are judged together with their near spellings.
-_BORDERLINE_TERMS = 200
+# A word with this share of the needed evidence may get the rest from its near spellings.
+_OWN_EVIDENCE = 1 / 3
 # How firmly each coefficient is held to the built-in curve; the length's input is the largest.
 _CURVE_PULL = np.array([0.5, 0.5, 25.0])
 
@@ -94,16 +94,6 @@ class ToxicityModel:
         """An untrained model in which all ``terms`` weigh the same."""
         return cls(dict.fromkeys(terms, tuple(_EDIT_FACTOR**e for e in range(MAX_EDITS + 1))))
 
-    @classmethod
-    def load(cls, spark: SparkSession, path: str) -> Self:
-        """Read a model that :meth:`save` has written."""
-        terms, harmless, curve = spark.read.schema(_MODEL).parquet(path).first()
-        return cls({term: tuple(terms[term]) for term in terms}, tuple(harmless), tuple(curve))
-
-    def save(self, spark: SparkSession, path: str) -> None:
-        """Write the model as a Parquet table of one row."""
-        write_result(inline_table(spark, [astuple(self)], _MODEL), path)
-
     def score(self, texts: pa.Array) -> pa.Array:
         """The :data:`SCORES` of each text."""
         texts = folded(pc.replace_substring_regex(texts, r"«\pZ|[“”„«»]", '"'))
@@ -160,17 +150,13 @@ def drop_toxic(
 
 
 def fit_toxicity(
-    docs: DataFrame,
-    labels: DataFrame,
-    *,
-    label: str = "toxic",
-    max_rows: int = 16_000,
-    max_terms: int = 5_000,
+    docs: DataFrame, labels: DataFrame, *, label: str = "toxic", max_rows: int = 16_000
 ) -> ToxicityModel:
     """Learn a model from a :func:`labelled_sample` of at most ``max_rows`` documents.
 
-    Up to ``max_terms`` words join the seed terms, if they or their near spellings favour toxic
-    texts by more than chance explains. Unless both labels occur, the result is the built-in model.
+    Every word joins the seed terms that, alone or with its near spellings, favours toxic texts by
+    more than chance explains. The sample's vocabulary therefore bounds the model. Unless both
+    labels occur, the result is the built-in model.
     """
     sample = labelled_sample(docs, labels, label, max_rows)
     counts = checkpoint(_word_counts(sample))
@@ -184,9 +170,8 @@ def fit_toxicity(
     share, bar = toxic / (toxic + clean), math.log(1 + tested)
     surprise = _surprise(share)
     leaning = counts.where(f"toxic >= greatest(2, clean) AND length(word) <= {MAX_TERM_LETTERS}")
-    ranked = leaning.select("word", surprise).orderBy(F.desc("surprise"), "word").take(max_terms)
-    proven = sum(row.surprise >= bar for row in ranked)
-    candidates = sorted({*SEED_TERMS, *(row.word for row in ranked[: proven + _BORDERLINE_TERMS])})
+    suspects = leaning.where(surprise >= _OWN_EVIDENCE * bar).select("word").collect()
+    candidates = sorted({*SEED_TERMS, *(row.word for row in suspects)})
 
     spellings = checkpoint(_spellings(counts, candidates))
     terms = dict(ToxicityModel.from_terms(SEED_TERMS).terms)
@@ -204,6 +189,18 @@ def fit_toxicity(
     return replace(excusing(1), curve=_fit_curve(score_toxicity(sample, excusing(2))))
 
 
+def save_toxicity_model(spark: SparkSession, model: ToxicityModel, path: str) -> None:
+    """Write a model as a Parquet table of one row."""
+    write_result(inline_table(spark, [astuple(model)], _MODEL), path)
+
+
+def load_toxicity_model(spark: SparkSession, path: str) -> ToxicityModel:
+    """Read what :func:`save_toxicity_model` has written."""
+    terms, harmless, curve = spark.read.schema(_MODEL).parquet(path).first()
+    weights = {term: tuple(by_edits) for term, by_edits in terms.items()}
+    return ToxicityModel(weights, tuple(harmless), tuple(curve))
+
+
 def _is_in(words: pa.Array, chosen: list[str] | tuple[str, ...]) -> np.ndarray:
     return pc.is_in(words, pa.array(chosen, words.type)).to_numpy(zero_copy_only=False)
 

@@ -4,11 +4,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from corpus_pipeline import STAGES, run
+from panelwise.llm.__main__ import main
 from panelwise.llm.tables import read_corpus_table
 from tests.llm.support import CLASHING_NAMES, document_rows, in_order, odd_rows, prose, write_corpus
+from tests.support import losing_executors
 
 
-def test_each_stage_takes_effect_on_what_the_last_one_kept(spark, tmp_path):
+def test_each_stage_takes_effect_on_what_the_last_one_kept_despite_lost_executors(spark, tmp_path):
     item, long_text = prose(1, 30), prose(2, 3000)
     texts = [
         f"{long_text} you stupid idiot",
@@ -19,7 +21,8 @@ def test_each_stage_takes_effect_on_what_the_last_one_kept(spark, tmp_path):
         *(prose(seed, 40) for seed in range(10, 70)),
     ]
     folder = write_corpus(tmp_path / "in", documents=document_rows(texts), benchmark=[(1, item)])
-    result = run(spark, folder, str(tmp_path))
+    with losing_executors(spark):
+        result = run(spark, folder, str(tmp_path))
 
     stored = [spark.read.parquet(str(tmp_path / name)) for name, _ in STAGES[:-1]]
     columns = read_corpus_table(spark, folder, "documents").dtypes
@@ -53,3 +56,9 @@ def test_a_stage_takes_odd_rows_clashing_columns_and_no_rows(spark, tmp_path, na
         assert result.dtypes == docs.dtypes and len(rows) == len(odd_rows()) - dropped
         assert all(row[column] == "mine" for row in rows for column in CLASHING_NAMES)
     assert stage(spark, docs.limit(0), write_corpus(tmp_path / "empty")).collect() == []
+
+
+def test_the_command_line_writes_a_report(spark, tmp_path):
+    data = write_corpus(tmp_path / "in", documents=document_rows(["MIT License"]))
+    main(["license_report", "--data", data, "--output", str(tmp_path)])
+    assert spark.read.parquet(str(tmp_path / "license_report")).first().labels == "mit"

@@ -11,7 +11,7 @@ import pytest
 
 from panelwise.llm import quality_model, quantile_sketch
 from panelwise.llm.labelled import labelled_sample
-from panelwise.llm.quality_model import QualityModel, fit_quality
+from panelwise.llm.quality_model import fit_quality, load_quality_model, save_quality_model
 from panelwise.llm.quality_rules import (
     apply_quality_rules,
     drop_low_quality,
@@ -127,8 +127,8 @@ def test_shards_learn_subwords_together_in_any_partitioning(spark, monkeypatch,
     model, again = (fit_quality(layout, labels, buckets=4096, epochs=2) for layout in layouts)
     assert np.allclose(model.weights, again.weights, atol=1e-5)
 
-    model.save(spark, str(tmp_path))
-    assert np.array_equal(QualityModel.load(spark, str(tmp_path)).weights, model.weights)
+    save_quality_model(spark, model, str(tmp_path))
+    assert np.array_equal(load_quality_model(spark, str(tmp_path)).weights, model.weights)
 
     unseen = [prose(500, 30), "novelxq wordsxq", ""]
     good, bad, empty = model.score(pa.array(unseen)).to_pylist()

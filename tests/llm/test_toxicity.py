@@ -8,7 +8,14 @@ import pyarrow.parquet as pq
 import pytest
 
 from panelwise.llm.queries import toxicity_report
-from panelwise.llm.toxicity import SEED_TERMS, ToxicityModel, drop_toxic, fit_toxicity
+from panelwise.llm.toxicity import (
+    SEED_TERMS,
+    ToxicityModel,
+    drop_toxic,
+    fit_toxicity,
+    load_toxicity_model,
+    save_toxicity_model,
+)
 from tests.llm.support import ODD_TEXTS, documents, in_order, prose
 from tests.support import frame, given_tables
 
@@ -68,8 +75,8 @@ def test_labels_teach_terms_and_harmless_spellings_but_not_the_words_of_copies(s
     labels = frame(spark, labels, "doc_id bigint, toxic int")
     model = fit_toxicity(documents(spark, toxic + clean), labels)
     assert model.terms.keys() - set(SEED_TERMS) == set(INSULTS)
-    model.save(spark, str(tmp_path))
-    assert ToxicityModel.load(spark, str(tmp_path)) == model
+    save_toxicity_model(spark, model, str(tmp_path))
+    assert load_toxicity_model(spark, str(tmp_path)) == model
 
     texts = [salted(900, ["grulthaks", "wrytsh", "snorchel"]), salted(901, ["snorkel"] * 3)]
     kept = drop_toxic(documents(spark, [*texts, *ODD_TEXTS]), model)
