@@ -5,7 +5,7 @@ A validation run has twelve cells, one per bracket and source, so every window h
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelwise.domain import AGE_RANGES, AGE_SHARES, BRACKETS, SOURCES, TOTAL
@@ -60,29 +60,13 @@ def weighted_cells(stats: DataFrame, counts: DataFrame) -> DataFrame:
     )
 
 
-def blended_accuracy(cells: DataFrame) -> DataFrame:
-    """Per run and label, each source's accuracy and their coverage-weighted mean."""
-    return cells.groupBy("run_id", "label").agg(
-        *(F.expr(f"max(IF(source = '{name}', accuracy, NULL)) AS acc_{name}") for name in SOURCES),
-        ratio("sum(weight * accuracy)", "sum(weight)").alias("accuracy"),
-    )
-
-
 def weighted_confusion(
     cells: DataFrame, weightings: Sequence[str] = tuple(WEIGHTINGS)
 ) -> DataFrame:
     """The ``mass`` that each cell puts into each observed ``bracket``, under each weighting."""
-    if unknown := set(weightings) - WEIGHTINGS.keys():
-        raise ValueError(f"Unknown weightings {sorted(unknown)}; choose from {list(WEIGHTINGS)}")
-    same_source_and_bracket = "PARTITION BY run_id, source, bracket"
-    matrix = age_profile(cells, [*_CELL, "weight"]).withColumn(
-        "bracket_weight",
-        F.expr(f"max(IF(label = bracket, weight, NULL)) OVER ({same_source_and_bracket})"),
-    )
-    mass = F.col("share") * pick(WEIGHTINGS, "weighting")
     return (
-        for_each(matrix, {"weighting": weightings})
-        .select("run_id", "weighting", "label", "source", "bracket", mass.alias("mass"))
+        _matrix(cells, weightings)
+        .select("run_id", "weighting", "label", "source", "bracket", "mass")
         .withColumn("bracket_share", share_of_total("mass", ["run_id", "weighting", "bracket"]))
     )
 
@@ -90,31 +74,64 @@ def weighted_confusion(
 def tpr_by_bracket(confusion: DataFrame) -> DataFrame:
     """Per bracket, its whole ``mass`` and as ``tpr`` the part of it that has the right label."""
     return confusion.groupBy("run_id", "weighting", "bracket").agg(
-        F.expr("sum(mass) AS mass"),
-        ratio("sum(IF(label = bracket, mass, NULL))", "sum(mass)").alias("tpr"),
+        F.expr("sum(mass) AS mass"), true_positive_rate().alias("tpr")
     )
 
 
-def average_tpr(cells: DataFrame) -> DataFrame:
-    """Per run, the brackets' rates weighted by their mass.
+def true_positive_rate() -> Column:
+    """An aggregate over a bracket's entries of the matrix: the mass that has the right label."""
+    return ratio(_on_diagonal("mass"), "sum(mass)")
+
+
+def blended_accuracy() -> Column:
+    """An aggregate over a bracket's entries: its two sources' accuracy, weighted by coverage."""
+    return ratio(_on_diagonal("weight * share"), _on_diagonal("weight"))
+
+
+def average_tpr() -> Column:
+    """An aggregate over a whole matrix: the brackets' rates, weighted by their mass.
 
     That is the mass with the right label. It is the same under either weighting, and equals the
     overall accuracy.
     """
-    return cells.groupBy("run_id").agg(F.expr("sum(weight * accuracy) AS tpr"))
+    return F.expr(_on_diagonal("mass"))
 
 
 def source_validation(cells: DataFrame, weighting: str = "true_class") -> DataFrame:
     """Per run and label, both sources' accuracy, their blend and the rate, with a total row."""
-    rates = tpr_by_bracket(weighted_confusion(cells, [weighting]))
-    labels = blended_accuracy(cells).join(
-        rates.selectExpr("run_id", "bracket AS label", "tpr"), ["run_id", "label"]
+    is_total = F.grouping_id() > 0
+    by_source = (
+        F.when(~is_total, F.expr(_on_diagonal(f"IF(source = '{name}', share, NULL)")))
+        for name in SOURCES
+    )
+    figures = (
+        F.when(is_total, average_tpr()).otherwise(figure)
+        for figure in (blended_accuracy(), true_positive_rate())
     )
-    total = average_tpr(cells).selectExpr("*", f"'{TOTAL}' AS label", "tpr AS accuracy")
-    return labels.unionByName(total, allowMissingColumns=True)
+    keys = ["run_id", "bracket"]
+    rows = _matrix(cells, [weighting]).groupingSets([keys, keys[:1]], *keys)
+    names = ["run_id", "label", *(f"acc_{name}" for name in SOURCES), "accuracy", "tpr"]
+    return rows.agg(*by_source, *figures).toDF(*names).fillna(TOTAL, "label")
 
 
 def incomplete_runs(stats: DataFrame, counts: DataFrame, cells: DataFrame) -> DataFrame:
     """The runs that delivered stats or counts but are missing from ``cells``."""
     delivered = stats.select("run_id").union(counts.select("run_id")).distinct()
     return delivered.join(cells, "run_id", "left_anti")
+
+
+def _matrix(cells: DataFrame, weightings: Sequence[str]) -> DataFrame:
+    """Per weighting, cell and observed bracket: the cell's ``weight``, ``share`` and ``mass``."""
+    if unknown := set(weightings) - WEIGHTINGS.keys():
+        raise ValueError(f"Unknown weightings {sorted(unknown)}; choose from {list(WEIGHTINGS)}")
+    same_source_and_bracket = "PARTITION BY run_id, source, bracket"
+    matrix = age_profile(cells, [*_CELL, "weight"]).withColumn(
+        "bracket_weight",
+        F.expr(f"max(IF(label = bracket, weight, NULL)) OVER ({same_source_and_bracket})"),
+    )
+    mass = F.col("share") * pick(WEIGHTINGS, "weighting")
+    return for_each(matrix, {"weighting": weightings}).withColumn("mass", mass)
+
+
+def _on_diagonal(value: str) -> str:
+    return f"sum({value}) FILTER (WHERE label = bracket)"

@@ -5,6 +5,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from panelwise.operators.skew import key_filter
+from panelwise.sources.scratch import checkpoint
 from panelwise.sources.versioned import KeyedTable
 
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
@@ -64,7 +66,11 @@ def upsert_batches(
 def add_to_stored(increments: DataFrame, table: KeyedTable) -> DataFrame:
     """The new totals of the keys in ``increments``: each count plus what ``table`` has for it."""
     counts = [name for name in increments.columns if name not in table.keys]
-    stored = table.read().selectExpr(*table.keys, *(f"{name} AS stored_{name}" for name in counts))
+    stored = table.read()
+    if table.version() >= 0:
+        increments = checkpoint(increments)
+        stored = table.read(key_filter(increments.select(table.keys)))
+    stored = stored.selectExpr(*table.keys, *(f"{name} AS stored_{name}" for name in counts))
     return increments.join(stored, table.keys, "left").selectExpr(
         *table.keys, *(f"{name} + nvl(stored_{name}, 0) AS {name}" for name in counts)
     )
