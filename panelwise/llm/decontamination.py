@@ -149,10 +149,12 @@ class _Search:
         best = [{} for _ in range(len(texts))]
         for text, start, number in sorted(set(self._candidates(words))):
             item, first = self.items[number], words.bounds[text]
+            _, known = best[text].get(item.item_id, (None, -1))
+            if known == 1:
+                continue
             stop = min(start + len(item.weights) + self.shingle_words - 1, words.bounds[text + 1])
             start = max(start, first)
             similarity = self._similarity(item, words.spelled(start, stop))
-            _, known = best[text].get(item.item_id, (None, -1))
             if similarity >= self.min_similarity and similarity > known:
                 best[text][item.item_id] = start - first, similarity
         return pa.array([[(i, *found[i]) for i in sorted(found)] for found in best], LEAKS)

@@ -49,9 +49,9 @@ def scan_licenses(
 
     A match has ``start_word``, the position of its ``template`` in ``templates``, its ``label`` and
     a ``score``: the IDF-weighted share of the template's words that were found in order, at least
-    ``min_score``. Each template is indexed by its ``anchors`` rarest words, of which two must stand
-    at their right distance. Words are runs of anything but ASCII spaces and punctuation, and A to
-    Z are lower-cased.
+    ``min_score``. Each template is indexed by its ``anchors`` rarest words, of which at least two
+    must stand at their right distance. Words are runs of anything but ASCII spaces and punctuation,
+    and A to Z are lower-cased.
 
     Every row is kept and judged alone, however long. Null and empty texts have no matches.
     Templates that match at the same place are all reported, in their own order.
@@ -73,6 +73,11 @@ class _Pattern:
         """By how many words a part of a match may be out of place."""
         return len(self.words) // 4 if self.phrases else 0
 
+    @property
+    def least_words(self) -> int:
+        """How many words of a match must be exactly in place."""
+        return min(2, len(self.words)) if self.phrases else len(self.words)
+
     def verify(self, window: list[str], start: int) -> tuple[int, float] | None:
         """Where in ``window`` the pattern, expected at ``start``, begins, and how well it fits."""
         if not self.phrases:
@@ -102,7 +107,7 @@ class _Index:
         self._rare_words = pa.array(list(sizes), pa.large_string())
         self._bounds = np.cumsum([0, *sizes.values()])
         self._postings = np.array([posting[1:] for posting in postings], np.int64).reshape(-1, 2)
-        self._votes = np.array([min(2, anchors, len(each.words)) for each in self._patterns])
+        self._votes = np.array([min(anchors, pattern.least_words) for pattern in self._patterns])
 
     def scan(self, texts: pa.Array) -> pa.Array:
         words = split_words(pc.ascii_lower(texts), ALPHANUMERIC)

@@ -107,6 +107,23 @@ def mix(
     return mixed.drop(cell, rate)
 
 
+def achieved_margins(mixed: DataFrame) -> DataFrame:
+    """Per ``dimension`` and ``value`` of a mix: tokens ``available``, ``expected`` and ``drawn``.
+
+    This shows where targets that cannot all be met have given way.
+    """
+    values = ", ".join(f"'{name}', string({name})" for name in DIMENSIONS)
+    rows = mixed.selectExpr(
+        f"stack({len(DIMENSIONS)}, {values}) AS (dimension, value)",
+        *("greatest(n_tokens, 0) AS tokens", "probability", "selected"),
+    )
+    return rows.groupBy("dimension", "value").agg(
+        F.expr("sum(tokens) AS available"),
+        F.expr("sum(tokens * probability) AS expected"),
+        F.expr("sum(IF(selected, tokens, 0)) AS drawn"),
+    )
+
+
 def _cell() -> Column:
     return F.struct(*(F.col(name).cast("string").alias(name) for name in DIMENSIONS))
 

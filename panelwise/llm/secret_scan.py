@@ -83,6 +83,7 @@ def find_secrets(
 
     The kinds of :data:`SHAPES` are the leftmost matches that do not overlap within a kind. Kind
     ``novel`` is any other candidate in a sensitive context whose novelty reaches ``min_novelty``.
+    A shape outside such a context, like a checksum in a log, has a null novelty.
     ``identifiers``, such as those of :func:`identifier_words`, extend the built-in dictionary.
     Places are code points from 0, ends are exclusive, and spans of one start come in order of kind.
 
@@ -104,7 +105,7 @@ class _Scanner:
             spans[row] = sorted(self._spans(texts[row].as_py()), key=lambda span: span[1])
         return pa.array(spans, SECRETS)
 
-    def _spans(self, text: str) -> Iterator[tuple[str, int, int, float]]:
+    def _spans(self, text: str) -> Iterator[tuple[str, int, int, float | None]]:
         reported = np.zeros(len(text), bool)
         for kind, pattern, least in SHAPES:
             for match in re.finditer(pattern, text, re.ASCII):
@@ -112,12 +113,15 @@ class _Scanner:
                     reported[slice(*match.span())] = True
                     yield kind, *match.span(), self._novelty(text, *match.span(1))
         for start, end in (match.span() for match in re.finditer(CANDIDATE, text)):
-            context = text[max(0, start - CONTEXT_CHARS) : start].rpartition("\n")[2]
-            if re.search(SENSITIVE_WORDS, context, re.ASCII) and not reported[start:end].all():
-                if (novelty := self._novelty(text, start, end)) >= self.min_novelty:
-                    yield "novel", start, end, novelty
-
-    def _novelty(self, text: str, start: int, end: int) -> float:
+            novelty = None if reported[start:end].all() else self._novelty(text, start, end)
+            if novelty is not None and novelty >= self.min_novelty:
+                yield "novel", start, end, novelty
+
+    def _novelty(self, text: str, start: int, end: int) -> float | None:
+        """The bytes per character that a span adds; None unless its context is sensitive."""
+        context = text[max(0, start - CONTEXT_CHARS) : start].rpartition("\n")[2]
+        if not re.search(SENSITIVE_WORDS, context, re.ASCII):
+            return None
         candidate = text[start:end]
         before = text[max(0, start - SURROUNDING_CHARS) : start]
         # A secret that is written twice must not vouch for itself.

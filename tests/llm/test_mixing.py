@@ -4,7 +4,7 @@ import random
 
 import pytest
 
-from panelwise.llm.mixing import DIMENSIONS, calibrate, describe_texts, mix
+from panelwise.llm.mixing import achieved_margins, calibrate, describe_texts, mix
 from panelwise.llm.queries import mixture_report
 from tests.llm.support import documents, in_order
 from tests.support import assert_rows, frame, rows_of
@@ -74,7 +74,8 @@ def test_a_topic_follows_the_words_that_a_text_dwells_on(spark):
 
 
 def test_the_report_gives_all_sources_the_same_share(spark, given):
-    rows = mixture_report(spark, given).toPandas()
-    assert len(rows) == 1000 and set(DIMENSIONS) < set(rows.columns)
-    drawn = (rows.n_tokens * rows.probability).groupby(rows.source).sum()
-    assert list(drawn) == pytest.approx([rows.n_tokens.sum() / 2 / 20] * 20, rel=0.01)
+    report = mixture_report(spark, given)
+    sources = achieved_margins(report).where("dimension = 'source'").toPandas()
+    assert report.count() == 1000
+    assert list(sources.expected) == pytest.approx([sources.available.sum() / 40] * 20, rel=0.01)
+    assert sources.drawn.sum() == sum(row.n_tokens for row in report.where("selected").collect())

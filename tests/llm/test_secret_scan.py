@@ -58,6 +58,13 @@ def test_generated_strings_in_a_sensitive_context_are_reported(spark):
         assert (span.kind, row.text[span.start : span.end]) == ("novel", key)
 
 
+def test_novelty_tells_an_assigned_secret_from_a_placeholder_and_a_checksum(spark):
+    texts = [f"password={generated(1, 24)}", "password=your_password_here", f"md5 {'0f' * 16}"]
+    rows = in_order(find_secrets(documents(spark, texts)))
+    real, placeholder, checksum = (span.novelty for row in rows for span in row.secrets)
+    assert real > 0.8 > placeholder and checksum is None
+
+
 def test_names_placeholders_and_harmless_contexts_are_left_alone(spark):
     texts = [
         "auth = getAuthenticationTokenFromRequest(request)",
