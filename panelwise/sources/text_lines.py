@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, DataFrameReader
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from panelwise.operators.skew import join_lookup
 from panelwise.sources.scratch import checkpoint
 
 _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
@@ -74,7 +75,7 @@ def _restore_file_ends(pieces: DataFrame) -> DataFrame:
         F.expr("min(place) AS first"),
         F.expr("max(place) AS last"),
     )
-    joined = placed.join(files.where("unexplained IN (-1, 2, 3)"), "file_path", "left")
+    joined = join_lookup(placed, files.where("unexplained IN (-1, 2, 3)"), ["file_path"], "left")
     mark = F.when(F.expr("place = first AND unexplained > 0"), _BYTE_ORDER_MARK).otherwise("")
     unended = F.expr("place = last AND unexplained < 3")
     text = F.when(unended, F.col("value")).otherwise(F.regexp_replace("value", r"\r\z", ""))
