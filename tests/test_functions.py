@@ -6,7 +6,7 @@ from math import inf, nan
 import pytest
 from pyspark.sql import functions as F
 
-from panelwise.functions.dates import utc_date, utc_period, within_utc_dates
+from panelwise.functions.dates import day_number, utc_date, utc_period, within_utc_days
 from panelwise.functions.labels import age_to_bracket, leader, neighbors
 from panelwise.functions.literals import literal
 from panelwise.functions.numeric import exceeds, finite, percent_exceeded
@@ -77,7 +77,7 @@ def test_dates_are_utc_in_any_session(cramped):
     days = evaluate(cramped, utc_date("t"), times, "t TIMESTAMP")
     assert days == [date(2023, 10, 31), date(2023, 11, 1), date(1969, 12, 31)]
     assert evaluate(cramped, utc_period("t"), times[1:2], "t TIMESTAMP") == [date(2023, 11, 30)]
-    october = within_utc_dates("t", date(2023, 10, 1), date(2023, 10, 31))
+    october = within_utc_days("t", day_number(date(2023, 10, 1)), day_number(date(2023, 10, 31)))
     assert evaluate(cramped, october, times, "t TIMESTAMP") == [True, False, False]
 
 
