@@ -67,15 +67,13 @@ def attribute_of(label: str = "label") -> Column:
     return pick_constant(owners, label)
 
 
-def leader(scores: Mapping[str, str], evidence: Mapping[str, str] | None = None) -> Column:
+def leader(scores: Mapping[str, str]) -> Column:
     """A struct with the ``label`` and ``score`` of the highest of ``scores``.
 
-    Ties go to the label listed first. A label does not compete if its ``evidence``, by default
-    its score, is null. If none competes, the struct is null.
+    Ties go to the label listed first. Null scores do not compete; if all are, the struct is null.
     """
-    evidence = evidence or scores
     entrants = ", ".join(
-        f"IF({evidence[label]} IS NULL, NULL, "
+        f"IF({score} IS NULL, NULL, "
         f"struct({score} AS score, {-place} AS precedence, {literal(label)} AS label))"
         for place, (label, score) in enumerate(scores.items())
     )

@@ -4,9 +4,13 @@ In doubles ``0.8 + 0.2 * (0.1 + 0.05)`` is above ``0.83``. Thresholds are theref
 values rounded to nine decimals, and ratings are added up as whole numbers.
 """
 
-from pyspark.sql import Column
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from panelwise.functions.evaluation import once
+
 # The two whole-number parts of a nine-decimal number; see :func:`exact_parts`.
 EXACT_PARTS = ("coarse", "fine")
 _FINE_PER_COARSE = 1_000_000
@@ -53,18 +57,27 @@ def exact_parts(name: str) -> dict[str, Column]:
     }
 
 
-def exact_total_sql(coarse: str, fine: str) -> str:
-    """SQL for a total of :func:`exact_parts` as a struct that compares like the number it is."""
+def with_highest_total(sums: DataFrame, totals: Sequence[tuple[str, str]]) -> DataFrame:
+    """Add the ``place`` and ``score`` of the highest of several sums of :func:`exact_parts`.
+
+    Null sums do not compete, and the first of equal ones wins. Coarse parts are compared first,
+    and then fine parts with the place in their last digit, so no comparison rounds anything.
+    """
+    count = len(totals)
+    coarse = [f"{whole} + {fine} DIV {_FINE_PER_COARSE}" for whole, fine in totals]
+    ranks = [
+        f"IF({coarse[place]} = _top, {fine} % {_FINE_PER_COARSE} * {count} - {place}, NULL)"
+        for place, (_, fine) in enumerate(totals)
+    ]
+    place = F.expr(f"int(pmod(-_rank, {count}))")
+    score = F.expr(f"(_top * {_FINE_PER_COARSE} + (_rank + {count - 1}) DIV {count}) / 1e9")
     return (
-        f"struct({coarse} + {fine} DIV {_FINE_PER_COARSE} AS coarse, "
-        f"{fine} % {_FINE_PER_COARSE} AS fine)"
+        sums.withColumn("_top", once(F.greatest(*map(F.expr, coarse))))
+        .withColumn("_rank", once(F.greatest(*map(F.expr, ranks))))
+        .withColumns({"place": place, "score": score})
+        .drop("_top", "_rank")
     )
 
 
-def exact_value(total: str) -> Column:
-    """The double nearest to a total made by :func:`exact_total_sql`."""
-    return F.expr(f"({total}.coarse * {_FINE_PER_COARSE} + {total}.fine) / 1e9")
-
-
 def _billionths(value: str | float) -> str:
     return f"floor(double({value}) * 1e9 + 0.5D)"

@@ -11,15 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelwise.domain import BRACKETS, VOTE_THRESHOLD
-from panelwise.functions.evaluation import once
-from panelwise.functions.labels import clears, leader, pick
-from panelwise.functions.numeric import (
-    EXACT_PARTS,
-    exact_parts,
-    exact_total_sql,
-    exact_value,
-    finite,
-)
+from panelwise.functions.labels import clears, pick, pick_constant
+from panelwise.functions.numeric import EXACT_PARTS, exact_parts, finite, with_highest_total
 from panelwise.operators.bundles import CLAIM
 from panelwise.operators.skew import join_lookup
 
@@ -40,9 +33,8 @@ def rate_observations(
     ratings are too many to broadcast, equal observations are merged before they are joined.
     """
     usable = ratings.select(*on, *(finite(weight).alias(weight) for weight in weights))
-    usable = usable.dropna(how="all", subset=list(weights))
-    for weight in weights:
-        usable = usable.withColumns(exact_parts(weight)).drop(weight)
+    parts = [part.alias(name) for weight in weights for name, part in exact_parts(weight).items()]
+    usable = usable.dropna(how="all", subset=list(weights)).select(*on, *parts)
     if "records" in observations.columns:
         return join_lookup(observations, usable, on, how)
 
@@ -83,15 +75,9 @@ def sum_votes(
 
 def with_leader(tallies: DataFrame, weight: str = "rating") -> DataFrame:
     """Add the ``label`` and ``score`` of the bracket with the highest sum; ties go youngest."""
-    coarse = {bracket: f"{weight}_coarse{bracket}" for bracket in BRACKETS}
-    totals = {
-        bracket: exact_total_sql(coarse[bracket], f"{weight}_fine{bracket}") for bracket in BRACKETS
-    }
-    return (
-        tallies.withColumn("leader", once(leader(totals, evidence=coarse)))
-        .withColumns({"label": F.expr("leader.label"), "score": exact_value("leader.score")})
-        .drop("leader")
-    )
+    totals = [(f"{weight}_coarse{bracket}", f"{weight}_fine{bracket}") for bracket in BRACKETS]
+    led = with_highest_total(tallies, totals)
+    return led.withColumn("label", pick_constant(dict(enumerate(BRACKETS)), "place")).drop("place")
 
 
 def with_outcomes(

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from panelwise.functions.dates import day_number, utc_date, utc_period, within_utc_days
 from panelwise.functions.labels import age_to_bracket, leader, neighbors
 from panelwise.functions.literals import literal
-from panelwise.functions.numeric import exceeds, finite, percent_exceeded
+from panelwise.functions.numeric import exceeds, finite, percent_exceeded, with_highest_total
 from panelwise.functions.segment_names import SegmentName, bundle_id, bundle_label, stamp_to_date
 from tests.support import frame
 
@@ -84,3 +84,15 @@ def test_dates_are_utc_in_any_session(cramped):
 @pytest.mark.parametrize("value", ["it's", "back\\slash\\z", "${spark.master}", 7, -0.1, 1e-300])
 def test_literals_keep_their_value(spark, value):
     assert spark.range(1).select(F.expr(literal(value))).first()[0] == value
+
+
+def test_the_highest_total_carries_fine_parts_and_gives_ties_to_the_first(spark):
+    cases = {
+        (1.0, 1_000_000, 2.0, 0): (0, 0.002),
+        (2.0, 0, 1.0, 1_000_001): (1, 0.002000001),
+        (None, None, -1.0, 5): (1, -0.000999995),
+        (None, None, None, None): (None, None),
+    }
+    sums = frame(spark, cases, "a DOUBLE, a_fine BIGINT, b DOUBLE, b_fine BIGINT")
+    rows = with_highest_total(sums, [("a", "a_fine"), ("b", "b_fine")]).collect()
+    assert {row[:4]: row[4:] for row in rows} == cases
