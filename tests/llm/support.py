@@ -18,7 +18,7 @@ ODD_TEXTS = [
     "one",
     "One two",
     "\x00 nul\x1fbytes \x7f",
-    "İstanbul ß ſ K 😀 日本語 non breaking",
+    "İstanbul ß ſ \u212a 😀 日本語\u00a0non\u2003breaking",
     "x" * 70_000,
     "ha " * 3000,
 ]

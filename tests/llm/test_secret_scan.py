@@ -38,7 +38,8 @@ def generated(seed: int, length: int) -> str:
 
 def test_shapes_are_those_of_plain_regular_expressions(spark, given, tmp_path):
     chance = random.Random(1)
-    parts = [*"\"' :=é😀\n", "Token=", "apikey", "ſecret=", "toKen:", "0123abcd", "AKIA", "ABCDEF7"]
+    parts = [*"\"' :=é😀\n", "Token=", "apikey", "0123abcd", "AKIA", "ABCDEF7"]
+    parts += ["\N{LATIN SMALL LETTER LONG S}ecret=", "to\N{KELVIN SIGN}en:"]
     texts = [
         *("".join(chance.choices(parts, k=30)) for _ in range(1500)),
         "token=secret= 0123abcd0123abcd",

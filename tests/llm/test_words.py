@@ -20,7 +20,7 @@ def test_words_are_those_of_a_regular_expression(texts, skipped):
 
 
 def test_plain_words_ignore_case_and_punctuation_of_any_script():
-    words = plain_words(pa.array(["«ÉTÉ»—Straße, 42!"]))
+    words = plain_words(pa.array(["«ÉTÉ»—Straße,\u00a042!"]))
     assert words.spelled(0, 9) == ["été", "straße", "42"]
 
 
