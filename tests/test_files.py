@@ -219,7 +219,7 @@ def test_a_file_gives_the_same_rows_whole_or_split(spark, tmp_path, split_bytes,
     session = session_with(spark, {"spark.sql.files.maxPartitionBytes": split_bytes})
     names = ["\ufefffirst", '"open', '"x"', *(f"app{number}\rx" for number in range(80)), "first"]
     body = "\r\n\n".join(f"{name},18,7" for name in names)
-    files = {"1.csv": f"{body}\r\nb,25,7\r\nb,25,7\r", "2.csv": "﻿c,25,1\r\n"}
+    files = {"1.csv": f"{body}\r\nb,25,7\r\nb,25,7\r", "2.csv": "\ufeffc,25,1\r\n"}
     files["3.csv"] = "d,25,\r"
     coverage = deliver(tmp_path / "coverage", files)
     assert Dialect().scan(session.read, coverage).rdd.getNumPartitions() in tasks
