@@ -17,7 +17,7 @@ from panelwise.domain import (
 )
 from panelwise.functions.labels import clears
 from panelwise.functions.literals import literal, literal_list
-from panelwise.functions.numeric import ratio
+from panelwise.functions.numeric import EXACT_PARTS, ratio
 from panelwise.operators.bundles import CLAIM, with_rating
 from panelwise.operators.measure import PANEL_COUNTS, panel_ages, with_accuracy
 from panelwise.operators.segments import age_marginals, keep_largest
@@ -71,29 +71,34 @@ def settings_grid(
 ) -> DataFrame:
     """Coverage and accuracy per neighbour weight, counting ``every_record`` or claims ``once``.
 
-    The records are read and reduced to distinct claims once. All settings then vote side by side,
-    in one tally per user.
+    The records are read and reduced to distinct claims once, so even a shared device is left with
+    one row per rated claim. One shuffle brings a user's claims together, and all settings are then
+    tallied in place, in steps that are narrow enough for whole-stage code generation.
     """
-    grid = {"neighbor_pct": neighbor_percents, "counting": ["every_record", "once"]}
-    repeated, single = ([f"{how}{n}" for n in neighbor_percents] for how in grid["counting"])
+    countings = {"every_record": "records", "once": "1"}
+    grid = {"neighbor_pct": neighbor_percents, "counting": list(countings)}
+    weights = {percent: f"rating{place}" for place, percent in enumerate(neighbor_percents)}
     complete = measurements.dropna(subset=list(AGE_SHARES.values()))
     best = keep_largest(complete.selectExpr(*CLAIM, "app_id", "segment", "matched", *SHARES), CLAIM)
     ratings = age_marginals(best)
-    for percent, *names in zip(neighbor_percents, repeated, single, strict=True):
-        ratings = with_rating(ratings, percent / 100)
-        ratings = ratings.withColumns(dict.fromkeys(names, F.col("rating")))
-
-    rated = rate_observations(count_ballots(observations), ratings, repeated + single)
-    tallies = rated.groupBy("uid").agg(*weight_sums(repeated), *weight_sums(single, times="1"))
-    settings = [
-        ", ".join([literal_list(setting), *tally_columns(f"{setting[1]}{setting[0]}")])
-        for setting in product(*grid.values())
-    ]
-    stacked = f"stack({len(settings)}, {', '.join(settings)})"
-    by_setting = tallies.join(panel_ages(panel), "uid", "left").selectExpr(
-        "actual", f"{stacked} AS ({', '.join([*grid, *tally_columns()])})"
+    for percent, name in weights.items():
+        ratings = with_rating(ratings, percent / 100).withColumnRenamed("rating", name)
+
+    sums, settings = [], []
+    for (percent, weight), (counting, times) in product(weights.items(), countings.items()):
+        parts = [f"{weight}_{part}" for part in EXACT_PARTS]
+        sums += [F.expr(f"sum({part} * {times}) AS {counting}_{part}") for part in parts]
+        own = (f"{counting}_{part}" for part in parts)
+        settings.append(", ".join([literal_list([percent, counting]), *own]))
+    names = ", ".join([*grid, *(f"rating_{part}" for part in EXACT_PARTS)])
+
+    rated = rate_observations(count_ballots(observations), ratings, list(weights.values()))
+    brackets = rated.repartition("uid").groupBy("uid", "label").agg(*sums)
+    by_setting = brackets.join(panel_ages(panel), "uid", "left").selectExpr(
+        "uid", "actual", "label", f"stack({len(settings)}, {', '.join(settings)}) AS ({names})"
     )
-    labelled = with_leader(by_setting).where(clears(threshold))
+    tallies = by_setting.groupBy("uid", "actual", *grid).agg(*weight_sums(times="1"))
+    labelled = with_leader(tallies).where(clears(threshold))
     return with_accuracy(sum_over_grid(labelled, grid, PANEL_COUNTS))
 
 

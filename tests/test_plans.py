@@ -46,8 +46,10 @@ def test_the_overlap_takes_one_scan_of_each_table(session, given):
 def test_all_settings_share_one_tally_per_user(session, given):
     grid = vote.vote_settings_grid(session, given)
     assert scanned_tables(grid) == ["panel_users", "supply_records"]
-    # The ballots, the tallies and the panel.
+    # The distinct ballots, each user's rated ballots and the panel.
     assert user_shuffles(grid) == 3
+    widths = re.findall(r"Aggregate Attributes \[(\d+)\]", physical_plan(grid))
+    assert max(map(int, widths)) < int(session.conf.get("spark.sql.codegen.maxFields"))
 
 
 def test_records_are_merged_before_they_meet_ratings_that_are_too_many_to_broadcast(cramped):
