@@ -43,18 +43,18 @@ def stream_age_votes(
 ) -> DataFrame:
     """Keep every user's age vote and label up to date as app records arrive.
 
-    Each batch is counted by user and claim, rated like any table, with only its own hot keys split
-    off, and stored as one tally per user. A second stream adds those up in a state of fixed size
-    per user. ``label`` is the ``leader`` once its score is strictly above ``threshold``, so the
-    labelled rows equal those of the batch vote.
+    Each batch is rated like any table and stored as one tally per user. Where the ratings are too
+    many to broadcast, it is first counted by user and claim, and only its own hot keys are split
+    off. A second stream adds the tallies up in a state of fixed size per user. ``label`` is the
+    ``leader`` once its score is strictly above ``threshold``, so the labelled rows equal those of
+    the batch vote.
     """
     table = KeyedTable(spark, f"{output_folder(spark, output)}/age_votes", AGE_VOTES, ["uid"])
     tallies = BatchTable(spark, f"{table.path}/tallies", _TALLIES)
     ratings = read_table(spark, inputs, "bundle_ratings")
 
     def tally(batch: DataFrame, batch_id: int) -> None:
-        rated = voting.rate_observations(checkpoint(voting.count_ballots(batch)), ratings)
-        tallies.append(voting.sum_votes(rated), batch_id)
+        tallies.append(voting.sum_votes(voting.rate_observations(batch, ratings)), batch_id)
 
     claims = _observations(spark, inputs, files_per_batch).select("uid", *CLAIM)
     run_batches(claims, f"{table.path}/tallies_checkpoint", tally)
