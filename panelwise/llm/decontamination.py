@@ -4,7 +4,8 @@ Every window of a document that is as long as some item gets a 64-bit SimHash of
 multi-index over four 16-bit blocks finds all item fingerprints within a Hamming radius (Norouzi,
 Punjani and Fleet, 2012), and the exact weighted similarity of word shingles confirms each find.
 
-The items travel to the documents, one block of bounded size at a time.
+The items travel to the documents, one block of bounded size at a time. A block holds items of like
+length, so its pass needs only the few window sizes that they have.
 """
 
 from collections import Counter, defaultdict
@@ -15,7 +16,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from panelwise.llm.columns import map_texts, spare_name
@@ -66,14 +67,15 @@ def find_leaks(
         map_texts(_Search(block, shingle_words, min_similarity, radius, size_bits).leaks, LEAKS)
         for block in _blocks(_weighted_items(items, shingle_words), block_words)
     )
-    leaks, key, more = next(searches), spare_name(), spare_name()
+    first, key, more = next(searches), spare_name(), spare_name()
     # Every further block has a pass of its own, of which only the finds are kept.
     passes = (docs.select(F.md5("text").alias(key), F.explode(s).alias(more)) for s in searches)
-    if finds := [checkpoint(found.distinct()) for found in passes]:
-        by_text = union_all(finds).groupBy(key).agg(F.sort_array(F.collect_list(more)).alias(more))
-        docs = join_lookup(docs.withColumn(key, F.md5("text")), by_text, [key], "left")
-        leaks = F.concat(leaks, F.coalesce(more, F.array()))
-    return docs.withColumn("leaks", leaks).drop(key, more)
+    if not (finds := [checkpoint(found.distinct()) for found in passes]):
+        return docs.withColumn("leaks", first)
+    by_text = union_all(finds).groupBy(key).agg(F.collect_list(more).alias(more))
+    joined = join_lookup(docs.withColumn(key, F.md5("text")), by_text, [key], "left")
+    pooled = joined.withColumn("leaks", F.concat(first, F.coalesce(more, F.array())))
+    return _best_of_each_item(pooled.drop(key, more))
 
 
 def drop_contaminated(docs: DataFrame, items: DataFrame, **options: float) -> DataFrame:
@@ -244,12 +246,26 @@ def _weighted_items(items: DataFrame, length: int) -> DataFrame:
 
 
 def _blocks(items: DataFrame, block_words: int) -> Iterator[list[Row]]:
-    """The items in order of id, in at least one block. Items of one id stay together."""
+    """The items from short to long, in at least one block. Only a lone item overfills a block."""
     block, size = [], 0
-    for item in items.orderBy("item_id", "text").toLocalIterator(prefetchPartitions=True):
-        if size >= block_words and item.item_id != block[-1].item_id:
+    ordered = items.orderBy(F.size("weights"), "item_id", "text")
+    for item in ordered.toLocalIterator(prefetchPartitions=True):
+        if block and size + len(item.weights) > block_words:
             yield block
             block, size = [], 0
         block.append(item)
         size += len(item.weights)
     yield block
+
+
+def _best_of_each_item(found: DataFrame) -> DataFrame:
+    """Reduce ``leaks``, in which several blocks may have found one id, to the best leak of each."""
+
+    def ranked(leak: Column) -> Column:
+        return F.struct(leak["item_id"], -leak["similarity"], leak.alias("leak"))
+
+    def is_best(leak: Column, place: Column) -> Column:
+        return ~leak["item_id"].eqNullSafe(F.get("leaks", place - 1)["item_id"])
+
+    ordered = found.withColumn("leaks", F.sort_array(F.transform("leaks", ranked))["leak"])
+    return ordered.withColumn("leaks", F.filter("leaks", is_best))

@@ -2,11 +2,13 @@
 
 import math
 import re
+from unittest.mock import patch
 
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
+from panelwise.llm import decontamination
 from panelwise.llm.decontamination import HammingIndex, find_leaks, window_simhashes
 from panelwise.llm.queries import contamination_report
 from panelwise.llm.tables import SCHEMAS
@@ -76,6 +78,26 @@ def test_the_finds_of_several_blocks_are_joined_in_order(cramped):
     assert found == [[(0, 40, 1.0), (1, 20, 1.0), (2, 0, 1.0)]] * 8 + [[]]
 
 
+def test_an_id_with_many_wordings_is_spread_over_blocks_and_still_gives_its_best_leak(spark):
+    def wording(number: int, length: int) -> str:
+        return " ".join(f"w{number}x{place}" for place in range(length))
+
+    items = [(7, wording(n, 30 + n)) for n in range(6)] + [(9, wording(9, 20)), (1, wording(8, 50))]
+    edited = wording(0, 30).replace("w0x29", "changed")
+    texts = [f"{edited} {wording(5, 35)} {wording(2, 32)} {wording(9, 20)} {wording(8, 50)}"]
+    deal, blocks = decontamination._blocks, []
+
+    def recorded(*arguments):
+        blocks.extend(deal(*arguments))
+        return blocks
+
+    with patch.object(decontamination, "_blocks", recorded):
+        found = leaks_of(spark, texts, items, block_words=60)
+    assert found == [[(1, 117, 1.0), (7, 30, 1.0), (9, 97, 1.0)]] == leaks_of(spark, texts, items)
+    sizes = [[len(item.weights) for item in block] for block in blocks]
+    assert sizes == [[16, 26], [27, 28], [29, 30], [31], [46]]
+
+
 def test_shingles_that_items_share_weigh_less(spark):
     opening = "which of the following statements"
     items = [(n, f"{opening} {' '.join(f'w{n}x{i}' for i in range(20))}") for n in range(9)]
