@@ -57,7 +57,8 @@ class QualityModel:
 
     def chances(self, averages: np.ndarray) -> np.ndarray:
         """The softmax over the classes, for one averaged vector or for rows of them."""
-        logits = averages @ self.weights[-_CLASSES:].T
+        # A matrix product would round a row differently from one batch to another.
+        logits = (averages[..., None, :] * self.weights[-_CLASSES:]).sum(axis=-1)
         odds = np.exp(logits - logits.max(axis=-1, keepdims=True))
         return odds / odds.sum(axis=-1, keepdims=True)
 

@@ -1,17 +1,20 @@
 """Score texts for abuse, from a lexicon that tolerates misspellings and heeds context.
 
-A word is a hit if its Levenshtein automaton accepts a term of the lexicon. A hit weighs more if
-the words around it address someone, and less if it is quoted or reported. The summed weights and
-the text's length give the score through a logistic curve.
+A word is a hit if its Levenshtein automaton accepts a term of the lexicon, also where symbols stand
+in for some of its letters. A hit weighs more if the words around it address someone, and less if
+it is quoted or reported. The summed weights and the text's length give the score through a
+logistic curve.
 
 The built-in model works without labels. :func:`fit_toxicity` adapts it to a corpus: it adds terms
 in any language, learns which near spellings are ordinary words, and fits the curve.
 """
 
 import math
+import re
 from collections.abc import Iterator, Mapping
 from dataclasses import astuple, dataclass, replace
 from functools import cached_property
+from itertools import compress
 from typing import Self
 
 import numpy as np
@@ -46,6 +49,9 @@ REPORT_WORDS = """
     said says wrote writes called quote quoted quoting reported word words term slur insult
     sagte schrieb nannte wort dit écrit mot dijo escribió llamó palabra
 """.split()
+# Symbols that writers put inside a word to get it past a filter, and the letters that they mean. A
+# star may mean any letter, so it becomes a digit and costs an edit.
+STAND_INS = str.maketrans("$@!*", "sai0")
 
 CONTEXT_WORDS = 5
 # Quotation marks enclose a hit only if they are at most this far apart.
@@ -66,6 +72,8 @@ SCORES = pa.struct(
 )
 
 _MODEL = "terms map<string, array<double>>, harmless array<string>, curve array<double>"
+_MASK = "[$@!*]{1,2}"
+_MASKED_WORD = re.compile(rf"\b\w++(?:{_MASK}\w++)++")
 # Until labels say otherwise, each edit leaves a hit this share of its weight.
 _EDIT_FACTOR = 0.8
 # Lighter spellings are ignored, as they would only add noise in long texts.
@@ -96,7 +104,7 @@ class ToxicityModel:
 
     def score(self, texts: pa.Array) -> pa.Array:
         """The :data:`SCORES` of each text."""
-        texts = folded(pc.replace_substring_regex(texts, r"«\pZ|[“”„«»]", '"'))
+        texts = self._unmasked(folded(pc.replace_substring_regex(texts, r"«\pZ|[“”„«»]", '"')))
         words = split_words(texts, ALPHANUMERIC)
         weights, exact = self._word_weights(words.vocabulary)
         hits = np.flatnonzero((weights > 0)[words.ids])
@@ -109,7 +117,9 @@ class ToxicityModel:
             return np.bincount(words.owners[hits], values, len(texts))
 
         evidence = total(weights[words.ids[hits]] * context)
-        score = _logistic(_curve_inputs(evidence, words.counts) @ self.curve) * (evidence > 0)
+        # A matrix product would round a text's score differently from one batch to another.
+        logits = (_curve_inputs(evidence, words.counts) * self.curve).sum(axis=1)
+        score = _logistic(logits) * (evidence > 0)
         counts = total(None), total(~exact[words.ids[hits]]), total(quoted | reported)
         columns = zip((score, evidence, words.counts, *counts), SCORES, strict=True)
         arrays = [pa.array(values).cast(field.type) for values, field in columns]
@@ -119,6 +129,19 @@ class ToxicityModel:
     def _trie(self) -> LexiconTrie:
         return LexiconTrie(list(self.terms))
 
+    def _unmasked(self, texts: pa.Array) -> pa.Array:
+        """Spell out the :data:`STAND_INS` where that makes a hit. Elsewhere they part two words."""
+        has_mask = pc.match_substring_regex(texts, rf"[\pL\pN]{_MASK}[\pL\pN]")
+        rows = texts.filter(has_mask).to_pylist()
+        masked = [set(_MASKED_WORD.findall(text)) for text in rows]
+        readings = {word: word.translate(STAND_INS) for word in set().union(*masked)}
+        weights, _ = self._word_weights(pa.array(readings.values(), pa.large_string()))
+        hits = {word: readings[word] for word in compress(readings, weights)}
+        for row, words in enumerate(masked):
+            if words & hits.keys():
+                rows[row] = _MASKED_WORD.sub(lambda word: hits.get(word[0], word[0]), rows[row])
+        return pc.replace_with_mask(texts, has_mask, pa.array(rows, texts.type)) if hits else texts
+
     def _word_weights(self, vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The weight of each word's heaviest match, and whether the word is itself a term."""
         word, term, edits = self._trie.matches(vocabulary)

@@ -36,6 +36,21 @@ def test_abuse_is_caught_even_if_misspelled(text, misspelled):
     assert row["score"] > 0.5 and row["n_misspelled"] == misspelled
 
 
+def test_symbols_are_read_as_letters_only_where_that_makes_a_hit():
+    counts = {
+        "so st*pid": (2, 1, 1),
+        "plain words": (2, 0, 0),
+        "B!tch, a$$hole and p@th*t*c b@st@rd": (5, 4, 1),
+        "stupid!idiot": (2, 2, 0),
+        "a **moron** wrote": (3, 1, 0),
+        "mail someone@example.org about 2*3 and wh*re": (9, 1, 1),
+        "an id!om": (3, 0, 0),
+    }
+    rows = scored(*counts)
+    assert [(r["n_words"], r["n_hits"], r["n_misspelled"]) for r in rows] == list(counts.values())
+    assert rows == [scored(text)[0] for text in counts]
+
+
 @pytest.mark.parametrize(
     "text",
     [
