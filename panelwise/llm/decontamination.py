@@ -32,7 +32,10 @@ LEAKS = pa.list_(
 _BLOCKS = 4
 _BLOCK_VALUES = 2**16
 # Windows are fingerprinted this many at a time, so that their bit counts stay in the CPU's cache.
-_SLAB = 8192
+_SLAB = 4096
+# About this many fingerprints are gathered for a lookup, so that an index is loaded into the cache
+# once for many probes.
+_GATHERED = 2**20
 
 
 def find_leaks(
@@ -89,18 +92,14 @@ def window_simhashes(features: np.ndarray, sizes: Sequence[int]) -> Iterator[tup
 
     Yields the size, the position of a first window, and the fingerprints from there on.
     """
-    longest = max(sizes, default=1)
-    counter = np.min_scalar_type(longest)
-    for first in range(0, len(features), _SLAB):
-        slab = features[first : first + _SLAB + longest - 1]
-        bits = np.zeros((len(slab) + 1, 64), counter)
-        bits[1:] = np.unpackbits(slab.view(np.uint8)).reshape(-1, 64)
-        # Several counters share a machine word. Their carries cancel in a window's difference.
-        running = np.cumsum(bits.view(np.uint64), axis=0)
-        for size in sizes:
-            if (windows := min(_SLAB, len(slab) - size + 1)) > 0:
-                counts = (running[size : size + windows] - running[:windows]).view(counter)
-                yield size, first, np.packbits(counts > size // 2).view(np.uint64)
+    span = _SLAB * max(1, _GATHERED // _SLAB // max(1, len(sizes)))
+    for first in range(0, len(features), span):
+        slabs = defaultdict(list)
+        for start in range(first, min(first + span, len(features)), _SLAB):
+            for size, fingerprints in _slab_simhashes(features[start:], sizes):
+                slabs[size].append(fingerprints)
+        for size, parts in slabs.items():
+            yield size, first, np.concatenate(parts)
 
 
 class HammingIndex:
@@ -108,23 +107,31 @@ class HammingIndex:
 
     Two such fingerprints differ by at most ``radius // 4`` bits in one of their four blocks, so
     each fingerprint is filed under all block values that close to its own.
+
+    They also differ by at most ``radius // 3`` bits in each of two blocks. The fingerprints are cut
+    into 32 groups, and each block value has a mask of the groups that come that close to it. A
+    probe for which no group shows in two blocks has no match, and is spared the lookup.
     """
 
     def __init__(self, fingerprints: np.ndarray, radius: int):
         self._fingerprints, self._radius = fingerprints, radius
-        flips = np.flatnonzero(np.bitwise_count(np.arange(_BLOCK_VALUES)) <= radius // _BLOCKS)
+        self._masks = np.zeros((_BLOCKS, _BLOCK_VALUES), np.uint32)
         self._tables = []
-        for values in fingerprints.view(np.uint16).reshape(-1, _BLOCKS).T:
+        flips, wider_flips = _flips(radius // _BLOCKS), _flips(radius // (_BLOCKS - 1))
+        for values, masks in zip(_block_values(fingerprints), self._masks, strict=True):
             keys = (values[:, None] ^ flips).ravel()
             sizes = np.bincount(keys, minlength=_BLOCK_VALUES)
             bounds = np.append(0, np.cumsum(sizes)).astype(np.int32)
             filed = (np.argsort(keys) // len(flips)).astype(np.int32)
             self._tables.append((sizes > 0, bounds, filed))
+            for group, members in enumerate(np.array_split(values, 8 * masks.itemsize)):
+                masks[members[:, None] ^ wider_flips] |= 1 << group
 
     def near(self, probes: np.ndarray) -> set[tuple[int, int]]:
         """The positions of each probe and stored fingerprint that are within the radius."""
-        pairs = set()
-        blocks = probes.view(np.uint16).reshape(-1, _BLOCKS).T.astype(np.intp, order="C")
+        pairs, places = set(), self._screen(probes)
+        probes = probes.take(places)
+        blocks = _block_values(probes).astype(np.intp, order="C")
         for values, (occupied, bounds, filed) in zip(blocks, self._tables, strict=True):
             hits = np.flatnonzero(occupied.take(values))
             keys = values.take(hits)
@@ -132,9 +139,18 @@ class HammingIndex:
             probe, stored = hits.take(hit), filed.take(slot)
             distance = np.bitwise_count(probes.take(probe) ^ self._fingerprints.take(stored))
             close = np.flatnonzero(distance <= self._radius)
-            pairs.update(zip(probe[close].tolist(), stored[close].tolist(), strict=True))
+            pairs.update(zip(places[probe[close]].tolist(), stored[close].tolist(), strict=True))
         return pairs
 
+    def _screen(self, probes: np.ndarray) -> np.ndarray:
+        """The positions of the probes that come close to one group in two blocks."""
+        once, twice = np.zeros((2, len(probes)), self._masks.dtype)
+        for values, masks in zip(_block_values(probes), self._masks, strict=True):
+            groups = masks.take(values, mode="wrap")
+            twice |= once & groups
+            once |= groups
+        return np.flatnonzero(twice != 0)
+
 
 @dataclass(frozen=True)
 class _Search:
@@ -207,6 +223,29 @@ class _Search:
         return weight(wanted & found) / weight(wanted | found)
 
 
+def _slab_simhashes(features: np.ndarray, sizes: Sequence[int]) -> Iterator[tuple[int, np.ndarray]]:
+    """Each size that fits, with the fingerprints of its first :data:`_SLAB` windows."""
+    longest = max(sizes, default=1)
+    slab, counter = features[: _SLAB + longest - 1], np.min_scalar_type(longest)
+    bits = np.zeros((len(slab) + 1, 64), counter)
+    bits[1:] = np.unpackbits(slab.view(np.uint8)).reshape(-1, 64)
+    # Several counters share a machine word. Their carries cancel in a window's difference.
+    running = np.cumsum(bits.view(np.uint64), axis=0)
+    for size in sizes:
+        if (windows := min(_SLAB, len(slab) - size + 1)) > 0:
+            counts = (running[size : size + windows] - running[:windows]).view(counter)
+            yield size, np.packbits(counts > size // 2).view(np.uint64)
+
+
+def _block_values(fingerprints: np.ndarray) -> np.ndarray:
+    return fingerprints.view(np.uint16).reshape(-1, _BLOCKS).T
+
+
+def _flips(bits: int) -> np.ndarray:
+    """The block values that have at most ``bits`` bits set."""
+    return np.flatnonzero(np.bitwise_count(np.arange(_BLOCK_VALUES, dtype=np.uint16)) <= bits)
+
+
 def _word_pairs(words: Words) -> np.ndarray:
     hashes = words.vocabulary_hashes[words.ids]
     return pair_hashes(hashes[:-1], hashes[1:])

@@ -43,6 +43,30 @@ def test_the_multi_index_misses_nothing_within_its_radius(radius):
     assert HammingIndex(stored, radius).near(probes) == set(map(tuple, expected.tolist()))
 
 
+@pytest.mark.parametrize("radius", range(16))
+def test_the_multi_index_holds_for_every_spread_of_bits_over_its_blocks(radius):
+    bits_by_block = np.indices([radius + 2] * 4).reshape(4, -1).T
+    probes = (2**bits_by_block - 1).astype(np.uint16, order="C").view(np.uint64).ravel()
+    expected = {(probe, 0) for probe in np.flatnonzero(bits_by_block.sum(axis=1) <= radius)}
+    assert HammingIndex(np.zeros(1, np.uint64), radius).near(probes) == expected
+
+
+def test_gathered_windows_keep_their_positions_in_a_long_run():
+    features = np.random.default_rng(1).integers(2**64, size=70_000, dtype=np.uint64)
+    sizes = range(5, 45)
+    reached, gatherings = dict.fromkeys(sizes, 0), set()
+    for size, first, prints in window_simhashes(features, sizes):
+        assert first == reached[size]
+        for place in (0, len(prints) // 2, len(prints) - 1):
+            window = features[first + place :][:size]
+            counts = np.unpackbits(window.view(np.uint8)).reshape(-1, 64).sum(axis=0)
+            assert prints[place] == np.packbits(counts * 2 > size).view(np.uint64)[0]
+        reached[size] += len(prints)
+        gatherings.add(first)
+    assert len(gatherings) > 1
+    assert reached == {size: len(features) - size + 1 for size in sizes}
+
+
 @pytest.mark.parametrize("options", [{}, {"block_words": 100}, {"size_bits": 16, "radius": 0}])
 def test_verbatim_items_of_any_length_are_found_anywhere(spark, options):
     items = [(length, prose(length, length)) for length in (5, 6, 17, 18, 33, 36, 59, 64, 300)]
