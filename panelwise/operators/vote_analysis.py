@@ -15,7 +15,7 @@ from panelwise.domain import (
     VOTE_THRESHOLD,
     VOTE_THRESHOLDS,
 )
-from panelwise.functions.labels import clears
+from panelwise.functions.labels import clears, pick_constant
 from panelwise.functions.literals import literal, literal_list
 from panelwise.functions.numeric import EXACT_PARTS, ratio
 from panelwise.operators.bundles import CLAIM, with_rating
@@ -35,7 +35,6 @@ from panelwise.operators.voting import (
     sum_votes,
     tally_columns,
     vote_leaders,
-    weight_sums,
     with_leader,
     with_outcomes,
 )
@@ -72,8 +71,8 @@ def settings_grid(
     """Coverage and accuracy per neighbour weight, counting ``every_record`` or claims ``once``.
 
     The records are read and reduced to distinct claims once, so even a shared device is left with
-    one row per rated claim. One shuffle brings a user's claims together, and all settings are then
-    tallied in place, in steps that are narrow enough for whole-stage code generation.
+    one row per rated claim. One shuffle and one sort bring a user's claims together. All settings
+    are then tallied as the users pass by, so a task holds the tallies of one user at a time.
     """
     countings = {"every_record": "records", "once": "1"}
     grid = {"neighbor_pct": neighbor_percents, "counting": list(countings)}
@@ -87,17 +86,25 @@ def settings_grid(
     sums, settings = [], []
     for (percent, weight), (counting, times) in product(weights.items(), countings.items()):
         parts = [f"{weight}_{part}" for part in EXACT_PARTS]
-        sums += [F.expr(f"sum({part} * {times}) AS {counting}_{part}") for part in parts]
-        own = (f"{counting}_{part}" for part in parts)
+        sums += [f"sum({part} * {times}) AS {counting}_{part}" for part in parts]
+        own = (f"sums{bracket}.{counting}_{part}" for bracket in BRACKETS for part in parts)
         settings.append(", ".join([literal_list([percent, counting]), *own]))
-    names = ", ".join([*grid, *(f"rating_{part}" for part in EXACT_PARTS)])
+    names = ", ".join([*grid, *tally_columns()])
 
     rated = rate_observations(count_ballots(observations), ratings, list(weights.values()))
-    brackets = rated.repartition("uid").groupBy("uid", "label").agg(*sums)
-    by_setting = brackets.join(panel_ages(panel), "uid", "left").selectExpr(
-        "uid", "actual", "label", f"stack({len(settings)}, {', '.join(settings)}) AS ({names})"
+    # Spark aggregates text and structs in sorted order, where sums alone would fill a hash table.
+    bracket_place = pick_constant({bracket: place for place, bracket in enumerate(BRACKETS)})
+    brackets = (
+        rated.repartition("uid")
+        .groupBy("uid", bracket_place.alias("place"))
+        .agg(F.expr("first(label) AS label"), F.expr(f"struct({', '.join(sums)}) AS sums"))
+    )
+    users = brackets.groupBy("uid").agg(
+        *(F.expr(f"first(sums) FILTER (WHERE label = '{name}') AS sums{name}") for name in BRACKETS)
+    )
+    tallies = users.join(panel_ages(panel), "uid", "left").selectExpr(
+        "actual", f"stack({len(settings)}, {', '.join(settings)}) AS ({names})"
     )
-    tallies = by_setting.groupBy("uid", "actual", *grid).agg(*weight_sums(times="1"))
     labelled = with_leader(tallies).where(clears(threshold))
     return with_accuracy(sum_over_grid(labelled, grid, PANEL_COUNTS))
 

@@ -10,7 +10,16 @@ from panelwise.operators.voting import rate_observations
 from panelwise.plans import monthly, supply, supply_sql, vote
 from panelwise.sources.scratch import checkpoint
 from panelwise.sources.sinks import DatedTable
-from tests.support import assert_matches_sql, assert_rows, frame, physical_plan, session_with
+from tests.support import (
+    assert_matches_sql,
+    assert_rows,
+    frame,
+    physical_plan,
+    record,
+    session_with,
+    stats_row,
+    write_tables,
+)
 
 
 @pytest.fixture
@@ -52,6 +61,23 @@ def test_all_settings_share_one_tally_per_user(session, given):
     assert max(map(int, widths)) < int(session.conf.get("spark.sql.codegen.maxFields"))
 
 
+def test_the_settings_are_tallied_after_one_sort_and_not_in_hash_tables(session, tmp_path):
+    folder = write_tables(
+        tmp_path,
+        bundle_stats=[stats_row("check_a_18", 9, 0.7), stats_row("check_a_35", 9, 0, 0, 0.7)],
+        supply_records=[record(1, "a", age) for age in (40, 20, 41)],
+        panel_users=[(1, "f", "18")],
+    )
+    grid = vote.vote_settings_grid(session, folder)
+    steps = physical_plan(grid).split("\n\n")
+    kinds = [re.match(r"\s*\(\d+\) (\w+)", step)[1] for step in steps if "_coarse" in step]
+    assert not any("HashAggregate" in kind for kind in kinds)
+    assert kinds.count("Sort") == 1
+    # Counted once, the two brackets tie and the younger one wins.
+    outcomes = [("every_record", 1, 1, 0.0), ("once", 1, 1, 1.0)]
+    assert_rows(grid, [(percent, *row) for percent in range(0, 50, 10) for row in outcomes])
+
+
 def test_records_are_merged_before_they_meet_ratings_that_are_too_many_to_broadcast(cramped):
     observations = frame(cramped, [(1, "a", "18")] * 9, "uid BIGINT, bundle STRING, label STRING")
     rated = rate_observations(observations, frame(cramped, [("a", "18", 0.5)], "bundle_ratings"))
